@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltlake.ml.scaling import Scaling
-from smeltlake.storage.scratch import cached, scratch_folder, shared_folder
+from smeltlake.storage.scratch import checkpointed, scratch_folder
 
 # Training runs hundreds of passes, so a task should have neither too few rows nor too many.
 MIN_ROWS_PER_TASK = 5_000
@@ -34,24 +34,20 @@ class Model:
         row_count = rows.count()
         if not row_count:
             return cls(scaling, None)
-        context = rows.sparkSession.sparkContext
-        if context.getCheckpointDir() is None:
-            # Tree ensembles cut their growing lineage only if the context has a checkpoint folder.
-            context.setCheckpointDir(shared_folder(rows.sparkSession))
-        busy_tasks = min(context.defaultParallelism, math.ceil(row_count / MIN_ROWS_PER_TASK))
+        spark = rows.sparkSession
+        busy_tasks = min(spark.sparkContext.defaultParallelism, math.ceil(row_count / MIN_ROWS_PER_TASK))
         tasks = max(2, busy_tasks, math.ceil(row_count / MAX_ROWS_PER_TASK))
 
-        # Placing rows by their content makes seeded sampling repeatable, also when a task is retried.
-        examples = rows.select(F.array(*scaling.columns()).alias("values"), "label")
-        examples = examples.repartition(tasks, "values").sortWithinPartitions("values", "label")
-        with cached(examples.select(array_to_vector("values").alias("features"), "label")) as vectors:
-            return cls(scaling, _without_summary(estimator.fit(vectors), rows.sparkSession))
+        # Placing rows by their content makes seeded sampling repeatable, whatever order they came in.
+        examples = rows.select(_vector(scaling).alias("features"), "label", F.xxhash64(*rows.columns).alias("place"))
+        vectors = checkpointed(examples.repartition(tasks, "place").sortWithinPartitions("place").drop("place"))
+        return cls(scaling, _without_summary(estimator.fit(vectors), spark))
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add a classifier's probability of label 1, or a regression's value, to a batch or a stream."""
         if self.fitted is None:
             return rows.withColumn(name, F.lit(None).cast("double"))
-        vectors = rows.withColumn("features", array_to_vector(F.array(*self.scaling.columns())))
+        vectors = rows.withColumn("features", _vector(self.scaling))
         return self.fitted.transform(vectors).select(*rows.columns, self._output().alias(name))
 
     def importances(self) -> list[tuple[str, float]]:
@@ -67,6 +63,10 @@ class Model:
         return F.col("prediction")
 
 
+def _vector(scaling: Scaling) -> Column:
+    return array_to_vector(F.array(*scaling.columns()))
+
+
 def _without_summary(fitted: Transformer, spark: SparkSession) -> Transformer:
     """A training summary holds the session, which cannot always be sent to tasks. Saving a model leaves it behind."""
     if not getattr(fitted, "hasSummary", False):

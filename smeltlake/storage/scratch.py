@@ -42,6 +42,14 @@ def stash(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute rows once into shared storage, keeping their partitions and their order."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    return rows.checkpoint()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a block. Lost blocks are recomputed from their lineage."""
