@@ -1,4 +1,4 @@
-"""Reports on customer segments and churn."""
+"""Reports on customer segments, cohorts and churn."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from smeltlake.features.backfill import archived_feature_history
 from smeltlake.functions import money
 from smeltlake.gold.customers import archived_profiles
 from smeltlake.operators.order_stats import with_median
+from smeltlake.silver.orders import archived_orders, with_revenue
 from smeltlake.sources.archive import Archive
 from smeltlake.storage.scratch import stash
 
@@ -55,6 +56,32 @@ def segment_moves(feature_history: DataFrame, first_date: date) -> DataFrame:
     )
 
 
+def cohort_retention(orders: DataFrame) -> DataFrame:
+    """Group customers by the month of their first order, and count how many order again in each later month.
+
+    Orders are reduced to one row per customer and month first, which bounds both windows.
+    """
+    months = (
+        with_revenue(orders.dropna(subset=["customer_id", "order_date"]))
+        .groupBy("customer_id", F.trunc("order_date", "month").alias("month"))
+        .agg(F.count("*").alias("orders"), money.add_up(F.col("revenue")).alias("amount"))
+        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+    )
+    months_later = F.months_between("month", "cohort_month").cast("int").alias("months_later")
+    cohorts = months.groupBy("cohort_month", months_later).agg(
+        F.count("*").alias("active_customers"),
+        F.sum("orders").alias("order_count"),
+        money.total(F.col("amount")).alias("revenue"),
+    )
+    size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
+    return cohorts.withColumns({"cohort_size": size, "retention_rate": F.col("active_customers") / size})
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each monthly cohort of the archive's buyers keeps ordering."""
+    return cohort_retention(archived_orders(Archive(spark, data_dir)))
+
+
 def customer_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dashboard's summary of the archive."""
     return segment_summary(archived_profiles(Archive(spark, data_dir)))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from smeltlake.catalog import SILVER_EVENTS
 from smeltlake.dates import SALE_END, SALE_START
 from smeltlake.functions import money, utc
+from smeltlake.operators.order_stats import approximate_quantiles
 from smeltlake.silver.events import archived_events
 from smeltlake.silver.messages import archived_messages
 from smeltlake.sources.archive import Archive
@@ -17,9 +18,6 @@ from smeltlake.storage.lake import Lake
 
 LATENCY_QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 
-# A quantile's position is off by at most the number of values divided by this.
-QUANTILE_ACCURACY = 10_000
-
 
 def daily_sessions(events: DataFrame) -> DataFrame:
     """Sessions, conversions, errors and session length, by the day on which a session began."""
@@ -60,13 +58,12 @@ def hourly_activity(events: DataFrame, first_day: date, last_day: date) -> DataF
 
 def latency_percentiles(stream_events: DataFrame) -> DataFrame:
     """Estimates of the median and tail delivery latency per day and action, from mergeable summaries."""
-    quantiles = F.percentile_approx("latency_ms", list(LATENCY_QUANTILES.values()), QUANTILE_ACCURACY)
     return (
         stream_events.dropna(subset="latency_ms")
         .groupBy("event_date", "action")
         .agg(
             F.count("*").alias("event_count"),
-            *(quantiles[index].alias(name) for index, name in enumerate(LATENCY_QUANTILES)),
+            *approximate_quantiles("latency_ms", LATENCY_QUANTILES),
             F.max("latency_ms").alias("max_latency_ms"),
         )
     )

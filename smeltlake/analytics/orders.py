@@ -43,7 +43,8 @@ def order_book(history: DataFrame, first_day: date, last_day: date) -> DataFrame
         *(F.sum(name).over(by_day).alias(name) for name in order_ledger.BALANCES),
     )
     snapshot_date = F.explode(F.sequence("day", "unchanged_until")).alias("snapshot_date")
-    return order_ledger.with_figures(balances, "revenue").select(snapshot_date, "status", "order_count", "units", "revenue")
+    book = order_ledger.with_figures(balances, "revenue")
+    return book.select(snapshot_date, "status", "order_count", "units", "revenue")
 
 
 def status_moves(history: DataFrame, hot: HotKeys | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from smeltlake.functions import csv_text
+from smeltlake.functions.reuse import computed_once
 from smeltlake.sources.archive import Archive
 from smeltlake.sources.feeds import CRM_CSV_FILES, CRM_CUSTOMERS
 from smeltlake.storage.lake import Dataset, Lake
@@ -20,19 +21,18 @@ BRANCH_CUSTOMERS = Dataset("bronze", "raw_branch_customers", "The records of all
 
 def split_files(files: DataFrame) -> DataFrame:
     """One row per file: its `file_id`, the names in its `header`, and its further `records` as text."""
-    split = files.select("file_id", csv_text.records(F.col("file_text")).alias("records"))
+    split = files.select("file_id", computed_once(csv_text.records(F.col("file_text"))).alias("records"))
     return split.select(
         "file_id",
-        csv_text.fields(F.get("records", 0)).alias("header"),
+        computed_once(csv_text.fields(F.get("records", 0))).alias("header"),
         F.slice("records", 2, F.array_size("records")).alias("records"),
     )
 
 
 def split_records(files: DataFrame) -> DataFrame:
     """One row per record of split files, with its `fields` and whether they differ from the header in number."""
-    records = files.withColumn("record", F.explode("records")).drop("records")
-    fields = records.withColumn("fields", csv_text.fields(F.col("record"))).drop("record")
-    return fields.withColumn("is_malformed", F.size("fields") != F.size("header"))
+    records = files.withColumn("fields", F.explode(F.transform("records", csv_text.fields))).drop("records")
+    return records.withColumn("is_malformed", F.size("fields") != F.size("header"))
 
 
 def align_records(files: DataFrame) -> DataFrame:

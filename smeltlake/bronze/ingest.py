@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -24,10 +25,13 @@ LANDING_FOLDER_OF = {
 
 
 def start_ingest(lake: Lake, dataset: Dataset, records: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Append a stream of feed records to their bronze table. Each commit carries its rule counts."""
+    """Append a stream of feed records to their bronze table. Each commit carries its rule counts.
+
+    A file's records share their ingest date, so they are written where they are read, without a shuffle.
+    """
     table = lake.table(dataset)
-    stamped = bronze.stamp(records, dataset)
-    return runner.start(stamped, table, lambda rows, batch: table.append(rows, batch, dataset.rules), every)
+    append = partial(table.append, rules=dataset.rules, keep_layout=True)
+    return runner.start(bronze.stamp(records, dataset), table, append, every)
 
 
 def start_file_ingest(

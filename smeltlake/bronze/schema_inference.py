@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltlake.bronze.csv_exports import split_files, split_records
@@ -73,11 +73,11 @@ def infer_csv_schema(files: DataFrame) -> DataFrame:
         "boolean": casts.matches(value, "(?i)true|false"),
         "date": casts.matches(value, casts.DATE_FORMAT) & value.try_cast("date").isNotNull(),
     }
-    first_positions = F.transform(
-        F.array_distinct("header"),
-        lambda name: F.struct(name.alias("column_name"), F.array_position("header", name).cast("int").alias("position")),
-    )
-    split = split_files(files).withColumn("columns", first_positions)
+
+    def with_first_position(name: Column) -> Column:
+        return F.struct(name.alias("column_name"), F.array_position("header", name).cast("int").alias("position"))
+
+    split = split_files(files).withColumn("columns", F.transform(F.array_distinct("header"), with_first_position))
     file_counts = split.select(F.inline("columns")).groupBy("column_name").agg(F.count("*").alias("file_count"))
     cells = split_records(split).where(~F.col("is_malformed")).select("fields", F.inline("columns"))
     evidence = (

@@ -115,4 +115,3 @@ BRONZE = (RAW_EVENTS, RAW_BUS_RECORDS, RAW_CDC_ORDERS, RAW_CUSTOMERS)
 SILVER = (SILVER_EVENTS, SILVER_ORDERS, SILVER_CUSTOMERS, SILVER_STREAM_EVENTS)
 GOLD = (GOLD_DAILY_REVENUE, GOLD_CUSTOMER_360, GOLD_PRODUCT_PERFORMANCE, GOLD_ML_CUSTOMER_FEATURES)
 ZONES = {"bronze": BRONZE, "silver": SILVER, "gold": GOLD}
-DATASETS = {dataset.name: dataset for dataset in (*BRONZE, *SILVER, *GOLD)}

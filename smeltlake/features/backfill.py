@@ -26,6 +26,8 @@ from smeltlake.sources.archive import Archive
 from smeltlake.storage.lake import Dataset, Lake
 from smeltlake.storage.merge import replace_where
 
+SOURCES = (RAW_CUSTOMERS, RAW_CDC_ORDERS, RAW_EVENTS)
+
 FEATURE_HISTORY = Dataset("gold", "customer_feature_history", "The feature table of past run dates.", "feature_date")
 
 
@@ -120,8 +122,7 @@ def _activity_by_run(events: DataFrame, last_run: int) -> DataFrame:
 
 def archived_feature_history(archive: Archive, run_dates: Sequence[date]) -> DataFrame:
     """The feature history of an archive, without storing anything."""
-    tables = (bronze.accepted(archive, dataset) for dataset in (RAW_CUSTOMERS, RAW_CDC_ORDERS, RAW_EVENTS))
-    return feature_history(*tables, run_dates)
+    return feature_history(*(bronze.accepted(archive, dataset) for dataset in SOURCES), run_dates)
 
 
 def store_feature_history(lake: Lake, features: DataFrame, run_dates: Sequence[date]) -> None:
@@ -129,6 +130,11 @@ def store_feature_history(lake: Lake, features: DataFrame, run_dates: Sequence[d
     replace_where(lake.table(FEATURE_HISTORY), F.col("feature_date").isin(*run_dates), features)
 
 
+def backfill_features(lake: Lake, run_dates: Sequence[date]) -> None:
+    """Compute some dates of the feature history from the stored bronze tables."""
+    store_feature_history(lake, feature_history(*map(lake.read, SOURCES), run_dates), run_dates)
+
+
 def feature_backfill_monthly(
     spark: SparkSession, data_dir: str, run_dates: Sequence[date] = MONTHLY_RUN_DATES
 ) -> DataFrame:

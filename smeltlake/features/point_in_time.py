@@ -17,7 +17,6 @@ from smeltlake.sources import feeds
 from smeltlake.sources.archive import Archive
 
 REQUEST_COLUMNS = ("request_id", "customer_id", "scored_at", "churned")
-INSTANT = ("customer_id", "scored_at")
 ORDER_BALANCES = ("orders", "amounts", "exact_sum", "excess_sum")
 
 
@@ -34,13 +33,16 @@ def features_at_requests(
     can reach it, and the kiosk account's requests are never paired with its events.
     """
     attributes = customer_versions.select(
-        "customer_id", F.col("start_at").alias("scored_at"), F.struct("age", "country", "lifetime_value").alias("version")
+        "customer_id",
+        F.col("start_at").alias("scored_at"),
+        F.struct("age", "country", "lifetime_value").alias("version"),
     )
-    edges = order_ledger.opening_and_closing(F.col("start_at"), F.col("end_at"), "scored_at")
-    booked = order_ledger.entries(order_history.select("customer_id", "quantity", "unit_price", edges), INSTANT)
-    orders = order_ledger.add_up(booked.dropna(subset=list(INSTANT)), INSTANT).select(*INSTANT, *ORDER_BALANCES)
-    activity = events.groupBy("customer_id", F.col("event_timestamp").alias("scored_at")).agg(
-        F.count("*").alias("events"), F.max("event_timestamp").alias("last_active_at")
+    activity = events.select(
+        "customer_id",
+        F.col("event_timestamp").alias("scored_at"),
+        F.hash("event_id").alias("row_id"),
+        F.lit(1).alias("events"),
+        F.col("event_timestamp").alias("last_active_at"),
     )
 
     measures = {
@@ -48,8 +50,9 @@ def features_at_requests(
         "last_active_at": running.greatest,
         **dict.fromkeys(("events", *ORDER_BALANCES), running.total),
     }
-    distinct, updates = requests.select(*REQUEST_COLUMNS).distinct(), union_all([attributes, orders, activity])
-    return as_of(distinct, updates, ["customer_id"], "scored_at", "request_id", measures, hot).select(
+    distinct = requests.select(*REQUEST_COLUMNS).distinct().withColumn("row_id", F.hash("request_id"))
+    updates = union_all([attributes, _order_updates(order_history), activity])
+    return as_of(distinct, updates, ["customer_id"], "scored_at", "row_id", measures, hot).select(
         *REQUEST_COLUMNS,
         F.col("version.age").alias("customer_age"),
         F.col("version.country").alias("customer_country"),
@@ -61,6 +64,15 @@ def features_at_requests(
     )
 
 
+def _order_updates(history: DataFrame) -> DataFrame:
+    """What each change of an order does to its customer's balances. Most change only the status, and cancel out."""
+    change = ["order_id", "customer_id", "scored_at"]
+    edges = order_ledger.opening_and_closing(F.col("start_at"), F.col("end_at"), "scored_at")
+    booked = order_ledger.entries(history.select("*", edges).dropna(subset=change), change)
+    effective = order_ledger.add_up(booked, change).where(" OR ".join(f"{name} <> 0" for name in ORDER_BALANCES))
+    return effective.select("customer_id", "scored_at", F.hash("order_id").alias("row_id"), *ORDER_BALANCES)
+
+
 def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up the features of every request in the archive's scoring log."""
     archive = Archive(spark, data_dir)

@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smeltlake.functions.reuse import computed_once, let
+
 MEMBERS_TYPE = "map<string,variant>"
+STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_complaint",
+}
 
 # Kinds of JSON values, named after the Spark types that hold them.
 NULL = "null"
@@ -28,23 +35,44 @@ KIND_OF_VARIANT_TYPE = {
 }
 
 
-def with_members(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add a map of the members of a text column, null unless it is exactly one well-formed object.
+def strict_members(text: Column | str) -> Column:
+    """A map of the members of a text, null unless it is exactly one well-formed object.
 
     Spark's parsers stop after the first value and ignore what follows. The text is therefore
     parsed as the first element of an array whose second element is the text's own hash, which is
     found in its place only if nothing stood between them.
     """
     end_mark = F.xxhash64(text)
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), end_mark.cast("string"), F.lit("]")))
-    is_whole = F.try_variant_get("_pair", "$[1]", "bigint") == end_mark
-    found = F.when(is_whole, F.try_variant_get("_pair", "$[0]", MEMBERS_TYPE))
-    return rows.withColumn("_pair", pair).withColumn(name, computed_once(found)).drop("_pair")
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), end_mark.cast("string"), F.lit("]")))
+
+    def first_if_whole(pair: Column) -> Column:
+        is_whole = F.try_variant_get(pair, "$[1]", "bigint") == end_mark
+        return F.when(is_whole, F.try_variant_get(pair, "$[0]", MEMBERS_TYPE))
 
+    return let(parsed, first_if_whole)
 
-def computed_once(value: Column) -> Column:
-    """A costly value that Spark won't copy into later filters, since no filter moves below a generator."""
-    return F.explode(F.array(value))
+
+def strict_record(text: Column | str, schema: str) -> Column:
+    """Like `from_json`, but null unless the text is exactly one well-formed object.
+
+    `from_json` complains of a mistyped field and of broken syntax alike, and salvages what it can
+    of both. Only the few texts that it complains of are parsed a second time to tell them apart.
+    """
+    end_mark = F.xxhash64(text)
+    wrapped = F.concat(F.lit('{"_pair":['), text, F.lit(',{"_end":'), end_mark.cast("string"), F.lit("}]}"))
+    parsed = F.from_json(wrapped, f"_pair array<struct<{schema}, _end bigint>>, _complaint string", STANDARD_JSON)
+
+    def first_if_whole(outcome: Column) -> Column:
+        is_whole = F.get(outcome["_pair"], 1)["_end"] == end_mark
+        is_well_formed = outcome["_complaint"].isNull() | strict_members(text).isNotNull()
+        return F.when(is_whole & is_well_formed, F.get(outcome["_pair"], 0).dropFields("_end"))
+
+    return let(parsed, first_if_whole)
+
+
+def with_members(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """Add the `strict_members` of a text column."""
+    return rows.withColumn(name, computed_once(strict_members(text)))
 
 
 def members(value: Column) -> Column:

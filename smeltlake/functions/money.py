@@ -1,8 +1,8 @@
 """Money that adds up exactly, in any order and on any number of executors.
 
-An amount is a struct of two parts whose sum is its value. `exact` is a decimal and holds every
-realistic amount. `excess` is a double and is zero unless the price or quantity has more than ten
-digits before or after the point, so an absurd value neither fails a job nor vanishes from a total.
+An amount is a struct of two parts. `exact` counts hundred-millionths and holds every realistic
+amount. `excess` is a double and is zero unless the price has more than eight decimals or the
+amount more than ten digits, so an absurd value neither fails a job nor vanishes from a total.
 Both parts are null when there is no amount. Totals become doubles only when they are published,
 so equal totals give equal doubles, and thresholds and ties behave as they do on paper.
 """
@@ -12,9 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PRICE_TYPE = "decimal(20,10)"
-QUANTITY_TYPE = "decimal(10,0)"
-AMOUNT_TYPE = "decimal(31,10)"
+UNITS_PER_WHOLE = 1e8
+
+# One amount fits a decimal that Spark keeps in a plain long. Its sums get ten more digits.
+MAX_UNITS = 0.99e18
+UNITS_TYPE = "decimal(18,0)"
+
+PUBLISHED_TYPE = "decimal(31,10)"
 
 
 def of_parts(exact: Column, excess: Column) -> Column:
@@ -22,34 +26,27 @@ def of_parts(exact: Column, excess: Column) -> Column:
     return F.struct(exact.alias("exact"), excess.alias("excess"))
 
 
-def _amount(exact: Column, approximate: Column) -> Column:
-    known = approximate.isNotNull()
-    return of_parts(
-        F.when(known, F.coalesce(exact, F.lit(0)).cast(AMOUNT_TYPE)),
-        F.when(known & exact.isNotNull(), 0.0).otherwise(approximate),
-    )
-
-
-def of_number(value: Column) -> Column:
-    """The amount that a published double stands for."""
-    return _amount(value.try_cast(AMOUNT_TYPE), value)
-
-
 def times(quantity: Column, price: Column) -> Column:
     """The amount paid for a whole quantity at a price that was read as a double."""
-    exact_price = price.try_cast(PRICE_TYPE)
-    exact = F.when(exact_price.cast("double") == price, quantity.try_cast(QUANTITY_TYPE) * exact_price)
-    return _amount(exact, quantity * price)
+    units = F.rint(price * UNITS_PER_WHOLE)
+    fits = (units / UNITS_PER_WHOLE == price) & (F.greatest(F.abs(units), F.abs(units * quantity)) < MAX_UNITS)
+    exact = F.when(fits, units.cast("bigint")).when(price.isNotNull(), 0) * quantity
+    return of_parts(exact.cast(UNITS_TYPE), F.when(fits, 0.0).otherwise(price) * quantity)
 
 
-def minus(left: Column, right: Column) -> Column:
-    """The difference of two amounts."""
-    return of_parts(left["exact"] - right["exact"], left["excess"] - right["excess"])
+def of_number(value: Column) -> Column:
+    """The amount that a published double stands for."""
+    return times(F.lit(1), value)
 
 
 def to_number(amount: Column) -> Column:
     """An amount as a double."""
-    return amount["exact"].cast("double") + amount["excess"]
+    return amount["exact"].cast("double") / UNITS_PER_WHOLE + amount["excess"]
+
+
+def difference(new: Column, old: Column) -> Column:
+    """One published double minus another, as it would be on paper."""
+    return F.coalesce((new.try_cast(PUBLISHED_TYPE) - old.try_cast(PUBLISHED_TYPE)).cast("double"), new - old)
 
 
 def add_up(amount: Column) -> Column:

@@ -47,11 +47,10 @@ def restated_days(old: DataFrame, new: DataFrame, closed_before: date) -> DataFr
         )
 
     both = figures(old, "old").join(figures(new, "new"), "order_date", "full").fillna(0)
-    change = money.minus(money.of_number(F.col("new_revenue")), money.of_number(F.col("old_revenue")))
     return both.where("old_orders <> new_orders OR old_revenue <> new_revenue OR old_refunded <> new_refunded").select(
         "order_date",
         *(f"{side}_{figure}" for figure in ("orders", "revenue", "refunded") for side in ("old", "new")),
-        money.to_number(change).alias("revenue_change"),
+        money.difference(F.col("new_revenue"), F.col("old_revenue")).alias("revenue_change"),
     )
 
 

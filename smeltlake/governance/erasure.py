@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltlake import catalog
 from smeltlake.bronze.ingest import load_archive
+from smeltlake.catalog import SILVER_ORDERS
 from smeltlake.dates import RUN_DATE
-from smeltlake.operators.skew import lookup
+from smeltlake.operators.skew import lookup_in_stored
 from smeltlake.plans.gold_zone import refresh_customer_tables
 from smeltlake.plans.silver_zone import run_silver
 from smeltlake.session import in_parallel, small_frame
@@ -18,22 +16,12 @@ from smeltlake.silver.orders import open_versions
 from smeltlake.sources.archive import Archive
 from smeltlake.sources.feeds import ERASURE_REQUESTS
 from smeltlake.storage.lake import Dataset, Lake
-from smeltlake.storage.scratch import cached
+from smeltlake.storage.scratch import scratch_scope, stash
 from smeltlake.storage.table import FILE, ROW
 
-# The tables with rows about single customers, and the column that names the customer.
-CUSTOMER_COLUMN_OF = {
-    catalog.RAW_EVENTS: "customer_id",
-    catalog.RAW_BUS_RECORDS: "partition_key",
-    catalog.RAW_CDC_ORDERS: "customer_id",
-    catalog.RAW_CUSTOMERS: "customer_id",
-    catalog.SILVER_EVENTS: "customer_id",
-    catalog.SILVER_ORDERS: "customer_id",
-    catalog.SILVER_CUSTOMERS: "customer_id",
-    catalog.SILVER_STREAM_EVENTS: "partition_key",
-    catalog.GOLD_CUSTOMER_360: "customer_id",
-    catalog.GOLD_ML_CUSTOMER_FEATURES: "customer_id",
-}
+# The columns that can name a row's customer. The first one that a table has counts.
+CUSTOMER_COLUMNS = ("partition_key", "customer_id", "user_id")
+
 REPORT_SCHEMA = "dataset string, rows_before bigint, rows_erased bigint, rows_after bigint, customers_erased bigint"
 
 ERASURE_AUDIT = Dataset("governance", "erasure_audit", "The counts of every erasure run, without any ids.")
@@ -44,42 +32,50 @@ class IncompleteErasureError(RuntimeError):
     """A table still holds a requested id after the erasure."""
 
 
-def erase_customers(
-    lake: Lake, requests: DataFrame, columns: Mapping[Dataset, str] = CUSTOMER_COLUMN_OF
-) -> DataFrame:
+def customer_tables(lake: Lake) -> dict[Dataset, str]:
+    """Every stored table that names customers, with that column. They are looked up, so none is forgotten."""
+    found = {}
+    for dataset in lake.datasets().values():
+        columns = lake.table(dataset).schema().names
+        if naming := [name for name in CUSTOMER_COLUMNS if name in columns]:
+            found[dataset] = naming[0]
+    return found
+
+
+def erase_customers(lake: Lake, requests: DataFrame) -> DataFrame:
     """Erase the requested `customer_id`s from the stored tables, and report the counts.
 
     Only files that hold such rows are rewritten, and all earlier versions become unreadable.
     Their files are deleted if this run wrote them. Those of earlier runs are listed in
     `files_to_delete`, and the erasure is complete once the storage's administrator has removed them.
     """
-    with cached(requests.select("customer_id").dropna().distinct()) as requested:
-        stored = [dataset for dataset in columns if lake.table(dataset).exists()]
-        counts = in_parallel(lake.spark, lambda dataset: _erase(lake, dataset, requested.toDF(columns[dataset])), stored)
-    unused = in_parallel(lake.spark, lambda dataset: lake.table(dataset).forget_earlier_versions(), stored)
-    lake.publish(FILES_TO_DELETE, small_frame(lake.spark, ([path] for paths in unused for path in paths), "path string"))
-    report = small_frame(lake.spark, counts, REPORT_SCHEMA)
+    spark, tables = lake.spark, customer_tables(lake)
+    with scratch_scope():
+        requested = stash(requests.select("customer_id").dropna().distinct())
+        counts = in_parallel(spark, lambda table: _erase(lake, *table, requested), tables.items())
+    unused = in_parallel(spark, lambda dataset: lake.table(dataset).forget_earlier_versions(), tables)
+    lake.replace(FILES_TO_DELETE, small_frame(spark, ([path] for paths in unused for path in paths), "path string"))
+    report = small_frame(spark, counts, REPORT_SCHEMA)
     lake.table(ERASURE_AUDIT).append(report.withColumn("erased_at", F.current_timestamp()))
     return report
 
 
-def _erase(lake: Lake, dataset: Dataset, requested: DataFrame) -> tuple:
-    table, key = lake.table(dataset), requested.columns
-    marked = requested.withColumn("is_requested", F.lit(True))
+def _erase(lake: Lake, dataset: Dataset, column: str, requested: DataFrame) -> tuple:
+    table, is_visible = lake.table(dataset), F.expr(dataset.visible or "true").alias("is_visible")
 
-    def census() -> tuple[int, int]:
-        customers = lake.read(dataset).groupBy(*key).count().join(marked, key, "left")
-        return tuple(customers.agg(F.zeroifnull(F.sum("count")), F.count("is_requested")).first())
+    def census() -> tuple[int, DataFrame]:
+        rows = table.read_located().select(F.col(column).cast("string").alias("customer_id"), is_visible, FILE, ROW)
+        return rows.where("is_visible").count(), lookup_in_stored(rows, requested, ["customer_id"], "semi")
 
-    rows_before, customers_found = census()
-    if not customers_found:
-        return dataset.name, rows_before, 0, rows_before, 0
-    with cached(lookup(table.read_located().select(*key, FILE, ROW), marked, key).where("is_requested")) as doomed:
-        table.update(doomed, table.read().limit(0))
-    rows_after, customers_left = census()
-    if customers_left:
-        raise IncompleteErasureError(f"{dataset.name} still holds {customers_left} requested customers")
-    return dataset.name, rows_before, rows_before - rows_after, rows_after, customers_found
+    rows_before, doomed = census()
+    with scratch_scope():
+        doomed = stash(doomed)
+        rows_erased, customers = doomed.where("is_visible").agg(F.count("*"), F.count_distinct("customer_id")).first()
+        table.delete(doomed)
+    rows_after, left = census()
+    if left.count():
+        raise IncompleteErasureError(f"{dataset.name} still holds requested customers")
+    return dataset.name, rows_before, rows_erased, rows_after, customers
 
 
 def customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,5 +83,5 @@ def customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive(spark, data_dir)
     lake = load_archive(Lake.scratch(spark), archive)
     run_silver(lake)
-    refresh_customer_tables(lake, open_versions(lake.read(catalog.SILVER_ORDERS)), RUN_DATE)
+    refresh_customer_tables(lake, open_versions(lake.read(SILVER_ORDERS)), RUN_DATE)
     return erase_customers(lake, archive.read(ERASURE_REQUESTS))

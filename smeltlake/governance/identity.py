@@ -35,7 +35,7 @@ def resolve_identities(raw: DataFrame) -> DataFrame:
     sizes = members.groupBy("master_id").agg((F.count("*") + 1).alias("group_size"))
     ids = raw.select("customer_id").distinct().join(members, "customer_id", "left")
     ids = ids.withColumn("master_id", F.coalesce("master_id", "customer_id"))
-    sized = lookup(ids, sizes, ["master_id"], find_hot_keys(members, ["master_id"]))
+    sized = lookup(ids, sizes, ["master_id"], hot=find_hot_keys(members, ["master_id"]))
     return sized.select("customer_id", "master_id", "group_size").fillna({"group_size": 1})
 
 

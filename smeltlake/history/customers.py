@@ -59,7 +59,7 @@ def upsert_delivery(lake: Lake, raw: DataFrame, delivery_date: date) -> None:
     if master.commit().includes(batch):
         return
     fresh = stash(clean_customers(raw).withColumn(SILVER_CUSTOMERS.stamp, F.current_timestamp()))
-    stale = stash(stored_rows(master, fresh, ["customer_id"])) if master.exists() else None
+    stale = stored_rows(master, fresh, ["customer_id"])
     compared = ["customer_id", *ATTRIBUTES]
     before = fresh.limit(0) if stale is None else stale
     changes = change_feed(before.select(*compared), fresh.select(*compared), ["customer_id"])

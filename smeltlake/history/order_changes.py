@@ -13,7 +13,6 @@ from smeltlake.dates import QUARTER_CLOSE
 from smeltlake.history.order_copy import IS_TRUNCATE
 from smeltlake.operators import running, scd
 from smeltlake.operators.change_feed import change_feed, differences
-from smeltlake.operators.skew import find_hot_keys
 from smeltlake.silver.orders import ORDER_COLUMNS, ORDER_FIELDS, ORDER_LOG, archived_orders, merge_changes
 from smeltlake.sources.archive import Archive
 from smeltlake.sources.feeds import CDC_ORDERS
@@ -39,20 +38,19 @@ def changed_versions(old_history: DataFrame, new_history: DataFrame) -> DataFram
 def truncated_history(records: DataFrame) -> DataFrame:
     """The order history of raw change records, in which a truncate ends every version open at its time."""
     changes = bronze.accept(records, RAW_CDC_ORDERS).select(*ORDER_COLUMNS, "operation", "arrival_no")
-    hot = find_hot_keys(changes, ORDER_LOG.keys)
-    closing = {"closed_by": running.nearest(F.when(ORDER_LOG.is_delete, "delete").otherwise("change"), running.AFTER)}
-    timeline = running.scan(scd.timeline(changes, ORDER_LOG, hot), ORDER_LOG.keys, ORDER_LOG.order, closing, hot)
+    next_delete = running.nearest(F.when(ORDER_LOG.is_delete, F.col("updated_at")), running.AFTER)
+    timeline = scd.timeline(changes, ORDER_LOG, deleted_at=next_delete)
     truncates = records.where(IS_TRUNCATE).select(F.col("updated_at").alias("truncated_at"))
     versions = scd.with_next_truncate(timeline.where(~ORDER_LOG.is_delete), truncates)
 
-    end_at = F.least("end_at", "truncated_at")
-    return versions.where(~F.col("truncated_at").eqNullSafe(F.col("start_at"))).select(
-        "order_id",
-        "start_at",
-        end_at.alias("end_at"),
-        F.when(end_at.eqNullSafe(F.col("end_at")), F.col("closed_by")).otherwise("truncate").alias("closed_by"),
-        *ORDER_FIELDS,
+    own_end, end_at = F.col("end_at"), F.least("end_at", "truncated_at")
+    closed_by = (
+        F.when(~end_at.eqNullSafe(own_end), "truncate")
+        .when(own_end == F.col("deleted_at"), "delete")
+        .when(own_end.isNotNull(), "change")
     )
+    lasting = versions.where(~F.col("truncated_at").eqNullSafe(F.col("start_at")))
+    return lasting.select("order_id", "start_at", end_at.alias("end_at"), closed_by.alias("closed_by"), *ORDER_FIELDS)
 
 
 def orders_scd2_late_merge(spark: SparkSession, data_dir: str, delivery_start: date = QUARTER_CLOSE) -> DataFrame:

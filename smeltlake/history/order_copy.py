@@ -4,19 +4,19 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from smeltlake.catalog import RAW_CDC_ORDERS
 from smeltlake.operators.dedup import last_per_key
 from smeltlake.operators.expectations import is_accepted
+from smeltlake.operators.key_filter import with_keys_of
 from smeltlake.silver.orders import ORDER_LOG, trim_changes
 from smeltlake.sources.archive import Archive
 from smeltlake.sources.feeds import CDC_ORDERS
 from smeltlake.storage.lake import Dataset, Lake
 from smeltlake.storage.merge import fold
-from smeltlake.storage.scratch import cached
 from smeltlake.storage.table import Batch
 from smeltlake.streaming import runner
 
@@ -39,22 +39,20 @@ def apply_changes(lake: Lake, records: DataFrame, batch: Batch | None = None) ->
     """
     is_truncate = F.expr(IS_TRUNCATE)
     usable = ORDER_LOG.sequenced(records).where(is_accepted(RAW_CDC_ORDERS.rules) | is_truncate)
-    with cached(trim_changes(usable).withColumn("order_id", F.when(~is_truncate, F.col("order_id")))) as changes:
+    changes = trim_changes(usable).withColumn("order_id", F.when(~is_truncate, F.col("order_id")))
+    fold(lake.table(ORDERS_COPY), changes, _affected, _surviving_changes, batch)
 
-        def affected(stored: DataFrame) -> DataFrame:
-            changed = changes.select("order_id", F.lit(True).alias("_changed")).distinct()
-            emptied = F.col("updated_at") <= _last_truncate(changes)
-            return stored.join(changed, "order_id", "left").where(F.col("_changed") | is_truncate | emptied)
 
-        fold(lake.table(ORDERS_COPY), changes, affected, _surviving_changes, batch)
-
-
-def _last_truncate(changes: DataFrame) -> Column:
-    return changes.where(IS_TRUNCATE).agg(F.max("updated_at")).scalar()
+def _affected(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """A truncate can remove any row. Other changes meet only their own order and the last truncate."""
+    if not changes.where(IS_TRUNCATE).isEmpty():
+        return stored
+    return with_keys_of(stored, changes, ORDER_LOG.keys).unionByName(stored.where(F.col("order_id").isNull()))
 
 
 def _surviving_changes(changes: DataFrame) -> DataFrame:
-    emptied = F.coalesce(F.col("updated_at") <= _last_truncate(changes), F.lit(False))
+    last_truncate = changes.where(IS_TRUNCATE).agg(F.max("updated_at")).scalar()
+    emptied = F.coalesce(F.col("updated_at") <= last_truncate, F.lit(False))
     return last_per_key(changes.where(F.expr(IS_TRUNCATE) | ~emptied), ORDER_LOG.keys, ORDER_LOG.order)
 
 

@@ -49,20 +49,21 @@ def z_value(ranks: Sequence[Column], bits: int = Z_ORDER_BITS) -> Column:
 def z_ordered(rows: DataFrame, columns: Sequence[str], row_id: str) -> DataFrame:
     """Sort stored rows along a Z-curve through the columns' quantiles, which skew and outliers don't distort."""
     cells, row_count = 1 << Z_ORDER_BITS, rows.count()
-
-    def rank(name: str) -> Column:
-        cuts = cut_points(rows, F.col(name), cells, row_count)
-        return F.floor(cuts.count_up_to(F.col(name)) * cells / (cuts.size + 1))
-
-    ranks = dict(zip((f"_rank_{name}" for name in columns), in_parallel(rows.sparkSession, rank, columns), strict=True))
-    placed = rows.withColumns(ranks).withColumn("_z", z_value([F.col(name) for name in ranks])).drop(*ranks)
+    quantiles = in_parallel(rows.sparkSession, lambda name: cut_points(rows, F.col(name), cells, row_count), columns)
+    ranked, ranks = rows, [f"_rank_{name}" for name in columns]
+    for name, rank, cuts in zip(columns, ranks, quantiles, strict=True):
+        ranked = cuts.count_up_to(ranked, F.col(name), rank)
+        ranked = ranked.withColumn(rank, F.floor(F.col(rank) * cells / (len(cuts) + 1)))
+    placed = ranked.select(*rows.columns, z_value([F.col(rank) for rank in ranks]).alias("_z"))
     return sorted_into_files(placed, ["_z", row_id], MIN_Z_ORDER_FILES).drop("_z")
 
 
 def read_with_file_numbers(table: Table) -> DataFrame:
     """The rows of a freshly clustered table with `file_no`, their file's place among the stored files."""
-    numbers = small_frame(table.spark, enumerate(sorted(table.files()), 1), f"file_no int, {FILE} string")
-    return table.read_located().join(numbers, FILE).drop(FILE, ROW)
+    task_no = F.regexp_extract(FILE, r"/part-(\d+)", 1).cast("int").alias("task_no")
+    tasks = sorted(row.task_no for row in table.file_sizes().select(task_no).collect())
+    numbers = small_frame(table.spark, enumerate(tasks, 1), "file_no int, task_no int")
+    return table.read_located().select("*", task_no).join(numbers, "task_no").drop(FILE, ROW, "task_no")
 
 
 def _stored_layout(spark: SparkSession, dataset: Dataset, arranged: DataFrame) -> DataFrame:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Iterable
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,33 +18,46 @@ from smeltlake.storage.table import FILE, ROW, Table
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
-def plan_bundles(sizes: Mapping[str, int], target_bytes: int) -> list[list[str]]:
-    """Pack each partition's small files into bundles of at most the target size. A lone file stays as it is."""
-    bundles_of: dict[str, list[list[str]]] = defaultdict(list)
-    room_of: dict[str, float] = defaultdict(lambda: -math.inf)
-    for name in sorted(sizes, key=lambda name: (sizes[name], name)):
-        partition = name.partition("/")[2].rpartition("/")[0]
-        if sizes[name] > room_of[partition]:
-            bundles_of[partition].append([])
-            room_of[partition] = target_bytes
-        bundles_of[partition][-1].append(name)
-        room_of[partition] -= sizes[name]
-    return [bundle for bundles in bundles_of.values() for bundle in bundles if len(bundle) > 1]
+@dataclass
+class Bundle:
+    """Files of one partition that become one file."""
 
+    partition: str
+    size: int = 0
+    names: list[str] = field(default_factory=list)
 
-def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
-    """Rewrite each bundle of small files as one file, in one commit, and return how many files went.
 
-    A task writes whole bundles, so a partition with a third of the table is spread over many tasks.
+def plan_bundles(files: Iterable[tuple[str, str, int]], target_bytes: int) -> list[Bundle]:
+    """Pack files, given by name, partition and size, into bundles of at most the target size.
+
+    A partition's bundles are next to each other in the result. A lone file stays as it is.
     """
-    bundles = plan_bundles(table.files(), target_bytes)
-    if not bundles:
-        return 0
-    bundle_of = {name: number for number, bundle in enumerate(bundles) for name in bundle}
-    plan = small_frame(table.spark, bundle_of.items(), f"{FILE} string, _bundle int")
-    rows = table.read_located(files=bundle_of).join(plan, FILE)
-    table.rewrite(bundle_of, rows.repartitionById(len(bundles), "_bundle").drop(FILE, ROW, "_bundle"))
-    return len(bundle_of)
+    bundles: list[Bundle] = []
+    for partition, size, name in sorted((partition, size, name) for name, partition, size in files):
+        if not bundles or bundles[-1].partition != partition or bundles[-1].size + size > target_bytes:
+            bundles.append(Bundle(partition))
+        bundles[-1].names.append(name)
+        bundles[-1].size += size
+    return [bundle for bundle in bundles if len(bundle.names) > 1]
+
+
+def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Rewrite each bundle of small files as one file. Readers see all of a pass or none of it.
+
+    Merged rows compress better, so passes repeat until no two files fit together.
+    """
+    while bundles := plan_bundles(table.file_sizes().where(F.col("size") < target_bytes).collect(), target_bytes):
+        bundle_of = {name: number for number, bundle in enumerate(bundles) for name in bundle.names}
+        plan = small_frame(table.spark, bundle_of.items(), f"{FILE} string, _bundle int")
+        rows = table.read_located(files=bundle_of).join(plan, FILE)
+        tasks = max(_tasks_for(bundles, target_bytes), table.spark.sparkContext.defaultParallelism)
+        table.rewrite(bundle_of, rows.repartitionById(tasks, "_bundle").drop(FILE, ROW, "_bundle"))
+
+
+def _tasks_for(bundles: list[Bundle], target_bytes: int) -> int:
+    """Bundles are dealt out in turn. A task writes one file per partition, so it must not get two of the same."""
+    most_in_partition = max(Counter(bundle.partition for bundle in bundles).values())
+    return max(most_in_partition, math.ceil(sum(bundle.size for bundle in bundles) / target_bytes))
 
 
 def compact_raw_events(lake: Lake, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
@@ -51,7 +65,8 @@ def compact_raw_events(lake: Lake, target_bytes: int = TARGET_FILE_BYTES) -> Dat
     table = lake.table(RAW_EVENTS)
 
     def file_counts(name: str) -> DataFrame:
-        return table.read_located().groupBy("ingest_date").agg(F.count_distinct(FILE).alias(name))
+        days = table.file_sizes().groupBy(F.col("partition").cast("date").alias("ingest_date"))
+        return days.agg(F.count("*").alias(name))
 
     files_before = file_counts("files_before")
     compact(table, target_bytes)

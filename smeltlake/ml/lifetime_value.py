@@ -43,7 +43,8 @@ def train_lifetime_value_model(lake: Lake, features: DataFrame, customers: DataF
         F.sqrt(F.avg(F.pow(F.col("estimate") - F.col("label"), 2))).alias("test_error"),
         F.stddev_pop("label").alias("constant_error"),
     )
-    store.Run(lake, MODEL_NAME).register(model, features.select(*input_columns(FEATURES)), errors.first().asDict(), codes)
+    inputs = features.select(*input_columns(FEATURES))
+    store.Run(lake, MODEL_NAME).register(model, inputs, errors.first().asDict(), codes)
     return scored.select("customer_id", value, "split_name", F.expm1("estimate").alias("predicted_value"))
 
 

@@ -1,24 +1,12 @@
-"""Watch the churn models in service: their accuracy, how challengers compare, and drift."""
+"""Judge the churn models in service by the outcomes seen later: accuracy, calibration and challengers."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
-from functools import reduce
-from itertools import product
-from operator import add
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltlake.dates import DRIFT_BASELINE, RUN_DATE
-from smeltlake.features.backfill import archived_feature_history
-from smeltlake.functions import utc
 from smeltlake.ml.metrics import RATES, binary_metrics
-from smeltlake.ml.training_set import NUMERIC_FEATURES
-from smeltlake.operators import running
 from smeltlake.operators.skew import find_hot_keys
-from smeltlake.session import small_frame
 from smeltlake.sources.archive import Archive
 from smeltlake.sources.feeds import SERVED_SCORES
 from smeltlake.storage.scratch import stash
@@ -28,13 +16,12 @@ CONTROL_VERSION = "v1"
 # The two-sided 5% point of the normal distribution.
 SIGNIFICANT_Z = 1.96
 
-# Every feature is cut at these edges, and nulls have a bin of their own.
-BIN_EDGES = (0.25, 1, 2, 4, 10, 30, 50, 100, 365, 1000)
-BINS = len(BIN_EDGES) + 2
+SCORE_BANDS = 10
+
 
-# Added to every bin's count, so that an empty bin has a finite logarithm.
-BIN_SMOOTHING = 0.5
-DRIFT_THRESHOLD = 0.2
+def valid_scores(requests: DataFrame) -> DataFrame:
+    """The requests that were answered with a probability."""
+    return requests.where(F.col("score").between(0, 1))
 
 
 def served_metrics(requests: DataFrame) -> DataFrame:
@@ -50,7 +37,7 @@ def compare_with_control(requests: DataFrame, control: str = CONTROL_VERSION) ->
     A customer's requests are not independent, so they are averaged into one value first.
     """
     loss = F.pow(F.col("score") - F.col("churned").cast("int"), 2)
-    judged = _valid_scores(requests).select("request_id", "model_version", "customer_id", loss.alias("loss")).dropna()
+    judged = valid_scores(requests).select("request_id", "model_version", "customer_id", loss.alias("loss")).dropna()
     customers = judged.distinct().groupBy("model_version", "customer_id").agg(F.avg("loss").alias("loss"))
     versions = stash(
         customers.groupBy("model_version").agg(
@@ -73,71 +60,17 @@ def compare_with_control(requests: DataFrame, control: str = CONTROL_VERSION) ->
     return versions.withColumns({"loss_difference": difference, "z_score": z_score, "verdict": verdict})
 
 
-def monthly_score_shift(requests: DataFrame) -> DataFrame:
-    """The exact Kolmogorov-Smirnov distance between each month's scores and those of the month before."""
-    keys, month = ["model_version", "score_month"], F.col("score_month")
-    scores = _valid_scores(requests).select(
-        "request_id", "model_version", utc.month("scored_at").alias("score_month"), "score"
+def calibration(requests: DataFrame, bands: int = SCORE_BANDS) -> DataFrame:
+    """Per version and band of scores, numbered from 1: the churn that was promised, and the churn that came."""
+    judged = valid_scores(requests).select("request_id", "model_version", "score", "churned").dropna().distinct()
+    band = F.least(F.floor(F.col("score") * bands).cast("int") + 1, F.lit(bands))
+    promised, observed = F.avg("score"), F.avg(F.col("churned").cast("int"))
+    return judged.groupBy("model_version", band.alias("score_band")).agg(
+        F.count("*").alias("request_count"),
+        promised.alias("mean_score"),
+        observed.alias("churn_rate"),
+        (promised - observed).alias("overestimate"),
     )
-    roles = F.stack(F.lit(2), month, F.lit(True), F.add_months(month, 1), F.lit(False)).alias("score_month", "is_own")
-    counts = (
-        scores.distinct()
-        .select("model_version", "score", roles)
-        .groupBy(*keys, "score")
-        .agg(F.count_if("is_own").alias("own"), F.count_if(~F.col("is_own")).alias("previous"))
-    )
-    parts = {"up_to": running.UP_TO_HERE, "above": running.AFTER}
-    sums = {f"{side}_{part}": running.total(side, frame) for side in ("own", "previous") for part, frame in parts.items()}
-
-    def share(side: str) -> Column:
-        return F.try_divide(F.col(f"{side}_up_to"), F.col(f"{side}_up_to") + F.zeroifnull(f"{side}_above"))
-
-    return (
-        running.scan(counts, keys, ["score"], sums, find_hot_keys(scores, ["model_version"]))
-        .groupBy(*keys)
-        .agg(
-            F.sum("own").alias("request_count"),
-            F.sum("previous").alias("previous_count"),
-            F.try_divide(F.sum(F.col("own") * F.col("score")), F.sum("own")).alias("mean_score"),
-            F.max(F.abs(share("own") - share("previous"))).alias("ks_distance"),
-        )
-        .where(F.col("request_count") > 0)
-    )
-
-
-def population_stability(
-    feature_history: DataFrame, baseline: date, current: date, features: Sequence[str] = NUMERIC_FEATURES
-) -> DataFrame:
-    """The population stability index of each feature between two run dates."""
-
-    def binned(name: str) -> Column:
-        passed_edges = reduce(add, ((F.col(name) >= edge).cast("int") for edge in BIN_EDGES))
-        return F.struct(F.lit(name).alias("feature"), F.coalesce(passed_edges + 1, F.lit(0)).alias("bin"))
-
-    sides = {"baseline": baseline, "current": current}
-    counts = (
-        feature_history.select("feature_date", F.inline(F.array(*map(binned, features))))
-        .groupBy("feature", "bin")
-        .agg(*(F.count_if(F.col("feature_date") == day).alias(side) for side, day in sides.items()))
-    )
-    all_bins = small_frame(counts.sparkSession, product(features, range(BINS)), "feature string, bin int")
-    bins = all_bins.join(counts, all_bins.columns, "left").fillna(0)
-
-    def share(side: str) -> Column:
-        smoothed = F.col(side) + BIN_SMOOTHING
-        return smoothed / F.sum(smoothed).over(Window.partitionBy("feature"))
-
-    term = (share("current") - share("baseline")) * F.log(share("current") / share("baseline"))
-    return (
-        bins.withColumn("term", term)
-        .groupBy("feature")
-        .agg(*(F.sum(side).alias(f"{side}_rows") for side in sides), F.sum("term").alias("psi"))
-        .withColumn("drifted", F.col("psi") > DRIFT_THRESHOLD)
-    )
-
-
-def _valid_scores(requests: DataFrame) -> DataFrame:
-    return requests.where(F.col("score").between(0, 1))
 
 
 def served_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,14 +83,6 @@ def served_model_ab_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_with_control(Archive(spark, data_dir).read(SERVED_SCORES))
 
 
-def score_drift_ks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the archived scores shifted from month to month."""
-    return monthly_score_shift(Archive(spark, data_dir).read(SERVED_SCORES))
-
-
-def feature_drift_psi(
-    spark: SparkSession, data_dir: str, baseline: date = DRIFT_BASELINE, current: date = RUN_DATE
-) -> DataFrame:
-    """How the archive's numeric features drifted between two run dates."""
-    history = archived_feature_history(Archive(spark, data_dir), [baseline, current])
-    return population_stability(history, baseline, current)
+def served_model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the probabilities in the archived request log can be taken at face value."""
+    return calibration(Archive(spark, data_dir).read(SERVED_SCORES))

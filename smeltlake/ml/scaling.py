@@ -39,7 +39,7 @@ class Scaling:
         found = dict(medians(cells, ["position"], "value").collect())
         fills = [found.get(position, 0.0) for position in range(len(features))]
         filled = [F.coalesce(_finite(feature), F.lit(fill)) for feature, fill in zip(features, fills, strict=True)]
-        means, deviations = rows.agg(F.array(*map(F.avg, filled)), F.array(*map(F.stddev_pop, filled))).first()
+        means, deviations = rows.agg(F.array(*map(F.avg, filled)), F.array(*map(_deviation, filled))).first()
         return cls(tuple(map(FeatureStatistics, features, fills, means, deviations)))
 
     @property
@@ -65,6 +65,12 @@ def logarithm_of(feature: str) -> str:
     return f"signum({feature}) * log1p(abs(double({feature})))"
 
 
+def _deviation(value: Column) -> Column:
+    """Aggregate: 0 for a constant feature, whatever rounding makes of it, and for one whose squares overflow."""
+    deviation = F.stddev_pop(value)
+    return F.when((F.min(value) < F.max(value)) & (deviation < float("inf")), deviation).otherwise(0.0)
+
+
 def _finite(feature: str) -> Column:
     value = F.expr(feature).cast("double")
     return F.when(F.abs(value) < float("inf"), value)

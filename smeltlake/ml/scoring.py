@@ -11,12 +11,12 @@ from smeltlake.ml.churn import PROBABILITY, STANDARD, train_and_register
 from smeltlake.ml.metrics import is_predicted
 from smeltlake.ml.store import ModelVersion, load_model
 from smeltlake.ml.training_set import encode, lake_with_features
+from smeltlake.operators.key_filter import with_keys_of
 from smeltlake.operators.skew import lookup
 from smeltlake.sources.archive import Archive
 from smeltlake.sources.feeds import SERVED_SCORES
 from smeltlake.storage.lake import Dataset, Lake
 from smeltlake.storage.merge import unseen_rows
-from smeltlake.storage.scratch import cached
 from smeltlake.storage.table import Batch
 from smeltlake.streaming import runner
 
@@ -47,8 +47,8 @@ def start_request_scoring(
     table = lake.table(REQUEST_SCORES)
 
     def answer(rows: DataFrame, batch: Batch) -> None:
-        with cached(unseen_rows(table, rows, ["request_id"])) as new:
-            features = lake.read(GOLD_ML_CUSTOMER_FEATURES).join(new.select("customer_id").distinct(), "customer_id", "semi")
+        with unseen_rows(table, rows, ["request_id"]) as new:
+            features = with_keys_of(lake.read(GOLD_ML_CUSTOMER_FEATURES), new, ["customer_id"])
             scores = score(features, saved).select("customer_id", F.lit(True).alias("has_features"), *SCORE_COLUMNS)
             answers = lookup(new, scores, ["customer_id"]).fillna({"has_features": False})
             table.append(answers.select("request_id", *scores.columns), batch)

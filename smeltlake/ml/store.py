@@ -102,9 +102,8 @@ def load_model(lake: Lake, model_name: str, version: int | None = None) -> Model
     folder = Folder(lake.spark, lake.path("models", model_name))
     newest = folder.last_number(VERSION_FILE)
     if version is None:
-        newest_first = range(newest, 0, -1)
-        staged = (number for number in newest_first if folder.read_json(VERSION_FILE.format(number))["stage"] == STAGING)
-        version = next(staged, newest)
+        stages = ((number, folder.read_json(VERSION_FILE.format(number))["stage"]) for number in range(newest, 0, -1))
+        version = next((number for number, stage in stages if stage == STAGING), newest)
     if not 1 <= version <= newest:
         raise LookupError(f"{model_name} has no version {version}")
     card = folder.read_json(VERSION_FILE.format(version))

@@ -8,12 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from smeltlake.analytics.events import QUANTILE_ACCURACY
 from smeltlake.catalog import GOLD_ML_CUSTOMER_FEATURES
 from smeltlake.gold.customers import archived_features
 from smeltlake.ml.scaling import Scaling
 from smeltlake.ml.splits import stratified_split
 from smeltlake.operators import running
+from smeltlake.operators.order_stats import approximate_quantiles
 from smeltlake.operators.skew import lookup_in_stored
 from smeltlake.sources.archive import Archive
 from smeltlake.storage.lake import Dataset, Lake
@@ -58,7 +58,8 @@ def input_columns(features: Sequence[str]) -> list[str]:
     return [name.removesuffix("_enc") for name in features]
 
 
-def _category(name: str) -> Column:
+def category(name: str) -> Column:
+    """A category column in which null is a value of its own."""
     return F.coalesce(name, F.lit(MISSING_CATEGORY))
 
 
@@ -67,7 +68,7 @@ def category_codes(features: DataFrame) -> DataFrame:
 
     Countries are free text and may be many, so the codes stay a table and are not collected.
     """
-    cells = (F.struct(F.lit(name).alias("category"), _category(name).alias("value")) for name in CATEGORIES)
+    cells = (F.struct(F.lit(name).alias("category"), category(name).alias("value")) for name in CATEGORIES)
     values = features.select(F.inline(F.array(*cells))).distinct()
     numbered = running.scan(values, ["category"], ["value"], {"code": running.total(F.lit(1), running.BEFORE)})
     return numbered.withColumn("code", F.zeroifnull("code").cast("int"))
@@ -77,7 +78,7 @@ def encode(features: DataFrame, codes: DataFrame) -> DataFrame:
     """Add a `<category>_enc` column for each category. A value without a code gets null."""
     for name in CATEGORIES:
         of_category = codes.where(F.col("category") == name).select("value", F.col("code").alias(f"{name}_enc"))
-        features = lookup_in_stored(features.withColumn("value", _category(name)), of_category, ["value"]).drop("value")
+        features = lookup_in_stored(features.withColumn("value", category(name)), of_category, ["value"]).drop("value")
     return features
 
 
@@ -105,12 +106,11 @@ def feature_quartiles(rows: DataFrame) -> DataFrame:
     """Estimates of every numeric feature's quartiles, in one pass and without sorting."""
 
     def summary(name: str) -> Column:
-        quartiles = F.percentile_approx(F.col(name).cast("double"), list(QUARTILES.values()), QUANTILE_ACCURACY)
         return F.struct(
             F.lit(name).alias("feature"),
             F.count(name).alias("value_count"),
             F.count_if(F.col(name).isNull()).alias("null_count"),
-            *(quartiles[index].alias(quartile) for index, quartile in enumerate(QUARTILES)),
+            *approximate_quantiles(F.col(name).cast("double"), QUARTILES),
         )
 
     return rows.agg(F.array(*map(summary, NUMERIC_FEATURES)).alias("summaries")).select(F.inline("summaries"))
@@ -119,7 +119,7 @@ def feature_quartiles(rows: DataFrame) -> DataFrame:
 def lake_with_features(spark: SparkSession, data_dir: str) -> Lake:
     """A scratch lake in which the archive's feature table is published."""
     lake = Lake.scratch(spark)
-    lake.publish(GOLD_ML_CUSTOMER_FEATURES, archived_features(Archive(spark, data_dir)))
+    lake.replace(GOLD_ML_CUSTOMER_FEATURES, archived_features(Archive(spark, data_dir)))
     return lake
 
 
@@ -145,7 +145,7 @@ def ml_impute_and_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = lake_with_features(spark, data_dir)
     rows = training_set(lake).rows
     scaling = Scaling.fit(rows, FEATURES)
-    lake.publish(FEATURE_STATISTICS, scaling.to_frame(spark))
+    lake.replace(FEATURE_STATISTICS, scaling.to_frame(spark))
     return rows.select("customer_id", *scaling.columns(), "label")
 
 

@@ -16,7 +16,7 @@ def as_of(
     updates: DataFrame,
     keys: Sequence[str],
     time: str,
-    fact_id: str,
+    row_id: str,
     measures: Mapping[str, Callable[[str, running.Frame], running.Running]],
     hot: HotKeys | None = None,
 ) -> DataFrame:
@@ -27,11 +27,12 @@ def as_of(
 
     Args:
         time: The time column of both sides. An update at exactly a fact's time counts.
-        fact_id: A column that tells facts apart, so that many facts at one instant can be split.
+        row_id: A column that tells rows apart, so that many rows at one instant can be split
+            between tasks. Updates need it only if a key can have many of them at once.
         measures: For each column of `updates`, how it accumulates, such as `running.total` or
-            `running.nearest`. Add up the updates of one key and instant beforehand if they are many.
+            `running.nearest`.
     """
     usable = updates.dropna(subset=[*keys, time]).withColumn("_is_fact", F.lit(False))
     timeline = facts.withColumn("_is_fact", F.lit(True)).unionByName(usable, allowMissingColumns=True)
     outputs = {name: accumulate(name, running.UP_TO_HERE) for name, accumulate in measures.items()}
-    return running.scan(timeline, keys, [time, "_is_fact", fact_id], outputs, hot).where("_is_fact").drop("_is_fact")
+    return running.scan(timeline, keys, [time, "_is_fact", row_id], outputs, hot).where("_is_fact").drop("_is_fact")

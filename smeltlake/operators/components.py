@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltlake.operators import running
-from smeltlake.operators.skew import HotKeys, hot_key_rows
+from smeltlake.operators.skew import HotKeys, find_hot_keys
 from smeltlake.storage.scratch import stash
 
 
@@ -23,9 +23,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     links = stash(links.where(F.col("node") != F.col("root")).distinct())
-    few_edges = links.count() < hot_key_rows(edges.sparkSession)
     while not _forms_stars(links):
-        links = stash(_small_star(_large_star(links, few_edges), few_edges))
+        hubs = find_hot_keys(_both_ways(links), ["node"])
+        links = stash(_small_star(_large_star(links, hubs), hubs))
     return links
 
 
@@ -33,23 +33,21 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return links.unionByName(links.select(F.col("root").alias("node"), F.col("node").alias("root")))
 
 
-def _with_least_neighbour(links: DataFrame, few_edges: bool) -> DataFrame:
-    outputs = {"least": running.least("root", running.UP_TO_HERE)}
-    if few_edges:
-        return running.scan(links, ["node"], ["root"], outputs, HotKeys(("node",)))
-    return running.scan(stash(links.distinct()), ["node"], ["root"], outputs)
+def _with_least_neighbour(links: DataFrame, hubs: HotKeys) -> DataFrame:
+    return running.scan(links, ["node"], ["root"], {"least": running.least("root", running.UP_TO_HERE)}, hubs)
 
 
-def _large_star(links: DataFrame, few_edges: bool) -> DataFrame:
-    """Attach each node's greater neighbours to the least node it can see."""
-    greater = _with_least_neighbour(_both_ways(links), few_edges).where(F.col("root") > F.col("node"))
-    return greater.select(F.col("root").alias("node"), F.least("node", "least").alias("root"))
+def _large_star(links: DataFrame, hubs: HotKeys) -> DataFrame:
+    """Attach each node's greater neighbours to the least node it can see. A hub may get one link many times."""
+    greater = _with_least_neighbour(_both_ways(links), hubs).where(F.col("root") > F.col("node"))
+    attached = greater.select(F.col("root").alias("node"), F.least("node", "least").alias("root"))
+    return attached.distinct() if hubs else attached
 
 
-def _small_star(links: DataFrame, few_edges: bool) -> DataFrame:
+def _small_star(links: DataFrame, hubs: HotKeys) -> DataFrame:
     """Attach each node and its lesser neighbours to the least of them."""
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return _with_least_neighbour(links, few_edges).select(moved.alias("node"), F.col("least").alias("root")).distinct()
+    return _with_least_neighbour(links, hubs).select(moved.alias("node"), F.col("least").alias("root")).distinct()
 
 
 def _forms_stars(links: DataFrame) -> bool:

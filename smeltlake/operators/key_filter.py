@@ -1,0 +1,44 @@
+"""Thin out a large table to the keys of a batch without shuffling the table.
+
+The batch's keys are set in a blocked Bloom filter (Putze, Sanders and Singler, "Cache-, Hash- and
+Space-Efficient Bloom Filters", 2007), kept as a table of 64-bit words.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Four keys of three bits in each word let about 1% of the other rows through.
+KEYS_PER_WORD = 4
+BIT_OFFSETS = (46, 52, 58)
+
+# The filter is broadcast, so it has at most this many rows of two numbers, however large the batch.
+MAX_WORDS = 1 << 22
+
+# A filter that is fuller than this would let most rows through, and is not worth building.
+MAX_KEYS_PER_WORD = 32
+
+
+def likely_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows that share a key with `wanted`, and few others. Follow it with the exact join.
+
+    The keys must have the same types on both sides. `wanted` is read twice, so cache or store it.
+    """
+    key_count = wanted.count()
+    if key_count > MAX_WORDS * MAX_KEYS_PER_WORD:
+        return rows
+    digest = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"pmod({digest}, {min(MAX_WORDS, 1 + key_count // KEYS_PER_WORD)})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({digest}, {offset}) & 63))" for offset in BIT_OFFSETS))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return rows.join(F.broadcast(words), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), "semi")
+
+
+def with_keys_of(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Exactly the rows that share a key with the cached or stored `wanted`. Null matches null."""
+    probe = wanted.select(*(F.col(key).alias(f"_wanted_{key}") for key in keys)).distinct()
+    same_key = [F.col(key).eqNullSafe(F.col(f"_wanted_{key}")) for key in keys]
+    return likely_matches(rows, wanted, keys).join(probe, same_key, "semi")

@@ -1,18 +1,27 @@
-"""Exact medians and ranks within groups of any size.
+"""Medians, ranks and quantiles within groups of any size.
 
-Equal values are counted before the shuffle, and the distinct values are scanned in ranges.
+For the exact ones, equal values are counted before the shuffle and the distinct values are scanned in ranges.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltlake.operators import running
 from smeltlake.operators.skew import find_hot_keys, lookup
 
+# An estimated quantile's position is off by at most the number of values divided by this.
+QUANTILE_ACCURACY = 10_000
+
+
+def approximate_quantiles(value: Column | str, quantiles: Mapping[str, float]) -> list[Column]:
+    """Aggregates: named quantiles that all come from one mergeable summary. Each is a value that occurs."""
+    estimates = F.percentile_approx(value, list(quantiles.values()), QUANTILE_ACCURACY)
+    return [estimates[index].alias(name) for index, name in enumerate(quantiles)]
+
 
 def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The `median` of each group that has non-null values: the mean of the middle two for an even count."""

@@ -37,11 +37,13 @@ def exact_profile(rows: DataFrame) -> DataFrame:
     All columns are turned into (column, value) cells and counted in one aggregate, with one value
     slot per type so that extremes keep their own order. Nested values are compared as JSON.
     """
-    slot_of = {data_type: f"slot_{index}" for index, data_type in enumerate(dict.fromkeys(map(_flat_type, rows.schema)))}
+    types = dict.fromkeys(map(_flat_type, rows.schema))
+    slot_of = {data_type: f"slot_{index}" for index, data_type in enumerate(types)}
 
     def cell(column: StructField) -> Column:
         value = F.col(column.name) if isinstance(column.dataType, AtomicType) else F.to_json(column.name)
-        slots = ((value if kind == _flat_type(column) else F.lit(None).cast(kind)).alias(slot) for kind, slot in slot_of.items())
+        values = {kind: F.lit(None).cast(kind) for kind in types} | {_flat_type(column): value}
+        slots = (values[kind].alias(slot) for kind, slot in slot_of.items())
         return F.struct(F.lit(column.name).alias("column_name"), value.isNull().alias("is_null"), *slots)
 
     def extreme(pick) -> Column:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 SAMPLED_ROWS_PER_RANGE = 16
 SEED = 42
@@ -15,28 +16,42 @@ LOSSLESS_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone
 
 @dataclass(frozen=True)
 class SortedValues:
-    """A constant ascending array of any orderable type, and its length."""
+    """Ascending values of any orderable type, each as the JSON text of a row with the column `value`."""
 
-    array: Column
-    size: int
+    texts: Sequence[str]
+    schema: StructType
 
-    def count_up_to(self, value: Column) -> Column:
-        """How many of the values are at most `value`; 0 for null."""
-        steps = [1 << bit for bit in reversed(range(max(self.size, 1).bit_length()))]
+    def __len__(self) -> int:
+        return len(self.texts)
 
-        def advance(count: Column, step: Column) -> Column:
-            return F.when(F.get(self.array, count + step - 1) <= value, count + step).otherwise(count)
+    def at(self, index: Column) -> Column:
+        """The value at a position from 0, or null outside the list."""
+        rows = F.from_json(F.lit(f"[{','.join(self.texts)}]"), ArrayType(self.schema), LOSSLESS_JSON)
+        return F.get(rows["value"], index)
 
-        return F.aggregate(F.lit(steps), F.lit(0), advance)
+    def count_up_to(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
+        """Add how many of the values are at most a row's `value`; 0 for null.
+
+        Each halving is one projection that carries only its own pivots, so the search stays in
+        generated code and the plan holds every value once.
+        """
+        searching = rows.withColumns({"_sought": value, name: F.lit(0)})
+        for step in (1 << bit for bit in reversed(range(len(self).bit_length()))):
+            pivot = SortedValues(self.texts[step - 1 :: 2 * step], self.schema).at(F.col(name))
+            searching = searching.withColumn(name, 2 * F.col(name) + F.when(pivot <= F.col("_sought"), 1).otherwise(0))
+        return searching.drop("_sought")
+
+
+def place_in(order: Sequence[str]) -> Column:
+    """One value that sorts like a list of SQL expressions, ascending with nulls first."""
+    return F.struct(*(F.expr(part).alias(f"part_{index}") for index, part in enumerate(order)))
 
 
 def least_values(rows: DataFrame, value: Column, limit: int, stride: int = 1) -> SortedValues:
     """Every `stride`-th of the `limit` least non-null values."""
     values = rows.select(value.alias("value")).where(F.col("value").isNotNull())
     least = values.orderBy("value").limit(limit).select(F.to_json(F.struct("value"), LOSSLESS_JSON))
-    chosen = [row[0] for row in least.collect()][stride - 1 :: stride]
-    parsed = F.from_json(F.lit(f"[{','.join(chosen)}]"), ArrayType(values.schema), LOSSLESS_JSON)
-    return SortedValues(F.sort_array(parsed["value"]), len(chosen))
+    return SortedValues([row[0] for row in least.collect()][stride - 1 :: stride], values.schema)
 
 
 def cut_points(rows: DataFrame, value: Column, ranges: int, row_count: int) -> SortedValues:

@@ -10,15 +10,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from smeltlake.operators.ranges import cut_points
+from smeltlake.operators.ranges import cut_points, place_in
 from smeltlake.operators.skew import HotKeys, find_hot_keys, hot_key_rows
 from smeltlake.storage.scratch import stash
 
-MAX_RANGES = 4096
+MAX_RANGES = 16_384
 RANGES_PER_THRESHOLD = 4
 
 
@@ -32,7 +33,6 @@ class Frame:
 
 BEFORE = Frame(backward=False, with_own_row=False)
 UP_TO_HERE = Frame(backward=False, with_own_row=True)
-FROM_HERE = Frame(backward=True, with_own_row=True)
 AFTER = Frame(backward=True, with_own_row=False)
 
 
@@ -86,39 +86,36 @@ def scan(
         order: SQL expressions, ascending with nulls first. Rows that tie in all of them stay in
             one task, so end with an id or aggregate such rows beforehand.
         outputs: The columns to add or replace, by name.
-        hot: The hot keys, if known. Otherwise they are estimated from `rows`.
+        hot: The hot keys of whatever the rows are derived from. Pass them if the rows are costly:
+            hot keys take several passes, so such rows are then stored first.
     """
-    hot = find_hot_keys(rows, keys) if hot is None else hot
     values = {name: F.col(out.value) if isinstance(out.value, str) else out.value for name, out in outputs.items()}
+    if hot:
+        rows, hot = stash(rows), None
+    hot = find_hot_keys(rows, keys) if hot is None else hot
     rows = rows.withColumns({_input_of(name): value for name, value in values.items()})
-    if not hot:
-        return _accumulate(rows, keys, order, outputs)
-
-    place = F.struct(*(F.expr(part).alias(f"part_{index}") for index, part in enumerate(order)))
-    heavy = _cut_into_ranges(stash(rows.where(hot.flag)), place)
-    light = rows.where(~hot.flag).withColumn("_range", F.lit(0))
-    summaries = heavy.groupBy(*keys, "_range").agg(
-        *(out.summarise(F.col(_input_of(name)), place).alias(_input_of(name)) for name, out in outputs.items())
-    )
-    seeds = summaries.withColumns(
-        {
-            _input_of(name): _over(name, out, keys, ["_range"], Frame(out.frame.backward, with_own_row=False))
-            for name, out in outputs.items()
-        }
-    )
-    seeded = (
-        light.unionByName(heavy)
-        .withColumn("_is_seed", F.lit(False))
-        .unionByName(seeds.withColumn("_is_seed", F.lit(True)), allowMissingColumns=True)
-    )
-    scanned = _accumulate(seeded, [*keys, "_range"], order, outputs, F.desc("_is_seed"))
-    return scanned.where(~F.col("_is_seed")).drop("_range", "_is_seed")
+    return _accumulate_in_ranges(rows, hot, order, outputs) if hot else _accumulate(rows, keys, order, outputs)
 
 
-def _cut_into_ranges(rows: DataFrame, place: Column) -> DataFrame:
-    row_count = rows.count()
-    ranges = min(MAX_RANGES, 1 + RANGES_PER_THRESHOLD * row_count // hot_key_rows(rows.sparkSession))
-    return rows.withColumn("_range", cut_points(rows, place, ranges, row_count).count_up_to(place))
+def _accumulate_in_ranges(
+    rows: DataFrame, hot: HotKeys, order: Sequence[str], outputs: Mapping[str, Running]
+) -> DataFrame:
+    keys, place = hot.keys, place_in(order)
+    ranges = min(MAX_RANGES, 1 + RANGES_PER_THRESHOLD * hot.row_count // hot_key_rows(rows.sparkSession))
+    cuts = cut_points(rows.where(hot.flag), place, ranges, hot.row_count)
+    ranged = cuts.count_up_to(rows, F.when(hot.flag, place), "_range")
+
+    def summary(name: str, out: Running) -> Column:
+        return out.summarise(F.col(_input_of(name)), place).alias(_input_of(name))
+
+    def seed(name: str, out: Running) -> Column:
+        return _over(name, out, keys, ["_range"], Frame(out.frame.backward, with_own_row=False)).alias(_input_of(name))
+
+    summaries = ranged.where(hot.flag).groupBy(*keys, "_range").agg(*starmap(summary, outputs.items()))
+    seeds = summaries.select(*keys, "_range", F.lit(True).alias("_is_seed"), *starmap(seed, outputs.items()))
+    seeded = ranged.withColumn("_is_seed", F.lit(False)).unionByName(seeds, allowMissingColumns=True)
+    scanned = _accumulate(seeded, [*keys, "_range"], order, outputs, F.desc("_is_seed"))
+    return scanned.where(~F.col("_is_seed")).drop("_range", "_is_seed")
 
 
 def _accumulate(

@@ -7,10 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smeltlake.functions.reuse import computed_once
 from smeltlake.operators import running
 from smeltlake.operators.dedup import last_per_key
+from smeltlake.operators.key_filter import likely_matches
 from smeltlake.operators.ranges import least_values
-from smeltlake.operators.skew import HotKeys, find_hot_keys
+from smeltlake.operators.skew import find_hot_keys, lookup
+from smeltlake.storage.scratch import stash
 
 MAX_INLINE_TRUNCATES = 4096
 
@@ -50,29 +53,25 @@ def current_state(changes: DataFrame, log: ChangeLog) -> DataFrame:
     return last_per_key(log.sequenced(changes), log.keys, log.order).where(~log.is_delete)
 
 
-def timeline(changes: DataFrame, log: ChangeLog, hot: HotKeys | None = None) -> DataFrame:
+def timeline(changes: DataFrame, log: ChangeLog, **more: running.Running) -> DataFrame:
     """Type 2: each counting change, deletes included, with `start_at` and `end_at`.
 
     One sort settles ties and intervals together, as a change that lost a tie ends where it
     starts. A timeline is itself a change log, so late changes can be merged into a part of it.
+    `more` names further running columns to compute in the same sort.
     """
-    changes = log.sequenced(changes)
-    hot = find_hot_keys(changes, log.keys) if hot is None else hot
-    bounded = running.scan(
-        changes.withColumn("start_at", F.col(log.sequence)),
-        log.keys,
-        log.order,
-        {"end_at": running.nearest(log.sequence, running.AFTER)},
-        hot,
-    )
+    started = log.sequenced(changes).withColumn("start_at", F.col(log.sequence))
+    outputs = {"end_at": running.nearest(log.sequence, running.AFTER), **more}
+    bounded = running.scan(started, log.keys, log.order, outputs)
     return bounded.where(~F.col("end_at").eqNullSafe(F.col("start_at")))
 
 
 def reached_by(stored: DataFrame, changes: DataFrame, log: ChangeLog) -> DataFrame:
-    """The rows of a timeline that new changes can alter: those that end after their key's first one."""
+    """The rows of a timeline that cached changes can alter: those that end after their key's first one."""
     first = log.sequenced(changes).groupBy(*log.keys).agg(F.min(log.sequence).alias("_first_change"))
     reached = F.col("end_at").isNull() | (F.col("end_at") > F.col("_first_change"))
-    return stored.join(first, list(log.keys)).where(reached).drop("_first_change")
+    candidates, hot = likely_matches(stored, changes, log.keys), find_hot_keys(stored, log.keys)
+    return lookup(candidates, first, log.keys, "inner", hot).where(reached).drop("_first_change")
 
 
 def with_next_truncate(versions: DataFrame, truncates: DataFrame) -> DataFrame:
@@ -83,13 +82,13 @@ def with_next_truncate(versions: DataFrame, truncates: DataFrame) -> DataFrame:
     """
     times = truncates.select("truncated_at").dropna().distinct()
     short_list = least_values(times, F.col("truncated_at"), MAX_INLINE_TRUNCATES + 1)
-    if short_list.size <= MAX_INLINE_TRUNCATES:
-        placed = versions.withColumn("_passed", short_list.count_up_to(F.col("start_at")))
-        last, following = F.get(short_list.array, F.col("_passed") - 1), F.get(short_list.array, F.col("_passed"))
+    if len(short_list) <= MAX_INLINE_TRUNCATES:
+        placed = short_list.count_up_to(versions, F.col("start_at"), "_passed")
+        last, following = short_list.at(F.col("_passed") - 1), short_list.at(F.col("_passed"))
         found = F.when(last == F.col("start_at"), last).otherwise(following)
-        return placed.withColumn("truncated_at", found).drop("_passed")
+        return placed.withColumn("truncated_at", computed_once(found)).drop("_passed")
     marks = times.withColumns({"start_at": F.col("truncated_at"), "_is_mark": F.lit(True)})
-    merged = versions.withColumn("_is_mark", F.lit(False)).unionByName(marks, allowMissingColumns=True)
+    merged = stash(versions.withColumn("_is_mark", F.lit(False)).unionByName(marks, allowMissingColumns=True))
     order = ["start_at", "_is_mark", f"xxhash64({', '.join(versions.columns)})"]
     scanned = running.scan(merged, [], order, {"truncated_at": running.nearest("truncated_at", running.AFTER)})
     return scanned.where(~F.col("_is_mark")).drop("_is_mark")

@@ -15,17 +15,21 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 # A key outside this many of the largest holds under 1/4096 of the rows, so it needs no splitting.
 MAX_HOT_KEYS = 4096
 SAMPLED_ROWS_OF_HOT_KEY = 50
-SALTS = 256
+MIN_SALTS = 64
 MAX_BROADCAST_BYTES = 10 * 1024 * 1024
 SEED = 42
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of the hot keys. They decide how work is spread, and never change a result."""
+    """The hashes of the hot keys, and about how many rows they hold together.
+
+    They decide how work is spread, and never change a result.
+    """
 
     keys: tuple[str, ...]
     hashes: tuple[int, ...] = ()
+    row_count: int = 0
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -33,7 +37,7 @@ class HotKeys:
     @property
     def flag(self) -> Column:
         """Whether a row has a hot key."""
-        return _key_hash(self.keys).isin(*self.hashes)
+        return F.expr(f"{_key_hash(self.keys)} IN ({', '.join(map(str, self.hashes))})")
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -49,33 +53,39 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """
     threshold = hot_key_rows(rows.sparkSession)
     share = min(1.0, SAMPLED_ROWS_OF_HOT_KEY / threshold)
-    sizes = rows.select(*keys).sample(share, SEED).groupBy(_key_hash(keys).alias("hash")).count()
+    sizes = rows.select(*keys).sample(share, SEED).groupBy(F.expr(_key_hash(keys)).alias("hash")).count()
     largest = sizes.where(F.col("count") >= threshold * share).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    return HotKeys(tuple(keys), tuple(row.hash for row in largest.collect()))
+    sampled_rows = dict(largest.collect())
+    return HotKeys(tuple(keys), tuple(sampled_rows), round(sum(sampled_rows.values()) / share))
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], hot: HotKeys | None = None) -> DataFrame:
-    """Left-join a dimension that has one row per key, salting the keys that are hot among the facts.
+def lookup(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left", hot: HotKeys | None = None
+) -> DataFrame:
+    """Join a dimension that has one row per key, spreading the facts' hot keys over all partitions.
 
     Nothing is broadcast by hint: Spark does so itself if it measures the dimension to be small.
+    The salt comes from a row's values and its input partition, so equal rows are spread too, and
+    a task that is run again sends every row to the same place.
     """
     hot = find_hot_keys(facts, keys) if hot is None else hot
     if not hot:
-        return facts.join(dimension, list(keys), "left")
+        return facts.join(dimension, list(keys), how)
+    salts = max(MIN_SALTS, int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     hashable = [column.name for column in facts.schema if isinstance(column.dataType, AtomicType)]
-    salt = F.when(hot.flag, F.pmod(F.hash(*hashable), F.lit(SALTS))).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(hot.flag, SALTS - 1).otherwise(0)))
+    salt = F.when(hot.flag, F.pmod(F.hash(F.spark_partition_id(), *hashable), F.lit(salts))).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(hot.flag, salts - 1).otherwise(0)))
     salted = facts.withColumn("_salt", salt)
-    return salted.join(dimension.withColumn("_salt", every_salt), [*keys, "_salt"], "left").drop("_salt")
+    return salted.join(dimension.withColumn("_salt", every_salt), [*keys, "_salt"], how).drop("_salt")
 
 
-def lookup_in_stored(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Like `lookup`, for a stored dimension that is usually tiny: measure it, and broadcast it if it is."""
+def lookup_in_stored(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Like `lookup`, for a stored dimension that is often tiny: measure it, and broadcast it if it is."""
     size = dimension.agg(F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))).first()[0]
     if size <= MAX_BROADCAST_BYTES:
-        return facts.join(F.broadcast(dimension), list(keys), "left")
-    return lookup(facts, dimension, keys)
+        return facts.join(F.broadcast(dimension), list(keys), how)
+    return lookup(facts, dimension, keys, how)
 
 
-def _key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(F.lit(0), *keys)
+def _key_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(['0', *keys])})"

@@ -33,8 +33,8 @@ def run_gold(lake: Lake, run_date: date) -> None:
     orders = open_versions(lake.read(catalog.SILVER_ORDERS))
     side_by_side(
         lake.spark,
-        lambda: lake.publish(catalog.GOLD_DAILY_REVENUE, daily_revenue(orders)),
-        lambda: lake.publish(catalog.GOLD_PRODUCT_PERFORMANCE, product_performance(orders)),
+        lambda: lake.replace(catalog.GOLD_DAILY_REVENUE, daily_revenue(orders)),
+        lambda: lake.replace(catalog.GOLD_PRODUCT_PERFORMANCE, product_performance(orders)),
         lambda: refresh_customer_tables(lake, orders, run_date),
     )
 
@@ -43,7 +43,7 @@ def refresh_customer_tables(lake: Lake, orders: DataFrame, run_date: date) -> No
     """Replace the profiles, and then the features with those of the stored profiles."""
     customers, events = lake.read(catalog.SILVER_CUSTOMERS), lake.read(catalog.SILVER_EVENTS)
     profiles = lake.publish(catalog.GOLD_CUSTOMER_360, customer_360(customers, orders, events, run_date))
-    lake.publish(catalog.GOLD_ML_CUSTOMER_FEATURES, customer_features(profiles, run_date))
+    lake.replace(catalog.GOLD_ML_CUSTOMER_FEATURES, customer_features(profiles, run_date))
 
 
 def control_totals(lake: Lake) -> DataFrame:
@@ -73,7 +73,7 @@ def gold_zone_run(spark: SparkSession, data_dir: str) -> DataFrame:
             spark,
             lambda: merge_events(lake, bronze.accepted(new, catalog.RAW_EVENTS), batch),
             lambda: merge_changes(lake, bronze.accepted(new, catalog.RAW_CDC_ORDERS), batch),
-            lambda: lake.publish(catalog.SILVER_CUSTOMERS, archived_customers(known)),
+            lambda: lake.replace(catalog.SILVER_CUSTOMERS, archived_customers(known)),
         )
         run_gold(lake, run_date)
         return control_totals(lake)

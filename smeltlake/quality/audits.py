@@ -12,13 +12,14 @@ from smeltlake.catalog import RAW_CDC_ORDERS, RAW_CUSTOMERS, RAW_EVENTS, VALID_E
 from smeltlake.functions import casts, money, utc
 from smeltlake.operators import running
 from smeltlake.operators.expectations import is_accepted
-from smeltlake.operators.skew import lookup
+from smeltlake.operators.skew import lookup_in_stored
 from smeltlake.session import small_frame, union_all
 from smeltlake.silver import customers, events
 from smeltlake.silver.orders import ORDER_LOG, archived_orders, with_revenue
 from smeltlake.sources.archive import Archive
 from smeltlake.sources.feeds import CRM_CUSTOMERS, LANDING_EVENTS
 from smeltlake.storage.lake import Dataset
+from smeltlake.storage.scratch import stash
 
 TEXT_READERS_OF = {
     RAW_EVENTS: events.TEXT_READERS,
@@ -124,7 +125,7 @@ def resent_events(raw: DataFrame) -> DataFrame:
     variant = F.struct(*(name for name in LANDING_EVENTS.field_names if name != "event_id"))
     first_is_valid = F.min_by(is_valid, F.struct(*bronze.ARRIVAL_ORDER))
     copies = raw.groupBy("event_id").agg(F.count("*").alias("copy_count")).where(F.col("copy_count") > 1)
-    resent = lookup(raw, copies, ["event_id"]).dropna(subset="copy_count")
+    resent = lookup_in_stored(raw, stash(copies), ["event_id"], "inner")
     return resent.groupBy("event_id", "copy_count").agg(
         F.count_distinct(variant).alias("variant_count"),
         F.count_distinct("source_file").alias("file_count"),

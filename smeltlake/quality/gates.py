@@ -18,7 +18,11 @@ from smeltlake.storage.lake import Dataset, Lake
 from smeltlake.storage.scratch import stash
 from smeltlake.storage.table import Batch
 
-RECORD_KEY_OF = {catalog.RAW_EVENTS: "event_id", catalog.RAW_CDC_ORDERS: "order_id", catalog.RAW_CUSTOMERS: "customer_id"}
+RECORD_KEY_OF = {
+    catalog.RAW_EVENTS: "event_id",
+    catalog.RAW_CDC_ORDERS: "order_id",
+    catalog.RAW_CUSTOMERS: "customer_id",
+}
 FAILING_RULES = tuple(dataclasses.replace(rule, action="fail") for rule in catalog.RAW_CDC_ORDERS.rules)
 
 FAILED_FILES = Dataset("quality", "failed_order_files", "Each refused file, with its first bad record and the reason.")

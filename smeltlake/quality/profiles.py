@@ -11,7 +11,7 @@ from smeltlake import catalog
 from smeltlake.bronze.ingest import load_archive
 from smeltlake.dates import RUN_DATE
 from smeltlake.operators.profile import approximate_profile, exact_profile
-from smeltlake.session import union_all
+from smeltlake.session import in_parallel, union_all
 from smeltlake.silver.customers import archived_customers
 from smeltlake.silver.events import archived_events
 from smeltlake.silver.orders import archived_history
@@ -47,12 +47,14 @@ def write_quality_report(lake: Lake, zone: str, run_date: date) -> DataFrame:
     stored = [dataset for dataset in catalog.ZONES[zone] if lake.table(dataset).exists()]
     if not stored:
         raise LookupError(f"the {zone} zone of {lake.root} has no tables yet")
-    report = union_all(_labelled(dataset, exact_profile(lake.read(dataset).drop(*INGEST_COLUMNS))) for dataset in stored)
+    tables = in_parallel(lake.spark, lambda dataset: lake.read(dataset).drop(*INGEST_COLUMNS), stored)
+    report = union_all(map(_labelled, stored, map(exact_profile, tables)))
     is_public = ~F.col("column_name").isin(*catalog.PERSONAL_COLUMNS)
     report = report.withColumns({name: F.when(is_public, F.col(name)) for name in ("min_value", "max_value")})
 
     this_run = (F.col("run_date") == run_date) & (F.col("zone") == zone)
-    replace_where(lake.table(QUALITY_REPORT), this_run, report.withColumns({"zone": F.lit(zone), "run_date": F.lit(run_date)}))
+    dated = report.withColumns({"zone": F.lit(zone), "run_date": F.lit(run_date)})
+    replace_where(lake.table(QUALITY_REPORT), this_run, dated)
     return lake.read(QUALITY_REPORT).where(this_run).select(*report.columns)
 
 

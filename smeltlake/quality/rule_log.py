@@ -53,7 +53,9 @@ def committed_rule_counts(lake: Lake, datasets: Sequence[Dataset] = (*catalog.BR
 def daily_drop_rates(landed: Mapping[Dataset, DataFrame]) -> DataFrame:
     """Each dataset's share of dropped rows per ingest day, compared with the week before."""
     checked = union_all(
-        rows.select(F.lit(dataset.name).alias("dataset"), "ingest_date", expectations.is_accepted(dataset.rules).alias("ok"))
+        rows.select(
+            F.lit(dataset.name).alias("dataset"), "ingest_date", expectations.is_accepted(dataset.rules).alias("ok")
+        )
         for dataset, rows in landed.items()
     )
     days = checked.groupBy("dataset", "ingest_date").agg(
@@ -91,11 +93,12 @@ def expectation_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def raise_alerts(lake: Lake, landed: Mapping[Dataset, DataFrame]) -> DataFrame:
     """Publish the alerting days, and return the drop rates of all days."""
     days = stash(daily_drop_rates(landed))
-    lake.publish(ALERTS, days.where("is_alert"))
+    lake.replace(ALERTS, days.where("is_alert"))
     return days
 
 
 def quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily drop rates of the archive's file feeds, with the days that raise an alert."""
     archive = Archive(spark, data_dir)
-    return raise_alerts(Lake.scratch(spark), {dataset: bronze.landed(archive, dataset) for dataset in bronze.FILE_DATASETS})
+    landed = {dataset: bronze.landed(archive, dataset) for dataset in bronze.FILE_DATASETS}
+    return raise_alerts(Lake.scratch(spark), landed)

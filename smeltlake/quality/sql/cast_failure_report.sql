@@ -19,10 +19,15 @@ WITH customers AS (
     SELECT *, text IS NOT NULL AND NOT is_readable AS is_unreadable,
            count(*) OVER (PARTITION BY dataset, column_name, text) AS frequency
     FROM cells
+), checked AS (
+    SELECT dataset, unnest(names) AS column_name
+    FROM (VALUES ('raw_events', ['event_timestamp', 'event_value', 'session_duration_seconds']),
+                 ('raw_cdc_orders', ['unit_price']),
+                 ('raw_customers', ['signup_date', 'age', 'lifetime_value'])) AS listed(dataset, names)
 )
-SELECT dataset, column_name, count(*) - count(text) AS null_count,
+SELECT dataset, column_name, count(frequency) - count(text) AS null_count,
        count(*) FILTER (is_readable) AS readable_count, count(*) FILTER (is_unreadable) AS unreadable_count,
        first(text ORDER BY frequency DESC, text) FILTER (is_unreadable) AS top_unreadable,
        coalesce(max(frequency) FILTER (is_unreadable), 0) AS top_unreadable_count
-FROM counted
+FROM checked LEFT JOIN counted USING (dataset, column_name)
 GROUP BY dataset, column_name

@@ -44,7 +44,7 @@ def archived_customers(archive: Archive) -> DataFrame:
 def refresh_customers(lake: Lake) -> None:
     """Rebuild the customer master from the stored bronze table."""
     if lake.table(RAW_CUSTOMERS).exists():
-        lake.publish(SILVER_CUSTOMERS, clean_customers(lake.read(RAW_CUSTOMERS)))
+        lake.replace(SILVER_CUSTOMERS, clean_customers(lake.read(RAW_CUSTOMERS)))
 
 
 def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:

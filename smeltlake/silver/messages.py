@@ -10,6 +10,7 @@ from smeltlake.bronze import rows as bronze
 from smeltlake.bronze.ingest import load_archive
 from smeltlake.catalog import RAW_BUS_RECORDS, SILVER_STREAM_EVENTS
 from smeltlake.functions import json_text, utc
+from smeltlake.functions.reuse import computed_once
 from smeltlake.operators.expectations import keep_accepted
 from smeltlake.sources.archive import Archive
 from smeltlake.storage.lake import Lake
@@ -25,10 +26,8 @@ def parse_payloads(raw: DataFrame) -> DataFrame:
 
     Latency is measured from the arrival time cut down to whole seconds.
     """
-    # from_json salvages fields from broken text, so it sees only what the strict parser accepts.
-    payload = F.when(F.col("members").isNotNull(), F.from_json("data", PAYLOAD_SCHEMA))
-    parsed = json_text.with_members(raw, "data", "members").withColumn("payload", json_text.computed_once(payload))
-    return parsed.select(
+    payload = computed_once(json_text.strict_record("data", PAYLOAD_SCHEMA))
+    return raw.withColumn("payload", payload).select(
         "partition_key",
         "sequence_number",
         "arrival_timestamp",

@@ -20,7 +20,6 @@ from smeltlake.operators import scd
 from smeltlake.sources.archive import Archive
 from smeltlake.storage.lake import Lake
 from smeltlake.storage.merge import fold
-from smeltlake.storage.scratch import cached
 from smeltlake.storage.table import Batch
 from smeltlake.streaming import runner
 
@@ -79,15 +78,14 @@ def merge_changes(lake: Lake, changes: DataFrame, batch: Batch | None = None) ->
 
     The commit records how many changes were ignored for lack of `updated_at`.
     """
-    with cached(trim_changes(changes)) as delivery:
-        fold(
-            lake.table(SILVER_ORDERS),
-            delivery,
-            affected=lambda stored: scd.reached_by(stored, delivery, ORDER_LOG),
-            combine=lambda rows: _dated(scd.timeline(rows, ORDER_LOG)),
-            batch=batch,
-            counts={"unsequenced_changes": delivery.where(F.col("updated_at").isNull()).count()},
-        )
+    fold(
+        lake.table(SILVER_ORDERS),
+        trim_changes(changes),
+        affected=partial(scd.reached_by, log=ORDER_LOG),
+        combine=lambda rows: _dated(scd.timeline(rows, ORDER_LOG)),
+        batch=batch,
+        counts={"unsequenced_changes": changes.where(F.col("updated_at").isNull()).count()},
+    )
 
 
 def start_silver_orders(lake: Lake, every: str | None = None) -> StreamingQuery:

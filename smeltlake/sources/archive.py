@@ -13,7 +13,11 @@ from pyspark.sql import functions as F
 from smeltlake.dates import YEAR_START
 from smeltlake.functions import utc
 from smeltlake.session import apply_defaults
-from smeltlake.sources.feeds import FILES_PER_BATCH, Feed
+from smeltlake.sources.feeds import FILES_PER_BATCH, UNPARSED_FEEDS, Feed
+from smeltlake.storage.files import Folder
+
+# Below this size per core, a feed has too few row groups to keep all cores busy.
+FULL_LOAD_BYTES = 16 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -38,12 +42,12 @@ class Archive:
 
     def read(self, feed: Feed) -> DataFrame:
         """A feed's records."""
-        return self._in_period(self.spark.read.schema(feed.ddl).parquet(f"{self.folder}/{feed.name}.parquet"), feed)
+        return self._prepared(self.spark.read.schema(feed.ddl).parquet(self._path(feed)), feed)
 
     def stream(self, feed: Feed) -> DataFrame:
         """A feed's records as a stream, in no particular order."""
         reader = self.spark.readStream.schema(feed.ddl).option("maxFilesPerTrigger", FILES_PER_BATCH)
-        return self._in_period(reader.parquet(self.stream_path(feed)), feed)
+        return self._prepared(reader.parquet(self.stream_path(feed)), feed)
 
     def stream_at_once(self, feed: Feed) -> DataFrame:
         """A feed's records as a stream that takes all waiting files in one batch.
@@ -51,7 +55,7 @@ class Archive:
         Archive files follow no order. A watermark moves only between batches, so this way it
         finds no record late.
         """
-        return self._in_period(self.spark.readStream.schema(feed.ddl).parquet(self.stream_path(feed)), feed)
+        return self._prepared(self.spark.readStream.schema(feed.ddl).parquet(self.stream_path(feed)), feed)
 
     def stream_path(self, feed: Feed) -> str:
         """A feed's path as a glob pattern, since a file stream takes any plain path for a folder."""
@@ -67,9 +71,16 @@ class Archive:
             years, month = divmod(first_day.month + 2, 12)
             yield first_day, self.since(first_day).before(date(first_day.year + years, month + 1, 1))
 
-    def _in_period(self, records: DataFrame, feed: Feed) -> DataFrame:
+    def _prepared(self, records: DataFrame, feed: Feed) -> DataFrame:
+        """The period's records. Parsing costs far more than moving, so a small unparsed feed is spread out first."""
         if self.start:
             records = records.where(F.col(feed.clock) >= utc.midnight(self.start))
         if self.end:
             records = records.where(F.col(feed.clock) < utc.midnight(self.end))
+        cores = self.spark.sparkContext.defaultParallelism
+        if feed in UNPARSED_FEEDS and Folder(self.spark, self._path(feed)).size() < cores * FULL_LOAD_BYTES:
+            return records.repartition(cores)
         return records
+
+    def _path(self, feed: Feed) -> str:
+        return f"{self.folder}/{feed.name}.parquet"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -13,8 +14,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._jvm = spark._jvm
-        self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
+        self._apache = spark._jvm.org.apache
+        self._hadoop_path = self._apache.hadoop.fs.Path
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> str:
@@ -24,26 +25,21 @@ class Folder:
         """Whether a file or folder exists."""
         return self._fs.exists(self._hadoop_path(self / name))
 
-    def has_data(self) -> bool:
-        """Whether the folder holds any bytes, at any depth."""
-        return self._fs.getContentSummary(self._hadoop_path(self.path)).getLength() > 0
+    def size(self, name: str = "") -> int:
+        """The bytes in a file, or in a folder at any depth."""
+        return self._fs.getContentSummary(self._hadoop_path(self / name)).getLength()
 
     def make(self, name: str = "") -> str:
         """Create a folder if it is missing, and return its path."""
         self._fs.mkdirs(self._hadoop_path(self / name))
         return self / name
 
-    def make_temporary(self, prefix: str) -> str:
-        """Create a folder with a new name that is removed when the application ends."""
-        path = self.make(f"{prefix}-{uuid.uuid4().hex}")
-        self._fs.deleteOnExit(self._hadoop_path(path))
-        return path
-
-    def sizes(self, pattern: str) -> dict[str, int]:
-        """The names that match a glob pattern, with their sizes in bytes."""
-        depth = pattern.count("/") + 1
-        found = self._fs.globStatus(self._hadoop_path(self / pattern)) or []
-        return {"/".join(status.getPath().toString().split("/")[-depth:]): status.getLen() for status in found}
+    def names(self, pattern: str) -> set[str]:
+        """The names that match a glob pattern. They leave the JVM as one list, so they must not hold commas."""
+        found = self._apache.hadoop.fs.FileUtil.stat2Paths(self._fs.globStatus(self._hadoop_path(self / pattern)))
+        own_path = self._fs.makeQualified(self._hadoop_path(self.path)).toString()
+        listing = self._apache.commons.lang3.ArrayUtils.toString(found)
+        return set(re.findall(re.escape(own_path) + "/([^,}]+)", listing))
 
     def last_number(self, template: str) -> int:
         """The highest number among files numbered from 1 without gaps, found without listing them."""
@@ -59,7 +55,7 @@ class Folder:
         """The content of a JSON file."""
         stream = self._fs.open(self._hadoop_path(self / name))
         try:
-            return json.loads(self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+            return json.loads(self._apache.commons.io.IOUtils.toString(stream, "UTF-8"))
         finally:
             stream.close()
 
@@ -77,13 +73,22 @@ class Folder:
 
 
 class OwnFolder(Folder):
-    """A folder that this run created under a new name. Only such folders can delete their files."""
+    """A folder that this run creates under a new name. Only such folders can delete anything."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        self.name = f"{prefix}-{uuid.uuid4().hex[:12]}"
-        super().__init__(spark, f"{parent}/{self.name}")
+        self.name = f"{prefix}-{uuid.uuid4().hex[:16]}"
+        super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
+
+    def delete_on_exit(self) -> None:
+        """Create the folder, and have it removed when the application ends."""
+        self._fs.deleteOnExit(self._hadoop_path(self.make()))
+
+    def delete(self) -> None:
+        """Remove the folder now."""
+        self._fs.delete(self._hadoop_path(self.path), True)
+        self._fs.cancelDeleteOnExit(self._hadoop_path(self.path))
 
     def delete_except(self, pattern: str, keep: set[str]) -> None:
         """Delete the files that match a glob pattern, but for the named ones."""
-        for name in self.sizes(pattern).keys() - keep:
+        for name in self.names(pattern) - keep:
             self._fs.delete(self._hadoop_path(self / name), False)

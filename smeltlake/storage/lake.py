@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltlake.operators.expectations import Rule
 from smeltlake.session import apply_defaults
+from smeltlake.storage.files import Folder
 from smeltlake.storage.scratch import scratch_folder
 from smeltlake.storage.table import LogTable, Table
 
@@ -42,6 +42,12 @@ class Dataset:
     visible: str | None = None
     hidden: tuple[str, ...] = ()
 
+    @classmethod
+    def from_description(cls, description: dict) -> Dataset:
+        """The dataset that a table's commits describe."""
+        rules = tuple(Rule(**rule) for rule in description["rules"])
+        return cls(**description | {"rules": rules, "hidden": tuple(description["hidden"])})
+
 
 class Lake:
     """All tables under one storage root, each at `<root>/<zone>/<name>`."""
@@ -66,9 +72,24 @@ class Lake:
         """The stored table of a dataset, bookkeeping included."""
         if dataset not in self._tables:
             kind = LogTable if dataset.append_only else Table
-            self._tables[dataset] = kind(self.spark, self.path(dataset.zone, dataset.name), dataset.partition_by)
+            path = self.path(dataset.zone, dataset.name)
+            self._tables[dataset] = kind(self.spark, path, dataset.partition_by, asdict(dataset))
         return self._tables[dataset]
 
+    def datasets(self) -> dict[str, Dataset]:
+        """Every dataset that any job has written under the root, by name."""
+        folders = sorted(Folder(self.spark, self.root).names("*/*/commits"))
+        commits = (Table(self.spark, self.path(folder.removesuffix("/commits"))).commit() for folder in folders)
+        found = (Dataset.from_description(commit.description) for commit in commits if commit.schema)
+        return {dataset.name: dataset for dataset in found}
+
+    def dataset(self, name: str) -> Dataset:
+        """The written dataset with a name."""
+        written = self.datasets()
+        if name not in written:
+            raise LookupError(f"{self.root} has no table {name}, only {sorted(written)}")
+        return written[name]
+
     def read(self, dataset: Dataset, version: int | None = None) -> DataFrame:
         """A dataset as its readers see it."""
         return _without_bookkeeping(self.table(dataset).read(version), dataset)
@@ -83,14 +104,18 @@ class Lake:
         Comparing the two gives the dataset's change feed at the cost of the rewritten files only.
         """
         table = self.table(dataset)
-        old_files, new_files = table.files(old_version).keys(), table.files().keys()
+        old_files, new_files = table.files(old_version), table.files()
         old, new = table.read(old_version, old_files - new_files), table.read(files=new_files - old_files)
         return _without_bookkeeping(old, dataset), _without_bookkeeping(new, dataset)
 
-    def publish(self, dataset: Dataset, rows: DataFrame) -> DataFrame:
-        """Replace a dataset as a whole under its rules, and return the stored rows without the stamp."""
+    def replace(self, dataset: Dataset, rows: DataFrame) -> None:
+        """Replace a dataset as a whole, under its rules and with its stamp."""
         stamped = rows.withColumn(dataset.stamp, F.current_timestamp()) if dataset.stamp else rows
         self.table(dataset).replace(stamped, dataset.rules)
+
+    def publish(self, dataset: Dataset, rows: DataFrame) -> DataFrame:
+        """Replace a dataset, and return the stored rows without the stamp."""
+        self.replace(dataset, rows)
         return self.read(dataset).select(*rows.columns)
 
     def reset(self, dataset: Dataset) -> None:
@@ -99,12 +124,11 @@ class Lake:
             raise ProtectedTableError(f"{dataset.name} is protected against resets")
         self.table(dataset).reset()
 
-    def create_views(self, datasets: Iterable[Dataset]) -> None:
-        """Let `spark.sql` read the present version of the written datasets under their names."""
-        for dataset in datasets:
-            if self.table(dataset).exists():
-                self.read(dataset).createOrReplaceTempView(dataset.name)
+    def create_views(self) -> None:
+        """Let `spark.sql` read the present version of every written dataset under its name."""
+        for name, dataset in self.datasets().items():
+            self.read(dataset).createOrReplaceTempView(name)
 
 
 def _without_bookkeeping(rows: DataFrame, dataset: Dataset) -> DataFrame:
-    return (rows.where(dataset.visible) if dataset.visible else rows).drop(LogTable.COMMIT_NO, *dataset.hidden)
+    return (rows.where(dataset.visible) if dataset.visible else rows).drop(LogTable.LOAD, *dataset.hidden)

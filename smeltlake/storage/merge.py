@@ -1,7 +1,7 @@
 """Keyed changes to stored tables, for jobs that work batch by batch.
 
-Finding a batch's rows scans the table's key columns. Only files that hold such rows are rewritten,
-so a batch of new keys is a plain append.
+Finding a batch's rows scans the table through a filter of the batch's keys, so the table itself is
+not shuffled. Only files that hold such rows are rewritten, and a batch of new keys is a plain append.
 """
 
 from __future__ import annotations
@@ -14,25 +14,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltlake.operators.dedup import first_per_key, last_per_key
-from smeltlake.storage.scratch import cached
+from smeltlake.operators.key_filter import likely_matches, with_keys_of
+from smeltlake.operators.ranges import place_in
+from smeltlake.storage.scratch import cached, stash
 from smeltlake.storage.table import FILE, ROW, Batch, Table
 
 
-def with_keys_of(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows that share a key with `wanted`. Null matches null."""
-    probe = wanted.select(*(F.col(key).alias(f"_wanted_{key}") for key in keys))
-    return rows.join(probe, [F.col(key).eqNullSafe(F.col(f"_wanted_{key}")) for key in keys], "semi")
-
-
 def stored_rows(table: Table, wanted: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The located rows of a table that share a key with `wanted`, or None before its first write."""
-    return with_keys_of(table.read_located(), wanted, keys) if table.exists() else None
+    """The located rows of a table that share a key with the cached `wanted`, or None before its first write."""
+    return stash(with_keys_of(table.read_located(), wanted, keys)) if table.exists() else None
 
 
-def unseen_rows(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One copy of each row whose key is not in a table. Rows with equal keys must be equal."""
-    distinct = rows.distinct()
-    return distinct.join(table.read(), list(keys), "anti") if table.exists() else distinct
+@contextmanager
+def unseen_rows(table: Table, rows: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
+    """Give a block one cached copy of each row whose key is not in a table. Rows with equal keys must be equal."""
+    with ExitStack() as stack:
+        unseen = stack.enter_context(cached(rows.distinct()))
+        if table.exists():
+            seen = likely_matches(table.read().select(*keys), unseen, keys)
+            unseen = stack.enter_context(cached(unseen.join(seen, list(keys), "anti")))
+        yield unseen
 
 
 def upsert(table: Table, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> None:
@@ -49,7 +50,7 @@ def replace_where(table: Table, condition: Column, rows: DataFrame) -> None:
 def fold(
     table: Table,
     rows: DataFrame,
-    affected: Callable[[DataFrame], DataFrame],
+    affected: Callable[[DataFrame, DataFrame], DataFrame],
     combine: Callable[[DataFrame], DataFrame],
     batch: Batch | None = None,
     counts: Mapping[str, int] | None = None,
@@ -57,13 +58,13 @@ def fold(
     """Combine new rows with the stored rows they affect, and store the result in their place.
 
     Args:
-        affected: Picks from the stored rows those that the new rows may change.
+        affected: Picks from the stored rows those that the cached new rows may change.
         combine: Turns those rows and the new rows, as one DataFrame, into rows of the table.
     """
     if not table.exists():
         table.update(None, combine(rows), batch, counts=counts)
         return
-    with cached(affected(table.read_located())) as stale:
+    with cached(rows), cached(affected(table.read_located(), rows)) as stale:
         table.update(stale, combine(stale.select(*rows.columns).unionByName(rows)), batch, counts=counts)
 
 
@@ -105,20 +106,19 @@ class Winners:
         sees the same turnover again, and the tables that it had already written skip it.
         """
         pick = last_per_key if self.keep_last else first_per_key
-        with ExitStack() as stack:
-            gained, lost = stack.enter_context(cached(pick(rows, self.keys, self.order))), None
+        with cached(pick(rows, self.keys, self.order)) as candidates:
+            gained, lost = candidates, None
             if self.table.exists():
-                contested = stack.enter_context(cached(self._contested_by(gained)))
+                contested = stash(self._contested_by(candidates))
                 holding = contested.where(~F.col("_beaten")).select(*self.keys)
-                gained = stack.enter_context(cached(gained.join(holding, list(self.keys), "anti")))
                 beaten = contested.where("_beaten").drop("_beaten")
-                lost = beaten if beaten.count() else None
+                gained, lost = candidates.join(holding, list(self.keys), "anti"), None if beaten.isEmpty() else beaten
             yield Turnover(gained, None if lost is None else lost.drop(FILE, ROW))
             self.table.update(lost, gained.select(*self.columns), batch)
 
     def _contested_by(self, candidates: DataFrame) -> DataFrame:
-        place = F.struct(*(F.expr(part).alias(f"part_{index}") for index, part in enumerate(self.order)))
+        place = place_in(self.order)
         challengers = candidates.select(*self.keys, place.alias("_challenger"))
         beaten = place < F.col("_challenger") if self.keep_last else place > F.col("_challenger")
-        contested = self.table.read_located().join(challengers, list(self.keys))
+        contested = likely_matches(self.table.read_located(), candidates, self.keys).join(challengers, list(self.keys))
         return contested.withColumn("_beaten", beaten).drop("_challenger")

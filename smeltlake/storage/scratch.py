@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smeltlake.storage.files import Folder
+from smeltlake.storage.files import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session gets a temporary one if none is set."""
@@ -26,8 +29,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new shared folder that lasts as long as the application."""
-    return Folder(spark, shared_folder(spark)).make_temporary(purpose)
+    """A new shared folder that lasts as long as the application, or the enclosing `scratch_scope`."""
+    folder = OwnFolder(spark, shared_folder(spark), purpose)
+    folder.delete_on_exit()
+    if scope := _scope.get():
+        scope.callback(folder.delete)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that a block makes when it ends, so that an endless stream leaves none."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def stash(rows: DataFrame) -> DataFrame:

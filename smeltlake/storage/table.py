@@ -3,8 +3,8 @@
 Overwriting a Parquet folder in place shows readers half-written data and destroys the old rows
 if the job fails. Here Spark writes every change to a new folder under `data/`, and a small
 numbered file under `commits/` then names the paths that make up the table. Until that file exists
-nothing has changed, and earlier numbers stay readable. A table has one writer at a time; a commit
-that finds its number taken fails and changes nothing.
+nothing has changed, and earlier numbers stay readable. One job at a time may fill a table, and
+compaction or erasure may run beside it: of two changes that drop the same file, the later one fails.
 """
 
 from __future__ import annotations
@@ -13,16 +13,19 @@ import dataclasses
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from smeltlake.operators.expectations import Gate, Rule
 from smeltlake.storage.files import Folder, OwnFolder
+from smeltlake.storage.scratch import stash
 
+APPEND, REPLACE = "append", "replace"
 COMMIT_FILE = "commits/{:010d}.json"
-HISTORY_SCHEMA = "version int, action string, committed_at timestamp, counts map<string,bigint>"
+HISTORY_SCHEMA = "version int, action string, committed_at timestamp, written string, counts map<string,bigint>"
 
 # Where a stored row lies; see `Table.read_located`.
 FILE, ROW = "_file", "_row"
@@ -38,17 +41,25 @@ class Batch:
 
 @dataclass(frozen=True)
 class Commit:
-    """One version of a table. Each path is a written folder, or a single file that is left of one."""
+    """One version of a table.
+
+    Attributes:
+        written: The folder that this version added.
+        paths: All written folders, or the partitions and files that are left of them.
+        counts: What the rules counted in the rows that this version added.
+    """
 
     version: int = 0
     action: str = ""
     committed_at: str = ""
     schema: dict | None = None
+    written: str | None = None
     paths: list[str] = field(default_factory=list)
     last_batches: dict[str, int] = field(default_factory=dict)
     counts: dict[str, int] = field(default_factory=dict)
     reset_version: int = 0
     oldest_version: int = 1
+    description: dict | None = None
 
     def includes(self, batch: Batch | None) -> bool:
         """Whether a batch was applied in this version or an earlier one."""
@@ -56,11 +67,18 @@ class Commit:
 
 
 class Table:
-    """A stored table. Writes that name a `batch` do nothing if it was applied before."""
+    """A stored table. Writes that name a `batch` do nothing if it was applied before.
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    Writes gather each partition's rows into files of a good size. With `keep_layout`, the rows'
+    own partitions and order become the files, and nothing is shuffled.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, partition_by: str | None = None, description: dict | None = None
+    ):
         self.spark = spark
         self.partition_by = partition_by
+        self.description = description
         self.folder = Folder(spark, path)
         self._data = Folder(spark, self.folder / "data")
         self._file_pattern = "*/part-*" if partition_by else "part-*"
@@ -80,6 +98,10 @@ class Table:
         """Whether anything, even no rows, was written since the table was created or reset."""
         return self.commit().schema is not None
 
+    def schema(self) -> StructType:
+        """The columns of the latest version."""
+        return self._schema_of(self.commit())
+
     def read(self, version: int | None = None, files: Collection[str] | None = None) -> DataFrame:
         """The rows of a version, or of some of its files."""
         return self.read_located(version, files).drop(FILE, ROW)
@@ -87,32 +109,35 @@ class Table:
     def read_located(self, version: int | None = None, files: Collection[str] | None = None) -> DataFrame:
         """Rows with their file and their position in it, which is how `update` finds them again."""
         commit = self.commit(version)
-        if commit.schema is None:
-            raise LookupError(f"{self.folder.path} has not been written yet")
-        schema = StructType.fromJson(commit.schema)
-        paths = [self._data / path for path in (commit.paths if files is None else sorted(files))]
-        stored = self.spark.read.schema(schema).option("basePath", self._data.path).parquet(*paths)
-        file_name = F.substring_index("_metadata.file_path", "/data/", -1)
-        return stored.select(*schema.names, file_name.alias(FILE), F.col("_metadata.row_index").alias(ROW))
-
-    def files(self, version: int | None = None) -> dict[str, int]:
-        """The data files of a version, with their sizes in bytes."""
-        paths = set(self.commit(version).paths)
-        sizes = self._files_in({_folder_of(path) for path in paths})
-        return {name: size for name, size in sizes.items() if name in paths or _folder_of(name) in paths}
+        schema = self._schema_of(commit)
+        stored = self._load(self.spark.read.format("parquet").schema(schema), commit.paths if files is None else files)
+        return stored.select(*schema.names, _file_name("_metadata.file_path"), F.col("_metadata.row_index").alias(ROW))
+
+    def files(self, version: int | None = None) -> set[str]:
+        """The names of a version's data files."""
+        commit = self.commit(version)
+        return self._used_files(commit, near=commit.paths)
+
+    def file_sizes(self) -> DataFrame:
+        """One row per data file, with its `partition` value as text and its `size` in bytes. No file is opened."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        partition = F.regexp_extract("path", f"/{self.partition_by}=([^/]*)/[^/]*$", 1).alias("partition")
+        listed = self._load(reader, self.commit().paths)
+        return listed.select(_file_name("path"), partition, F.col("length").alias("size"))
 
     def history(self) -> DataFrame:
         """One row per commit, with the rule counts of the rows it brought."""
         return self.spark.read.schema(HISTORY_SCHEMA).json(self.folder.make("commits"))
 
-    def append(self, rows: DataFrame, batch: Batch | None = None, rules: Sequence[Rule] = ()) -> None:
+    def append(
+        self, rows: DataFrame, batch: Batch | None = None, rules: Sequence[Rule] = (), keep_layout: bool = False
+    ) -> None:
         """Add rows. They may bring new columns, which are null in earlier rows."""
-        self._write("append", self.commit(), rows, batch=batch, rules=rules)
+        self._write(APPEND, rows, batch=batch, rules=rules, keep_layout=keep_layout)
 
     def replace(self, rows: DataFrame, rules: Sequence[Rule] = (), keep_layout: bool = False) -> None:
-        """Replace all rows. With `keep_layout`, the rows' partitions and order become the files."""
-        emptied = dataclasses.replace(self.commit(), schema=None, paths=[])
-        self._write("replace", emptied, rows, rules=rules, keep_layout=keep_layout)
+        """Replace all rows."""
+        self._write(REPLACE, rows, rules=rules, keep_layout=keep_layout)
 
     def update(
         self,
@@ -126,18 +151,17 @@ class Table:
 
         `counts` are figures of the caller's own to record in the commit.
         """
-        base = self.commit()
-        if base.includes(batch):
-            return
-        files = set() if stale is None else {row[FILE] for row in stale.select(FILE).distinct().collect()}
-        kept = None
-        if files:
-            kept = self.read_located(files=files).join(stale.select(FILE, ROW), [FILE, ROW], "anti").drop(FILE, ROW)
-        self._write("update", self._without(base, files), fresh, kept, batch, rules, counts)
+        if not self.commit().includes(batch):
+            files, kept = self._neighbours_of(stale)
+            self._write("update", fresh, files, kept, batch, rules, counts)
+
+    def delete(self, stale: DataFrame) -> None:
+        """Take out rows taken from `read_located`."""
+        self.update(stale, self.read(files=[]))
 
     def rewrite(self, files: Collection[str], rows: DataFrame) -> None:
         """Swap files for the same rows in another layout."""
-        self._write("rewrite", self._without(self.commit(), set(files)), rows, keep_layout=True)
+        self._write("rewrite", rows, files, keep_layout=True)
 
     def reset(self) -> None:
         """Start again without rows or applied batches. Streams that fill the table start over too."""
@@ -155,45 +179,63 @@ class Table:
         used = self.files()
         for folder in self._written:
             folder.delete_except(self._file_pattern, {name.removeprefix(f"{folder.name}/") for name in used})
-        return sorted(self._data / name for name in self._files_in(["*"]).keys() - used.keys())
+        return sorted(self._data / name for name in self._files_in(["*"]) - used)
 
     def _write(
         self,
         action: str,
-        base: Commit,
         fresh: DataFrame,
+        dropped_files: Collection[str] = (),
         kept: DataFrame | None = None,
         batch: Batch | None = None,
         rules: Sequence[Rule] = (),
         counts: Mapping[str, int] | None = None,
         keep_layout: bool = False,
     ) -> None:
-        if base.includes(batch):
+        """Write fresh rows under the rules, and the `kept` rows of the dropped files as they are."""
+        start = self.commit()
+        if start.includes(batch):
             return
-        self._check_columns(base, fresh)
-        gate = Gate(rules)
+        folder = OwnFolder(self.spark, self._data.path, f"_write={start.version + 1}-{action}")
+        self._written.append(folder)
+        fresh, gate = self._marked(fresh, folder.name) if action == APPEND else fresh, Gate(rules)
         if kept is None:
             rows = gate.apply(fresh if keep_layout else self._balanced(fresh))
         elif rules:
             rows = gate.apply(self._balanced(fresh)).unionByName(self._balanced(kept))
         else:
             rows = self._balanced(fresh.unionByName(kept))
-        folder = OwnFolder(self.spark, self._data.path, f"_write={base.version + 1}")
-        self._written.append(folder)
         rows.write.parquet(folder.path, partitionBy=self.partition_by)
+
+        base = self._without(self.commit(), set(dropped_files))
+        if action != REPLACE:
+            self._check_columns(base, fresh)
         self._publish(
             action,
             base,
             schema=fresh.schema.jsonValue(),
-            paths=[*base.paths, folder.name],
+            written=folder.name,
+            paths=[folder.name] if action == REPLACE else [*base.paths, folder.name],
             last_batches=base.last_batches | ({batch.writer: batch.number} if batch else {}),
             counts={**gate.verdict(), **(counts or {})},
         )
 
+    def _marked(self, rows: DataFrame, folder: str) -> DataFrame:
+        return rows
+
     def _publish(self, action: str, base: Commit, **changes) -> None:
         now = datetime.now(timezone.utc).isoformat()
-        commit = dataclasses.replace(base, version=base.version + 1, action=action, committed_at=now, counts={})
-        self.folder.create_json(COMMIT_FILE.format(commit.version), dataclasses.asdict(commit) | changes)
+        blank = dataclasses.replace(base, written=None, counts={}, description=self.description)
+        commit = dataclasses.replace(blank, version=base.version + 1, action=action, committed_at=now, **changes)
+        self.folder.create_json(COMMIT_FILE.format(commit.version), vars(commit))
+
+    def _schema_of(self, commit: Commit) -> StructType:
+        if commit.schema is None:
+            raise LookupError(f"{self.folder.path} has not been written yet")
+        return StructType.fromJson(commit.schema)
+
+    def _load(self, reader: DataFrameReader, paths: Collection[str]) -> DataFrame:
+        return reader.load([self._data / path for path in sorted(paths)], basePath=self._data.path)
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Bring a partition's rows together, letting Spark split large partitions and merge small ones."""
@@ -206,46 +248,84 @@ class Table:
         if misfits:
             raise ValueError(f"rows for {self.folder.path} lack these columns or change their type: {misfits}")
 
-    def _files_in(self, folders: Collection[str]) -> dict[str, int]:
-        listings = (self._data.sizes(f"{folder}/{self._file_pattern}") for folder in folders)
-        return {name: size for listing in listings for name, size in listing.items()}
+    def _files_in(self, folders: Collection[str]) -> set[str]:
+        return {name for folder in folders for name in self._data.names(f"{folder}/{self._file_pattern}")}
+
+    def _neighbours_of(self, stale: DataFrame | None) -> tuple[set[str], DataFrame | None]:
+        """The files that hold stale rows, and their other rows.
+
+        Stale positions are packed 64 to a word, which keeps the join small even if most rows are stale.
+        """
+        if stale is None:
+            return set(), None
+        word, bit = F.shiftright(ROW, 6), F.expr(f"shiftleft(1L, int({ROW} & 63))")
+        by_word = stale.groupBy(F.col(FILE).alias("_stale_file"), word.alias("_word"))
+        words = stash(by_word.agg(F.bit_or(bit).alias("_bits")))
+        files = {row[0] for row in words.select("_stale_file").distinct().collect()}
+        is_stale = (F.col(FILE) == F.col("_stale_file")) & (word == F.col("_word"))
+        is_stale &= bit.bitwiseAND(F.col("_bits")) != 0
+        return files, self.read_located(files=files).join(words, is_stale, "anti").drop(FILE, ROW) if files else None
+
+    def _used_files(self, commit: Commit, near: Collection[str]) -> set[str]:
+        """A version's files in the written folders of some paths."""
+        paths = set(commit.paths)
+        return {name for name in self._files_in(set(map(_folder_of, near))) if paths.intersection(_paths_to(name))}
 
     def _without(self, base: Commit, files: set[str]) -> Commit:
-        opened = {_folder_of(name) for name in files}.intersection(base.paths)
-        paths = set(base.paths).difference(opened).union(self._files_in(opened))
-        if not files <= paths:
+        """Drop files from a version. Their folders give way to the whole partitions and the files left in them."""
+        neighbours = self._used_files(base, near=files)
+        if not files <= neighbours:
             raise FileNotFoundError(f"another writer has changed {self.folder.path} since it was read")
-        return dataclasses.replace(base, paths=sorted(paths - files))
+        broken = {path for name in files for path in _paths_to(name)}
+        intact = set(base.paths) - broken
+        loose = (_paths_to(name) for name in neighbours - files if not intact.intersection(_paths_to(name)))
+        remains = {next(path for path in way if path not in broken) for way in loose}
+        return dataclasses.replace(base, paths=sorted(intact | remains))
 
 
 class LogTable(Table):
     """An append-only table that streams can follow.
 
-    Each row carries the number of the commit that appended it. Followers look their rows up in
-    the current files, so compaction repeats nothing and erased rows never come back.
+    Each row carries the name of the folder that it was appended in. Followers look their rows up
+    in the current files, so compaction repeats nothing and erased rows never come back.
     """
 
-    COMMIT_NO = "commit_no"
-
-    def append(self, rows: DataFrame, batch: Batch | None = None, rules: Sequence[Rule] = ()) -> None:
-        """Add rows, marked with their commit."""
-        base = self.commit()
-        self._write("append", base, rows.withColumn(self.COMMIT_NO, F.lit(base.version + 1)), batch=batch, rules=rules)
+    LOAD = "load_id"
 
     def commit_stream(self, commits_per_batch: int) -> DataFrame:
         """The table's history as a stream."""
         reader = self.spark.readStream.schema(HISTORY_SCHEMA).option("maxFilesPerTrigger", commits_per_batch)
         return reader.json(self.folder.make("commits"))
 
-    def appended_by(self, versions: Sequence[int]) -> DataFrame:
-        """The rows that some commits appended and that are still in the table."""
-        paths = [path for path in self.commit().paths if _version_of(path) >= min(versions)]
-        return self.read(files=paths).where(F.col(self.COMMIT_NO).isin(*versions)).drop(self.COMMIT_NO)
+    def appended_in(self, folders: Sequence[str]) -> DataFrame:
+        """The rows that were appended in some folders and are still in the table."""
+        oldest, _ = min(map(_origin_of, folders))
+
+        def may_hold_them(path: str) -> bool:
+            version, action = _origin_of(path)
+            return _folder_of(path) in folders or (action != APPEND and version > oldest)
+
+        rows = self.read(files=list(filter(may_hold_them, self.commit().paths)))
+        return rows.where(F.col(self.LOAD).isin(*folders)).drop(self.LOAD)
+
+    def _marked(self, rows: DataFrame, folder: str) -> DataFrame:
+        return rows.withColumn(self.LOAD, F.lit(folder))
+
+
+def _file_name(path: str) -> Column:
+    return F.substring_index(path, "/data/", -1).alias(FILE)
 
 
 def _folder_of(path: str) -> str:
     return path.partition("/")[0]
 
 
-def _version_of(path: str) -> int:
-    return int(path.removeprefix("_write=").partition("-")[0])
+def _origin_of(path: str) -> tuple[int, str]:
+    """The version that was next when a path's write began, and the action of that write."""
+    version, action, _ = _folder_of(path).removeprefix("_write=").split("-")
+    return int(version), action
+
+
+def _paths_to(name: str) -> list[str]:
+    """A file's written folder, its partition if it has one, and the file itself."""
+    return list(accumulate(name.split("/"), "{}/{}".format))

@@ -9,6 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from smeltlake.bronze import rows as bronze
 from smeltlake.catalog import RAW_EVENTS, VALID_EVENT_TYPE
 from smeltlake.functions import casts
+from smeltlake.operators.key_filter import likely_matches
+from smeltlake.operators.skew import lookup_in_stored
 from smeltlake.silver.events import seen_events
 from smeltlake.sources.archive import Archive
 from smeltlake.storage.lake import Dataset, Lake
@@ -45,7 +47,7 @@ def _events_to_count(turnover: Turnover, seen: Table) -> tuple[DataFrame, DataFr
     if turnover.lost is None:
         return turnover.gained, None
     recounted = stash(turnover.lost.select(*CUSTOMER).distinct())
-    remaining = seen.read().join(recounted, CUSTOMER, "semi").join(turnover.lost, "event_id", "anti")
+    remaining = lookup_in_stored(seen.read(), recounted, CUSTOMER, "semi").join(turnover.lost, "event_id", "anti")
     return turnover.gained.unionByName(remaining), recounted
 
 
@@ -53,17 +55,17 @@ def _add_events(lake: Lake, events: DataFrame, recounted: DataFrame | None, batc
     totals, counted_sessions = lake.table(LIVE_ACTIVITY), lake.table(SEEN_SESSIONS)
 
     def still_valid(stored: DataFrame) -> DataFrame:
-        return stored if recounted is None else stored.join(recounted, CUSTOMER, "anti")
+        return stored if recounted is None else lookup_in_stored(stored, recounted, CUSTOMER, "anti")
 
     sessions = _session_totals(events).withColumn("is_new", F.col("session_id").isNotNull())
     if counted_sessions.exists():
-        counted = still_valid(counted_sessions.read()).withColumn("counted", F.lit(True))
-        sessions = sessions.join(counted, SESSION, "left")
+        counted = still_valid(likely_matches(counted_sessions.read(), events, SESSION))
+        sessions = sessions.join(counted.withColumn("counted", F.lit(True)), SESSION, "left")
         sessions = sessions.withColumn("is_new", F.col("is_new") & F.col("counted").isNull())
 
     with cached(sessions):
         added = _customer_totals(sessions.withColumn("total_sessions", F.col("is_new").cast("bigint")))
-        stale = stash(stored_rows(totals, added, CUSTOMER)) if totals.exists() else None
+        stale = stored_rows(totals, added, CUSTOMER)
         if recounted is not None:
             stale = stale.unionByName(stored_rows(totals, recounted, CUSTOMER))
         fresh = added if stale is None else _customer_totals(added.unionByName(still_valid(stale)[added.columns]))

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,11 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 from smeltlake.bronze import rows as bronze
 from smeltlake.catalog import RAW_EVENTS, VALID_EVENT_TYPE
 from smeltlake.functions import casts
+from smeltlake.operators.key_filter import with_keys_of
 from smeltlake.sources.archive import Archive
 from smeltlake.sources.feeds import LANDING_EVENTS
 from smeltlake.storage.lake import Dataset, Lake
 from smeltlake.storage.merge import fold
-from smeltlake.storage.scratch import cached
 from smeltlake.storage.table import Batch
 from smeltlake.streaming import runner
 
@@ -25,7 +30,7 @@ LATEST_EVENTS = Dataset(
     "The copy of each event with the latest client time. Invalid winners stay hidden, to keep older copies out.",
     visible=VALID_EVENT_TYPE.condition,
 )
-RECENTLY_UNIQUE_EVENTS = Dataset("silver", "recently_unique_events", "Events without the copies that landed soon after.")
+RECENTLY_UNIQUE_EVENTS = Dataset("silver", "recently_unique_events", "Events without the copies that soon followed.")
 
 
 def latest_copies(copies: DataFrame) -> DataFrame:
@@ -43,8 +48,7 @@ def start_latest_events(lake: Lake, raw: DataFrame, every: str | None = None) ->
     table = lake.table(LATEST_EVENTS)
 
     def apply(copies: DataFrame, batch: Batch) -> None:
-        with cached(latest_copies(copies)) as winners:
-            fold(table, winners, lambda stored: stored.join(winners, "event_id", "semi"), latest_copies, batch)
+        fold(table, copies, partial(with_keys_of, keys=["event_id"]), latest_copies, batch)
 
     copies = raw.select(
         "event_id",
@@ -69,8 +73,21 @@ def start_bounded_dedup(
     """
     landed_at = F.col("ingest_timestamp").alias("landed_at")
     copies = raw.select("arrival_no", "event_id", landed_at, "event_type", "event_timestamp", "customer_id")
-    unique = copies.withWatermark("landed_at", horizon).dropDuplicatesWithinWatermark(["event_id"])
-    return runner.start(unique, lake.table(RECENTLY_UNIQUE_EVENTS), every=every)
+    unique = _thinned(copies).withWatermark("landed_at", horizon).dropDuplicatesWithinWatermark(["event_id"])
+    return runner.start_stateful(unique, lake.table(RECENTLY_UNIQUE_EVENTS), every=every)
+
+
+def _thinned(copies: DataFrame) -> DataFrame:
+    """Drop the copies that lie close together in the input, before the shuffle.
+
+    Spark's streaming de-duplication has no map-side step, so a flood of one id would go to one task.
+    """
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch["event_id"]), value_set=batch["event_id"]))
+
+    return copies.mapInArrow(first_copies, copies.schema)
 
 
 def events_dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:

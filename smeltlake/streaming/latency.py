@@ -46,7 +46,7 @@ def start_latency_windows(lake: Lake, events: DataFrame, every: str | None = Non
     def store(windows: DataFrame, batch: Batch) -> None:
         upsert(table, windows, ["window_start", "action"], batch)
 
-    return runner.start(latency_windows(events), table, store, every, mode="update")
+    return runner.start_stateful(latency_windows(events), table, store, every, mode="update")
 
 
 def stream_latency_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from smeltlake.bronze import rows as bronze
 from smeltlake.catalog import RAW_CDC_ORDERS, RAW_EVENTS
 from smeltlake.functions import casts, utc
 from smeltlake.operators import running
+from smeltlake.operators.key_filter import with_keys_of
 from smeltlake.operators.skew import find_hot_keys
 from smeltlake.session import union_all
 from smeltlake.silver.events import seen_events
@@ -28,6 +29,7 @@ from smeltlake.streaming import runner
 TOLERANCE_MINUTES = 10
 TOLERANCE = TOLERANCE_MINUTES * utc.MICROS_PER_MINUTE
 PURCHASE_COLUMNS = ("event_id", "customer_id", "event_timestamp")
+EVENT_COLUMNS = (*PURCHASE_COLUMNS, "event_type", *bronze.ARRIVAL_ORDER)
 PLACEMENT_COLUMNS = ("order_id", "customer_id", "created_at")
 
 PURCHASE_MATCHES = Dataset("gold", "purchase_matches", "Each purchase event with the orders placed around it.")
@@ -61,8 +63,8 @@ def match_purchases(purchases: DataFrame, placements: DataFrame) -> DataFrame:
         distance = F.abs(F.col(side)["at"] - F.col("at"))
         return F.when(distance <= TOLERANCE, F.struct(distance.alias("distance"), f"{side}.order_id"))
 
-    nearest = F.least(by_distance("earlier"), by_distance("later"))["order_id"]
-    return scanned.select(*PURCHASE_COLUMNS, F.zeroifnull("in_reach").alias("matching_orders"), nearest.alias("order_id"))
+    nearest = F.least(by_distance("earlier"), by_distance("later"))["order_id"].alias("order_id")
+    return scanned.select(*PURCHASE_COLUMNS, F.zeroifnull("in_reach").alias("matching_orders"), nearest)
 
 
 def _reach_changes(placed: DataFrame) -> DataFrame:
@@ -76,8 +78,8 @@ def _reach_changes(placed: DataFrame) -> DataFrame:
     )
     covered_until = F.lag("closes").over(Window.partitionBy("customer_id", "order_id").orderBy("opens"))
     disjoint = slots.withColumn("opens", F.greatest("opens", covered_until))
-    edges = disjoint.select("customer_id", F.stack(F.lit(2), "opens", F.lit(1), "closes", F.lit(-1)).alias("at", "step"))
-    return edges.groupBy("customer_id", "at").agg(F.sum("step").alias("change"))
+    edges = F.stack(F.lit(2), "opens", F.lit(1), "closes", F.lit(-1)).alias("at", "step")
+    return disjoint.select("customer_id", edges).groupBy("customer_id", "at").agg(F.sum("step").alias("change"))
 
 
 def start_purchase_match(lake: Lake, events: DataFrame, changes: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -86,13 +88,14 @@ def start_purchase_match(lake: Lake, events: DataFrame, changes: DataFrame, ever
     seen = seen_events(lake, PURCHASE_MATCHES)
 
     def apply(rows: DataFrame, batch: Batch) -> None:
-        with cached(rows), seen.advance(rows.dropna(subset="event_id"), batch) as turnover:
-            placed = rows.select(*PLACEMENT_COLUMNS).dropna()
-            placements.append(placed.distinct(), batch)
+        placed = rows.select(*PLACEMENT_COLUMNS).dropna().distinct()
+        copies = rows.select(*EVENT_COLUMNS).dropna(subset="event_id")
+        with cached(placed), seen.advance(copies, batch) as turnover:
+            placements.append(placed, batch)
             _match_again(matches, turnover, placed, placements.read(), batch)
 
     inserts = changes.where(F.col("operation") == "INSERT").select(*PLACEMENT_COLUMNS)
-    both = union_all([events.select(*PURCHASE_COLUMNS, "event_type", *bronze.ARRIVAL_ORDER), inserts])
+    both = union_all([events.select(*EVENT_COLUMNS), inserts])
     return runner.start(both, matches, apply, every)
 
 
@@ -115,7 +118,7 @@ def _near(rows: DataFrame, time: str, others: DataFrame, other_time: str) -> Dat
     slot = utc.slot(other_time, TOLERANCE_MINUTES)
     slots = others.select("customer_id", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")).distinct()
     slotted = rows.withColumn("slot", utc.slot(time, TOLERANCE_MINUTES))
-    return slotted.join(slots, ["customer_id", "slot"], "semi").drop("slot")
+    return with_keys_of(slotted, stash(slots), ["customer_id", "slot"]).drop("slot")
 
 
 def stream_purchase_order_match(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from smeltlake.bronze import rows as bronze
 from smeltlake.catalog import RAW_CDC_ORDERS
 from smeltlake.functions import utc
 from smeltlake.gold import order_ledger
+from smeltlake.operators.key_filter import with_keys_of
 from smeltlake.silver.orders import ORDER_LOG
 from smeltlake.sources.archive import Archive
 from smeltlake.storage.lake import Dataset, Lake
-from smeltlake.storage.merge import Winners, fold, with_keys_of
-from smeltlake.storage.scratch import cached
+from smeltlake.storage.merge import Winners, fold
 from smeltlake.storage.table import Batch
 from smeltlake.streaming import runner
 
@@ -46,8 +47,7 @@ def start_live_revenue(lake: Lake, changes: DataFrame, every: str | None = None)
     def apply(rows: DataFrame, batch: Batch) -> None:
         with last_changes.advance(rows, batch) as turnover:
             entries = order_ledger.entries(turnover.signed().where(~ORDER_LOG.is_delete), GROUP)
-            with cached(order_ledger.add_up(entries, GROUP)) as moves:
-                fold(totals, moves, lambda stored: with_keys_of(stored, moves, GROUP), settle, batch)
+            fold(totals, order_ledger.add_up(entries, GROUP), partial(with_keys_of, keys=GROUP), settle, batch)
 
     dated = ORDER_LOG.sequenced(changes).withColumn("order_date", utc.day("created_at"))
     return runner.start(dated.select(*REMEMBERED), totals, apply, every)

@@ -7,7 +7,8 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from smeltlake.storage.table import Batch, LogTable, Table
+from smeltlake.storage.scratch import scratch_scope
+from smeltlake.storage.table import APPEND, Batch, LogTable, Table
 
 COMMITS_PER_BATCH = 100
 POLL_SECONDS = 1
@@ -28,10 +29,14 @@ def start(
             when it has drained what was there at the start.
     """
     writer = f"stream-{target.commit().reset_version}"
-    job = job or target.append
     trigger = {"processingTime": every} if every else {"availableNow": True}
+
+    def run_batch(rows: DataFrame, number: int) -> None:
+        with scratch_scope():
+            (job or target.append)(rows, Batch(writer, number))
+
     return (
-        stream.writeStream.foreachBatch(lambda rows, number: job(rows, Batch(writer, number)))
+        stream.writeStream.foreachBatch(run_batch)
         .outputMode(mode)
         .option("checkpointLocation", target.folder / f"checkpoints/{writer}")
         .trigger(**trigger)
@@ -39,6 +44,24 @@ def start(
     )
 
 
+def start_stateful(
+    stream: DataFrame, target: Table, job: BatchJob | None = None, every: str | None = None, mode: str = "append"
+) -> StreamingQuery:
+    """Like `start`, for a stream that keeps state in Spark.
+
+    Spark saves a batch's state while its rows are computed, so a replayed batch is computed in
+    full even though the target has it already.
+    """
+
+    def run_or_discard(rows: DataFrame, batch: Batch) -> None:
+        if target.commit().includes(batch):
+            rows.write.format("noop").mode("append").save()
+        else:
+            (job or target.append)(rows, batch)
+
+    return start(stream, target, run_or_discard, every, mode)
+
+
 def follow(source: LogTable, target: Table, job: BatchJob, every: str | None = None) -> StreamingQuery:
     """Run a job on the rows that are appended to a table.
 
@@ -47,9 +70,9 @@ def follow(source: LogTable, target: Table, job: BatchJob, every: str | None = N
     """
 
     def run_on_appended_rows(commits: DataFrame, batch: Batch) -> None:
-        versions = [commit.version for commit in commits.collect() if commit.action == "append"]
-        if versions and source.exists():
-            job(source.appended_by(versions), batch)
+        folders = [commit.written for commit in commits.collect() if commit.action == APPEND]
+        if folders and source.exists():
+            job(source.appended_in(folders), batch)
 
     return start(source.commit_stream(COMMITS_PER_BATCH), target, run_on_appended_rows, every)
 

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from smeltlake.functions import utc
+from smeltlake.operators.key_filter import likely_matches
 from smeltlake.silver.messages import message_stream
 from smeltlake.sources.archive import Archive
 from smeltlake.storage.lake import Dataset, Lake
 from smeltlake.storage.merge import fold, unseen_rows
-from smeltlake.storage.scratch import cached
 from smeltlake.storage.table import Batch
 from smeltlake.streaming import runner
 
@@ -60,8 +60,8 @@ def start_user_sessions(lake: Lake, events: DataFrame, every: str | None = None)
     sessions, seen = lake.table(USER_SESSIONS), lake.table(SEEN_RECORDS)
 
     def apply(rows: DataFrame, batch: Batch) -> None:
-        with cached(unseen_rows(seen, rows, RECORD_KEY)) as unseen, cached(session_pieces(unseen)) as pieces:
-            fold(sessions, pieces, lambda stored: _within_reach(stored, pieces), join_pieces, batch)
+        with unseen_rows(seen, rows, RECORD_KEY) as unseen:
+            fold(sessions, session_pieces(unseen), _within_reach, join_pieces, batch)
             seen.append(unseen.select(*RECORD_KEY), batch)
 
     return runner.start(events.select(*RECORD_KEY, "user_id", "action", "arrival_timestamp"), sessions, apply, every)
@@ -74,7 +74,7 @@ def _is_close(end: Column, next_start: Column) -> Column:
 def _within_reach(stored: DataFrame, pieces: DataFrame) -> DataFrame:
     spans = pieces.groupBy("user_id").agg(F.min("session_start").alias("first"), F.max("session_end").alias("last"))
     touches = _is_close(F.col("session_end"), F.col("first")) & _is_close(F.col("last"), F.col("session_start"))
-    return stored.join(spans, "user_id").where(touches)
+    return likely_matches(stored, pieces, ["user_id"]).join(spans, "user_id").where(touches)
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
