@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from smeltlake.bronze import rows as bronze
 from smeltlake.catalog import RAW_EVENTS
 from smeltlake.operators.expectations import is_accepted
+from smeltlake.session import small_frame
 from smeltlake.sources import feeds, landing
 from smeltlake.storage.lake import Dataset, Lake
 from smeltlake.storage.scratch import cached
 from smeltlake.storage.table import Batch
 from smeltlake.streaming import runner
 
+LEDGER_SCHEMA = "source_file string, batch_no int, rows_read bigint, rows_kept bigint"
 FILE_LEDGER = Dataset("bronze", "raw_events_ledger", "The event files that each backfill batch loaded.")
 
 
@@ -35,7 +37,7 @@ def drain_backlog(
             ledger.append(files, batch)
 
     records = landing.read_landing(lake, landing.EVENTS, landing_root, files_per_batch)
-    runner.start(bronze.stamp(records, RAW_EVENTS), events, load).awaitTermination()
-    entries = ledger.read()
+    runner.start(bronze.stamp(records, RAW_EVENTS), events, load, side_tables=[ledger]).awaitTermination()
+    entries = ledger.read() if ledger.exists() else small_frame(lake.spark, [], LEDGER_SCHEMA)
     batch_count = F.lit(entries.agg(F.max("batch_no")).first()[0]).cast("int")
     return entries.select("source_file", "batch_no", batch_count.alias("batch_count"), "rows_read", "rows_kept")

@@ -12,7 +12,11 @@ from smeltlake import catalog
 from smeltlake.bronze.backfill import drain_backlog
 from smeltlake.bronze.ingest import load_archive
 from smeltlake.features.backfill import backfill_features
+from smeltlake.gold.star_schema import publish_star
+from smeltlake.governance.analyst_view import ANALYST_CUSTOMERS, publish_for_analysts, strictly_masked
 from smeltlake.governance.erasure import erase_customers
+from smeltlake.governance.identity import IDENTITY_MAP, resolve_identities
+from smeltlake.history.customers import customer_versions
 from smeltlake.maintenance.compaction import compact
 from smeltlake.ml import churn
 from smeltlake.ml.scoring import publish_scores
@@ -23,10 +27,12 @@ from smeltlake.plans.bronze_zone import run_bronze
 from smeltlake.plans.full_refresh import full_refresh
 from smeltlake.plans.gold_zone import control_totals, run_gold
 from smeltlake.plans.live import LIVE_JOBS, Inputs, run_live
+from smeltlake.plans.reports import REPORTS, publish_report
 from smeltlake.plans.silver_zone import run_silver, silver_state
 from smeltlake.quality.profiles import write_quality_report
 from smeltlake.quality.rule_log import committed_rule_counts
 from smeltlake.session import build_session, small_frame
+from smeltlake.silver.orders import stored_orders
 from smeltlake.sources.archive import Archive
 from smeltlake.storage.lake import Lake
 
@@ -43,6 +49,7 @@ ARGUMENTS = {
     "--since": {"type": int, "required": True, "help": "the table version to compare with"},
     "archive": {"help": "a folder with one FEED.parquet per feed"},
     "jobs": {"nargs": "+", "choices": LIVE_JOBS},
+    "report": {"choices": REPORTS},
     "requests": {"help": "Parquet files with a customer_id column"},
     "run_dates": {"nargs": "+", "type": date.fromisoformat},
     "statement": {},
@@ -95,6 +102,30 @@ def _live(lake: Lake, jobs: list[str], stream: str | None, landing: str | None,
     run_live(Inputs(lake, stream, landing), jobs, every)
 
 
+@command("report", "report", "--run-date")
+def _report(lake: Lake, report: str, run_date: date | None) -> DataFrame:
+    """Publish an analysis or an audit of the stored tables."""
+    return publish_report(lake, report, run_date or _today())
+
+
+@command("star-schema")
+def _star_schema(lake: Lake) -> DataFrame:
+    """Publish order facts and their dimensions."""
+    return publish_star(lake, stored_orders(lake), customer_versions(lake.read(catalog.RAW_CUSTOMERS)))
+
+
+@command("analyst-view")
+def _analyst_view(lake: Lake) -> DataFrame:
+    """Publish the customers under strict masks."""
+    return publish_for_analysts(lake, ANALYST_CUSTOMERS, strictly_masked(lake.read(catalog.RAW_CUSTOMERS)))
+
+
+@command("identities")
+def _identities(lake: Lake) -> DataFrame:
+    """Publish which customer ids belong to one person."""
+    return lake.publish(IDENTITY_MAP, resolve_identities(lake.read(catalog.RAW_CUSTOMERS)))
+
+
 @command("load-archive", "archive")
 def _load_archive(lake: Lake, archive: str) -> None:
     """Seed the bronze tables from a feed archive."""

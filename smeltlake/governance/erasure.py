@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltlake.bronze.ingest import load_archive
-from smeltlake.catalog import SILVER_ORDERS
 from smeltlake.dates import RUN_DATE
 from smeltlake.operators.skew import lookup_in_stored
 from smeltlake.plans.gold_zone import refresh_customer_tables
 from smeltlake.plans.silver_zone import run_silver
 from smeltlake.session import in_parallel, small_frame
-from smeltlake.silver.orders import open_versions
+from smeltlake.silver.orders import stored_orders
 from smeltlake.sources.archive import Archive
 from smeltlake.sources.feeds import ERASURE_REQUESTS
 from smeltlake.storage.lake import Dataset, Lake
@@ -83,5 +82,5 @@ def customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive(spark, data_dir)
     lake = load_archive(Lake.scratch(spark), archive)
     run_silver(lake)
-    refresh_customer_tables(lake, open_versions(lake.read(SILVER_ORDERS)), RUN_DATE)
+    refresh_customer_tables(lake, stored_orders(lake), RUN_DATE)
     return erase_customers(lake, archive.read(ERASURE_REQUESTS))

@@ -178,23 +178,23 @@ def out_of_fold_scores(lake: Lake, recipe: Recipe = STANDARD) -> DataFrame:
     return union_all([scored, splits.side(rows, splits.TEST).select("customer_id", "label")])
 
 
-def churn_train_and_register(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_train_and_register(spark: SparkSession, data_dir: str, recipe: Recipe = STANDARD) -> DataFrame:
     """Train, evaluate and save the classifier on the archive's features, and return the run's summary."""
-    return train_and_register(lake_with_features(spark, data_dir)).summary()
+    return train_and_register(lake_with_features(spark, data_dir), recipe).summary()
 
 
-def churn_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_cross_validation(spark: SparkSession, data_dir: str, recipe: Recipe = STANDARD) -> DataFrame:
     """The out-of-fold probability of every training customer in the archive, with its fold's ROC AUC."""
-    return out_of_fold_scores(lake_with_features(spark, data_dir))
+    return out_of_fold_scores(lake_with_features(spark, data_dir), recipe)
 
 
-def churn_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_feature_importance(spark: SparkSession, data_dir: str, recipe: Recipe = STANDARD) -> DataFrame:
     """The features of the archive's churn model, ranked by importance."""
-    return rank_features(lake_with_features(spark, data_dir))
+    return rank_features(lake_with_features(spark, data_dir), recipe)
 
 
-def churn_leak_free_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_leak_free_model(spark: SparkSession, data_dir: str, recipe: Recipe = LEAK_FREE) -> DataFrame:
     """Train and save the model without the feature that defines its label, and score the labelled customers."""
-    scored = train_and_register(lake_with_features(spark, data_dir), LEAK_FREE, with_folds=False).scored
+    scored = train_and_register(lake_with_features(spark, data_dir), recipe, with_folds=False).scored
     predicted = is_predicted(PROBABILITY).alias("predicted_churn")
     return scored.select("customer_id", "label", "split_name", PROBABILITY, predicted)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from smeltlake.catalog import GOLD_ML_CUSTOMER_FEATURES
-from smeltlake.ml.churn import PROBABILITY, STANDARD, train_and_register
+from smeltlake.ml.churn import PROBABILITY, STANDARD, Recipe, train_and_register
 from smeltlake.ml.metrics import is_predicted
 from smeltlake.ml.store import ModelVersion, load_model
 from smeltlake.ml.training_set import encode, lake_with_features
@@ -56,18 +56,18 @@ def start_request_scoring(
     return runner.start(requests.select("request_id", "customer_id"), table, answer, every)
 
 
-def _lake_with_model(spark: SparkSession, data_dir: str) -> tuple[Lake, ModelVersion]:
+def _lake_with_model(spark: SparkSession, data_dir: str, recipe: Recipe) -> tuple[Lake, ModelVersion]:
     lake = lake_with_features(spark, data_dir)
-    return lake, load_model(lake, STANDARD.name, train_and_register(lake, with_folds=False).version)
+    return lake, load_model(lake, recipe.name, train_and_register(lake, recipe, with_folds=False).version)
 
 
-def churn_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_batch_scoring(spark: SparkSession, data_dir: str, recipe: Recipe = STANDARD) -> DataFrame:
     """Train and save the model on the archive, load it again, and score every customer."""
-    return publish_scores(*_lake_with_model(spark, data_dir)).drop("model_version")
+    return publish_scores(*_lake_with_model(spark, data_dir, recipe)).drop("model_version")
 
 
-def stream_churn_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_churn_scoring(spark: SparkSession, data_dir: str, recipe: Recipe = STANDARD) -> DataFrame:
     """Train and save the model on the archive, and answer the archived requests as a stream."""
-    lake, saved = _lake_with_model(spark, data_dir)
+    lake, saved = _lake_with_model(spark, data_dir, recipe)
     start_request_scoring(lake, Archive(spark, data_dir).stream(SERVED_SCORES), saved).awaitTermination()
     return lake.read(REQUEST_SCORES)

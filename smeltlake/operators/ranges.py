@@ -35,10 +35,12 @@ class SortedValues:
         Each halving is one projection that carries only its own pivots, so the search stays in
         generated code and the plan holds every value once.
         """
-        searching = rows.withColumns({"_sought": value, name: F.lit(0)})
+        sought = value.cast(self.schema["value"].dataType.simpleString())
+        searching = rows.withColumns({"_sought": sought, name: F.lit(0)})
         for step in (1 << bit for bit in reversed(range(len(self).bit_length()))):
             pivot = SortedValues(self.texts[step - 1 :: 2 * step], self.schema).at(F.col(name))
-            searching = searching.withColumn(name, 2 * F.col(name) + F.when(pivot <= F.col("_sought"), 1).otherwise(0))
+            next_bit = F.when(F.col("_sought") >= pivot, 1).otherwise(0)
+            searching = searching.withColumn(name, F.shiftleft(name, 1).bitwiseOR(next_bit))
         return searching.drop("_sought")
 
 

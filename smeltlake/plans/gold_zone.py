@@ -14,11 +14,11 @@ from smeltlake.functions import money
 from smeltlake.gold.customers import customer_360, customer_features
 from smeltlake.gold.products import product_performance
 from smeltlake.gold.revenue import daily_revenue
-from smeltlake.plans.reports import numbered_runs
+from smeltlake.plans.runs import numbered_runs
 from smeltlake.session import side_by_side, union_all
 from smeltlake.silver.customers import archived_customers
 from smeltlake.silver.events import merge_events
-from smeltlake.silver.orders import merge_changes, open_versions
+from smeltlake.silver.orders import merge_changes, stored_orders
 from smeltlake.sources.archive import Archive
 from smeltlake.storage.lake import Dataset, Lake
 from smeltlake.storage.table import Batch
@@ -30,7 +30,7 @@ def run_gold(lake: Lake, run_date: date) -> None:
     All tables are computed from the same version of the order history. A table whose refresh
     fails keeps its previous rows.
     """
-    orders = open_versions(lake.read(catalog.SILVER_ORDERS))
+    orders = stored_orders(lake)
     side_by_side(
         lake.spark,
         lambda: lake.replace(catalog.GOLD_DAILY_REVENUE, daily_revenue(orders)),

@@ -1,15 +1,94 @@
-"""Combine the reports of several runs."""
+"""Publish analyses and audits of the stored zones by name, as tables of the `reports` zone."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from smeltlake.session import union_all
+from smeltlake import catalog
+from smeltlake.analytics import customers, events, orders
+from smeltlake.gold.products import top_products
+from smeltlake.ml.training_set import class_balance
+from smeltlake.quality import audits
+from smeltlake.quality.profiles import WATCHED_COLUMNS, silver_profile
+from smeltlake.silver.orders import stored_orders
+from smeltlake.storage.lake import Dataset, Lake
 
+ORDER_BOOK_DAYS = 366
 
-def numbered_runs(reports: Iterable[DataFrame]) -> DataFrame:
-    """The reports' rows with a `run_no` that counts from 1."""
-    return union_all(report.select(F.lit(number).alias("run_no"), "*") for number, report in enumerate(reports, 1))
+
+@dataclass(frozen=True)
+class Report:
+    """What a report shows, and how it is computed from a lake on a run date."""
+
+    comment: str
+    compute: Callable[[Lake, date], DataFrame]
+
+
+REPORTS = {
+    "segment_summary": Report(
+        "Customers, revenue and churn per country and value segment.",
+        lambda lake, _: customers.segment_summary(lake.read(catalog.GOLD_CUSTOMER_360)),
+    ),
+    "cohort_retention": Report(
+        "How many buyers of each monthly cohort order again.",
+        lambda lake, _: customers.cohort_retention(stored_orders(lake)),
+    ),
+    "top_products": Report(
+        "Each month's ten best products.",
+        lambda lake, _: top_products(lake.read(catalog.GOLD_PRODUCT_PERFORMANCE)),
+    ),
+    "order_book": Report(
+        "Orders and revenue per status at the start of each day of the past year.",
+        lambda lake, day: orders.order_book(lake.read(catalog.SILVER_ORDERS), day - timedelta(ORDER_BOOK_DAYS), day),
+    ),
+    "status_transitions": Report(
+        "How orders move between statuses, and how long they stay.",
+        lambda lake, _: orders.transition_summary(orders.status_moves(lake.read(catalog.SILVER_ORDERS))),
+    ),
+    "trailing_buyers": Report(
+        "Estimated distinct buyers over 1, 7 and 30 days.",
+        lambda lake, _: orders.trailing_buyers(stored_orders(lake)),
+    ),
+    "daily_sessions": Report(
+        "Sessions, conversions and errors per day.",
+        lambda lake, _: events.daily_sessions(lake.read(catalog.SILVER_EVENTS)),
+    ),
+    "latency_percentiles": Report(
+        "Median and tail delivery latency per day and action.",
+        lambda lake, _: events.latency_percentiles(lake.read(catalog.SILVER_STREAM_EVENTS)),
+    ),
+    "class_balance": Report(
+        "The balance of the churn label.",
+        lambda lake, _: class_balance(lake.read(catalog.GOLD_ML_CUSTOMER_FEATURES)),
+    ),
+    "silver_profile": Report(
+        "Null counts and estimated distinct counts of the silver columns.",
+        lambda lake, _: silver_profile(*map(lake.read, WATCHED_COLUMNS)),
+    ),
+    "cast_failures": Report(
+        "The bronze values that become null when they are read as times and numbers.",
+        lambda lake, _: audits.cast_failures({dataset: lake.read(dataset) for dataset in audits.TEXT_READERS_OF}),
+    ),
+    "irregular_orders": Report(
+        "The orders whose change log is irregular.",
+        lambda lake, _: audits.irregular_orders(lake.read(catalog.RAW_CDC_ORDERS)),
+    ),
+    "resent_events": Report(
+        "The events that landed more than once.",
+        lambda lake, _: audits.resent_events(lake.read(catalog.RAW_EVENTS)),
+    ),
+    "landing_delays": Report(
+        "How late events and order changes land.",
+        lambda lake, _: audits.landing_delays(lake.read(catalog.RAW_EVENTS), lake.read(catalog.RAW_CDC_ORDERS)),
+    ),
+}
+
+
+def publish_report(lake: Lake, name: str, run_date: date) -> DataFrame:
+    """Replace a report's table, and return it."""
+    report = REPORTS[name]
+    return lake.publish(Dataset("reports", name, report.comment, stamp="updated_at"), report.compute(lake, run_date))

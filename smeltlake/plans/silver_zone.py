@@ -11,7 +11,7 @@ from smeltlake import catalog
 from smeltlake.bronze.ingest import load_archive
 from smeltlake.bronze.rows import FILE_DATASETS
 from smeltlake.dates import QUARTER_CLOSE, STREAM_MIDWEEK
-from smeltlake.plans.reports import numbered_runs
+from smeltlake.plans.runs import numbered_runs
 from smeltlake.session import in_parallel, small_frame
 from smeltlake.silver.customers import refresh_customers
 from smeltlake.silver.events import start_silver_events

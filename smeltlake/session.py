@@ -21,6 +21,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A few rows can still mean a year of date folders, which one task should not write alone.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "2k",
+    # Cached batches get their small partitions merged and their skewed ones split, like any other result.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The legacy INT96 encoding has no min/max statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streaming state lives on disk instead of the executors' heap.
@@ -45,6 +47,8 @@ def build_session(
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config(map=dict(settings or {}))
     )
     if master:

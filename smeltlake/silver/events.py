@@ -83,7 +83,8 @@ def merge_events(lake: Lake, raw: DataFrame, batch: Batch) -> None:
 
 def start_silver_events(lake: Lake, every: str | None = None) -> StreamingQuery:
     """Stream new bronze events into the silver table."""
-    return runner.follow(lake.table(RAW_EVENTS), lake.table(SILVER_EVENTS), partial(merge_events, lake), every)
+    raw, silver, seen = lake.table(RAW_EVENTS), lake.table(SILVER_EVENTS), seen_events(lake, SILVER_EVENTS).table
+    return runner.follow(raw, silver, partial(merge_events, lake), every, side_tables=[seen])
 
 
 def silver_events(spark: SparkSession, data_dir: str) -> DataFrame:

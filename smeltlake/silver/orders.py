@@ -52,9 +52,9 @@ def current_orders(changes: DataFrame) -> DataFrame:
     return _dated(scd.current_state(changes, ORDER_LOG).select(*ORDER_COLUMNS))
 
 
-def open_versions(history: DataFrame) -> DataFrame:
-    """The current orders of a history."""
-    return history.where(F.col("end_at").isNull()).drop("start_at", "end_at")
+def stored_orders(lake: Lake) -> DataFrame:
+    """The current orders of a lake: the open versions of its stored history."""
+    return lake.read(SILVER_ORDERS).where(F.col("end_at").isNull()).drop("start_at", "end_at")
 
 
 def with_revenue(orders: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from smeltlake.storage.table import LogTable, Table
 
 
 class ProtectedTableError(RuntimeError):
-    """A reset was asked of a table that holds history which cannot be loaded again."""
+    """A reset or replacement was asked of a table that holds history which cannot be loaded again."""
 
 
 @dataclass(frozen=True)
@@ -25,7 +25,7 @@ class Dataset:
     Attributes:
         rules: The quality rules that its rows must meet.
         append_only: Streams can follow the table.
-        protected: The table refuses to be reset.
+        protected: The table refuses to be reset or replaced.
         stamp: The column that holds the time at which the table was published.
         visible: A SQL condition that hides bookkeeping rows, such as remembered deletes, from readers.
         hidden: Bookkeeping columns that readers don't see.
@@ -111,7 +111,7 @@ class Lake:
     def replace(self, dataset: Dataset, rows: DataFrame) -> None:
         """Replace a dataset as a whole, under its rules and with its stamp."""
         stamped = rows.withColumn(dataset.stamp, F.current_timestamp()) if dataset.stamp else rows
-        self.table(dataset).replace(stamped, dataset.rules)
+        self._unprotected(dataset).replace(stamped, dataset.rules)
 
     def publish(self, dataset: Dataset, rows: DataFrame) -> DataFrame:
         """Replace a dataset, and return the stored rows without the stamp."""
@@ -120,15 +120,18 @@ class Lake:
 
     def reset(self, dataset: Dataset) -> None:
         """Empty a dataset and forget its progress, unless it is protected."""
-        if dataset.protected:
-            raise ProtectedTableError(f"{dataset.name} is protected against resets")
-        self.table(dataset).reset()
+        self._unprotected(dataset).reset()
 
     def create_views(self) -> None:
         """Let `spark.sql` read the present version of every written dataset under its name."""
         for name, dataset in self.datasets().items():
             self.read(dataset).createOrReplaceTempView(name)
 
+    def _unprotected(self, dataset: Dataset) -> Table:
+        if dataset.protected:
+            raise ProtectedTableError(f"{dataset.name} is protected, and its rows cannot be given up")
+        return self.table(dataset)
+
 
 def _without_bookkeeping(rows: DataFrame, dataset: Dataset) -> DataFrame:
     return (rows.where(dataset.visible) if dataset.visible else rows).drop(LogTable.LOAD, *dataset.hidden)

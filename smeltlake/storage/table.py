@@ -27,6 +27,9 @@ APPEND, REPLACE = "append", "replace"
 COMMIT_FILE = "commits/{:010d}.json"
 HISTORY_SCHEMA = "version int, action string, committed_at timestamp, written string, counts map<string,bigint>"
 
+# Parquet has its own checksums. Hadoop's would double the number of files in a local or mounted folder.
+NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 # Where a stored row lies; see `Table.read_located`.
 FILE, ROW = "_file", "_row"
 
@@ -198,14 +201,16 @@ class Table:
             return
         folder = OwnFolder(self.spark, self._data.path, f"_write={start.version + 1}-{action}")
         self._written.append(folder)
-        fresh, gate = self._marked(fresh, folder.name) if action == APPEND else fresh, Gate(rules)
+        if action == APPEND:
+            fresh = self._marked(fresh, folder.name)
+        gate = Gate(rules)
         if kept is None:
             rows = gate.apply(fresh if keep_layout else self._balanced(fresh))
         elif rules:
             rows = gate.apply(self._balanced(fresh)).unionByName(self._balanced(kept))
         else:
             rows = self._balanced(fresh.unionByName(kept))
-        rows.write.parquet(folder.path, partitionBy=self.partition_by)
+        rows.write.options(**NO_CHECKSUM_FILES).parquet(folder.path, partitionBy=self.partition_by)
 
         base = self._without(self.commit(), set(dropped_files))
         if action != REPLACE:
@@ -262,9 +267,10 @@ class Table:
         by_word = stale.groupBy(F.col(FILE).alias("_stale_file"), word.alias("_word"))
         words = stash(by_word.agg(F.bit_or(bit).alias("_bits")))
         files = {row[0] for row in words.select("_stale_file").distinct().collect()}
-        is_stale = (F.col(FILE) == F.col("_stale_file")) & (word == F.col("_word"))
-        is_stale &= bit.bitwiseAND(F.col("_bits")) != 0
-        return files, self.read_located(files=files).join(words, is_stale, "anti").drop(FILE, ROW) if files else None
+        if not files:
+            return files, None
+        is_stale = [F.col(FILE) == F.col("_stale_file"), word == F.col("_word"), bit.bitwiseAND(F.col("_bits")) != 0]
+        return files, self.read_located(files=files).join(words, is_stale, "anti").drop(FILE, ROW)
 
     def _used_files(self, commit: Commit, near: Collection[str]) -> set[str]:
         """A version's files in the written folders of some paths."""

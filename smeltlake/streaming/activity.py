@@ -35,7 +35,8 @@ def start_live_activity(lake: Lake, raw: DataFrame, every: str | None = None) ->
         with seen.advance(rows, batch) as turnover:
             _add_events(lake, *_events_to_count(turnover, seen.table), batch)
 
-    return runner.start(raw.select(*seen.columns), lake.table(LIVE_ACTIVITY), apply, every)
+    memories = [seen.table, lake.table(SEEN_SESSIONS)]
+    return runner.start(raw.select(*seen.columns), lake.table(LIVE_ACTIVITY), apply, every, side_tables=memories)
 
 
 def _events_to_count(turnover: Turnover, seen: Table) -> tuple[DataFrame, DataFrame | None]:

@@ -96,7 +96,7 @@ def start_purchase_match(lake: Lake, events: DataFrame, changes: DataFrame, ever
 
     inserts = changes.where(F.col("operation") == "INSERT").select(*PLACEMENT_COLUMNS)
     both = union_all([events.select(*EVENT_COLUMNS), inserts])
-    return runner.start(both, matches, apply, every)
+    return runner.start(both, matches, apply, every, side_tables=[placements, seen.table])
 
 
 def _match_again(matches: Table, turnover: Turnover, placed: DataFrame, placements: DataFrame, batch: Batch) -> None:

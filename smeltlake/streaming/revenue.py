@@ -50,7 +50,7 @@ def start_live_revenue(lake: Lake, changes: DataFrame, every: str | None = None)
             fold(totals, order_ledger.add_up(entries, GROUP), partial(with_keys_of, keys=GROUP), settle, batch)
 
     dated = ORDER_LOG.sequenced(changes).withColumn("order_date", utc.day("created_at"))
-    return runner.start(dated.select(*REMEMBERED), totals, apply, every)
+    return runner.start(dated.select(*REMEMBERED), totals, apply, every, side_tables=[last_changes.table])
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,7 @@ def start_monitored_events(lake: Lake, raw: DataFrame, every: str | None = None)
             store_events(events, turnover, batch)
             log.append(daily_rule_counts(turnover.signed()).withColumn("batch_no", F.lit(batch.number)), batch)
 
-    return runner.start(raw, events, apply, every)
+    return runner.start(raw, events, apply, every, side_tables=[log, seen.table])
 
 
 def logged_rule_counts(lake: Lake) -> DataFrame:

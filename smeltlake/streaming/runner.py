@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from smeltlake.maintenance.compaction import compact
 from smeltlake.storage.scratch import scratch_scope
 from smeltlake.storage.table import APPEND, Batch, LogTable, Table
 
 COMMITS_PER_BATCH = 100
+BATCHES_PER_COMPACTION = 100
 POLL_SECONDS = 1
 
 BatchJob = Callable[[DataFrame, Batch], None]
 
 
 def start(
-    stream: DataFrame, target: Table, job: BatchJob | None = None, every: str | None = None, mode: str = "append"
+    stream: DataFrame,
+    target: Table,
+    job: BatchJob | None = None,
+    every: str | None = None,
+    mode: str = "append",
+    side_tables: Sequence[Table] = (),
 ) -> StreamingQuery:
     """Run a job on every micro-batch of a stream; by default it appends the rows to the target.
 
@@ -27,6 +34,8 @@ def start(
     Args:
         every: An interval such as `30 seconds` to run continuously. Without it the stream ends
             when it has drained what was there at the start.
+        side_tables: The other tables that the job writes. Every batch adds small files, so they
+            and the target are compacted at intervals.
     """
     writer = f"stream-{target.commit().reset_version}"
     trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -34,6 +43,9 @@ def start(
     def run_batch(rows: DataFrame, number: int) -> None:
         with scratch_scope():
             (job or target.append)(rows, Batch(writer, number))
+        if (number + 1) % BATCHES_PER_COMPACTION == 0:
+            for table in filter(Table.exists, (target, *side_tables)):
+                compact(table)
 
     return (
         stream.writeStream.foreachBatch(run_batch)
@@ -62,7 +74,9 @@ def start_stateful(
     return start(stream, target, run_or_discard, every, mode)
 
 
-def follow(source: LogTable, target: Table, job: BatchJob, every: str | None = None) -> StreamingQuery:
+def follow(
+    source: LogTable, target: Table, job: BatchJob, every: str | None = None, side_tables: Sequence[Table] = ()
+) -> StreamingQuery:
     """Run a job on the rows that are appended to a table.
 
     The stream watches the table's commits and not its data files, so it never sees an unfinished
@@ -74,7 +88,7 @@ def follow(source: LogTable, target: Table, job: BatchJob, every: str | None = N
         if folders and source.exists():
             job(source.appended_in(folders), batch)
 
-    return start(source.commit_stream(COMMITS_PER_BATCH), target, run_on_appended_rows, every)
+    return start(source.commit_stream(COMMITS_PER_BATCH), target, run_on_appended_rows, every, side_tables=side_tables)
 
 
 def wait_for(queries: Iterable[StreamingQuery]) -> None:

@@ -64,7 +64,8 @@ def start_user_sessions(lake: Lake, events: DataFrame, every: str | None = None)
             fold(sessions, session_pieces(unseen), _within_reach, join_pieces, batch)
             seen.append(unseen.select(*RECORD_KEY), batch)
 
-    return runner.start(events.select(*RECORD_KEY, "user_id", "action", "arrival_timestamp"), sessions, apply, every)
+    records = events.select(*RECORD_KEY, "user_id", "action", "arrival_timestamp")
+    return runner.start(records, sessions, apply, every, side_tables=[seen])
 
 
 def _is_close(end: Column, next_start: Column) -> Column:

@@ -8,6 +8,7 @@ from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -30,6 +31,11 @@ def spec_result(data_dir: str, name: str) -> pa.Table:
     return sql_result(data_dir, SPECS.statement(name))
 
 
+def spec_frame(data_dir: str, name: str) -> pd.DataFrame:
+    """The same result, for brute-force checks in pandas."""
+    return spec_result(data_dir, name).to_pandas()
+
+
 def plain(value):
     """A value with instants as naive UTC times and maps as sorted entries."""
     if isinstance(value, datetime) and value.tzinfo:
@@ -62,7 +68,7 @@ def assert_same_rows(actual, expected) -> None:
     actual_rows, expected_rows = rows(actual), rows(expected)
     for found, wanted in zip(actual_rows, expected_rows):
         assert len(found) == len(wanted) and all(map(_same, found, wanted)), f"\n{found}\nshould be\n{wanted}"
-    assert len(actual_rows) == len(expected_rows)
+    assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} rows should be {len(expected_rows)}"
 
 
 def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:

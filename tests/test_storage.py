@@ -96,7 +96,9 @@ def test_rules_warn_drop_and_fail(lake, items):
     assert_same_rows(table.read(), [(1, 1), (2, 9)])
 
 
-def test_a_protected_table_refuses_a_reset(lake):
+def test_a_protected_table_is_neither_replaced_nor_reset(lake, items):
+    with pytest.raises(ProtectedTableError):
+        lake.replace(catalog.RAW_EVENTS, items())
     with pytest.raises(ProtectedTableError):
         lake.reset(catalog.RAW_EVENTS)
 
