@@ -209,8 +209,7 @@ def _changes(lake: Lake, table: str, since: int, keys: list[str]) -> DataFrame:
 @command("sql", "statement")
 def _sql(lake: Lake, statement: str) -> DataFrame:
     """Query the stored tables by name."""
-    lake.create_views()
-    return lake.spark.sql(statement)
+    return lake.sql(statement)
 
 
 def _today() -> date:

@@ -19,6 +19,7 @@ from smeltlake.sources.archive import Archive
 from smeltlake.storage.lake import Dataset, Lake
 from smeltlake.storage.scratch import stash
 
+# The columns of the feature table that the churn model reads: eleven numbers and two categories.
 NUMERIC_FEATURES = (
     "total_orders",
     "total_revenue",

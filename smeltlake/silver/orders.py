@@ -23,6 +23,7 @@ from smeltlake.storage.merge import fold
 from smeltlake.storage.table import Batch
 from smeltlake.streaming import runner
 
+# The values of an order that the history keeps, besides its key and the time of the change.
 ORDER_FIELDS = ("customer_id", "product_id", "quantity", "unit_price", "status", "created_at")
 ORDER_COLUMNS = ("order_id", *ORDER_FIELDS, "updated_at")
 

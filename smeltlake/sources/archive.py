@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -15,6 +15,7 @@ from smeltlake.functions import utc
 from smeltlake.session import apply_defaults
 from smeltlake.sources.feeds import FILES_PER_BATCH, UNPARSED_FEEDS, Feed
 from smeltlake.storage.files import Folder
+from smeltlake.storage.scratch import scratch_folder
 
 # Below this size per core, a feed has too few row groups to keep all cores busy.
 FULL_LOAD_BYTES = 16 * 1024 * 1024
@@ -49,13 +50,16 @@ class Archive:
         reader = self.spark.readStream.schema(feed.ddl).option("maxFilesPerTrigger", FILES_PER_BATCH)
         return self._prepared(reader.parquet(self.stream_path(feed)), feed)
 
-    def stream_at_once(self, feed: Feed) -> DataFrame:
-        """A feed's records as a stream that takes all waiting files in one batch.
+    def replay(self, feed: Feed, columns: Sequence[str]) -> Iterator[DataFrame]:
+        """The same stream again and again, each time with one more quarter waiting. Other columns are null.
 
-        Archive files follow no order. A watermark moves only between batches, so this way it
-        finds no record late.
+        This gives the order of arrival that a watermark needs and the archive's files lack. Each
+        quarter is one batch, and a watermark moves only between batches, so no record is late.
         """
-        return self._prepared(self.spark.readStream.schema(feed.ddl).parquet(self.stream_path(feed)), feed)
+        folder = scratch_folder(self.spark, "replay")
+        for _, quarter in self.quarters(feed):
+            quarter.read(feed).select(*columns).write.parquet(folder, "append")
+            yield self.spark.readStream.schema(feed.ddl).parquet(folder)
 
     def stream_path(self, feed: Feed) -> str:
         """A feed's path as a glob pattern, since a file stream takes any plain path for a folder."""

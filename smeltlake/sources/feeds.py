@@ -35,6 +35,7 @@ def _text(*names: str) -> tuple[tuple[str, str], ...]:
     return tuple((name, "string") for name in names)
 
 
+# The fields that each source system sends, in the order in which it sends them.
 LANDING_EVENTS = Feed(
     "landing_events",
     _text(

@@ -122,10 +122,12 @@ class Lake:
         """Empty a dataset and forget its progress, unless it is protected."""
         self._unprotected(dataset).reset()
 
-    def create_views(self) -> None:
-        """Let `spark.sql` read the present version of every written dataset under its name."""
+    def sql(self, statement: str) -> DataFrame:
+        """Run Spark SQL in which the written datasets go by their names, at their present versions."""
         for name, dataset in self.datasets().items():
-            self.read(dataset).createOrReplaceTempView(name)
+            if name in statement.lower():
+                self.read(dataset).createOrReplaceTempView(name)
+        return self.spark.sql(statement)
 
     def _unprotected(self, dataset: Dataset) -> Table:
         if dataset.protected:

@@ -112,7 +112,8 @@ class Winners:
                 contested = stash(self._contested_by(candidates))
                 holding = contested.where(~F.col("_beaten")).select(*self.keys)
                 beaten = contested.where("_beaten").drop("_beaten")
-                gained, lost = candidates.join(holding, list(self.keys), "anti"), None if beaten.isEmpty() else beaten
+                gained = candidates.join(holding, list(self.keys), "anti")
+                lost = None if beaten.isEmpty() else beaten
             yield Turnover(gained, None if lost is None else lost.drop(FILE, ROW))
             self.table.update(lost, gained.select(*self.columns), batch)
 

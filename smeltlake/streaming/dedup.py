@@ -23,6 +23,7 @@ from smeltlake.storage.table import Batch
 from smeltlake.streaming import runner
 
 MEMORY_HORIZON = "48 hours"
+EMITTED_COLUMNS = ("arrival_no", "event_id", "landed_at", "event_type", "event_timestamp", "customer_id")
 
 LATEST_EVENTS = Dataset(
     "silver",
@@ -71,8 +72,7 @@ def start_bounded_dedup(
     The watermark follows the landing time and not the client's clock, so no event is too old. The
     batches must come in landing order, give or take the horizon.
     """
-    landed_at = F.col("ingest_timestamp").alias("landed_at")
-    copies = raw.select("arrival_no", "event_id", landed_at, "event_type", "event_timestamp", "customer_id")
+    copies = raw.withColumnRenamed("ingest_timestamp", "landed_at").select(*EMITTED_COLUMNS)
     unique = _thinned(copies).withWatermark("landed_at", horizon).dropDuplicatesWithinWatermark(["event_id"])
     return runner.start_stateful(unique, lake.table(RECENTLY_UNIQUE_EVENTS), every=every)
 
@@ -98,8 +98,8 @@ def events_dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def events_dedup_bounded_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """De-duplicate the archived events with a memory of 48 hours, and return what was emitted."""
+    """Replay the archived events in landing order with a memory of 48 hours, and return what was emitted."""
     lake = Lake.scratch(spark)
-    records = Archive(spark, data_dir).stream_at_once(LANDING_EVENTS)
-    start_bounded_dedup(lake, bronze.accept(records, RAW_EVENTS)).awaitTermination()
+    for records in Archive(spark, data_dir).replay(LANDING_EVENTS, EMITTED_COLUMNS):
+        start_bounded_dedup(lake, bronze.accept(records, RAW_EVENTS)).awaitTermination()
     return lake.read(RECENTLY_UNIQUE_EVENTS)

@@ -16,11 +16,16 @@ from tests import odd_feeds
 
 CONCURRENT_CASES = 6
 
+# Thousands of tiny jobs never run long enough to repay the optimising compiler.
+SHORT_RUN_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": SHORT_RUN_JVM_OPTIONS,
+        "spark.broadcast.blockSize": "256k",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.maxMetadataStringLength": "1000",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

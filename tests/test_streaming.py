@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime, timedelta, timezone
+from itertools import pairwise
 
 import pyarrow as pa
 import pytest
@@ -134,11 +135,14 @@ def test_a_long_running_stream_compacts_its_tables(lake, odd_dir, tmp_path, monk
     assert_same_table(lake.read(sessions.USER_SESSIONS), spec_result(odd_dir, "stream_user_sessions"))
 
 
-def test_bounded_dedup_emits_every_id_as_it_was_sent(spark, odd_dir):
+def test_bounded_dedup_emits_every_id_as_it_was_sent_and_none_twice_within_the_horizon(spark, odd_dir):
     sent = {event["arrival_no"]: event for event in records(spec_result(odd_dir, "raw_events"))}
     emitted = dedup.events_dedup_bounded_state(spark, odd_dir).withColumnRenamed("landed_at", "ingest_timestamp")
     emitted = records(emitted)
-    assert sorted(event["event_id"] for event in emitted) == sorted({event["event_id"] for event in sent.values()})
+    assert {event["event_id"] for event in emitted} == {event["event_id"] for event in sent.values()}
+    landings = sorted((event["event_id"], event["ingest_timestamp"]) for event in emitted)
+    gaps = [later - earlier for (one, earlier), (other, later) in pairwise(landings) if one == other]
+    assert min(gaps) >= timedelta(hours=48)
     assert all(event.items() <= sent[event["arrival_no"]].items() for event in emitted)
 
 
