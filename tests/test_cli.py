@@ -14,6 +14,9 @@ from smeltlake import catalog
 from smeltlake.cli import main
 from smeltlake.features.backfill import FEATURE_HISTORY
 from smeltlake.governance.erasure import ERASURE_AUDIT, FILES_TO_DELETE, customer_tables
+from smeltlake.ml import churn
+from smeltlake.ml.scoring import CUSTOMER_SCORES
+from smeltlake.ml.store import load_model
 from smeltlake.plans.live import LIVE_JOBS
 from smeltlake.plans.reports import REPORTS
 from smeltlake.quality.profiles import QUALITY_REPORT
@@ -149,6 +152,31 @@ def test_a_rerun_replaces_only_its_own_feature_date(shop):
     assert_same_rows(sizes, [(date(2100, 1, 1), 2), (date(2100, 2, 1), 2)])
 
 
+def test_two_customers_give_a_model_that_scores_but_is_not_staged(shop, monkeypatch):
+    monkeypatch.setattr(churn, "STANDARD", churn.Recipe(trees=2))
+    run(shop, "train")
+    run(shop, "score")
+    assert load_model(shop, churn.STANDARD.name).card["stage"] == "None"
+    scores = shop.read(CUSTOMER_SCORES).where("churn_probability BETWEEN 0 AND 1")
+    assert_same_rows(scores.select("customer_id", "model_version"), [("ann", 1), ("bob", 1)])
+
+
+def test_a_backfill_skips_the_files_of_the_regular_ingest(shop):
+    run(shop, "backfill-events")
+    assert shop.count(catalog.RAW_EVENTS) == len(EVENTS)
+
+
+def test_expiring_names_the_files_of_earlier_versions_and_deletes_none(shop, capsys):
+    table = shop.table(catalog.GOLD_DAILY_REVENUE)
+    earlier = table.files()
+    table.replace(table.read())
+    run(shop, "expire", "gold_daily_revenue")
+    printed = capsys.readouterr().out.splitlines()
+    names = {path.rpartition("/data/")[2] for path in printed}
+    assert earlier <= names and not names & table.files()
+    assert all(Path(path).exists() for path in printed)
+
+
 def test_an_erasure_reaches_the_side_tables_and_lists_the_old_files(spark, tmp_path):
     lake = open_shop(spark, tmp_path / "shop")
     run(lake, "live", *LIVE_JOBS, "--stream", lake.path("stream"))
