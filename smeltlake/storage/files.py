@@ -60,12 +60,16 @@ class Folder:
             stream.close()
 
     def create_json(self, name: str, content: dict) -> None:
-        """Create a JSON file that readers see whole or not at all. An existing file is an error."""
+        """Create a JSON file, in the way of `create`."""
+        self.create(name, json.dumps(content).encode())
+
+    def create(self, name: str, content: bytes) -> None:
+        """Create a file that readers see whole or not at all. An existing file is an error."""
         target = self._hadoop_path(self / name)
         draft = self._hadoop_path(target.getParent(), f".draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):

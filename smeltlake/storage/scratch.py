@@ -28,11 +28,11 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new shared folder that lasts as long as the application, or the enclosing `scratch_scope`."""
+def scratch_folder(spark: SparkSession, purpose: str, lasting: bool = False) -> str:
+    """A new shared folder that ends with the application or, unless `lasting`, the enclosing `scratch_scope`."""
     folder = OwnFolder(spark, shared_folder(spark), purpose)
     folder.delete_on_exit()
-    if scope := _scope.get():
+    if not lasting and (scope := _scope.get()):
         scope.callback(folder.delete)
     return folder.path
 
