@@ -29,7 +29,7 @@ LOTS = 2**40
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a corpus folder: `documents`, `labels` or `benchmark`."""
-    return apply_defaults(spark).read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def documents(rows: DataFrame, *columns: str) -> DataFrame:
@@ -40,6 +40,7 @@ def documents(rows: DataFrame, *columns: str) -> DataFrame:
 
 def one_row_per_id(rows: DataFrame) -> DataFrame:
     """Each document's row, with all its columns. Texts are shuffled only if some id is in fact repeated."""
+    apply_defaults(rows.sparkSession)
     named = rows.where(F.col("doc_id").isNotNull())
     if named.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
         return named
