@@ -35,16 +35,17 @@ def order_book(history: DataFrame, first_day: date, last_day: date) -> DataFrame
     edges = edges.where(F.col("day") <= last_day).withColumn("day", F.greatest("day", F.lit(first_day)))
     moves = order_ledger.add_up(order_ledger.entries(edges, ["status", "day"]), ["status", "day"])
 
-    by_day = Window.partitionBy("status").orderBy("day")
+    by_day = Window.partitionBy("status", "band").orderBy("day")
     balances = moves.select(
         "status",
+        "band",
         "day",
         F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), F.lit(last_day)).alias("unchanged_until"),
         *(F.sum(name).over(by_day).alias(name) for name in order_ledger.BALANCES),
     )
     snapshot_date = F.explode(F.sequence("day", "unchanged_until")).alias("snapshot_date")
-    book = order_ledger.with_figures(balances, "revenue")
-    return book.select(snapshot_date, "status", "order_count", "units", "revenue")
+    days = balances.where(F.col("orders") > 0).select(snapshot_date, "*")
+    return order_ledger.figures(days, ["snapshot_date", "status"], "revenue").drop("balances")
 
 
 def status_moves(history: DataFrame, hot: HotKeys | None = None) -> DataFrame:

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltlake.bronze import rows as bronze
+from smeltlake.bronze.ingest import start_landing_job
 from smeltlake.catalog import RAW_EVENTS
 from smeltlake.operators.expectations import is_accepted
 from smeltlake.session import small_frame
-from smeltlake.sources import feeds, landing
+from smeltlake.sources import feeds
 from smeltlake.storage.lake import Dataset, Lake
-from smeltlake.storage.scratch import cached
 from smeltlake.storage.table import Batch
-from smeltlake.streaming import runner
 
 LEDGER_SCHEMA = "source_file string, batch_no int, rows_read bigint, rows_kept bigint"
 FILE_LEDGER = Dataset("bronze", "raw_events_ledger", "The event files that each backfill batch loaded.")
@@ -28,16 +27,14 @@ def drain_backlog(
     """
     events, ledger = lake.table(RAW_EVENTS), lake.table(FILE_LEDGER)
 
-    def load(rows: DataFrame, batch: Batch) -> None:
-        with cached(rows):
-            events.append(rows, batch, RAW_EVENTS.rules)
-            files = rows.groupBy("source_file", F.lit(batch.number + 1).alias("batch_no")).agg(
-                F.count("*").alias("rows_read"), F.count_if(is_accepted(RAW_EVENTS.rules)).alias("rows_kept")
-            )
-            ledger.append(files, batch)
+    def load(records: DataFrame, batch: Batch) -> None:
+        events.append(bronze.stamp(records, RAW_EVENTS), batch, RAW_EVENTS.rules)
+        files = records.groupBy("source_file", F.lit(batch.number + 1).alias("batch_no")).agg(
+            F.count("*").alias("rows_read"), F.count_if(is_accepted(RAW_EVENTS.rules)).alias("rows_kept")
+        )
+        ledger.append(files, batch)
 
-    records = landing.read_landing(lake, landing.EVENTS, landing_root, files_per_batch)
-    runner.start(bronze.stamp(records, RAW_EVENTS), events, load, side_tables=[ledger]).awaitTermination()
+    start_landing_job(lake, RAW_EVENTS, load, landing_root, [FILE_LEDGER], None, files_per_batch).awaitTermination()
     entries = ledger.read() if ledger.exists() else small_frame(lake.spark, [], LEDGER_SCHEMA)
     batch_count = F.lit(entries.agg(F.max("batch_no")).first()[0]).cast("int")
     return entries.select("source_file", "batch_no", batch_count.alias("batch_count"), "rows_read", "rows_kept")

@@ -31,7 +31,8 @@ def split_files(files: DataFrame) -> DataFrame:
 
 def split_records(files: DataFrame) -> DataFrame:
     """One row per record of split files, with its `fields` and whether they differ from the header in number."""
-    records = files.withColumn("fields", F.explode(F.transform("records", csv_text.fields))).drop("records")
+    records = files.withColumn("record", F.explode("records"))
+    records = records.withColumn("fields", computed_once(csv_text.fields(F.col("record")))).drop("records", "record")
     return records.withColumn("is_malformed", F.size("fields") != F.size("header"))
 
 

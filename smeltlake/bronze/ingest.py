@@ -15,6 +15,8 @@ from smeltlake.sources import feeds, landing
 from smeltlake.sources.archive import Archive
 from smeltlake.sources.bus import read_bus
 from smeltlake.storage.lake import Dataset, Lake
+from smeltlake.storage.scratch import cached
+from smeltlake.storage.table import Batch
 from smeltlake.streaming import runner
 
 LANDING_FOLDER_OF = {
@@ -24,21 +26,56 @@ LANDING_FOLDER_OF = {
 }
 
 
-def start_ingest(lake: Lake, dataset: Dataset, records: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Append a stream of feed records to their bronze table. Each commit carries its rule counts.
+def append_records(lake: Lake, dataset: Dataset, records: DataFrame, batch: Batch) -> None:
+    """Append a batch of feed records to their bronze table. The commit carries its rule counts.
 
     A file's records share their ingest date, so they are written where they are read, without a shuffle.
     """
-    table = lake.table(dataset)
-    append = partial(table.append, rules=dataset.rules, keep_layout=True)
-    return runner.start(bronze.stamp(records, dataset), table, append, every)
+    lake.table(dataset).append(bronze.stamp(records, dataset), batch, dataset.rules, keep_layout=True)
+
+
+def start_ingest(lake: Lake, dataset: Dataset, records: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Append a stream of feed records to their bronze table."""
+    return runner.start(records, lake.table(dataset), partial(append_records, lake, dataset), every)
+
+
+def damaged_records_of(dataset: Dataset) -> Dataset:
+    """Where the text of a feed's corrupt lines and malformed records is kept for repair."""
+    return Dataset("bronze", f"{dataset.name}_damaged", f"The damaged records that were sent for {dataset.name}.")
+
+
+def start_landing_job(
+    lake: Lake,
+    dataset: Dataset,
+    job: runner.BatchJob,
+    landing_root: str | None = None,
+    side_datasets: Sequence[Dataset] = (),
+    every: str | None = None,
+    files_per_batch: int = feeds.FILES_PER_BATCH,
+) -> StreamingQuery:
+    """Run a job on the records of a bronze table's new landing files, after setting the damaged texts aside."""
+    folder, damaged = LANDING_FOLDER_OF[dataset], lake.table(damaged_records_of(dataset))
+
+    def run(rows: DataFrame, batch: Batch) -> None:
+        records = landing.batch_records(lake, folder, rows)
+        if landing.DAMAGED not in records.columns:
+            job(records, batch)
+            return
+        with cached(records):
+            found = records.dropna(subset=landing.DAMAGED)
+            if found.count():
+                damaged.append(found.select(*dict(feeds.LANDING_COLUMNS), "customer_id", landing.DAMAGED), batch)
+            job(records.drop(landing.DAMAGED), batch)
+
+    stream = landing.read_landing(lake, folder, landing_root, files_per_batch)
+    return runner.start(stream, lake.table(dataset), run, every, side_tables=[damaged, *map(lake.table, side_datasets)])
 
 
 def start_file_ingest(
     lake: Lake, dataset: Dataset, landing_root: str | None = None, every: str | None = None
 ) -> StreamingQuery:
     """Ingest the files that arrive in the landing folder of the events, order changes or customers."""
-    return start_ingest(lake, dataset, landing.read_landing(lake, LANDING_FOLDER_OF[dataset], landing_root), every)
+    return start_landing_job(lake, dataset, partial(append_records, lake, dataset), landing_root, every=every)
 
 
 def start_bus_ingest(lake: Lake, stream_name: str, every: str | None = None) -> StreamingQuery:

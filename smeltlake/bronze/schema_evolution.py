@@ -24,9 +24,6 @@ EVOLVING_EVENTS = Dataset("bronze", "partner_events_evolving", "Partner events w
 
 REQUIRED_FIELDS = ("event_id", "event_timestamp")
 
-# A delivery that would make the table wider than this has data in its field names, and is refused.
-MAX_COLUMNS = 10_000
-
 
 def column_for(field_name: str) -> str:
     """The column that holds a field. Spark ignores case in names, so unusual names get a suffix."""
@@ -51,11 +48,9 @@ def append_delivery(lake: Lake, lines: DataFrame, delivery_date: date) -> None:
         events = events.where(F.map_contains_key("members", name))
 
     fields = known_fields(lake)
-    sent = events.select(F.explode(F.map_keys("members"))).distinct().limit(MAX_COLUMNS + 1)
+    sent = events.select(F.explode(F.map_keys("members"))).distinct()
     for name in sorted(row[0] for row in sent.collect()):
         fields.setdefault(name, delivery_date.isoformat())
-    if len(fields) > MAX_COLUMNS:
-        raise ValueError(f"the delivery of {delivery_date} would give the table over {MAX_COLUMNS} columns")
 
     columns = [
         F.col("members")[name].alias(column_for(name), metadata={"field": name, "added_in": added_in})

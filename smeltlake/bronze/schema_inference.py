@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from smeltlake.bronze.csv_exports import split_files, split_records
 from smeltlake.functions import casts, json_text
+from smeltlake.session import union_all
 from smeltlake.sources.archive import Archive
 from smeltlake.sources.feeds import CRM_CSV_FILES, EVENT_JSON_LINES
 from smeltlake.storage.lake import Dataset, Lake
@@ -30,38 +31,39 @@ def infer_json_schema(lines: DataFrame) -> DataFrame:
     entered level by level, for as long as some field holds nothing but objects.
     """
     objects = _shapes(lines).withColumn("parent", F.array().cast("array<string>"))
-    parents, schema = None, None
+    parents, levels, path = None, [], F.array_append("parent", F.col("name")).alias("parent")
     while parents is None or not parents.isEmpty():
-        values = objects.select("parent", "line_count", F.explode("members").alias("name", "value"))
-        fields = _field_types(values)
-        fields = stash(fields if parents is None else fields.join(parents, "parent", "semi"))
-        schema = fields if schema is None else schema.unionByName(fields)
-        path = F.array_append("parent", F.col("name")).alias("parent")
-        parents = fields.where(F.col("inferred_type") == json_text.OBJECT).select(path)
-        objects = values.select(path, "line_count", json_text.members(F.col("value")).alias("members"))
-    return schema.select(F.concat_ws(".", "parent", "name").alias("field_path"), "inferred_type", "value_count")
+        entered = objects if parents is None else objects.join(parents, "parent", "semi")
+        values = entered.select("parent", "shape", "line_count", F.explode("members").alias("name", "value"))
+        kind = F.nullif(json_text.kind(F.col("value")), F.lit(json_text.NULL)).alias("kind")
+        levels.append(stash(values.select(path, "shape", "line_count", kind)))
+        is_struct = F.bool_and(F.col("kind") == json_text.OBJECT).alias("is_struct")
+        parents = levels[-1].groupBy("parent").agg(is_struct).where("is_struct").select("parent")
+        objects = values.select(path, "shape", "line_count", json_text.members(F.col("value")).alias("members"))
+    return _field_types(union_all(levels).withColumn("field_path", F.concat_ws(".", "parent")))
 
 
 def _shapes(lines: DataFrame) -> DataFrame:
     parsed = json_text.with_members(lines.select("line_text"), "line_text", "members").dropna(subset="members")
     shape = F.sort_array(F.map_entries(F.transform_values("members", lambda _, value: F.schema_of_variant(value))))
     examples = parsed.groupBy(shape).agg(F.first("line_text").alias("line_text"), F.count("*").alias("line_count"))
-    return json_text.with_members(stash(examples.select("line_text", "line_count")), "line_text", "members")
+    examples = stash(examples.select("line_text", "line_count", F.monotonically_increasing_id().alias("shape")))
+    return json_text.with_members(examples, "line_text", "members")
 
 
 def _field_types(values: DataFrame) -> DataFrame:
-    kind = F.nullif(json_text.kind(F.col("value")), F.lit(json_text.NULL))
-    fields = values.withColumn("kind", kind).groupBy("parent", "name")
-    fields = fields.agg(
-        F.sort_array(F.collect_set("kind")).alias("kinds"),
-        F.sum(F.when(F.col("kind").isNotNull(), F.col("line_count")).otherwise(0)).alias("value_count"),
+    """A name with a dot and a nested field can spell the same path. They are one field, and a line counts once."""
+    shapes = values.groupBy("field_path", "shape", "line_count").agg(F.collect_set("kind").alias("kinds"))
+    fields = shapes.groupBy("field_path").agg(
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("kinds")))).alias("kinds"),
+        F.sum(F.when(F.size("kinds") > 0, F.col("line_count")).otherwise(0)).alias("value_count"),
     )
     inferred = (
         F.when(F.size("kinds") == 1, F.col("kinds")[0])
         .when(F.col("kinds") == F.lit([json_text.INTEGER, json_text.NUMBER]), json_text.NUMBER)
         .otherwise(json_text.TEXT)
     )
-    return fields.select("parent", "name", inferred.alias("inferred_type"), "value_count")
+    return fields.select("field_path", inferred.alias("inferred_type"), "value_count")
 
 
 def infer_csv_schema(files: DataFrame) -> DataFrame:

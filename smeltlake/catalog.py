@@ -59,6 +59,7 @@ SILVER_EVENTS = Dataset(
     "silver_events",
     "The first copy of each web event, typed and with calendar columns.",
     partition_by="event_date",
+    keys=("event_id",),
     rules=(VALID_EVENT_TYPE, POSITIVE_VALUE),
 )
 SILVER_ORDERS = Dataset(
@@ -66,6 +67,7 @@ SILVER_ORDERS = Dataset(
     "silver_orders",
     "Every version of every order, valid from start_at until end_at.",
     partition_by="order_date",
+    keys=("order_id", "start_at"),
     visible="operation <> 'DELETE'",
     hidden=("operation", "arrival_no"),
 )
@@ -73,6 +75,7 @@ SILVER_CUSTOMERS = Dataset(
     "silver",
     "silver_customers",
     "The latest record of each customer, with contact data masked.",
+    keys=("customer_id",),
     rules=(VALID_CUSTOMER_ID, Rule("valid_country", "country IS NOT NULL", "warn")),
     stamp="processed_timestamp",
 )

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 
 from smeltlake import catalog
 from smeltlake.bronze.backfill import drain_backlog
+from smeltlake.bronze.field_report import field_report
 from smeltlake.bronze.ingest import load_archive
+from smeltlake.bronze.withdrawals import not_withdrawn
 from smeltlake.features.backfill import backfill_features
 from smeltlake.gold.star_schema import publish_star
 from smeltlake.governance.analyst_view import ANALYST_CUSTOMERS, publish_for_analysts, strictly_masked
@@ -19,6 +21,8 @@ from smeltlake.governance.identity import IDENTITY_MAP, resolve_identities
 from smeltlake.history.customers import customer_versions
 from smeltlake.maintenance.compaction import compact
 from smeltlake.ml import churn
+from smeltlake.ml.monitoring import CONTROL_VERSION
+from smeltlake.ml.request_log import log_requests
 from smeltlake.ml.scoring import publish_scores
 from smeltlake.ml.store import load_model
 from smeltlake.operators.change_feed import change_feed
@@ -27,17 +31,23 @@ from smeltlake.plans.bronze_zone import run_bronze
 from smeltlake.plans.full_refresh import full_refresh
 from smeltlake.plans.gold_zone import control_totals, run_gold
 from smeltlake.plans.live import LIVE_JOBS, Inputs, run_live
+from smeltlake.plans.model_cycle import run_cycle, start_serving
+from smeltlake.plans.model_monitoring import monitor_models
+from smeltlake.plans.quality_control import USUAL_ACTIONS, run_quality_control
 from smeltlake.plans.reports import REPORTS, publish_report
+from smeltlake.plans.rollback import withdraw_delivery
 from smeltlake.plans.silver_zone import run_silver, silver_state
 from smeltlake.quality.profiles import write_quality_report
 from smeltlake.quality.rule_log import committed_rule_counts
 from smeltlake.session import build_session, small_frame
 from smeltlake.silver.orders import stored_orders
 from smeltlake.sources.archive import Archive
+from smeltlake.sources.feeds import SERVED_SCORES
 from smeltlake.storage.lake import Lake
 
 Handler = Callable[..., DataFrame | None]
 
+FILE_TABLES = [dataset.name for dataset in USUAL_ACTIONS]
 ARGUMENTS = {
     "--stream": {"help": "kafka://SERVERS/TOPIC, or a folder of Parquet records"},
     "--landing": {"help": "the folder in which files arrive (default: ROOT/landing)"},
@@ -45,10 +55,17 @@ ARGUMENTS = {
     "--run-date": {"type": date.fromisoformat, "help": "YYYY-MM-DD (default: today in UTC)"},
     "--leak-free": {"action": "store_true", "help": "the model without the feature that defines the label"},
     "--version": {"type": int, "help": "the model version (default: the newest in Staging)"},
+    "--baseline": {"type": date.fromisoformat, "required": True, "help": "the feature date to measure drift from"},
+    "--control": {"default": CONTROL_VERSION, "help": "the model version that challengers must beat"},
+    "--fail": {"nargs": "*", "choices": FILE_TABLES, "help": "the tables whose files fail whole (default: orders)"},
+    "--first": {"type": int, "default": 1, "help": "the first commit"},
+    "--last": {"type": int, "help": "the last commit (default: the latest)"},
     "--keys": {"nargs": "+", "required": True, "help": "the columns that identify a row"},
     "--since": {"type": int, "required": True, "help": "the table version to compare with"},
     "archive": {"help": "a folder with one FEED.parquet per feed"},
+    "day": {"type": date.fromisoformat},
     "jobs": {"nargs": "+", "choices": LIVE_JOBS},
+    "log": {"help": "Parquet files of scoring requests"},
     "report": {"choices": REPORTS},
     "requests": {"help": "Parquet files with a customer_id column"},
     "run_dates": {"nargs": "+", "type": date.fromisoformat},
@@ -82,6 +99,19 @@ def _bronze(lake: Lake, stream: str, landing: str | None, every: str | None) ->
     return run_bronze(lake, stream, landing, every)
 
 
+@command("guard", "--fail", "--landing")
+def _guard(lake: Lake, fail: list[str] | None, landing: str | None) -> DataFrame:
+    """Ingest new files with a quarantine and a fail gate, and refresh the alerts."""
+    chosen = {dataset: "fail" if dataset.name in (fail or []) else "quarantine" for dataset in USUAL_ACTIONS}
+    return run_quality_control(lake, USUAL_ACTIONS if fail is None else chosen, landing)
+
+
+@command("fields", "table")
+def _fields(lake: Lake, table: str) -> DataFrame:
+    """Show which fields a bronze table's senders fill, rescued ones included."""
+    return field_report(lake, lake.dataset(table))
+
+
 @command("silver")
 def _silver(lake: Lake) -> DataFrame:
     """Bring the silver tables up to date."""
@@ -111,19 +141,19 @@ def _report(lake: Lake, report: str, run_date: date | None) -> DataFrame:
 @command("star-schema")
 def _star_schema(lake: Lake) -> DataFrame:
     """Publish order facts and their dimensions."""
-    return publish_star(lake, stored_orders(lake), customer_versions(lake.read(catalog.RAW_CUSTOMERS)))
+    return publish_star(lake, stored_orders(lake), customer_versions(_customer_records(lake)))
 
 
 @command("analyst-view")
 def _analyst_view(lake: Lake) -> DataFrame:
     """Publish the customers under strict masks."""
-    return publish_for_analysts(lake, ANALYST_CUSTOMERS, strictly_masked(lake.read(catalog.RAW_CUSTOMERS)))
+    return publish_for_analysts(lake, ANALYST_CUSTOMERS, strictly_masked(_customer_records(lake)))
 
 
 @command("identities")
 def _identities(lake: Lake) -> DataFrame:
     """Publish which customer ids belong to one person."""
-    return lake.publish(IDENTITY_MAP, resolve_identities(lake.read(catalog.RAW_CUSTOMERS)))
+    return lake.publish(IDENTITY_MAP, resolve_identities(_customer_records(lake)))
 
 
 @command("load-archive", "archive")
@@ -150,6 +180,12 @@ def _full_refresh(lake: Lake, tables: list[str], stream: str | None, landing: st
     return full_refresh(lake, [lake.dataset(name) for name in tables], landing, stream)
 
 
+@command("withdraw", "day", "--run-date")
+def _withdraw(lake: Lake, day: date, run_date: date | None) -> DataFrame:
+    """Take the files that landed on a day back out of silver and gold."""
+    return withdraw_delivery(lake, day, run_date or _today())
+
+
 @command("train", "--leak-free")
 def _train(lake: Lake, leak_free: bool) -> DataFrame:
     """Train, evaluate and save the churn model."""
@@ -162,6 +198,30 @@ def _score(lake: Lake, leak_free: bool, version: int | None) -> DataFrame:
     return publish_scores(lake, load_model(lake, (churn.LEAK_FREE if leak_free else churn.STANDARD).name, version))
 
 
+@command("model-cycle", "--run-date")
+def _model_cycle(lake: Lake, run_date: date | None) -> DataFrame:
+    """Publish a date's features, train on them, and promote the version if it passes the gate."""
+    return run_cycle(lake, run_date or _today(), churn.STANDARD)
+
+
+@command("log-requests", "log")
+def _log_requests(lake: Lake, log: str) -> None:
+    """Add scoring requests to the stored log."""
+    log_requests(lake, lake.spark.read.schema(SERVED_SCORES.ddl).parquet(log))
+
+
+@command("serve", "--every")
+def _serve(lake: Lake, every: str | None) -> None:
+    """Score the new requests of the log with the version that was in service at their time."""
+    start_serving(lake, every).awaitTermination()
+
+
+@command("monitor", "--baseline", "--control", "--run-date")
+def _monitor(lake: Lake, baseline: date, control: str, run_date: date | None) -> DataFrame:
+    """Check the models for drift, accuracy and losing challengers."""
+    return monitor_models(lake, run_date or _today(), baseline, control)
+
+
 @command("quality-report", "zone", "--run-date")
 def _quality_report(lake: Lake, zone: str, run_date: date | None) -> DataFrame:
     """Profile every column of a zone."""
@@ -188,7 +248,7 @@ def _compact(lake: Lake, table: str) -> None:
 
 @command("expire", "table")
 def _expire(lake: Lake, table: str) -> None:
-    """Give up a table's earlier versions, and print the files that can then be deleted."""
+    """Give up a table's earlier versions, and print the folders that can then be deleted."""
     for path in lake.table(lake.dataset(table)).forget_earlier_versions():
         print(path)
 
@@ -203,7 +263,13 @@ def _tables(lake: Lake) -> DataFrame:
 @command("changes", "table", "--since", "--keys")
 def _changes(lake: Lake, table: str, since: int, keys: list[str]) -> DataFrame:
     """Show the rows that were inserted, updated and deleted since a version."""
-    return change_feed(*lake.read_changed(lake.dataset(table), since), keys)
+    return change_feed(lake.read(lake.dataset(table), since), lake.read(lake.dataset(table)), keys)
+
+
+@command("feed", "table", "--first", "--last")
+def _feed(lake: Lake, table: str, first: int, last: int | None) -> DataFrame:
+    """Show what each commit to an incrementally updated table changed."""
+    return lake.change_feed(lake.dataset(table), first, last)
 
 
 @command("sql", "statement")
@@ -212,6 +278,10 @@ def _sql(lake: Lake, statement: str) -> DataFrame:
     return lake.sql(statement)
 
 
+def _customer_records(lake: Lake) -> DataFrame:
+    return not_withdrawn(lake, lake.read(catalog.RAW_CUSTOMERS))
+
+
 def _today() -> date:
     return datetime.now(timezone.utc).date()
 

@@ -19,6 +19,15 @@ MONTHLY_RUN_DATES = (*(date(2024, month, 1) for month in range(2, 13)), RUN_DATE
 # The features that drift is measured against.
 DRIFT_BASELINE = date(2024, 6, 1)
 
+# The models are trained again at the start of these quarters.
+MODEL_CYCLES = (date(2024, 4, 1), date(2024, 7, 1), QUARTER_CLOSE)
+
+# These divide the year into two large deliveries and two of one day.
+DELIVERY_CUTS = (QUARTER_CLOSE, date(2024, 12, 30), date(2024, 12, 31))
+
+# The day whose files were sent in error.
+BAD_DELIVERY = date(2024, 10, 3)
+
 # First and last day of the two weeks around the November sale.
 SALE_START = date(2024, 11, 25)
 SALE_END = date(2024, 12, 8)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from smeltlake.bronze import rows as bronze
+from smeltlake.bronze.withdrawals import not_withdrawn
 from smeltlake.catalog import RAW_CDC_ORDERS, RAW_CUSTOMERS, RAW_EVENTS
 from smeltlake.dates import MONTHLY_RUN_DATES
 from smeltlake.functions import money
@@ -24,7 +25,7 @@ from smeltlake.silver.events import clean_events
 from smeltlake.silver.orders import ORDER_LOG, with_revenue
 from smeltlake.sources.archive import Archive
 from smeltlake.storage.lake import Dataset, Lake
-from smeltlake.storage.merge import replace_where
+from smeltlake.storage.merge import replace_dates
 
 SOURCES = (RAW_CUSTOMERS, RAW_CDC_ORDERS, RAW_EVENTS)
 
@@ -127,12 +128,13 @@ def archived_feature_history(archive: Archive, run_dates: Sequence[date]) -> Dat
 
 def store_feature_history(lake: Lake, features: DataFrame, run_dates: Sequence[date]) -> None:
     """Replace the given dates of the stored history, and leave all other dates alone."""
-    replace_where(lake.table(FEATURE_HISTORY), F.col("feature_date").isin(*run_dates), features)
+    replace_dates(lake.table(FEATURE_HISTORY), run_dates, features)
 
 
 def backfill_features(lake: Lake, run_dates: Sequence[date]) -> None:
     """Compute some dates of the feature history from the stored bronze tables."""
-    store_feature_history(lake, feature_history(*map(lake.read, SOURCES), run_dates), run_dates)
+    sources = (not_withdrawn(lake, lake.read(dataset)) for dataset in SOURCES)
+    store_feature_history(lake, feature_history(*sources, run_dates), run_dates)
 
 
 def feature_backfill_monthly(

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltlake.functions import money
 from smeltlake.gold import order_ledger
 from smeltlake.history.customers import archived_versions
 from smeltlake.operators import running
@@ -12,12 +15,17 @@ from smeltlake.operators.as_of import as_of
 from smeltlake.operators.skew import HotKeys, find_hot_keys
 from smeltlake.session import side_by_side, union_all
 from smeltlake.silver.events import archived_events
-from smeltlake.silver.orders import archived_history
+from smeltlake.silver.orders import archived_history, with_revenue
 from smeltlake.sources import feeds
 from smeltlake.sources.archive import Archive
 
 REQUEST_COLUMNS = ("request_id", "customer_id", "scored_at", "churned")
-ORDER_BALANCES = ("orders", "amounts", "exact_sum", "excess_sum")
+
+
+def money_bands(orders: DataFrame) -> list[int | None]:
+    """The bands of money that some orders fall in. Each needs a running total of its own."""
+    band, _ = money.in_bands(F.col("revenue"))
+    return [row[0] for row in with_revenue(orders).select(band).distinct().collect()] or [None]
 
 
 def features_at_requests(
@@ -26,12 +34,18 @@ def features_at_requests(
     order_history: DataFrame,
     events: DataFrame,
     hot: HotKeys | None = None,
+    bands: Sequence[int | None] | None = None,
 ) -> DataFrame:
     """One row per request, with the customer's attributes, valid orders and activity at that time.
 
     Versions and events become updates on one timeline per customer, so nothing after a request
     can reach it, and the kiosk account's requests are never paired with its events.
+
+    Args:
+        bands: The `money_bands` of the history, or of the cheaper change log that it comes from.
     """
+    band_of = {f"revenue_{number}": band for number, band in enumerate(bands or money_bands(order_history))}
+    revenue = sum(money.from_band(F.lit(band).cast("int"), F.zeroifnull(name)) for name, band in band_of.items())
     attributes = customer_versions.select(
         "customer_id",
         F.col("start_at").alias("scored_at"),
@@ -48,39 +62,42 @@ def features_at_requests(
     measures = {
         "version": running.nearest,
         "last_active_at": running.greatest,
-        **dict.fromkeys(("events", *ORDER_BALANCES), running.total),
+        **dict.fromkeys(("events", "orders", *band_of), running.total),
     }
     distinct = requests.select(*REQUEST_COLUMNS).distinct().withColumn("row_id", F.hash("request_id"))
-    updates = union_all([attributes, _order_updates(order_history), activity])
+    updates = union_all([attributes, _order_updates(order_history, band_of), activity])
     return as_of(distinct, updates, ["customer_id"], "scored_at", "row_id", measures, hot).select(
         *REQUEST_COLUMNS,
         F.col("version.age").alias("customer_age"),
         F.col("version.country").alias("customer_country"),
         "version.lifetime_value",
         F.zeroifnull("orders").alias("total_orders"),
-        F.zeroifnull(order_ledger.revenue()).alias("total_revenue"),
+        revenue.alias("total_revenue"),
         F.zeroifnull("events").alias("total_events"),
         "last_active_at",
     )
 
 
-def _order_updates(history: DataFrame) -> DataFrame:
+def _order_updates(history: DataFrame, band_of: Mapping[str, int | None]) -> DataFrame:
     """What each change of an order does to its customer's balances. Most change only the status, and cancel out."""
     change = ["order_id", "customer_id", "scored_at"]
     edges = order_ledger.opening_and_closing(F.col("start_at"), F.col("end_at"), "scored_at")
     booked = order_ledger.entries(history.select("*", edges).dropna(subset=change), change)
-    effective = order_ledger.add_up(booked, change).where(" OR ".join(f"{name} <> 0" for name in ORDER_BALANCES))
-    return effective.select("customer_id", "scored_at", F.hash("order_id").alias("row_id"), *ORDER_BALANCES)
+    effective = order_ledger.add_up(booked, change).where("orders <> 0 OR amount_sum <> 0")
+    sums = (F.when(F.col("band").eqNullSafe(band), F.col("amount_sum")).alias(name) for name, band in band_of.items())
+    return effective.select("customer_id", "scored_at", F.hash("order_id").alias("row_id"), "orders", *sums)
 
 
 def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up the features of every request in the archive's scoring log."""
     archive = Archive(spark, data_dir)
     all_feeds = (feeds.SERVED_SCORES, feeds.CRM_CUSTOMERS, feeds.CDC_ORDERS, feeds.LANDING_EVENTS)
-    versions, history, hot = side_by_side(
+    versions, history, hot, bands = side_by_side(
         spark,
         lambda: archived_versions(archive),
         lambda: archived_history(archive),
         lambda: find_hot_keys(union_all(map(archive.read, all_feeds)), ["customer_id"]),
+        lambda: money_bands(archive.read(feeds.CDC_ORDERS)),
     )
-    return features_at_requests(archive.read(feeds.SERVED_SCORES), versions, history, archived_events(archive), hot)
+    requests = archive.read(feeds.SERVED_SCORES)
+    return features_at_requests(requests, versions, history, archived_events(archive), hot, bands)

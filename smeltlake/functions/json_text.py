@@ -35,7 +35,7 @@ KIND_OF_VARIANT_TYPE = {
 }
 
 
-def strict_members(text: Column | str) -> Column:
+def strict_members(text: Column | str, map_type: str = MEMBERS_TYPE) -> Column:
     """A map of the members of a text, null unless it is exactly one well-formed object.
 
     Spark's parsers stop after the first value and ignore what follows. The text is therefore
@@ -47,7 +47,7 @@ def strict_members(text: Column | str) -> Column:
 
     def first_if_whole(pair: Column) -> Column:
         is_whole = F.try_variant_get(pair, "$[1]", "bigint") == end_mark
-        return F.when(is_whole, F.try_variant_get(pair, "$[0]", MEMBERS_TYPE))
+        return F.when(is_whole, F.try_variant_get(pair, "$[0]", map_type))
 
     return let(parsed, first_if_whole)
 
@@ -70,6 +70,14 @@ def strict_record(text: Column | str, schema: str) -> Column:
     return let(parsed, first_if_whole)
 
 
+def last_values(members: Column) -> Column:
+    """A map that `from_json` has read, with only the last value of a repeated name."""
+    names, entries = F.map_keys(members), F.reverse(F.map_entries(members))
+    last = F.filter(entries, lambda entry, place: F.array_position(entries.key, entry.key) == place + 1)
+    has_repeats = F.size(F.array_distinct(names)) < F.size(names)
+    return F.when(has_repeats, F.map_from_entries(F.reverse(last))).otherwise(members)
+
+
 def with_members(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add the `strict_members` of a text column."""
     return rows.withColumn(name, computed_once(strict_members(text)))

@@ -1,24 +1,31 @@
 """Money that adds up exactly, in any order and on any number of executors.
 
-An amount is a struct of two parts. `exact` counts hundred-millionths and holds every realistic
-amount. `excess` is a double and is zero unless the price has more than eight decimals or the
-amount more than ten digits, so an absurd value neither fails a job nor vanishes from a total.
-Both parts are null when there is no amount. Totals become doubles only when they are published,
-so equal totals give equal doubles, and thresholds and ties behave as they do on paper.
+An amount is a struct of two parts. `exact` is a decimal with 18 places, parsed from the price's text.
+`excess` is a double, and is zero unless no such decimal holds the amount: it is a trillion or more,
+its quantity has over seven digits, or its price is finer than 18 places. So an absurd value neither
+fails a job nor vanishes from a total. Both parts are null when there is no amount. Totals become
+doubles only when they are published, so thresholds and ties behave as they do on paper.
+
+A double can't be taken out of a sum again. Ledgers therefore book amounts as `in_bands` gives them.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-UNITS_PER_WHOLE = 1e8
+# Their product has exactly the 38 digits that Spark keeps, and a sum of amounts has eight to spare.
+AMOUNT_TYPE, QUANTITY_TYPE = "decimal(30,18)", "decimal(7,0)"
+LEAST_PRICE, PRICE_LIMIT = 1e-18, 1e12
 
-# One amount fits a decimal that Spark keeps in a plain long. Its sums get ten more digits.
-MAX_UNITS = 0.99e18
-UNITS_TYPE = "decimal(18,0)"
+# A band holds the doubles within 16 binary orders of magnitude. The infinities have two bands of their own.
+BAND_BITS = 16
+LOWEST_BAND, HIGHEST_BAND = -67, 63
+INFINITE_BAND = 1000
 
-PUBLISHED_TYPE = "decimal(31,10)"
+PUBLISHED_TYPE = "decimal(37,18)"
 
 
 def of_parts(exact: Column, excess: Column) -> Column:
@@ -26,22 +33,23 @@ def of_parts(exact: Column, excess: Column) -> Column:
     return F.struct(exact.alias("exact"), excess.alias("excess"))
 
 
-def times(quantity: Column, price: Column) -> Column:
-    """The amount paid for a whole quantity at a price that was read as a double."""
-    units = F.rint(price * UNITS_PER_WHOLE)
-    fits = (units / UNITS_PER_WHOLE == price) & (F.greatest(F.abs(units), F.abs(units * quantity)) < MAX_UNITS)
-    exact = F.when(fits, units.cast("bigint")).when(price.isNotNull(), 0) * quantity
-    return of_parts(exact.cast(UNITS_TYPE), F.when(fits, 0.0).otherwise(price) * quantity)
+def times(quantity: Column, written: Column, price: Column) -> Column:
+    """The amount paid for a whole quantity at a price, which is given as it was written and as a double."""
+    decimal = F.when(F.abs(price).between(LEAST_PRICE, PRICE_LIMIT), written.try_cast(AMOUNT_TYPE))
+    product = (decimal * quantity.try_cast(QUANTITY_TYPE)).try_cast(AMOUNT_TYPE)
+    exact, rounded = F.when(decimal.cast("double") == price, product), F.nanvl(price * quantity, F.lit(0.0))
+    no_part = F.when(rounded.isNotNull(), F.lit(0).cast(AMOUNT_TYPE))
+    return of_parts(F.coalesce(exact, no_part), F.when(exact.isNull(), rounded).otherwise(0.0))
 
 
 def of_number(value: Column) -> Column:
     """The amount that a published double stands for."""
-    return times(F.lit(1), value)
+    return times(F.lit(1), value, value)
 
 
 def to_number(amount: Column) -> Column:
     """An amount as a double."""
-    return amount["exact"].cast("double") / UNITS_PER_WHOLE + amount["excess"]
+    return amount["exact"].cast("double") + amount["excess"]
 
 
 def difference(new: Column, old: Column) -> Column:
@@ -49,8 +57,27 @@ def difference(new: Column, old: Column) -> Column:
     return F.coalesce((new.try_cast(PUBLISHED_TYPE) - old.try_cast(PUBLISHED_TYPE)).cast("double"), new - old)
 
 
+def in_bands(amount: Column) -> tuple[Column, Column]:
+    """One order's amount as a band and a decimal in that band's unit. The band of an exact amount is null.
+
+    Within a band, amounts add up and cancel exactly, and no band's sum can swamp another's.
+    """
+    excess = amount["excess"]
+    is_infinite, magnitude = F.abs(excess) == math.inf, F.floor(F.log2(F.abs(excess)) / BAND_BITS)
+    finite_band = F.greatest(F.lit(LOWEST_BAND), F.least(F.lit(HIGHEST_BAND), magnitude))
+    band = F.when(is_infinite, F.signum(excess) * INFINITE_BAND).when(excess != 0, finite_band).cast("int")
+    units = F.when(is_infinite, 1.0).otherwise(excess / F.pow(2, BAND_BITS * finite_band))
+    return band, F.when(excess != 0, units.cast(AMOUNT_TYPE)).otherwise(amount["exact"])
+
+
+def from_band(band: Column, units: Column) -> Column:
+    """A sum in a band's unit as a double."""
+    unit = F.when(F.abs(band) == INFINITE_BAND, band * math.inf).otherwise(F.pow(2, BAND_BITS * F.zeroifnull(band)))
+    return F.when(units == 0, 0.0).otherwise(units.cast("double") * unit)
+
+
 def add_up(amount: Column) -> Column:
-    """Aggregate: the sum as an amount, for totals that are added up further."""
+    """Aggregate: the sum as an amount, for totals that are added up further or ranked."""
     return of_parts(F.sum(amount["exact"]), F.sum(amount["excess"]))
 
 

@@ -1,6 +1,7 @@
 """Order totals as signed entries, so that an order can be taken out of a total exactly as it went in.
 
 Next to each sum runs the number of values in it, which tells a sum of nothing from a sum of zero.
+Balances are kept per `band` of money, of which there is just one unless some amount is absurd.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from smeltlake.functions import money
 from smeltlake.silver.orders import with_revenue
 
-BALANCES = ("orders", "quantities", "quantity_sum", "amounts", "exact_sum", "excess_sum")
+BALANCES = ("orders", "quantities", "quantity_sum", "amounts", "amount_sum")
 
 
 def opening_and_closing(start: Column, end: Column, name: str) -> Column:
@@ -24,34 +25,36 @@ def opening_and_closing(start: Column, end: Column, name: str) -> Column:
 
 def entries(orders: DataFrame, keys: Sequence[str]) -> DataFrame:
     """What each order adds to the balances, or takes from them if its `sign` is -1."""
-    sign, revenue = F.col("sign"), F.col("revenue")
+    sign, (band, amount) = F.col("sign"), money.in_bands(F.col("revenue"))
     return with_revenue(orders).select(
         *keys,
+        band.alias("band"),
         sign.alias("orders"),
         F.when(F.col("quantity").isNotNull(), sign).alias("quantities"),
         (sign * F.col("quantity").cast("decimal(28,0)")).alias("quantity_sum"),
-        F.when(revenue["excess"].isNotNull(), sign).alias("amounts"),
-        F.when(sign > 0, revenue["exact"]).otherwise(-revenue["exact"]).alias("exact_sum"),
-        (sign * revenue["excess"]).alias("excess_sum"),
+        F.when(F.col("revenue.excess").isNotNull(), sign).alias("amounts"),
+        (amount * sign.cast("decimal(1,0)")).alias("amount_sum"),
     )
 
 
 def add_up(booked: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The balances per key, which are entries themselves."""
-    return booked.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in BALANCES))
+    """The balances per key and band, which are entries themselves."""
+    return booked.groupBy(*keys, "band").agg(*(F.sum(name).alias(name) for name in BALANCES))
 
 
-def revenue() -> Column:
-    """The revenue of a row of balances, null if no order in it has any."""
-    return F.when(F.col("amounts") > 0, money.to_number(money.of_parts(F.col("exact_sum"), F.col("excess_sum"))))
+def figures(balances: DataFrame, keys: Sequence[str], revenue_name: str) -> DataFrame:
+    """Per key that still holds orders: `order_count`, `units`, revenue, and its at most 134 `balances`."""
 
+    def filled(count: str, value: Column) -> Column:
+        return F.sum(F.when(F.col(count) > 0, value))
 
-def with_figures(balances: DataFrame, revenue_name: str) -> DataFrame:
-    """The balances that still hold orders, with their `order_count`, `units` and revenue."""
-    return balances.where(F.col("orders") > 0).withColumns(
-        {
-            "order_count": F.col("orders"),
-            "units": F.when(F.col("quantities") > 0, F.col("quantity_sum").try_cast("bigint")),
-            revenue_name: revenue(),
-        }
+    return (
+        balances.where(F.col("orders") > 0)
+        .groupBy(*keys)
+        .agg(
+            F.sum("orders").alias("order_count"),
+            filled("quantities", F.col("quantity_sum")).try_cast("bigint").alias("units"),
+            filled("amounts", money.from_band(F.col("band"), F.col("amount_sum"))).alias(revenue_name),
+            F.sort_array(F.collect_list(F.struct("band", *BALANCES))).alias("balances"),
+        )
     )

@@ -17,7 +17,7 @@ TOP_PLACES = 10
 
 
 def monthly_sales(orders: DataFrame) -> DataFrame:
-    """One row per product and month of the current orders. The mean price is not weighted."""
+    """One row per product and month of the current orders, with the exact `amount`. The mean price is not weighted."""
     return (
         with_revenue(orders)
         .groupBy("product_id", F.trunc("order_date", "month").alias("analysis_month"))
@@ -27,22 +27,21 @@ def monthly_sales(orders: DataFrame) -> DataFrame:
             F.count("*").alias("order_count"),
             F.count_distinct("customer_id").alias("unique_buyers"),
             F.avg("price").alias("avg_selling_price"),
+            money.add_up(F.col("revenue")).alias("amount"),
         )
     )
 
 
 def product_performance(orders: DataFrame) -> DataFrame:
     """Monthly sales with each product's place by revenue. Ties share a place and leave a gap."""
-    return _ranked(monthly_sales(orders))
+    return _ranked(monthly_sales(orders)).drop("amount")
 
 
 def top_products(sales: DataFrame, places: int = TOP_PLACES) -> DataFrame:
     """Each month's best products, with their share of the month and their place in the month before."""
     known = sales.dropna(subset=["product_id", "analysis_month", "total_revenue"])
-    ranked = stash(_ranked(known.select("analysis_month", "product_id", "total_revenue", "units_sold")))
-    months = ranked.groupBy("analysis_month").agg(
-        money.total(money.of_number(F.col("total_revenue"))).alias("month_revenue")
-    )
+    ranked = stash(_ranked(known.select("analysis_month", "product_id", "total_revenue", "amount", "units_sold")))
+    months = ranked.groupBy("analysis_month").agg(money.total(F.col("amount")).alias("month_revenue"))
     month_before = ranked.select(
         F.add_months("analysis_month", 1).alias("analysis_month"),
         "product_id",
@@ -63,7 +62,10 @@ def top_products(sales: DataFrame, places: int = TOP_PLACES) -> DataFrame:
 
 
 def _ranked(sales: DataFrame) -> DataFrame:
-    return with_rank(stash(sales), ["analysis_month"], "total_revenue", "revenue_rank")
+    """Totals that are too close for a double to tell apart are ordered by their decimals."""
+    standing = F.when(F.col("total_revenue").isNotNull(), F.struct("total_revenue", "amount.exact"))
+    ranked = with_rank(stash(sales.withColumn("standing", standing)), ["analysis_month"], "standing", "revenue_rank")
+    return ranked.drop("standing")
 
 
 def gold_product_performance(spark: SparkSession, data_dir: str) -> DataFrame:

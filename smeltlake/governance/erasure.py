@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from smeltlake.bronze.ingest import load_archive
 from smeltlake.dates import RUN_DATE
@@ -16,7 +17,7 @@ from smeltlake.sources.archive import Archive
 from smeltlake.sources.feeds import ERASURE_REQUESTS
 from smeltlake.storage.lake import Dataset, Lake
 from smeltlake.storage.scratch import scratch_scope, stash
-from smeltlake.storage.table import FILE, ROW
+from smeltlake.storage.table import DELETE
 
 # The columns that can name a row's customer. The first one that a table has counts.
 CUSTOMER_COLUMNS = ("partition_key", "customer_id", "user_id")
@@ -24,11 +25,11 @@ CUSTOMER_COLUMNS = ("partition_key", "customer_id", "user_id")
 REPORT_SCHEMA = "dataset string, rows_before bigint, rows_erased bigint, rows_after bigint, customers_erased bigint"
 
 ERASURE_AUDIT = Dataset("governance", "erasure_audit", "The counts of every erasure run, without any ids.")
-FILES_TO_DELETE = Dataset("governance", "files_to_delete", "Unused files of earlier runs that may hold erased rows.")
+FILES_TO_DELETE = Dataset("governance", "files_to_delete", "Unused folders of earlier runs that hold erased rows.")
 
 
 class IncompleteErasureError(RuntimeError):
-    """A table still holds a requested id after the erasure."""
+    """A table, or an unused folder that this run may not delete, still holds a requested id."""
 
 
 def customer_tables(lake: Lake) -> dict[Dataset, str]:
@@ -44,37 +45,55 @@ def customer_tables(lake: Lake) -> dict[Dataset, str]:
 def erase_customers(lake: Lake, requests: DataFrame) -> DataFrame:
     """Erase the requested `customer_id`s from the stored tables, and report the counts.
 
-    Only files that hold such rows are rewritten, and all earlier versions become unreadable.
-    Their files are deleted if this run wrote them. Those of earlier runs are listed in
-    `files_to_delete`, and the erasure is complete once the storage's administrator has removed them.
+    Only partitions that hold such rows are rewritten, and all earlier versions become unreadable.
+    Their folders are deleted if this run wrote them. If folders of earlier runs still hold a
+    requested id, they are listed in `files_to_delete`, the audit records the table as incomplete, and
+    `IncompleteErasureError` is raised. Once they have been removed, the same run succeeds.
     """
     spark, tables = lake.spark, customer_tables(lake)
     with scratch_scope():
         requested = stash(requests.select("customer_id").dropna().distinct())
         counts = in_parallel(spark, lambda table: _erase(lake, *table, requested), tables.items())
-    unused = in_parallel(spark, lambda dataset: lake.table(dataset).forget_earlier_versions(), tables)
-    lake.replace(FILES_TO_DELETE, small_frame(spark, ([path] for paths in unused for path in paths), "path string"))
-    report = small_frame(spark, counts, REPORT_SCHEMA)
-    lake.table(ERASURE_AUDIT).append(report.withColumn("erased_at", F.current_timestamp()))
-    return report
+        remains = in_parallel(spark, lambda table: _forget(lake, *table, requested), tables.items())
+    lake.replace(FILES_TO_DELETE, small_frame(spark, ([path] for paths in remains for path in paths), "path string"))
+    outcomes = [(*figures, not paths) for figures, paths in zip(counts, remains, strict=True)]
+    audit = small_frame(spark, outcomes, f"{REPORT_SCHEMA}, is_complete boolean")
+    lake.table(ERASURE_AUDIT).append(audit.withColumn("erased_at", F.current_timestamp()))
+    if any(remains):
+        raise IncompleteErasureError(f"remove the folders listed in {FILES_TO_DELETE.name}, and erase again")
+    return audit.drop("is_complete")
 
 
-def _erase(lake: Lake, dataset: Dataset, column: str, requested: DataFrame) -> tuple:
-    table, is_visible = lake.table(dataset), F.expr(dataset.visible or "true").alias("is_visible")
+def _of_customers(rows: DataFrame, column: str, requested: DataFrame, how: str = "semi") -> DataFrame:
+    named = rows.withColumn("_customer", F.col(column).cast("string"))
+    return lookup_in_stored(named, requested.toDF("_customer"), ["_customer"], how).select(rows.columns)
 
-    def census() -> tuple[int, DataFrame]:
-        rows = table.read_located().select(F.col(column).cast("string").alias("customer_id"), is_visible, FILE, ROW)
-        return rows.where("is_visible").count(), lookup_in_stored(rows, requested, ["customer_id"], "semi")
 
-    rows_before, doomed = census()
-    with scratch_scope():
-        doomed = stash(doomed)
-        rows_erased, customers = doomed.where("is_visible").agg(F.count("*"), F.count_distinct("customer_id")).first()
-        table.delete(doomed)
-    rows_after, left = census()
-    if left.count():
-        raise IncompleteErasureError(f"{dataset.name} still holds requested customers")
-    return dataset.name, rows_before, rows_erased, rows_after, customers
+def _erase(lake: Lake, dataset: Dataset, column: str, requested: DataFrame) -> tuple:
+    """Retracted rows are invisible but still on disk, so their partitions are rewritten too."""
+    table, rows_before = lake.table(dataset), lake.count(dataset)
+    doomed = _of_customers(lake.read(dataset), column, requested)
+    rows_erased, customers = doomed.agg(F.count("*"), F.count_distinct(column)).first()
+
+    def holding_partitions() -> set[str]:
+        entries = _of_customers(table.read_entries(), column, requested)
+        return {row[0] for row in entries.select(table.partition).distinct().collect()}
+
+    if partitions := holding_partitions():
+        table.rewrite(DELETE, partitions, lambda rows: _of_customers(rows, column, requested, "anti"))
+        if holding_partitions():
+            raise IncompleteErasureError(f"{dataset.name} still holds requested customers")
+    return dataset.name, rows_before, rows_erased, lake.count(dataset), customers
+
+
+def _forget(lake: Lake, dataset: Dataset, column: str, requested: DataFrame) -> list[str]:
+    """Give up the earlier versions, and find the folders that are left of them and hold a requested id."""
+    table = lake.table(dataset)
+    if not (unused := table.forget_earlier_versions()):
+        return []
+    rows = lake.spark.read.schema(StructType([table.schema()[column]])).parquet(*unused, recursiveFileLookup=True)
+    located = rows.withColumn("folder", F.regexp_replace("_metadata.file_path", "/[^/]*$", ""))
+    return sorted(row[0] for row in _of_customers(located, column, requested).select("folder").distinct().collect())
 
 
 def customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:

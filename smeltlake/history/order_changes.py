@@ -57,9 +57,8 @@ def orders_scd2_late_merge(spark: SparkSession, data_dir: str, delivery_start: d
     """Store the history up to a day, merge all later arrivals into it, and list the versions that changed."""
     lake, archive = Lake.scratch(spark), Archive(spark, data_dir)
     merge_changes(lake, bronze.accepted(archive.before(delivery_start), RAW_CDC_ORDERS))
-    old_version = lake.table(SILVER_ORDERS).commit().version
     merge_changes(lake, bronze.accepted(archive.since(delivery_start), RAW_CDC_ORDERS))
-    return changed_versions(*lake.read_changed(SILVER_ORDERS, old_version))
+    return changed_versions(*lake.read_changed(SILVER_ORDERS, lake.table(SILVER_ORDERS).commit().version))
 
 
 def orders_scd2_truncate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,12 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from smeltlake.catalog import RAW_CDC_ORDERS
 from smeltlake.operators.dedup import last_per_key
 from smeltlake.operators.expectations import is_accepted
-from smeltlake.operators.key_filter import with_keys_of
 from smeltlake.silver.orders import ORDER_LOG, trim_changes
 from smeltlake.sources.archive import Archive
 from smeltlake.sources.feeds import CDC_ORDERS
 from smeltlake.storage.lake import Dataset, Lake
-from smeltlake.storage.merge import fold
+from smeltlake.storage.merge import fold, with_keys_of
 from smeltlake.storage.table import Batch
 from smeltlake.streaming import runner
 
@@ -26,6 +25,7 @@ ORDERS_COPY = Dataset(
     "silver",
     "orders_copy",
     "The source's orders table as it stands now.",
+    keys=("order_id",),
     visible="operation IN ('INSERT', 'UPDATE')",
     hidden=("operation", "arrival_no"),
 )
@@ -40,7 +40,7 @@ def apply_changes(lake: Lake, records: DataFrame, batch: Batch | None = None) ->
     is_truncate = F.expr(IS_TRUNCATE)
     usable = ORDER_LOG.sequenced(records).where(is_accepted(RAW_CDC_ORDERS.rules) | is_truncate)
     changes = trim_changes(usable).withColumn("order_id", F.when(~is_truncate, F.col("order_id")))
-    fold(lake.table(ORDERS_COPY), changes, _affected, _surviving_changes, batch)
+    fold(lake.table(ORDERS_COPY), changes, _surviving_changes, batch, _affected)
 
 
 def _affected(stored: DataFrame, changes: DataFrame) -> DataFrame:

@@ -6,16 +6,16 @@ import math
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from smeltlake.operators.ranges import cut_points
-from smeltlake.session import in_parallel, small_frame
+from smeltlake.session import in_parallel
 from smeltlake.silver.events import archived_events
 from smeltlake.sources.archive import Archive
 from smeltlake.storage.lake import Dataset, Lake
 from smeltlake.storage.scratch import stash
-from smeltlake.storage.table import FILE, ROW, Table
+from smeltlake.storage.table import Table
 
 ROWS_PER_FILE = 2_000_000
 MIN_FILES = 8
@@ -60,10 +60,14 @@ def z_ordered(rows: DataFrame, columns: Sequence[str], row_id: str) -> DataFrame
 
 def read_with_file_numbers(table: Table) -> DataFrame:
     """The rows of a freshly clustered table with `file_no`, their file's place among the stored files."""
-    task_no = F.regexp_extract(FILE, r"/part-(\d+)", 1).cast("int").alias("task_no")
-    tasks = sorted(row.task_no for row in table.file_sizes().select(task_no).collect())
-    numbers = small_frame(table.spark, enumerate(tasks, 1), "file_no int, task_no int")
-    return table.read_located().select("*", task_no).join(numbers, "task_no").drop(FILE, ROW, "task_no")
+
+    def task_no(path: str) -> Column:
+        return F.regexp_extract(path, r"/part-(\d+)[^/]*$", 1).cast("int").alias("task_no")
+
+    # This window sees one row per file.
+    tasks = table.file_sizes().select(task_no("path"))
+    numbers = stash(tasks.withColumn("file_no", F.row_number().over(Window.orderBy("task_no"))))
+    return table.read().select("*", task_no("_metadata.file_path")).join(numbers, "task_no").drop("task_no")
 
 
 def _stored_layout(spark: SparkSession, dataset: Dataset, arranged: DataFrame) -> DataFrame:

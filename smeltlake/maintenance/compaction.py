@@ -2,62 +2,53 @@
 
 from __future__ import annotations
 
-import math
-from collections import Counter
-from collections.abc import Iterable
-from dataclasses import dataclass, field
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, VariantType
 
 from smeltlake.catalog import RAW_EVENTS
 from smeltlake.session import small_frame
 from smeltlake.storage.lake import Lake
-from smeltlake.storage.table import FILE, ROW, Table
+from smeltlake.storage.table import COMPACT, Table
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+MAX_PASSES = 4
 
 
-@dataclass
-class Bundle:
-    """Files of one partition that become one file."""
+def fragmented_partitions(table: Table, target_bytes: int) -> dict[str, int]:
+    """The partitions with at least twice the files that their bytes need, and that need. One row each is collected."""
+    partitions = table.file_sizes().groupBy("partition")
+    sizes = partitions.agg(F.count("*").alias("files"), F.ceil(F.sum("size") / target_bytes).alias("needed"))
+    return dict(sizes.where("files >= 2 * needed").drop("files").collect())
 
-    partition: str
-    size: int = 0
-    names: list[str] = field(default_factory=list)
 
+def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Rewrite the fragmented partitions, without their retracted rows. Readers see all of a pass or none of it.
 
-def plan_bundles(files: Iterable[tuple[str, str, int]], target_bytes: int) -> list[Bundle]:
-    """Pack files, given by name, partition and size, into bundles of at most the target size.
-
-    A partition's bundles are next to each other in the result. A lone file stays as it is.
+    Merged rows compress better, so another pass may find more to merge.
     """
-    bundles: list[Bundle] = []
-    for partition, size, name in sorted((partition, size, name) for name, partition, size in files):
-        if not bundles or bundles[-1].partition != partition or bundles[-1].size + size > target_bytes:
-            bundles.append(Bundle(partition))
-        bundles[-1].names.append(name)
-        bundles[-1].size += size
-    return [bundle for bundle in bundles if len(bundle.names) > 1]
+    for _ in range(MAX_PASSES):
+        if not (needed := fragmented_partitions(table, target_bytes)):
+            return
+        table.rewrite(COMPACT, needed, lambda rows: _dealt_into_files(rows, table, needed))
 
 
-def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Rewrite each bundle of small files as one file. Readers see all of a pass or none of it.
+def _dealt_into_files(rows: DataFrame, table: Table, needed: dict[str, int]) -> DataFrame:
+    """A task writes one file per partition, so the files of one partition get consecutive tasks.
 
-    Merged rows compress better, so passes repeat until no two files fit together.
+    Partitions that need several files are rather cut into ranges of keys, if the table has any.
     """
-    while bundles := plan_bundles(table.file_sizes().where(F.col("size") < target_bytes).collect(), target_bytes):
-        bundle_of = {name: number for number, bundle in enumerate(bundles) for name in bundle.names}
-        plan = small_frame(table.spark, bundle_of.items(), f"{FILE} string, _bundle int")
-        rows = table.read_located(files=bundle_of).join(plan, FILE)
-        tasks = max(_tasks_for(bundles, target_bytes), table.spark.sparkContext.defaultParallelism)
-        table.rewrite(bundle_of, rows.repartitionById(tasks, "_bundle").drop(FILE, ROW, "_bundle"))
-
-
-def _tasks_for(bundles: list[Bundle], target_bytes: int) -> int:
-    """Bundles are dealt out in turn. A task writes one file per partition, so it must not get two of the same."""
-    most_in_partition = max(Counter(bundle.partition for bundle in bundles).values())
-    return max(most_in_partition, math.ceil(sum(bundle.size for bundle in bundles) / target_bytes))
+    if table.keys and max(needed.values()) > 1:
+        return rows.repartitionByRange(sum(needed.values()), *table.file_order).sortWithinPartitions(*table.file_order)
+    shares = zip(needed, needed.values(), accumulate(needed.values(), initial=0))
+    plan = F.broadcast(small_frame(table.spark, shares, "_partition string, _files int, _first int"))
+    hashable = (column.name for column in rows.schema if not isinstance(column.dataType, (MapType, VariantType)))
+    file_no = F.col("_first") + F.pmod(F.hash(*hashable), "_files")
+    tasks = max(table.spark.sparkContext.defaultParallelism, sum(needed.values()) - len(needed) + 1)
+    dealt = rows.join(plan, table.partition == F.col("_partition")).repartitionById(tasks, file_no).select(rows.columns)
+    return dealt.sortWithinPartitions(*table.file_order) if table.keys else dealt
 
 
 def compact_raw_events(lake: Lake, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:

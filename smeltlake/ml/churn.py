@@ -94,9 +94,9 @@ class Trained:
         return small_frame(self.scored.sparkSession, [(self.name, *figures, self.stage)], schema)
 
 
-def split_training_set(lake: Lake) -> TrainingSet:
-    """The training set of the stored feature table, with each row's side and fold."""
-    labelled = training_set(lake)
+def split_training_set(lake: Lake, features: DataFrame | None = None) -> TrainingSet:
+    """The `training_set`, with each row's side and fold."""
+    labelled = training_set(lake, features)
     return TrainingSet(stash(splits.stratified_split(labelled.rows, "label", "customer_id")), labelled.codes)
 
 
@@ -132,12 +132,15 @@ def report_importances(run: store.Run, model: Model) -> dict[str, float]:
     return {f"importance_{feature}": share for feature, share in importances[:TOP_FEATURES]}
 
 
-def train_and_register(lake: Lake, recipe: Recipe = STANDARD, with_folds: bool = True) -> Trained:
-    """Train on the stored feature table and save a new version, in Staging if it passes the gate.
+def train_and_register(
+    lake: Lake, recipe: Recipe = STANDARD, with_folds: bool = True, features: DataFrame | None = None
+) -> Trained:
+    """Train on some features, by default the stored table, and save a new version, in Staging if it passes the gate.
 
     Cross-validation only adds metrics, and runs beside the final fit.
     """
-    labelled = split_training_set(lake)
+    features = lake.read(GOLD_ML_CUSTOMER_FEATURES) if features is None else features
+    labelled = split_training_set(lake, features)
     training, test = splits.side(labelled.rows, splits.TRAIN), splits.side(labelled.rows, splits.TEST)
     model, fold_metrics = side_by_side(
         lake.spark, lambda: recipe.fit(training), lambda: cross_validate(training, recipe)[1] if with_folds else {}
@@ -156,7 +159,7 @@ def train_and_register(lake: Lake, recipe: Recipe = STANDARD, with_folds: bool =
         **report_importances(run, model),
     }
     stage = store.STAGING if passes_gate else store.NO_STAGE
-    inputs = lake.read(GOLD_ML_CUSTOMER_FEATURES).select(*input_columns(recipe.features))
+    inputs = features.select(*input_columns(recipe.features))
     version = run.register(model, inputs, metrics, labelled.codes, stage)
     return Trained(recipe.name, version, stage, metrics, model.predict(labelled.rows, PROBABILITY))
 

@@ -78,7 +78,10 @@ def _stability(counts: DataFrame, *further: Column) -> DataFrame:
 
 
 def monthly_score_shift(requests: DataFrame) -> DataFrame:
-    """The exact Kolmogorov-Smirnov distance between each month's scores and those of the month before."""
+    """The exact Kolmogorov-Smirnov distance between each month's scores and those of the month before.
+
+    `ks_pairs` is the distance times the counts of both months, which is a whole number.
+    """
     keys, month = ["model_version", "score_month"], F.col("score_month")
     scores = valid_scores(requests).select(
         "request_id", "model_version", utc.month("scored_at").alias("score_month"), "score"
@@ -96,9 +99,10 @@ def monthly_score_shift(requests: DataFrame) -> DataFrame:
         for part, frame in (("up_to", running.UP_TO_HERE), ("above", running.AFTER))
     }
 
-    def share(side: str) -> Column:
-        return F.try_divide(F.col(f"{side}_up_to"), F.col(f"{side}_up_to") + F.zeroifnull(f"{side}_above"))
+    def scaled(side: str, other: str) -> Column:
+        return F.col(f"{side}_up_to").cast("decimal(16,0)") * (F.col(f"{other}_up_to") + F.zeroifnull(f"{other}_above"))
 
+    ks_pairs = F.max(F.abs(scaled("own", "previous") - scaled("previous", "own")))
     return (
         running.scan(counts, keys, ["score"], sums, find_hot_keys(scores, keys))
         .groupBy(*keys)
@@ -106,7 +110,8 @@ def monthly_score_shift(requests: DataFrame) -> DataFrame:
             F.sum("own").alias("request_count"),
             F.sum("previous").alias("previous_count"),
             F.try_divide(F.sum(F.col("own") * F.col("score")), F.sum("own")).alias("mean_score"),
-            F.max(F.abs(share("own") - share("previous"))).alias("ks_distance"),
+            F.try_divide(ks_pairs.cast("double"), F.sum("own").cast("double") * F.sum("previous")).alias("ks_distance"),
+            ks_pairs.alias("ks_pairs"),
         )
         .where(F.col("request_count") > 0)
     )
@@ -130,4 +135,4 @@ def category_drift_psi(
 
 def score_drift_ks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the archived scores shifted from month to month."""
-    return monthly_score_shift(Archive(spark, data_dir).read(SERVED_SCORES))
+    return monthly_score_shift(Archive(spark, data_dir).read(SERVED_SCORES)).drop("ks_pairs")

@@ -22,7 +22,7 @@ def is_predicted(score: Column | str) -> Column:
 def binary_metrics(rows: DataFrame, keys: Sequence[str], hot: HotKeys | None = None) -> DataFrame:
     """Confusion counts, precision, recall, F1 and ROC AUC; each is null where it is undefined.
 
-    The AUC is the share of positive-negative pairs in the right order, ties counting half. It
+    The AUC is the share of `ordered_pairs` among the positive-negative `pairs`, ties counting half. It
     comes from the counts per distinct score and a running total, so no pair is ever formed.
     """
     positives, negatives, predicted = F.col("positives"), F.col("negatives"), is_predicted("score")
@@ -36,7 +36,9 @@ def binary_metrics(rows: DataFrame, keys: Sequence[str], hot: HotKeys | None = N
         return F.sum(F.when(condition, column).otherwise(0))
 
     hits, false_alarms, misses = count(positives, predicted), count(negatives, predicted), count(positives, ~predicted)
-    ordered_pairs = F.sum(positives * (F.zeroifnull("outranked") + negatives / 2))
+    exact = positives.cast("decimal(14,0)")
+    ordered_pairs = F.sum(exact * (2 * F.zeroifnull("outranked") + negatives)) / 2
+    pairs = F.sum(exact) * F.sum(negatives)
     return ranked.groupBy(*keys).agg(
         hits.alias("true_positives"),
         false_alarms.alias("false_positives"),
@@ -45,7 +47,9 @@ def binary_metrics(rows: DataFrame, keys: Sequence[str], hot: HotKeys | None = N
         F.try_divide(hits, hits + false_alarms).alias("precision"),
         F.try_divide(hits, hits + misses).alias("recall"),
         F.try_divide(2 * hits, 2 * hits + false_alarms + misses).alias("f1"),
-        F.try_divide(ordered_pairs, F.sum(positives).cast("double") * F.sum(negatives)).alias("roc_auc"),
+        F.try_divide(ordered_pairs.cast("double"), pairs.cast("double")).alias("roc_auc"),
+        ordered_pairs.alias("ordered_pairs"),
+        pairs.alias("pairs"),
     )
 
 

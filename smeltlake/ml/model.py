@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from smeltlake.ml.scaling import Scaling
 from smeltlake.storage.scratch import checkpointed, scratch_folder
 
-# Training runs hundreds of passes, so a task should have neither too few rows nor too many.
+# Training runs hundreds of passes, so a task should have neither too few rows nor too many. Rows are sampled
+# per task, so the number of tasks must follow from the rows alone for a seed to give one model on any cluster.
 MIN_ROWS_PER_TASK = 5_000
 MAX_ROWS_PER_TASK = 1_000_000
 
@@ -34,14 +35,12 @@ class Model:
         row_count = rows.count()
         if not row_count:
             return cls(scaling, None)
-        spark = rows.sparkSession
-        busy_tasks = min(spark.sparkContext.defaultParallelism, math.ceil(row_count / MIN_ROWS_PER_TASK))
-        tasks = max(2, busy_tasks, math.ceil(row_count / MAX_ROWS_PER_TASK))
+        tasks = math.ceil(max(2, math.sqrt(row_count / MIN_ROWS_PER_TASK), row_count / MAX_ROWS_PER_TASK))
 
         # Placing rows by their content makes seeded sampling repeatable, whatever order they came in.
         examples = rows.select(_vector(scaling).alias("features"), "label", F.xxhash64(*rows.columns).alias("place"))
         vectors = checkpointed(examples.repartition(tasks, "place").sortWithinPartitions("place").drop("place"))
-        return cls(scaling, _without_summary(estimator.fit(vectors), spark))
+        return cls(scaling, _without_summary(estimator.fit(vectors), rows.sparkSession))
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add a classifier's probability of label 1, or a regression's value, to a batch or a stream."""

@@ -75,7 +75,7 @@ def calibration(requests: DataFrame, bands: int = SCORE_BANDS) -> DataFrame:
 
 def served_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each model in the archived request log predicted the observed outcomes."""
-    return served_metrics(Archive(spark, data_dir).read(SERVED_SCORES))
+    return served_metrics(Archive(spark, data_dir).read(SERVED_SCORES)).drop("ordered_pairs", "pairs")
 
 
 def served_model_ab_test(spark: SparkSession, data_dir: str) -> DataFrame:

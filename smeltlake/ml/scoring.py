@@ -11,19 +11,18 @@ from smeltlake.ml.churn import PROBABILITY, STANDARD, Recipe, train_and_register
 from smeltlake.ml.metrics import is_predicted
 from smeltlake.ml.store import ModelVersion, load_model
 from smeltlake.ml.training_set import encode, lake_with_features
-from smeltlake.operators.key_filter import with_keys_of
 from smeltlake.operators.skew import lookup
 from smeltlake.sources.archive import Archive
 from smeltlake.sources.feeds import SERVED_SCORES
 from smeltlake.storage.lake import Dataset, Lake
-from smeltlake.storage.merge import unseen_rows
+from smeltlake.storage.merge import unseen_rows, with_keys_of
 from smeltlake.storage.table import Batch
 from smeltlake.streaming import runner
 
 SCORE_COLUMNS = (PROBABILITY, "predicted_churn")
 
 CUSTOMER_SCORES = Dataset("gold", "customer_churn_scores", "Every customer's churn probability.", stamp="scored_at")
-REQUEST_SCORES = Dataset("gold", "request_churn_scores", "The answer to every scoring request.")
+REQUEST_SCORES = Dataset("gold", "request_churn_scores", "The answer to every scoring request.", keys=("request_id",))
 
 
 def score(features: DataFrame, saved: ModelVersion) -> DataFrame:
@@ -47,7 +46,7 @@ def start_request_scoring(
     table = lake.table(REQUEST_SCORES)
 
     def answer(rows: DataFrame, batch: Batch) -> None:
-        with unseen_rows(table, rows, ["request_id"]) as new:
+        with unseen_rows(table, rows) as new:
             features = with_keys_of(lake.read(GOLD_ML_CUSTOMER_FEATURES), new, ["customer_id"])
             scores = score(features, saved).select("customer_id", F.lit(True).alias("has_features"), *SCORE_COLUMNS)
             answers = lookup(new, scores, ["customer_id"]).fillna({"has_features": False})

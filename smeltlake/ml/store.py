@@ -98,12 +98,14 @@ class Run:
 
 
 def load_model(lake: Lake, model_name: str, version: int | None = None) -> ModelVersion:
-    """Load a version. The default is the newest in Staging, or the newest of all if none got there."""
+    """Load a version. The default is the newest in Staging; one that failed the gate must be named."""
     folder = Folder(lake.spark, lake.path("models", model_name))
     newest = folder.last_number(VERSION_FILE)
     if version is None:
         stages = ((number, folder.read_json(VERSION_FILE.format(number))["stage"]) for number in range(newest, 0, -1))
-        version = next((number for number, stage in stages if stage == STAGING), newest)
+        version = next((number for number, stage in stages if stage == STAGING), None)
+    if version is None:
+        raise LookupError(f"no version of {model_name} has passed the gate")
     if not 1 <= version <= newest:
         raise LookupError(f"{model_name} has no version {version}")
     card = folder.read_json(VERSION_FILE.format(version))

@@ -83,9 +83,9 @@ def encode(features: DataFrame, codes: DataFrame) -> DataFrame:
     return features
 
 
-def training_set(lake: Lake) -> TrainingSet:
-    """The labelled customers of the stored feature table. Their category codes are stored for scoring."""
-    labelled = lake.read(GOLD_ML_CUSTOMER_FEATURES).dropna(subset="is_churned")
+def training_set(lake: Lake, features: DataFrame | None = None) -> TrainingSet:
+    """The labelled customers of some features, by default the stored table. Their category codes are stored too."""
+    labelled = (lake.read(GOLD_ML_CUSTOMER_FEATURES) if features is None else features).dropna(subset="is_churned")
     codes = lake.publish(CATEGORY_CODES, category_codes(labelled))
     label = F.col("is_churned").cast("int").alias("label")
     return TrainingSet(encode(labelled, codes).select("customer_id", *FEATURES, label), codes)

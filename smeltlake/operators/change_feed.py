@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 def differences(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys whose rows differ, with the other columns as the structs `old` and `new`.
 
-    Keys are unique and not null on each side. A struct is null where the row is absent. Null
-    values equal each other.
+    Keys are unique on each side. A struct is null where the row is absent. Null equals null.
     """
-    values = F.struct(*(name for name in after.columns if name not in keys))
-    both = before.select(*keys, values.alias("old")).join(after.select(*keys, values.alias("new")), list(keys), "full")
-    return both.where(~F.col("old").eqNullSafe(F.col("new")))
+    key, values = F.struct(*keys).alias("key"), F.struct(*(name for name in after.columns if name not in keys))
+    both = before.select(key, values.alias("old")).join(after.select(key, values.alias("new")), "key", "full")
+    return both.where(~F.col("old").eqNullSafe(F.col("new"))).select("key.*", "old", "new")
 
 
 def change_feed(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Column profiles in one pass over a table."""
+"""Exact and approximate profiles of all columns of a table."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from smeltlake.functions import utc
 
 # 2^14 registers give a standard error of 0.8%, and small sets are counted almost exactly.
 SKETCH_BITS = 14
+DIGEST_BYTES = 32
 
 
 def distinct_sketch(value: Column) -> Column:
@@ -34,44 +35,36 @@ def approximate_profile(rows: DataFrame) -> DataFrame:
 def exact_profile(rows: DataFrame) -> DataFrame:
     """Per column: rows, nulls, distinct values, and the least and greatest value as text.
 
-    All columns are turned into (column, value) cells and counted in one aggregate, with one value
-    slot per type so that extremes keep their own order. Nested values are compared as JSON.
+    Nulls and extremes come from one partial aggregate. Only the distinct values are shuffled, those
+    longer than their SHA-256 digest as that digest. Nested values are compared as JSON.
     """
-    types = dict.fromkeys(map(_flat_type, rows.schema))
-    slot_of = {data_type: f"slot_{index}" for index, data_type in enumerate(types)}
-
-    def cell(column: StructField) -> Column:
-        value = F.col(column.name) if isinstance(column.dataType, AtomicType) else F.to_json(column.name)
-        values = {kind: F.lit(None).cast(kind) for kind in types} | {_flat_type(column): value}
-        slots = (values[kind].alias(slot) for kind, slot in slot_of.items())
-        return F.struct(F.lit(column.name).alias("column_name"), value.isNull().alias("is_null"), *slots)
-
-    def extreme(pick) -> Column:
-        return F.coalesce(*(_as_text(pick(slot), kind) for kind, slot in slot_of.items()))
-
-    cells = rows.select(F.inline(F.array(*map(cell, rows.schema))))
-    values = cells.groupBy(*cells.columns).count()
-    profiles = values.groupBy("column_name").agg(
-        F.sum("count").alias("row_count"),
-        F.sum(F.when(F.col("is_null"), F.col("count"))).alias("null_count"),
-        F.count_if(~F.col("is_null")).alias("distinct_count"),
-        extreme(F.min).alias("min_value"),
-        extreme(F.max).alias("max_value"),
-    )
-    names = rows.sparkSession.range(1).select(F.explode(F.lit(rows.columns)).alias("column_name"))
-    return (
-        names.join(profiles, "column_name", "left")
-        .fillna(0)
-        .select(
-            "column_name",
-            "row_count",
-            "null_count",
-            F.try_divide("null_count", "row_count").alias("null_rate"),
-            "distinct_count",
-            "min_value",
-            "max_value",
+    values = {
+        column.name: F.col(column.name) if isinstance(column.dataType, AtomicType) else F.to_json(column.name)
+        for column in rows.schema
+    }
+
+    def summary(column: StructField) -> Column:
+        value = values[column.name]
+        return F.struct(
+            F.lit(column.name).alias("column_name"),
+            F.count("*").alias("row_count"),
+            F.count_if(value.isNull()).alias("null_count"),
+            F.try_divide(F.count_if(value.isNull()), F.count("*")).alias("null_rate"),
+            _as_text(F.min(value), _flat_type(column)).alias("min_value"),
+            _as_text(F.max(value), _flat_type(column)).alias("max_value"),
         )
-    )
+
+    def key(column: StructField) -> Column:
+        value = values[column.name]
+        text = (F.unix_micros(value) if isinstance(column.dataType, TimestampType) else value).cast("string")
+        return F.when(F.octet_length(text) < DIGEST_BYTES, text.cast("binary")).otherwise(F.unhex(F.sha2(text, 256)))
+
+    summaries = rows.agg(F.array(*map(summary, rows.schema)).alias("columns")).select(F.inline("columns"))
+    cells = rows.select(F.posexplode(F.array(*map(key, rows.schema))).alias("position", "key")).distinct()
+    column_name = F.lit(rows.columns)[F.col("position")].alias("column_name")
+    counts = cells.groupBy(column_name).agg(F.count("key").alias("distinct_count"))
+    profiles = summaries.join(counts, "column_name", "left").fillna({"distinct_count": 0})
+    return profiles.select(*summaries.columns[:4], "distinct_count", "min_value", "max_value")
 
 
 def _flat_type(column: StructField) -> DataType:

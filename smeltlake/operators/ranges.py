@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 SAMPLED_ROWS_PER_RANGE = 16
+FILTER_RANGES = 64
 SEED = 42
 LOSSLESS_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
@@ -61,3 +62,22 @@ def cut_points(rows: DataFrame, value: Column, ranges: int, row_count: int) -> S
     wanted = ranges * SAMPLED_ROWS_PER_RANGE
     sample = rows.sample(min(1.0, wanted / max(row_count, 1)), SEED)
     return least_values(sample, value, limit=2 * wanted, stride=max(1, min(wanted, row_count) // ranges))
+
+
+def covering_ranges(rows: DataFrame, name: str, margin: Column | None = None) -> Column:
+    """A short condition that all values of a column of cached rows meet, and that a Parquet scan can skip by.
+
+    Few values give a range each. Many are cut into about 64 ranges, so the plan never grows with them.
+    """
+    column, values = F.col(name), rows.select(name).distinct()
+    ranged = cut_points(values, column, FILTER_RANGES, values.count()).count_up_to(values, column, "_range")
+    low, high = (F.min(name), F.max(name)) if margin is None else (F.min(name) - margin, F.max(name) + margin)
+    ranges = ranged.groupBy("_range", column.isNull()).agg(low.alias("low"), high.alias("high")).toArrow().to_pylist()
+    return _any([column.isNull() if row["low"] is None else column.between(row["low"], row["high"]) for row in ranges])
+
+
+def _any(conditions: Sequence[Column]) -> Column:
+    """A balanced tree, since Spark and Parquet walk conditions by recursion."""
+    if len(conditions) <= 1:
+        return conditions[0] if conditions else F.lit(False)
+    return _any(conditions[::2]) | _any(conditions[1::2])

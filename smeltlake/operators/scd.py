@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from smeltlake.functions.reuse import computed_once
 from smeltlake.operators import running
 from smeltlake.operators.dedup import last_per_key
-from smeltlake.operators.key_filter import likely_matches
-from smeltlake.operators.ranges import least_values
-from smeltlake.operators.skew import find_hot_keys, lookup
+from smeltlake.operators.ranges import covering_ranges, least_values
+from smeltlake.operators.skew import lookup
 from smeltlake.storage.scratch import stash
 
 MAX_INLINE_TRUNCATES = 4096
@@ -70,8 +69,8 @@ def reached_by(stored: DataFrame, changes: DataFrame, log: ChangeLog) -> DataFra
     """The rows of a timeline that cached changes can alter: those that end after their key's first one."""
     first = log.sequenced(changes).groupBy(*log.keys).agg(F.min(log.sequence).alias("_first_change"))
     reached = F.col("end_at").isNull() | (F.col("end_at") > F.col("_first_change"))
-    candidates, hot = likely_matches(stored, changes, log.keys), find_hot_keys(stored, log.keys)
-    return lookup(candidates, first, log.keys, "inner", hot).where(reached).drop("_first_change")
+    candidates = stored.where(covering_ranges(changes, log.keys[0]))
+    return lookup(candidates, first, log.keys, "inner").where(reached).drop("_first_change")
 
 
 def with_next_truncate(versions: DataFrame, truncates: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ MAX_HOT_KEYS = 4096
 SAMPLED_ROWS_OF_HOT_KEY = 50
 MIN_SALTS = 64
 MAX_BROADCAST_BYTES = 10 * 1024 * 1024
+MAX_BROADCAST_ROWS = 200_000
 SEED = 42
 
 
@@ -80,9 +81,9 @@ def lookup(
 
 
 def lookup_in_stored(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Like `lookup`, for a stored dimension that is often tiny: measure it, and broadcast it if it is."""
-    size = dimension.agg(F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))).first()[0]
-    if size <= MAX_BROADCAST_BYTES:
+    """Like `lookup`, for a stored dimension that is often tiny. It is broadcast if it has few bytes and rows."""
+    stored_bytes = int(dimension._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if stored_bytes <= MAX_BROADCAST_BYTES and dimension.count() <= MAX_BROADCAST_ROWS:
         return facts.join(F.broadcast(dimension), list(keys), how)
     return lookup(facts, dimension, keys, how)
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from smeltlake import catalog
 from smeltlake.analytics import customers, events, orders
-from smeltlake.gold.products import top_products
+from smeltlake.gold.products import monthly_sales, top_products
 from smeltlake.ml.training_set import class_balance
 from smeltlake.quality import audits
 from smeltlake.quality.profiles import WATCHED_COLUMNS, silver_profile
@@ -39,7 +39,7 @@ REPORTS = {
     ),
     "top_products": Report(
         "Each month's ten best products.",
-        lambda lake, _: top_products(lake.read(catalog.GOLD_PRODUCT_PERFORMANCE)),
+        lambda lake, _: top_products(monthly_sales(stored_orders(lake))),
     ),
     "order_book": Report(
         "Orders and revenue per status at the start of each day of the past year.",

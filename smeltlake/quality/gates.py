@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from smeltlake import catalog
 from smeltlake.bronze import rows as bronze
+from smeltlake.operators.dedup import first_per_key
 from smeltlake.operators.expectations import broken_rules, is_accepted
-from smeltlake.operators.skew import lookup
+from smeltlake.operators.skew import lookup_in_stored
 from smeltlake.session import in_parallel, union_all
 from smeltlake.sources.archive import Archive
 from smeltlake.sources.feeds import CDC_ORDERS
@@ -23,26 +24,55 @@ RECORD_KEY_OF = {
     catalog.RAW_CDC_ORDERS: "order_id",
     catalog.RAW_CUSTOMERS: "customer_id",
 }
-FAILING_RULES = tuple(dataclasses.replace(rule, action="fail") for rule in catalog.RAW_CDC_ORDERS.rules)
-
-FAILED_FILES = Dataset("quality", "failed_order_files", "Each refused file, with its first bad record and the reason.")
 
 
 def quarantine_of(dataset: Dataset) -> Dataset:
     """Where a bronze table's dropped records go. It holds raw data, so it lies in the bronze zone."""
-    return Dataset("bronze", f"{dataset.name}_quarantine", f"The records that {dataset.name} dropped, and why.")
+    comment = f"The records that {dataset.name} dropped, and why."
+    return Dataset("bronze", f"{dataset.name}_quarantine", comment, keys=("arrival_no", "source_file"))
+
+
+def held_rows_of(dataset: Dataset) -> Dataset:
+    """Where the sound records of a refused file wait."""
+    return Dataset("bronze", f"{dataset.name}_held", f"The sound records of the files that {dataset.name} refused.")
+
+
+def failed_files_of(dataset: Dataset) -> Dataset:
+    """Where refused files are recorded."""
+    comment = "Each refused file, with its first bad record and the reason."
+    return Dataset("bronze", f"{dataset.name}_failed_files", comment)
+
+
+def quarantine(lake: Lake, dataset: Dataset, records: DataFrame, batch: Batch) -> None:
+    """Append the records that break a rule to the quarantine, with all their fields and broken rules."""
+    lake.table(quarantine_of(dataset)).append(_failing(records, dataset), batch)
 
 
 def load_with_quarantine(lake: Lake, dataset: Dataset, records: DataFrame, batch: Batch) -> None:
-    """Append each record to its bronze table or, with all its fields and broken rules, to the quarantine."""
-    failing = records.where(~is_accepted(dataset.rules)).withColumn("failed_rules", broken_rules(dataset.rules))
-    lake.table(quarantine_of(dataset)).append(failing, batch)
+    """Append each record to its bronze table or to the quarantine."""
+    quarantine(lake, dataset, records, batch)
     lake.table(dataset).append(bronze.stamp(records, dataset), batch, dataset.rules)
 
 
-def load_whole_files(lake: Lake, records: DataFrame, batch: Batch | None = None) -> DataFrame:
-    """Append the order change files without any bad record, record the others, and report on each file."""
-    first_bad = F.min(F.when(~is_accepted(FAILING_RULES), F.col("arrival_no")))
+def load_whole_files(
+    lake: Lake, records: DataFrame, batch: Batch | None = None, dataset: Dataset = catalog.RAW_CDC_ORDERS
+) -> None:
+    """Append the files without any bad record. The others are recorded, and their sound records held back."""
+    culprits = stash(first_per_key(_failing(records, dataset), ["source_file"], ["arrival_no"]))
+    lake.table(failed_files_of(dataset)).append(culprits, batch)
+
+    routed = lookup_in_stored(records, culprits.select("source_file", "failed_rules"), ["source_file"])
+    held = routed.where(F.col("failed_rules").isNotNull() & is_accepted(dataset.rules))
+    lake.table(held_rows_of(dataset)).append(held.select(*records.columns), batch)
+
+    valid = routed.where(F.col("failed_rules").isNull()).select(*records.columns)
+    failing_rules = [dataclasses.replace(rule, action="fail") for rule in dataset.rules]
+    lake.table(dataset).append(bronze.stamp(valid, dataset), batch, failing_rules)
+
+
+def order_file_report(lake: Lake, records: DataFrame) -> DataFrame:
+    """What was wrong with each loaded file of order changes, and how many of its rows bronze holds."""
+    first_bad = F.min(F.when(~is_accepted(catalog.RAW_CDC_ORDERS.rules), F.col("arrival_no")))
     files = records.groupBy("source_file").agg(
         F.count("*").alias("row_count"),
         F.count_if(~catalog.VALID_OPERATION.passes).alias("bad_operations"),
@@ -50,20 +80,14 @@ def load_whole_files(lake: Lake, records: DataFrame, batch: Batch | None = None)
         first_bad.alias("first_bad_arrival_no"),
         F.when(first_bad.isNull(), "committed").otherwise("failed").alias("outcome"),
     )
-    files = stash(files)
-
-    culprits = files.select("source_file", F.col("first_bad_arrival_no").alias("arrival_no"))
-    first_records = records.where(~is_accepted(FAILING_RULES)).join(culprits, ["source_file", "arrival_no"], "semi")
-    lake.table(FAILED_FILES).append(first_records.withColumn("failed_rules", broken_rules(FAILING_RULES)), batch)
-
-    routed = lookup(records, files.select("source_file", "outcome"), ["source_file"])
-    valid = routed.where(F.col("outcome") == "committed").select(*records.columns)
-    lake.table(catalog.RAW_CDC_ORDERS).append(bronze.stamp(valid, catalog.RAW_CDC_ORDERS), batch, FAILING_RULES)
-
     stored = lake.read(catalog.RAW_CDC_ORDERS).groupBy("source_file").agg(F.count("*").alias("rows_committed"))
     return files.join(stored, "source_file", "left").fillna({"rows_committed": 0})
 
 
+def _failing(records: DataFrame, dataset: Dataset) -> DataFrame:
+    return records.where(~is_accepted(dataset.rules)).withColumn("failed_rules", broken_rules(dataset.rules))
+
+
 def expectation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the archive's file feeds into bronze, and list the records that went into quarantine."""
     lake, archive = Lake.scratch(spark), Archive(spark, data_dir)
@@ -84,4 +108,6 @@ def expectation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expectation_fail_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the archived order change files, each one wholly or not at all."""
-    return load_whole_files(Lake.scratch(spark), Archive(spark, data_dir).read(CDC_ORDERS))
+    lake, records = Lake.scratch(spark), Archive(spark, data_dir).read(CDC_ORDERS)
+    load_whole_files(lake, records)
+    return order_file_report(lake, records)

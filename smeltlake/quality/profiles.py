@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from smeltlake import catalog
 from smeltlake.bronze.ingest import load_archive
+from smeltlake.bronze.rows import INGEST_COLUMNS
 from smeltlake.dates import RUN_DATE
 from smeltlake.operators.profile import approximate_profile, exact_profile
 from smeltlake.session import in_parallel, union_all
@@ -17,10 +18,7 @@ from smeltlake.silver.events import archived_events
 from smeltlake.silver.orders import archived_history
 from smeltlake.sources.archive import Archive
 from smeltlake.storage.lake import Dataset, Lake
-from smeltlake.storage.merge import replace_where
-
-# Columns that describe the load and not the data.
-INGEST_COLUMNS = ("arrival_no", "source_file", "ingest_timestamp", "ingest_date")
+from smeltlake.storage.merge import replace_dates
 
 WATCHED_COLUMNS = {
     catalog.SILVER_EVENTS: (
@@ -52,10 +50,11 @@ def write_quality_report(lake: Lake, zone: str, run_date: date) -> DataFrame:
     is_public = ~F.col("column_name").isin(*catalog.PERSONAL_COLUMNS)
     report = report.withColumns({name: F.when(is_public, F.col(name)) for name in ("min_value", "max_value")})
 
-    this_run = (F.col("run_date") == run_date) & (F.col("zone") == zone)
+    table, this_day, this_zone = lake.table(QUALITY_REPORT), F.col("run_date") == run_date, F.col("zone") == zone
     dated = report.withColumns({"zone": F.lit(zone), "run_date": F.lit(run_date)})
-    replace_where(lake.table(QUALITY_REPORT), this_run, dated)
-    return lake.read(QUALITY_REPORT).where(this_run).select(*report.columns)
+    other_zones = [table.read().where(this_day & ~this_zone)] if table.exists() else []
+    replace_dates(table, [run_date], union_all([dated, *other_zones]))
+    return table.read().where(this_day & this_zone).select(*report.columns)
 
 
 def silver_profile(events: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from smeltlake.quality.gates import RECORD_KEY_OF, load_with_quarantine, quarant
 from smeltlake.sources.archive import Archive
 from smeltlake.sources.feeds import CDC_ORDERS
 from smeltlake.storage.lake import Dataset, Lake
-from smeltlake.storage.table import FILE, ROW, Batch
+from smeltlake.storage.table import LOAD, Batch
 
 # The spellings that stand for each operation, once they are trimmed and in upper case.
 OPERATION_SPELLINGS = {"INSERT": ("INSERT", "I"), "UPDATE": ("UPDATE", "U", "UPSERT"), "DELETE": ("DELETE", "D")}
@@ -38,10 +38,11 @@ def replay_quarantine(lake: Lake, dataset: Dataset, repairs: Mapping[str, Column
     """
     quarantine = lake.table(quarantine_of(dataset))
     attempt = Batch("repairs", quarantine.commit().version)
-    repaired = quarantine.read_located(attempt.number).withColumns(dict(repairs))
+    held = quarantine.read_marked(attempt.number)
+    repaired = held.withColumn("_held", F.struct("*")).withColumns(dict(repairs))
     passing = repaired.where(is_accepted(dataset.rules))
-    lake.table(dataset).append(bronze.stamp(passing.drop("failed_rules", FILE, ROW), dataset), attempt)
-    quarantine.delete(passing)
+    lake.table(dataset).append(bronze.stamp(passing.drop("failed_rules", "_held", LOAD), dataset), attempt)
+    quarantine.update(passing.select("_held.*"), held.drop(LOAD).limit(0))
     return repaired.select(
         "arrival_no",
         F.col(RECORD_KEY_OF[dataset]).alias("record_key"),

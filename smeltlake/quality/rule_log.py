@@ -25,6 +25,8 @@ ALERT_FLOOR = Fraction(5, 100)
 ALERT_FACTOR = 3
 BASELINE_DAYS = 7
 
+DAILY_COUNTS = "dataset string, ingest_date date, row_count bigint, dropped_rows bigint"
+
 RULE_LOG = Dataset("quality", "rule_log", "Passed and failed rows per run, dataset and rule.")
 ALERTS = Dataset("quality", "alerts", "The days on which a feed lost unusually many rows.", stamp="raised_at")
 
@@ -50,17 +52,23 @@ def committed_rule_counts(lake: Lake, datasets: Sequence[Dataset] = (*catalog.BR
     return union_all(of_dataset(dataset) for dataset in datasets if dataset.rules)
 
 
-def daily_drop_rates(landed: Mapping[Dataset, DataFrame]) -> DataFrame:
-    """Each dataset's share of dropped rows per ingest day, compared with the week before."""
+def daily_counts(landed: Mapping[Dataset, DataFrame]) -> DataFrame:
+    """Each dataset's rows and dropped rows per ingest day."""
     checked = union_all(
         rows.select(
             F.lit(dataset.name).alias("dataset"), "ingest_date", expectations.is_accepted(dataset.rules).alias("ok")
         )
         for dataset, rows in landed.items()
     )
-    days = checked.groupBy("dataset", "ingest_date").agg(
+    return checked.groupBy("dataset", "ingest_date").agg(
         F.count("*").alias("row_count"), F.count_if(~F.col("ok")).alias("dropped_rows")
     )
+
+
+def drop_rates(counts: DataFrame) -> DataFrame:
+    """Add up daily counts, and compare each day's share of dropped rows with that of the week before."""
+    sums = (F.sum(name).alias(name) for name in ("row_count", "dropped_rows"))
+    days = counts.groupBy("dataset", "ingest_date").agg(*sums)
     week = Window.partitionBy("dataset").orderBy(F.unix_date("ingest_date")).rangeBetween(-BASELINE_DAYS, -1)
     recent_dropped, recent_rows = F.sum("dropped_rows").over(week), F.sum("row_count").over(week)
 
@@ -92,7 +100,7 @@ def expectation_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raise_alerts(lake: Lake, landed: Mapping[Dataset, DataFrame]) -> DataFrame:
     """Publish the alerting days, and return the drop rates of all days."""
-    days = stash(daily_drop_rates(landed))
+    days = stash(drop_rates(daily_counts(landed)))
     lake.replace(ALERTS, days.where("is_alert"))
     return days
 

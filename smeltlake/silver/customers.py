@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltlake.bronze import rows as bronze
+from smeltlake.bronze.withdrawals import not_withdrawn
 from smeltlake.catalog import RAW_CUSTOMERS, SILVER_CUSTOMERS
 from smeltlake.functions import casts, masks
 from smeltlake.operators.dedup import last_per_key
@@ -44,7 +45,7 @@ def archived_customers(archive: Archive) -> DataFrame:
 def refresh_customers(lake: Lake) -> None:
     """Rebuild the customer master from the stored bronze table."""
     if lake.table(RAW_CUSTOMERS).exists():
-        lake.replace(SILVER_CUSTOMERS, clean_customers(lake.read(RAW_CUSTOMERS)))
+        lake.replace(SILVER_CUSTOMERS, clean_customers(not_withdrawn(lake, lake.read(RAW_CUSTOMERS))))
 
 
 def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:

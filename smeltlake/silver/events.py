@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from smeltlake.bronze import rows as bronze
 from smeltlake.bronze.ingest import load_archive
+from smeltlake.bronze.withdrawals import not_withdrawn
 from smeltlake.catalog import RAW_EVENTS, SILVER_EVENTS
 from smeltlake.functions import casts, utc
 from smeltlake.operators.dedup import first_per_key
@@ -64,9 +65,9 @@ def seen_events(lake: Lake, owner: Dataset, remember: Sequence[str] = ()) -> Win
     A streaming `dropDuplicates` keeps whichever copy a task meets first. This memory keeps the
     copy that landed first, also when files are read out of order.
     """
-    memory = Dataset(owner.zone, f"{owner.name}_seen_events", f"The event ids that have reached {owner.name}.")
-    columns = ("event_id", *bronze.ARRIVAL_ORDER, *remember)
-    return Winners(lake.table(memory), ["event_id"], bronze.ARRIVAL_ORDER, columns)
+    comment = f"The event ids that have reached {owner.name}."
+    memory = Dataset(owner.zone, f"{owner.name}_seen_events", comment, keys=("event_id",))
+    return Winners(lake.table(memory), bronze.ARRIVAL_ORDER, ("event_id", *bronze.ARRIVAL_ORDER, *remember))
 
 
 def store_events(table: Table, turnover: Turnover, batch: Batch) -> None:
@@ -77,7 +78,7 @@ def store_events(table: Table, turnover: Turnover, batch: Batch) -> None:
 
 def merge_events(lake: Lake, raw: DataFrame, batch: Batch) -> None:
     """Add the events of a batch of bronze rows that the silver table hasn't seen."""
-    with seen_events(lake, SILVER_EVENTS).advance(raw, batch) as turnover:
+    with seen_events(lake, SILVER_EVENTS).advance(not_withdrawn(lake, raw), batch) as turnover:
         store_events(lake.table(SILVER_EVENTS), turnover, batch)
 
 

@@ -24,7 +24,8 @@ PAYLOAD_SCHEMA = "user_id string, action string, properties map<string,string>,
 def parse_payloads(raw: DataFrame) -> DataFrame:
     """Give bronze messages, in a batch or a stream, the silver columns. Broken payloads give nulls.
 
-    Latency is measured from the arrival time cut down to whole seconds.
+    Latency is measured from the arrival time cut down to whole seconds. Of a repeated property, the
+    last value counts. A number with a fraction or exponent is spelled as its double is, so 1.50 is `1.5`.
     """
     payload = computed_once(json_text.strict_record("data", PAYLOAD_SCHEMA))
     return raw.withColumn("payload", payload).select(
@@ -33,7 +34,7 @@ def parse_payloads(raw: DataFrame) -> DataFrame:
         "arrival_timestamp",
         "payload.user_id",
         "payload.action",
-        "payload.properties",
+        json_text.last_values(F.col("payload.properties")).alias("properties"),
         F.col("payload.ts").alias("client_timestamp_ms"),
         utc.day("arrival_timestamp").alias("event_date"),
         F.try_subtract(F.unix_seconds("arrival_timestamp") * 1000, F.col("payload.ts")).alias("latency_ms"),

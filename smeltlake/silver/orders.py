@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from smeltlake.bronze import rows as bronze
 from smeltlake.bronze.ingest import load_archive
+from smeltlake.bronze.withdrawals import not_withdrawn
 from smeltlake.catalog import RAW_CDC_ORDERS, SILVER_ORDERS
 from smeltlake.functions import casts, money, utc
 from smeltlake.operators import scd
@@ -42,6 +43,11 @@ def trim_changes(changes: DataFrame) -> DataFrame:
     return changes.select("order_id", *values, "updated_at", "operation", "arrival_no")
 
 
+def stored_timeline(changes: DataFrame) -> DataFrame:
+    """The rows of the stored history for some trimmed changes."""
+    return _dated(scd.timeline(changes, ORDER_LOG))
+
+
 def order_history(changes: DataFrame) -> DataFrame:
     """Every version of every order in a complete change log."""
     versions = scd.timeline(changes, ORDER_LOG).where(~ORDER_LOG.is_delete)
@@ -61,7 +67,7 @@ def stored_orders(lake: Lake) -> DataFrame:
 def with_revenue(orders: DataFrame) -> DataFrame:
     """Add the readable `price` as a double, and `revenue` as an exact amount."""
     priced = orders.withColumn("price", casts.to_number("unit_price"))
-    return priced.withColumn("revenue", money.times(F.col("quantity"), F.col("price")))
+    return priced.withColumn("revenue", money.times(F.col("quantity"), F.col("unit_price"), F.col("price")))
 
 
 def archived_history(archive: Archive) -> DataFrame:
@@ -81,10 +87,10 @@ def merge_changes(lake: Lake, changes: DataFrame, batch: Batch | None = None) ->
     """
     fold(
         lake.table(SILVER_ORDERS),
-        trim_changes(changes),
+        trim_changes(not_withdrawn(lake, changes)),
+        stored_timeline,
+        batch,
         affected=partial(scd.reached_by, log=ORDER_LOG),
-        combine=lambda rows: _dated(scd.timeline(rows, ORDER_LOG)),
-        batch=batch,
         counts={"unsequenced_changes": changes.where(F.col("updated_at").isNull()).count()},
     )
 

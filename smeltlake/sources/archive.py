@@ -13,13 +13,10 @@ from pyspark.sql import functions as F
 from smeltlake.dates import YEAR_START
 from smeltlake.functions import utc
 from smeltlake.session import apply_defaults
-from smeltlake.sources.feeds import FILES_PER_BATCH, UNPARSED_FEEDS, Feed
-from smeltlake.storage.files import Folder
+from smeltlake.sources.feeds import FILES_PER_BATCH, Feed
+from smeltlake.storage.files import Folder, file_stream
 from smeltlake.storage.scratch import scratch_folder
 
-# Below this size per core, a feed has too few row groups to keep all cores busy.
-FULL_LOAD_BYTES = 16 * 1024 * 1024
-
 
 @dataclass(frozen=True)
 class Archive:
@@ -43,23 +40,28 @@ class Archive:
 
     def read(self, feed: Feed) -> DataFrame:
         """A feed's records."""
-        return self._prepared(self.spark.read.schema(feed.ddl).parquet(self._path(feed)), feed)
+        return self._in_period(self.spark.read.schema(feed.ddl).parquet(self._path(feed)), feed)
 
     def stream(self, feed: Feed) -> DataFrame:
         """A feed's records as a stream, in no particular order."""
-        reader = self.spark.readStream.schema(feed.ddl).option("maxFilesPerTrigger", FILES_PER_BATCH)
-        return self._prepared(reader.parquet(self.stream_path(feed)), feed)
+        reader = file_stream(self.spark, FILES_PER_BATCH).schema(feed.ddl)
+        return self._in_period(reader.parquet(self.stream_path(feed)), feed)
 
-    def replay(self, feed: Feed, columns: Sequence[str]) -> Iterator[DataFrame]:
-        """The same stream again and again, each time with one more quarter waiting. Other columns are null.
+    def replay(self, feed: Feed, columns: Sequence[str], days_per_batch: int) -> DataFrame:
+        """A feed's records as a stream in the order of their days of arrival. Other columns are null.
 
-        This gives the order of arrival that a watermark needs and the archive's files lack. Each
-        quarter is one batch, and a watermark moves only between batches, so no record is late.
+        A watermark needs that order, and the archive's files lack it. So the columns are written once,
+        by day, and each file is dated with its day, which is the order that a file stream goes by.
         """
-        folder = scratch_folder(self.spark, "replay")
-        for _, quarter in self.quarters(feed):
-            quarter.read(feed).select(*columns).write.parquet(folder, "append")
-            yield self.spark.readStream.schema(feed.ddl).parquet(folder)
+        folder = Folder(self.spark, scratch_folder(self.spark, "replay"))
+        by_day = self.read(feed).select(*columns, utc.day(feed.clock).alias("day")).hint("rebalance", "day")
+        by_day.write.parquet(folder.path, "append", "day")
+        names = sorted(folder.names("day=*/part-*"))
+        for place, name in enumerate(names):
+            folder.set_time(name, seconds=place + 1)
+        days = [date.fromisoformat(name.partition("/")[0].removeprefix("day=")) for name in names] or [YEAR_START]
+        reader = file_stream(self.spark, max(1, days_per_batch * len(names) // ((days[-1] - days[0]).days + 1)))
+        return reader.schema(feed.ddl).parquet(folder.path, recursiveFileLookup=True)
 
     def stream_path(self, feed: Feed) -> str:
         """A feed's path as a glob pattern, since a file stream takes any plain path for a folder."""
@@ -75,15 +77,11 @@ class Archive:
             years, month = divmod(first_day.month + 2, 12)
             yield first_day, self.since(first_day).before(date(first_day.year + years, month + 1, 1))
 
-    def _prepared(self, records: DataFrame, feed: Feed) -> DataFrame:
-        """The period's records. Parsing costs far more than moving, so a small unparsed feed is spread out first."""
+    def _in_period(self, records: DataFrame, feed: Feed) -> DataFrame:
         if self.start:
             records = records.where(F.col(feed.clock) >= utc.midnight(self.start))
         if self.end:
             records = records.where(F.col(feed.clock) < utc.midnight(self.end))
-        cores = self.spark.sparkContext.defaultParallelism
-        if feed in UNPARSED_FEEDS and Folder(self.spark, self._path(feed)).size() < cores * FULL_LOAD_BYTES:
-            return records.repartition(cores)
         return records
 
     def _path(self, feed: Feed) -> str:

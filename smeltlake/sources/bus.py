@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltlake.sources.feeds import BUS_RECORDS, FILES_PER_BATCH
+from smeltlake.storage.files import file_stream
 
 KAFKA_PREFIX = "kafka://"
 
@@ -23,8 +24,7 @@ def read_bus(spark: SparkSession, stream_name: str | None) -> DataFrame:
         servers, _, topic = stream_name.removeprefix(KAFKA_PREFIX).partition("/")
         reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
         return from_kafka(reader.options(subscribe=topic, startingOffsets="earliest").load())
-    reader = spark.readStream.schema(BUS_RECORDS.ddl)
-    return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=FILES_PER_BATCH).parquet(stream_name)
+    return file_stream(spark, FILES_PER_BATCH).schema(BUS_RECORDS.ddl).parquet(stream_name, recursiveFileLookup=True)
 
 
 def from_kafka(records: DataFrame) -> DataFrame:

@@ -87,6 +87,3 @@ ERASURE_REQUESTS = Feed(
     (("ticket_id", "bigint"), ("customer_id", "string"), ("requested_at", "timestamp")),
     clock="requested_at",
 )
-
-# The feeds whose records are raw JSON or CSV text.
-UNPARSED_FEEDS = (BUS_RECORDS, EVENT_JSON_LINES, CRM_CSV_FILES)

@@ -1,4 +1,4 @@
-"""Small metadata files on whatever file system Spark is configured for."""
+"""Small metadata files and streams of files, on whatever file system Spark is configured for."""
 
 from __future__ import annotations
 
@@ -7,6 +7,15 @@ import re
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+# By default, a file stream silently skips a file that is dated a week before the newest one it has seen.
+NEVER_TOO_OLD = "100000000d"
+
+
+def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader that takes every new file once, also one that a restore or a copy has left with an old date."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=NEVER_TOO_OLD)
 
 
 class Folder:
@@ -34,6 +43,10 @@ class Folder:
         self._fs.mkdirs(self._hadoop_path(self / name))
         return self / name
 
+    def set_time(self, name: str, seconds: int) -> None:
+        """Give a file a modification time, in seconds since 1970."""
+        self._fs.setTimes(self._hadoop_path(self / name), seconds * 1000, -1)
+
     def names(self, pattern: str) -> set[str]:
         """The names that match a glob pattern. They leave the JVM as one list, so they must not hold commas."""
         found = self._apache.hadoop.fs.FileUtil.stat2Paths(self._fs.globStatus(self._hadoop_path(self / pattern)))
@@ -87,12 +100,7 @@ class OwnFolder(Folder):
         """Create the folder, and have it removed when the application ends."""
         self._fs.deleteOnExit(self._hadoop_path(self.make()))
 
-    def delete(self) -> None:
-        """Remove the folder now."""
-        self._fs.delete(self._hadoop_path(self.path), True)
-        self._fs.cancelDeleteOnExit(self._hadoop_path(self.path))
-
-    def delete_except(self, pattern: str, keep: set[str]) -> None:
-        """Delete the files that match a glob pattern, but for the named ones."""
-        for name in self.names(pattern) - keep:
-            self._fs.delete(self._hadoop_path(self / name), False)
+    def delete(self, name: str = "") -> None:
+        """Remove the folder, or something in it, now."""
+        self._fs.delete(self._hadoop_path(self / name), True)
+        self._fs.cancelDeleteOnExit(self._hadoop_path(self / name))

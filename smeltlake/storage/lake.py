@@ -7,11 +7,12 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltlake.operators.change_feed import change_feed
 from smeltlake.operators.expectations import Rule
 from smeltlake.session import apply_defaults
 from smeltlake.storage.files import Folder
 from smeltlake.storage.scratch import scratch_folder
-from smeltlake.storage.table import LogTable, Table
+from smeltlake.storage.table import APPEND, COMPACT, LOAD, RETRACTS, UPDATE, LogTable, Table
 
 
 class ProtectedTableError(RuntimeError):
@@ -23,6 +24,7 @@ class Dataset:
     """The description of a table.
 
     Attributes:
+        keys: The columns that identify a row, if the table is updated. Lookups go by the first.
         rules: The quality rules that its rows must meet.
         append_only: Streams can follow the table.
         protected: The table refuses to be reset or replaced.
@@ -35,6 +37,7 @@ class Dataset:
     name: str
     comment: str
     partition_by: str | None = None
+    keys: tuple[str, ...] = ()
     rules: tuple[Rule, ...] = ()
     append_only: bool = False
     protected: bool = False
@@ -46,7 +49,7 @@ class Dataset:
     def from_description(cls, description: dict) -> Dataset:
         """The dataset that a table's commits describe."""
         rules = tuple(Rule(**rule) for rule in description["rules"])
-        return cls(**description | {"rules": rules, "hidden": tuple(description["hidden"])})
+        return cls(**description | {"rules": rules} | {name: tuple(description[name]) for name in ("keys", "hidden")})
 
 
 class Lake:
@@ -73,7 +76,7 @@ class Lake:
         if dataset not in self._tables:
             kind = LogTable if dataset.append_only else Table
             path = self.path(dataset.zone, dataset.name)
-            self._tables[dataset] = kind(self.spark, path, dataset.partition_by, asdict(dataset))
+            self._tables[dataset] = kind(self.spark, path, dataset.partition_by, dataset.keys, asdict(dataset))
         return self._tables[dataset]
 
     def datasets(self) -> dict[str, Dataset]:
@@ -98,15 +101,27 @@ class Lake:
         """The number of rows that readers see; 0 if nothing has been written yet."""
         return self.read(dataset).count() if self.table(dataset).exists() else 0
 
-    def read_changed(self, dataset: Dataset, old_version: int) -> tuple[DataFrame, DataFrame]:
-        """An earlier and the present version, both without the files that they share.
+    def read_changed(self, dataset: Dataset, first: int, last: int | None = None) -> tuple[DataFrame, DataFrame]:
+        """The rows that some commits of a keyed table took out, and those they put in, by `commit_version`.
 
-        Comparing the two gives the dataset's change feed at the cost of the rewritten files only.
+        Only what these commits wrote is read. A replacement, a reset or an erasure has no such record, so
+        a range that holds one is an error: a consumer then starts again from the table itself.
         """
         table = self.table(dataset)
-        old_files, new_files = table.files(old_version), table.files()
-        old, new = table.read(old_version, old_files - new_files), table.read(files=new_files - old_files)
-        return _without_bookkeeping(old, dataset), _without_bookkeeping(new, dataset)
+        last = table.commit().version if last is None else last
+        commits = [commit for commit in map(table.commit, range(first, last + 1)) if commit.action != COMPACT]
+        if not dataset.keys or any(commit.action not in (APPEND, UPDATE) for commit in commits):
+            raise LookupError(f"{dataset.name} has no change feed from version {first} to {last}")
+        versions = F.create_map(*(F.lit(part) for commit in commits for part in (commit.written, commit.version)))
+        folder = F.regexp_extract("_metadata.file_path", ".*/(_write=[^/]+)/", 1)
+        entries = table.read_entries([commit.written for commit in commits])
+        entries = entries.withColumn("commit_version", versions.cast("map<string,int>")[folder])
+        sides = F.col(RETRACTS), F.col(RETRACTS).isNull()
+        return tuple(_without_bookkeeping(entries.where(side).drop(LOAD, RETRACTS), dataset) for side in sides)
+
+    def change_feed(self, dataset: Dataset, first: int = 1, last: int | None = None) -> DataFrame:
+        """What each commit in a range inserted, updated and deleted. Replaying it from 1 rebuilds the table."""
+        return change_feed(*self.read_changed(dataset, first, last), ["commit_version", *dataset.keys])
 
     def replace(self, dataset: Dataset, rows: DataFrame) -> None:
         """Replace a dataset as a whole, under its rules and with its stamp."""
@@ -136,4 +151,4 @@ class Lake:
 
 
 def _without_bookkeeping(rows: DataFrame, dataset: Dataset) -> DataFrame:
-    return (rows.where(dataset.visible) if dataset.visible else rows).drop(LogTable.LOAD, *dataset.hidden)
+    return (rows.where(dataset.visible) if dataset.visible else rows).drop(*dataset.hidden)

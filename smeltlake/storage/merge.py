@@ -1,70 +1,84 @@
 """Keyed changes to stored tables, for jobs that work batch by batch.
 
-Finding a batch's rows scans the table through a filter of the batch's keys, so the table itself is
-not shuffled. Only files that hold such rows are rewritten, and a batch of new keys is a plain append.
+A batch's keys become a filter of the table's scan, which skips the row groups and pages that hold
+other keys. Only the rows that change are written, with retractions of those that they replace.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltlake.operators.dedup import first_per_key, last_per_key
-from smeltlake.operators.key_filter import likely_matches, with_keys_of
-from smeltlake.operators.ranges import place_in
+from smeltlake.operators.ranges import covering_ranges, place_in
 from smeltlake.storage.scratch import cached, stash
-from smeltlake.storage.table import FILE, ROW, Batch, Table
+from smeltlake.storage.table import LOAD, REPLACE, Batch, Table
+
+
+def likely_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose first key lies among those of the cached `wanted`. Follow it with the exact join."""
+    return rows.where(covering_ranges(wanted, keys[0]))
+
+
+def with_keys_of(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Exactly the stored rows that share their keys with the cached `wanted`. Null matches null."""
+    probe = wanted.select(*(F.col(key).alias(f"_wanted_{key}") for key in keys)).distinct()
+    same_key = [F.col(key).eqNullSafe(F.col(f"_wanted_{key}")) for key in keys]
+    return likely_matches(rows, wanted, keys).join(probe, same_key, "semi")
 
 
 def stored_rows(table: Table, wanted: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The located rows of a table that share a key with the cached `wanted`, or None before its first write."""
-    return stash(with_keys_of(table.read_located(), wanted, keys)) if table.exists() else None
+    """The marked rows of a table that share a key with the cached `wanted`, or None before its first write."""
+    return stash(with_keys_of(table.read_marked(), wanted, keys)) if table.exists() else None
 
 
 @contextmanager
-def unseen_rows(table: Table, rows: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
-    """Give a block one cached copy of each row whose key is not in a table. Rows with equal keys must be equal."""
+def unseen_rows(table: Table, rows: DataFrame) -> Iterator[DataFrame]:
+    """Give a block one cached copy of each row whose keys are not in a table. Rows with equal keys must be equal."""
     with ExitStack() as stack:
         unseen = stack.enter_context(cached(rows.distinct()))
         if table.exists():
-            seen = likely_matches(table.read().select(*keys), unseen, keys)
-            unseen = stack.enter_context(cached(unseen.join(seen, list(keys), "anti")))
+            seen = likely_matches(table.read().select(*table.keys), unseen, table.keys)
+            unseen = stack.enter_context(cached(unseen.join(seen, table.keys, "anti")))
         yield unseen
 
 
-def upsert(table: Table, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> None:
-    """Store rows in place of those with the same keys."""
-    with cached(rows):
-        table.update(stored_rows(table, rows, keys), rows, batch)
-
-
-def replace_where(table: Table, condition: Column, rows: DataFrame) -> None:
-    """Store rows in place of those that meet a condition, such as the rows of some dates."""
-    table.update(table.read_located().where(condition) if table.exists() else None, rows)
+def replace_dates(table: Table, dates: Collection[date], rows: DataFrame) -> None:
+    """Store the rows of some dates in place of those partitions, and leave all other dates alone."""
+    if table.exists():
+        table.rewrite(REPLACE, set(map(str, dates)), lambda _: rows.hint("rebalance", table.partition_by))
+    else:
+        table.replace(rows)
 
 
 def fold(
     table: Table,
     rows: DataFrame,
-    affected: Callable[[DataFrame, DataFrame], DataFrame],
     combine: Callable[[DataFrame], DataFrame],
     batch: Batch | None = None,
+    affected: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
     counts: Mapping[str, int] | None = None,
 ) -> None:
     """Combine new rows with the stored rows they affect, and store the result in their place.
 
     Args:
-        affected: Picks from the stored rows those that the cached new rows may change.
         combine: Turns those rows and the new rows, as one DataFrame, into rows of the table.
+        affected: Picks from the stored rows those that the cached new rows may change. By default,
+            these are the rows with the same keys.
     """
+    if table.commit().includes(batch):
+        return
     if not table.exists():
         table.update(None, combine(rows), batch, counts=counts)
         return
-    with cached(rows), cached(affected(table.read_located(), rows)) as stale:
+    with cached(rows):
+        stored = table.read_marked()
+        stale = stash(affected(stored, rows) if affected else with_keys_of(stored, rows, table.keys))
         table.update(stale, combine(stale.select(*rows.columns).unionByName(rows)), batch, counts=counts)
 
 
@@ -93,7 +107,6 @@ class Winners:
     """
 
     table: Table
-    keys: Sequence[str]
     order: Sequence[str]
     columns: Sequence[str]
     keep_last: bool = False
@@ -105,21 +118,20 @@ class Winners:
         The memory changes last. A batch that is replayed after a failure inside the block thus
         sees the same turnover again, and the tables that it had already written skip it.
         """
-        pick = last_per_key if self.keep_last else first_per_key
-        with cached(pick(rows, self.keys, self.order)) as candidates:
+        pick, keys = last_per_key if self.keep_last else first_per_key, self.table.keys
+        with cached(pick(rows, keys, self.order)) as candidates:
             gained, lost = candidates, None
             if self.table.exists():
                 contested = stash(self._contested_by(candidates))
-                holding = contested.where(~F.col("_beaten")).select(*self.keys)
                 beaten = contested.where("_beaten").drop("_beaten")
-                gained = candidates.join(holding, list(self.keys), "anti")
+                gained = candidates.join(contested.where(~F.col("_beaten")).select(*keys), keys, "anti")
                 lost = None if beaten.isEmpty() else beaten
-            yield Turnover(gained, None if lost is None else lost.drop(FILE, ROW))
+            yield Turnover(gained, None if lost is None else lost.drop(LOAD))
             self.table.update(lost, gained.select(*self.columns), batch)
 
     def _contested_by(self, candidates: DataFrame) -> DataFrame:
-        place = place_in(self.order)
-        challengers = candidates.select(*self.keys, place.alias("_challenger"))
+        place, keys = place_in(self.order), self.table.keys
+        challengers = candidates.select(*keys, place.alias("_challenger"))
         beaten = place < F.col("_challenger") if self.keep_last else place > F.col("_challenger")
-        contested = likely_matches(self.table.read_located(), candidates, self.keys).join(challengers, list(self.keys))
+        contested = likely_matches(self.table.read_marked(), candidates, keys).join(challengers, keys)
         return contested.withColumn("_beaten", beaten).drop("_challenger")

@@ -2,36 +2,39 @@
 
 Overwriting a Parquet folder in place shows readers half-written data and destroys the old rows
 if the job fails. Here Spark writes every change to a new folder under `data/`, and a small
-numbered file under `commits/` then names the paths that make up the table. Until that file exists
-nothing has changed, and earlier numbers stay readable. One job at a time may fill a table, and
-compaction or erasure may run beside it: of two changes that drop the same file, the later one fails.
+numbered file under `commits/` then names the folders that make up the table. Until that file exists
+nothing has changed, and earlier numbers stay readable.
+
+An update appends too: its new rows, and a retraction of each row that they replace. Readers leave
+retracted rows out by an anti join, until compaction rewrites their partitions without them. So an
+update writes only what it changes, and what it writes is the table's change feed.
+
+One job at a time may fill a table. Compaction or erasure may run beside it.
 """
 
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from smeltlake.operators.expectations import Gate, Rule
-from smeltlake.storage.files import Folder, OwnFolder
-from smeltlake.storage.scratch import stash
+from smeltlake.storage.files import Folder, OwnFolder, file_stream
 
-APPEND, REPLACE = "append", "replace"
+APPEND, UPDATE, REPLACE, COMPACT, DELETE = "append", "update", "replace", "compact", "delete"
 COMMIT_FILE = "commits/{:010d}.json"
 HISTORY_SCHEMA = "version int, action string, committed_at timestamp, written string, counts map<string,bigint>"
 
 # Parquet has its own checksums. Hadoop's would double the number of files in a local or mounted folder.
 NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
-# Where a stored row lies; see `Table.read_located`.
-FILE, ROW = "_file", "_row"
+# Two bookkeeping columns: the folder that first brought a row, and whether the row is a retraction.
+LOAD, RETRACTS = "_load", "_retracts"
 
 
 @dataclass(frozen=True)
@@ -48,7 +51,7 @@ class Commit:
 
     Attributes:
         written: The folder that this version added.
-        paths: All written folders, or the partitions and files that are left of them.
+        paths: All written folders, or the partitions that are left of them.
         counts: What the rules counted in the rows that this version added.
     """
 
@@ -72,19 +75,26 @@ class Commit:
 class Table:
     """A stored table. Writes that name a `batch` do nothing if it was applied before.
 
-    Writes gather each partition's rows into files of a good size. With `keep_layout`, the rows'
-    own partitions and order become the files, and nothing is shuffled.
+    `keys` identify a row, and only a table that has them can be updated. Its files are sorted by
+    them, so a scan for some values of the first key skips most row groups and pages. With
+    `keep_layout`, the rows' own partitions and order become the files, and nothing is shuffled.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, partition_by: str | None = None, description: dict | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        keys: Sequence[str] = (),
+        description: dict | None = None,
     ):
         self.spark = spark
         self.partition_by = partition_by
+        self.keys = list(keys)
+        self.file_order = [partition_by, *keys] if partition_by else self.keys
         self.description = description
         self.folder = Folder(spark, path)
         self._data = Folder(spark, self.folder / "data")
-        self._file_pattern = "*/part-*" if partition_by else "part-*"
         self._written: list[OwnFolder] = []
 
     def commit(self, version: int | None = None) -> Commit:
@@ -105,28 +115,32 @@ class Table:
         """The columns of the latest version."""
         return self._schema_of(self.commit())
 
-    def read(self, version: int | None = None, files: Collection[str] | None = None) -> DataFrame:
-        """The rows of a version, or of some of its files."""
-        return self.read_located(version, files).drop(FILE, ROW)
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows of a version."""
+        return self.read_marked(version).drop(LOAD)
 
-    def read_located(self, version: int | None = None, files: Collection[str] | None = None) -> DataFrame:
-        """Rows with their file and their position in it, which is how `update` finds them again."""
+    def read_marked(self, version: int | None = None) -> DataFrame:
+        """Rows with their load, by which `update` tells them from later rows with the same keys."""
         commit = self.commit(version)
-        schema = self._schema_of(commit)
-        stored = self._load(self.spark.read.format("parquet").schema(schema), commit.paths if files is None else files)
-        return stored.select(*schema.names, _file_name("_metadata.file_path"), F.col("_metadata.row_index").alias(ROW))
+        return self._standing(commit, commit.paths)
 
-    def files(self, version: int | None = None) -> set[str]:
-        """The names of a version's data files."""
-        commit = self.commit(version)
-        return self._used_files(commit, near=commit.paths)
+    def read_entries(self, paths: Collection[str] | None = None) -> DataFrame:
+        """All that lies in the table's files, or in some written folders: retracted rows and retractions too."""
+        commit = self.commit()
+        return self._entries(commit, commit.paths if paths is None else paths)
 
     def file_sizes(self) -> DataFrame:
-        """One row per data file, with its `partition` value as text and its `size` in bytes. No file is opened."""
+        """One row per data file, with its `path`, its `partition` and its `size` in bytes. No file is opened."""
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         partition = F.regexp_extract("path", f"/{self.partition_by}=([^/]*)/[^/]*$", 1).alias("partition")
-        listed = self._load(reader, self.commit().paths)
-        return listed.select(_file_name("path"), partition, F.col("length").alias("size"))
+        return self._load(reader, self.commit().paths).select("path", partition, F.col("length").alias("size"))
+
+    @property
+    def partition(self) -> Column:
+        """A row's partition as its folder spells the date or number. It is empty if the table has no partitions."""
+        if not self.partition_by:
+            return F.lit("")
+        return F.coalesce(F.col(self.partition_by).cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__"))
 
     def history(self) -> DataFrame:
         """One row per commit, with the rule counts of the rows it brought."""
@@ -136,11 +150,11 @@ class Table:
         self, rows: DataFrame, batch: Batch | None = None, rules: Sequence[Rule] = (), keep_layout: bool = False
     ) -> None:
         """Add rows. They may bring new columns, which are null in earlier rows."""
-        self._write(APPEND, rows, batch=batch, rules=rules, keep_layout=keep_layout)
+        self._add(APPEND, rows, batch=batch, rules=rules, keep_layout=keep_layout)
 
     def replace(self, rows: DataFrame, rules: Sequence[Rule] = (), keep_layout: bool = False) -> None:
         """Replace all rows."""
-        self._write(REPLACE, rows, rules=rules, keep_layout=keep_layout)
+        self._add(REPLACE, rows, rules=rules, keep_layout=keep_layout)
 
     def update(
         self,
@@ -150,21 +164,23 @@ class Table:
         rules: Sequence[Rule] = (),
         counts: Mapping[str, int] | None = None,
     ) -> None:
-        """Swap rows taken from `read_located` for fresh ones, rewriting only the files that hold them.
+        """Swap rows taken from `read_marked` for fresh ones. `counts` are further figures for the commit."""
+        if not self.keys:
+            raise ValueError(f"{self.folder.path} has no keys, so its rows cannot be updated")
+        self._add(APPEND if stale is None else UPDATE, fresh, stale, batch, rules, counts)
 
-        `counts` are figures of the caller's own to record in the commit.
-        """
-        if not self.commit().includes(batch):
-            files, kept = self._neighbours_of(stale)
-            self._write("update", fresh, files, kept, batch, rules, counts)
-
-    def delete(self, stale: DataFrame) -> None:
-        """Take out rows taken from `read_located`."""
-        self.update(stale, self.read(files=[]))
+    def rewrite(self, action: str, partitions: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Swap whole partitions for what a function makes of their marked rows, in the layout that it gives them."""
+        start = self.commit()
+        old = {leaf for path in start.paths for leaf in self._leaves(path) if _partition_of(leaf) in partitions}
+        folder = self._new_folder(start, action)
+        self._write(change(self._standing(start, self._shortest(start.paths, old.intersection))), folder)
 
-    def rewrite(self, files: Collection[str], rows: DataFrame) -> None:
-        """Swap files for the same rows in another layout."""
-        self._write("rewrite", rows, files, keep_layout=True)
+        base = self.commit()
+        if base != start and not old <= {leaf for path in base.paths for leaf in self._leaves(path)}:
+            raise FileNotFoundError(f"another job has rewritten {self.folder.path} since it was read")
+        others = self._shortest(base.paths, lambda leaves: leaves - old)
+        self._publish(action, base, written=folder.name, paths=[*others, folder.name])
 
     def reset(self) -> None:
         """Start again without rows or applied batches. Streams that fill the table start over too."""
@@ -172,49 +188,43 @@ class Table:
         self._publish("reset", base, schema=None, paths=[], last_batches={}, reset_version=base.version + 1)
 
     def forget_earlier_versions(self) -> list[str]:
-        """Make earlier versions unreadable, and delete the unused files that this run wrote.
+        """Make earlier versions unreadable, and delete the unused folders and partitions that this run wrote.
 
-        Files of other runs are never deleted. The unused ones among them are returned, for
+        Those of other runs are never deleted. The unused ones among them are returned, for
         whoever administers the storage to remove.
         """
         base = self.commit()
         self._publish("forget", base, oldest_version=base.version + 1)
-        used = self.files()
-        for folder in self._written:
-            folder.delete_except(self._file_pattern, {name.removeprefix(f"{folder.name}/") for name in used})
-        return sorted(self._data / name for name in self._files_in(["*"]) - used)
-
-    def _write(
+        used, own = set(base.paths), {folder.name: folder for folder in self._written}
+        unused = self._shortest(self._data.names("*") - used, lambda leaves: leaves - used)
+        for path in unused:
+            if _folder_of(path) in own:
+                own[_folder_of(path)].delete(path.partition("/")[2])
+        return [self._data / path for path in unused if _folder_of(path) not in own]
+
+    def _add(
         self,
         action: str,
         fresh: DataFrame,
-        dropped_files: Collection[str] = (),
-        kept: DataFrame | None = None,
+        stale: DataFrame | None = None,
         batch: Batch | None = None,
         rules: Sequence[Rule] = (),
         counts: Mapping[str, int] | None = None,
         keep_layout: bool = False,
     ) -> None:
-        """Write fresh rows under the rules, and the `kept` rows of the dropped files as they are."""
         start = self.commit()
         if start.includes(batch):
             return
-        folder = OwnFolder(self.spark, self._data.path, f"_write={start.version + 1}-{action}")
-        self._written.append(folder)
-        if action == APPEND:
-            fresh = self._marked(fresh, folder.name)
-        gate = Gate(rules)
-        if kept is None:
-            rows = gate.apply(fresh if keep_layout else self._balanced(fresh))
-        elif rules:
-            rows = gate.apply(self._balanced(fresh)).unionByName(self._balanced(kept))
-        else:
-            rows = self._balanced(fresh.unionByName(kept))
-        rows.write.options(**NO_CHECKSUM_FILES).parquet(folder.path, partitionBy=self.partition_by)
-
-        base = self._without(self.commit(), set(dropped_files))
-        if action != REPLACE:
-            self._check_columns(base, fresh)
+        if action != REPLACE and start.schema:
+            fresh = self._fitted(fresh, self._schema_of(start))
+        folder, gate = self._new_folder(start, action), Gate(rules)
+        marked = fresh.withColumn(LOAD, F.lit(folder.name))
+        self._write(gate.apply(marked if keep_layout else self._laid_out(marked)), folder)
+        if stale is not None:
+            retractions = stale.select(*self._schema_of(start).names, LOAD, F.lit(True).alias(RETRACTS))
+            self._write(self._laid_out(retractions), folder)
+
+        base = self.commit()
         self._publish(
             action,
             base,
@@ -225,9 +235,26 @@ class Table:
             counts={**gate.verdict(), **(counts or {})},
         )
 
-    def _marked(self, rows: DataFrame, folder: str) -> DataFrame:
+    def _fitted(self, rows: DataFrame, stored: StructType) -> DataFrame:
+        offered = dict(rows.dtypes)
+        misfits = [column.name for column in stored if offered.get(column.name) != column.dataType.simpleString()]
+        if misfits:
+            raise ValueError(f"rows for {self.folder.path} lack these columns or change their type: {misfits}")
         return rows
 
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """Give each file its own range of keys, or else gather each partition. Large partitions are split."""
+        if self.keys:
+            return rows.orderBy(*self.file_order)
+        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+
+    def _new_folder(self, start: Commit, action: str) -> OwnFolder:
+        self._written.append(folder := OwnFolder(self.spark, self._data.path, f"_write={start.version + 1}-{action}"))
+        return folder
+
+    def _write(self, rows: DataFrame, folder: OwnFolder) -> None:
+        rows.write.options(**NO_CHECKSUM_FILES).parquet(folder.path, "append", self.partition_by)
+
     def _publish(self, action: str, base: Commit, **changes) -> None:
         now = datetime.now(timezone.utc).isoformat()
         blank = dataclasses.replace(base, written=None, counts={}, description=self.description)
@@ -242,66 +269,41 @@ class Table:
     def _load(self, reader: DataFrameReader, paths: Collection[str]) -> DataFrame:
         return reader.load([self._data / path for path in sorted(paths)], basePath=self._data.path)
 
-    def _balanced(self, rows: DataFrame) -> DataFrame:
-        """Bring a partition's rows together, letting Spark split large partitions and merge small ones."""
-        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+    def _entries(self, commit: Commit, paths: Collection[str]) -> DataFrame:
+        schema = self._schema_of(commit).add(LOAD, "string").add(RETRACTS, "boolean")
+        return self._load(self.spark.read.format("parquet").schema(schema), paths).select(*schema.names)
 
-    def _check_columns(self, base: Commit, rows: DataFrame) -> None:
-        stored = StructType.fromJson(base.schema) if base.schema else []
-        offered = dict(rows.dtypes)
-        misfits = [column.name for column in stored if offered.get(column.name) != column.dataType.simpleString()]
-        if misfits:
-            raise ValueError(f"rows for {self.folder.path} lack these columns or change their type: {misfits}")
+    def _standing(self, commit: Commit, paths: Collection[str]) -> DataFrame:
+        rows = self._entries(commit, paths)
+        if updates := [path for path in paths if _origin_of(path)[1] == UPDATE]:
+            retractions = self._entries(commit, updates).where(F.col(RETRACTS))
+            same_row = [rows[name].eqNullSafe(retractions[name]) for name in (*self.keys, LOAD)]
+            rows = rows.where(F.col(RETRACTS).isNull()).join(retractions, same_row, "anti")
+        return rows.drop(RETRACTS)
 
-    def _files_in(self, folders: Collection[str]) -> set[str]:
-        return {name for folder in folders for name in self._data.names(f"{folder}/{self._file_pattern}")}
+    def _leaves(self, path: str) -> set[str]:
+        """The partitions in a path. A table without partitions has one in every written folder."""
+        return self._data.names(f"{path}/*=*") if self.partition_by and "/" not in path else {path}
 
-    def _neighbours_of(self, stale: DataFrame | None) -> tuple[set[str], DataFrame | None]:
-        """The files that hold stale rows, and their other rows.
-
-        Stale positions are packed 64 to a word, which keeps the join small even if most rows are stale.
-        """
-        if stale is None:
-            return set(), None
-        word, bit = F.shiftright(ROW, 6), F.expr(f"shiftleft(1L, int({ROW} & 63))")
-        by_word = stale.groupBy(F.col(FILE).alias("_stale_file"), word.alias("_word"))
-        words = stash(by_word.agg(F.bit_or(bit).alias("_bits")))
-        files = {row[0] for row in words.select("_stale_file").distinct().collect()}
-        if not files:
-            return files, None
-        is_stale = [F.col(FILE) == F.col("_stale_file"), word == F.col("_word"), bit.bitwiseAND(F.col("_bits")) != 0]
-        return files, self.read_located(files=files).join(words, is_stale, "anti").drop(FILE, ROW)
-
-    def _used_files(self, commit: Commit, near: Collection[str]) -> set[str]:
-        """A version's files in the written folders of some paths."""
-        paths = set(commit.paths)
-        return {name for name in self._files_in(set(map(_folder_of, near))) if paths.intersection(_paths_to(name))}
-
-    def _without(self, base: Commit, files: set[str]) -> Commit:
-        """Drop files from a version. Their folders give way to the whole partitions and the files left in them."""
-        neighbours = self._used_files(base, near=files)
-        if not files <= neighbours:
-            raise FileNotFoundError(f"another writer has changed {self.folder.path} since it was read")
-        broken = {path for name in files for path in _paths_to(name)}
-        intact = set(base.paths) - broken
-        loose = (_paths_to(name) for name in neighbours - files if not intact.intersection(_paths_to(name)))
-        remains = {next(path for path in way if path not in broken) for way in loose}
-        return dataclasses.replace(base, paths=sorted(intact | remains))
+    def _shortest(self, paths: Collection[str], choose: Callable[[set[str]], set[str]]) -> list[str]:
+        """The chosen partitions of some paths. A path stands for its partitions if all are chosen."""
+        found = []
+        for path in sorted(paths):
+            leaves = self._leaves(path)
+            found += [path] if leaves and choose(leaves) == leaves else sorted(choose(leaves))
+        return found
 
 
 class LogTable(Table):
-    """An append-only table that streams can follow.
+    """An append-only table that streams can follow. An append may leave out columns, which are then null.
 
-    Each row carries the name of the folder that it was appended in. Followers look their rows up
-    in the current files, so compaction repeats nothing and erased rows never come back.
+    Followers look their rows up by load in the current files, so compaction repeats nothing and
+    erased rows never come back.
     """
 
-    LOAD = "load_id"
-
     def commit_stream(self, commits_per_batch: int) -> DataFrame:
         """The table's history as a stream."""
-        reader = self.spark.readStream.schema(HISTORY_SCHEMA).option("maxFilesPerTrigger", commits_per_batch)
-        return reader.json(self.folder.make("commits"))
+        return file_stream(self.spark, commits_per_batch).schema(HISTORY_SCHEMA).json(self.folder.make("commits"))
 
     def appended_in(self, folders: Sequence[str]) -> DataFrame:
         """The rows that were appended in some folders and are still in the table."""
@@ -311,27 +313,24 @@ class LogTable(Table):
             version, action = _origin_of(path)
             return _folder_of(path) in folders or (action != APPEND and version > oldest)
 
-        rows = self.read(files=list(filter(may_hold_them, self.commit().paths)))
-        return rows.where(F.col(self.LOAD).isin(*folders)).drop(self.LOAD)
-
-    def _marked(self, rows: DataFrame, folder: str) -> DataFrame:
-        return rows.withColumn(self.LOAD, F.lit(folder))
-
+        rows = self.read_entries(list(filter(may_hold_them, self.commit().paths)))
+        return rows.where(F.col(LOAD).isin(*folders)).drop(LOAD, RETRACTS)
 
-def _file_name(path: str) -> Column:
-    return F.substring_index(path, "/data/", -1).alias(FILE)
+    def _fitted(self, rows: DataFrame, stored: StructType) -> DataFrame:
+        absent = (column for column in stored if column.name not in rows.columns)
+        nulls = {column.name: F.lit(None).cast(column.dataType) for column in absent}
+        return super()._fitted(rows.withColumns(nulls), stored)
 
 
 def _folder_of(path: str) -> str:
     return path.partition("/")[0]
 
 
+def _partition_of(path: str) -> str:
+    return path.partition("/")[2].partition("=")[2]
+
+
 def _origin_of(path: str) -> tuple[int, str]:
     """The version that was next when a path's write began, and the action of that write."""
     version, action, _ = _folder_of(path).removeprefix("_write=").split("-")
     return int(version), action
-
-
-def _paths_to(name: str) -> list[str]:
-    """A file's written folder, its partition if it has one, and the file itself."""
-    return list(accumulate(name.split("/"), "{}/{}".format))

@@ -9,12 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from smeltlake.bronze import rows as bronze
 from smeltlake.catalog import RAW_EVENTS, VALID_EVENT_TYPE
 from smeltlake.functions import casts
-from smeltlake.operators.key_filter import likely_matches
 from smeltlake.operators.skew import lookup_in_stored
 from smeltlake.silver.events import seen_events
 from smeltlake.sources.archive import Archive
 from smeltlake.storage.lake import Dataset, Lake
-from smeltlake.storage.merge import Turnover, stored_rows
+from smeltlake.storage.merge import Turnover, likely_matches, stored_rows
 from smeltlake.storage.scratch import cached, stash
 from smeltlake.storage.table import Batch, Table
 from smeltlake.streaming import runner
@@ -23,8 +22,12 @@ CUSTOMER = ["customer_id"]
 SESSION = ["customer_id", "session_id"]
 REMEMBERED = (*SESSION, "event_type", "event_timestamp")
 
-LIVE_ACTIVITY = Dataset("gold", "live_customer_activity", "Events, sessions and purchases per customer.")
-SEEN_SESSIONS = Dataset("gold", "live_customer_activity_sessions", "The sessions that the totals have counted.")
+LIVE_ACTIVITY = Dataset(
+    "gold", "live_customer_activity", "Events, sessions and purchases per customer.", keys=tuple(CUSTOMER)
+)
+SEEN_SESSIONS = Dataset(
+    "gold", "live_customer_activity_sessions", "The sessions that the totals have counted.", keys=tuple(SESSION)
+)
 
 
 def start_live_activity(lake: Lake, raw: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -68,7 +71,7 @@ def _add_events(lake: Lake, events: DataFrame, recounted: DataFrame | None, batc
         added = _customer_totals(sessions.withColumn("total_sessions", F.col("is_new").cast("bigint")))
         stale = stored_rows(totals, added, CUSTOMER)
         if recounted is not None:
-            stale = stale.unionByName(stored_rows(totals, recounted, CUSTOMER))
+            stale = stale.unionByName(stored_rows(totals, recounted, CUSTOMER)).distinct()
         fresh = added if stale is None else _customer_totals(added.unionByName(still_valid(stale)[added.columns]))
         totals.update(stale, fresh, batch)
         forgotten = None if recounted is None else stored_rows(counted_sessions, recounted, CUSTOMER)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,7 +13,6 @@ from pyspark.sql.streaming import StreamingQuery
 from smeltlake.bronze import rows as bronze
 from smeltlake.catalog import RAW_EVENTS, VALID_EVENT_TYPE
 from smeltlake.functions import casts
-from smeltlake.operators.key_filter import with_keys_of
 from smeltlake.sources.archive import Archive
 from smeltlake.sources.feeds import LANDING_EVENTS
 from smeltlake.storage.lake import Dataset, Lake
@@ -29,6 +27,7 @@ LATEST_EVENTS = Dataset(
     "silver",
     "latest_events",
     "The copy of each event with the latest client time. Invalid winners stay hidden, to keep older copies out.",
+    keys=("event_id",),
     visible=VALID_EVENT_TYPE.condition,
 )
 RECENTLY_UNIQUE_EVENTS = Dataset("silver", "recently_unique_events", "Events without the copies that soon followed.")
@@ -49,7 +48,7 @@ def start_latest_events(lake: Lake, raw: DataFrame, every: str | None = None) ->
     table = lake.table(LATEST_EVENTS)
 
     def apply(copies: DataFrame, batch: Batch) -> None:
-        fold(table, copies, partial(with_keys_of, keys=["event_id"]), latest_copies, batch)
+        fold(table, copies, latest_copies, batch)
 
     copies = raw.select(
         "event_id",
@@ -97,9 +96,9 @@ def events_dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read(LATEST_EVENTS)
 
 
-def events_dedup_bounded_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def events_dedup_bounded_state(spark: SparkSession, data_dir: str, days_per_batch: int = 7) -> DataFrame:
     """Replay the archived events in landing order with a memory of 48 hours, and return what was emitted."""
     lake = Lake.scratch(spark)
-    for records in Archive(spark, data_dir).replay(LANDING_EVENTS, EMITTED_COLUMNS):
-        start_bounded_dedup(lake, bronze.accept(records, RAW_EVENTS)).awaitTermination()
+    records = Archive(spark, data_dir).replay(LANDING_EVENTS, EMITTED_COLUMNS, days_per_batch)
+    start_bounded_dedup(lake, bronze.accept(records, RAW_EVENTS)).awaitTermination()
     return lake.read(RECENTLY_UNIQUE_EVENTS)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from smeltlake.silver.messages import message_stream
 from smeltlake.sources.archive import Archive
 from smeltlake.storage.lake import Dataset, Lake
-from smeltlake.storage.merge import upsert
+from smeltlake.storage.merge import fold
 from smeltlake.storage.table import Batch
 from smeltlake.streaming import runner
 
@@ -17,36 +17,55 @@ WINDOW_LENGTH = "1 hour"
 WINDOW_STEP = "15 minutes"
 SLOW_MS = 5000
 
-LATENCY_WINDOWS = Dataset("gold", "latency_windows", "Traffic and latency per action and sliding hour.")
+WINDOW_KEYS = ("window_start", "window_end", "action")
+SUMS = ("event_count", "slow_count", "negative_count", "timed_count", "total_latency_ms")
+
+LATENCY_WINDOWS = Dataset(
+    "gold",
+    "latency_windows",
+    "Traffic and latency per action and sliding hour.",
+    keys=WINDOW_KEYS,
+    hidden=("timed_count", "total_latency_ms"),
+)
 
 
 def latency_windows(events: DataFrame) -> DataFrame:
-    """One row per window and action of real-time events, in a batch or a stream."""
+    """One row per window and action of some real-time events."""
     latency = F.col("latency_ms")
-    windows = events.groupBy(F.window("arrival_timestamp", WINDOW_LENGTH, WINDOW_STEP), "action").agg(
-        F.count("*").alias("event_count"),
-        F.count_if(latency > SLOW_MS).alias("slow_count"),
-        F.count_if(latency < 0).alias("negative_count"),
-        F.min(latency).alias("min_latency_ms"),
-        F.avg(latency).alias("avg_latency_ms"),
-        F.max(latency).alias("max_latency_ms"),
+    parts = events.withColumn("window", F.window("arrival_timestamp", WINDOW_LENGTH, WINDOW_STEP)).withColumns(
+        {
+            "window_start": F.col("window.start"),
+            "window_end": F.col("window.end"),
+            "event_count": F.lit(1),
+            "slow_count": F.when(latency > SLOW_MS, 1).otherwise(0),
+            "negative_count": F.when(latency < 0, 1).otherwise(0),
+            "timed_count": latency.isNotNull().cast("int"),
+            "total_latency_ms": latency.cast("decimal(28,0)"),
+            "min_latency_ms": latency,
+            "max_latency_ms": latency,
+        }
     )
-    bounds = F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")
-    return windows.select(*bounds, "*").drop("window")
+    return combine_windows(parts)
 
 
-def start_latency_windows(lake: Lake, events: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Upsert the windows that each batch changes.
+def combine_windows(parts: DataFrame) -> DataFrame:
+    """Add up the rows that describe parts of the same window and action."""
+    return parts.groupBy(*WINDOW_KEYS).agg(
+        *(F.sum(name).alias(name) for name in SUMS),
+        F.min("min_latency_ms").alias("min_latency_ms"),
+        F.try_divide(F.sum("total_latency_ms").cast("double"), F.sum("timed_count")).alias("avg_latency_ms"),
+        F.max("max_latency_ms").alias("max_latency_ms"),
+    )
 
-    There is no watermark, so a late row always counts. The state is one small row per window and
-    action, and does not grow with the traffic.
-    """
+
+def start_latency_windows(lake: Lake, events: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Fold each batch into the stored windows. The stream itself keeps no state, and a late row always counts."""
     table = lake.table(LATENCY_WINDOWS)
 
-    def store(windows: DataFrame, batch: Batch) -> None:
-        upsert(table, windows, ["window_start", "action"], batch)
+    def store(rows: DataFrame, batch: Batch) -> None:
+        fold(table, latency_windows(rows), combine_windows, batch)
 
-    return runner.start_stateful(latency_windows(events), table, store, every, mode="update")
+    return runner.start(events.select("arrival_timestamp", "action", "latency_ms"), table, store, every)
 
 
 def stream_latency_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ matches again only the purchases that it can have changed, without forming any p
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +17,7 @@ from smeltlake.bronze import rows as bronze
 from smeltlake.catalog import RAW_CDC_ORDERS, RAW_EVENTS
 from smeltlake.functions import casts, utc
 from smeltlake.operators import running
-from smeltlake.operators.key_filter import with_keys_of
+from smeltlake.operators.ranges import covering_ranges
 from smeltlake.operators.skew import find_hot_keys
 from smeltlake.session import union_all
 from smeltlake.silver.events import seen_events
@@ -32,8 +34,18 @@ PURCHASE_COLUMNS = ("event_id", "customer_id", "event_timestamp")
 EVENT_COLUMNS = (*PURCHASE_COLUMNS, "event_type", *bronze.ARRIVAL_ORDER)
 PLACEMENT_COLUMNS = ("order_id", "customer_id", "created_at")
 
-PURCHASE_MATCHES = Dataset("gold", "purchase_matches", "Each purchase event with the orders placed around it.")
-PLACEMENTS = Dataset("gold", "purchase_matches_placements", "When each order was placed, and by whom.")
+PURCHASE_MATCHES = Dataset(
+    "gold",
+    "purchase_matches",
+    "Each purchase event with the orders placed around it.",
+    keys=("event_timestamp", "event_id"),
+)
+PLACEMENTS = Dataset(
+    "gold",
+    "purchase_matches_placements",
+    "When each order was placed, and by whom.",
+    keys=("created_at", "order_id", "customer_id"),
+)
 
 
 def match_purchases(purchases: DataFrame, placements: DataFrame) -> DataFrame:
@@ -104,7 +116,7 @@ def _match_again(matches: Table, turnover: Turnover, placed: DataFrame, placemen
     purchases = purchases.withColumn("event_timestamp", casts.to_instant("event_timestamp")).select(*PURCHASE_COLUMNS)
     stale = None
     if matches.exists():
-        stale = reached = stash(_near(matches.read_located(), "event_timestamp", placed, "created_at"))
+        stale = reached = stash(_near(matches.read_marked(), "event_timestamp", placed, "created_at"))
         if turnover.lost is not None:
             stale = reached.unionByName(stored_rows(matches, turnover.lost, ["event_id"]))
             reached = reached.join(turnover.lost, "event_id", "anti")
@@ -114,11 +126,16 @@ def _match_again(matches: Table, turnover: Turnover, placed: DataFrame, placemen
 
 
 def _near(rows: DataFrame, time: str, others: DataFrame, other_time: str) -> DataFrame:
-    """The rows in the same time slot as one of their customer's other rows, or in the slot next to it."""
+    """The stored rows within the tolerance of one of their customer's other rows, and a few more.
+
+    Both tables are sorted by time, so the scan skips what lies far from the batch's times.
+    """
     slot = utc.slot(other_time, TOLERANCE_MINUTES)
     slots = others.select("customer_id", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")).distinct()
-    slotted = rows.withColumn("slot", utc.slot(time, TOLERANCE_MINUTES))
-    return with_keys_of(slotted, stash(slots), ["customer_id", "slot"]).drop("slot")
+    margin = F.lit(timedelta(minutes=TOLERANCE_MINUTES))
+    in_time = covering_ranges(others.select(F.col(other_time).alias(time)), time, margin)
+    slotted = rows.where(in_time).withColumn("slot", utc.slot(time, TOLERANCE_MINUTES))
+    return slotted.join(slots, ["customer_id", "slot"], "semi").drop("slot")
 
 
 def stream_purchase_order_match(spark: SparkSession, data_dir: str) -> DataFrame:

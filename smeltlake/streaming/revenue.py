@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from smeltlake.bronze import rows as bronze
 from smeltlake.catalog import RAW_CDC_ORDERS
 from smeltlake.functions import utc
 from smeltlake.gold import order_ledger
-from smeltlake.operators.key_filter import with_keys_of
 from smeltlake.silver.orders import ORDER_LOG
 from smeltlake.sources.archive import Archive
 from smeltlake.storage.lake import Dataset, Lake
@@ -27,9 +25,12 @@ LIVE_REVENUE = Dataset(
     "live_daily_revenue",
     "Orders, units and revenue per order date and status.",
     partition_by="order_date",
-    hidden=order_ledger.BALANCES,
+    keys=GROUP,
+    hidden=("balances",),
+)
+LAST_CHANGES = Dataset(
+    "gold", "live_daily_revenue_orders", "The change by which each order counts in the totals.", keys=ORDER_LOG.keys
 )
-LAST_CHANGES = Dataset("gold", "live_daily_revenue_orders", "The change by which each order counts in the totals.")
 
 
 def start_live_revenue(lake: Lake, changes: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -39,15 +40,17 @@ def start_live_revenue(lake: Lake, changes: DataFrame, every: str | None = None)
     touches only the days that it alters and never adds up a day's orders again.
     """
     totals = lake.table(LIVE_REVENUE)
-    last_changes = Winners(lake.table(LAST_CHANGES), ORDER_LOG.keys, ORDER_LOG.order, REMEMBERED, keep_last=True)
+    last_changes = Winners(lake.table(LAST_CHANGES), ORDER_LOG.order, REMEMBERED, keep_last=True)
 
-    def settle(entries: DataFrame) -> DataFrame:
-        return order_ledger.with_figures(order_ledger.add_up(entries, GROUP), revenue_name="total_revenue")
+    def combine(days: DataFrame) -> DataFrame:
+        balances = order_ledger.add_up(days.select(*GROUP, F.inline("balances")), GROUP)
+        return order_ledger.figures(balances, GROUP, "total_revenue")
 
     def apply(rows: DataFrame, batch: Batch) -> None:
         with last_changes.advance(rows, batch) as turnover:
             entries = order_ledger.entries(turnover.signed().where(~ORDER_LOG.is_delete), GROUP)
-            fold(totals, order_ledger.add_up(entries, GROUP), partial(with_keys_of, keys=GROUP), settle, batch)
+            moves = F.array(F.struct("band", *order_ledger.BALANCES)).alias("balances")
+            fold(totals, order_ledger.add_up(entries, GROUP).select(*GROUP, moves), combine, batch)
 
     dated = ORDER_LOG.sequenced(changes).withColumn("order_date", utc.day("created_at"))
     return runner.start(dated.select(*REMEMBERED), totals, apply, every, side_tables=[last_changes.table])

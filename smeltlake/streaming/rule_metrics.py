@@ -16,7 +16,11 @@ from smeltlake.storage.table import Batch
 from smeltlake.streaming import runner
 
 MONITORED_EVENTS = Dataset(
-    "silver", "monitored_events", "Silver events written by the monitored stream.", SILVER_EVENTS.partition_by
+    "silver",
+    "monitored_events",
+    "Silver events written by the monitored stream.",
+    SILVER_EVENTS.partition_by,
+    SILVER_EVENTS.keys,
 )
 EVENT_RULE_LOG = Dataset("quality", "event_rule_log", "What each batch added to the rule counts of each ingest day.")
 

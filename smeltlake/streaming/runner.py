@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from smeltlake.maintenance.compaction import compact
@@ -23,7 +24,6 @@ def start(
     target: Table,
     job: BatchJob | None = None,
     every: str | None = None,
-    mode: str = "append",
     side_tables: Sequence[Table] = (),
 ) -> StreamingQuery:
     """Run a job on every micro-batch of a stream; by default it appends the rows to the target.
@@ -42,24 +42,33 @@ def start(
 
     def run_batch(rows: DataFrame, number: int) -> None:
         with scratch_scope():
-            (job or target.append)(rows, Batch(writer, number))
+            (job or target.append)(_numbered(rows, number), Batch(writer, number))
         if (number + 1) % BATCHES_PER_COMPACTION == 0:
             for table in filter(Table.exists, (target, *side_tables)):
                 compact(table)
 
     return (
         stream.writeStream.foreachBatch(run_batch)
-        .outputMode(mode)
         .option("checkpointLocation", target.folder / f"checkpoints/{writer}")
         .trigger(**trigger)
         .start()
     )
 
 
-def start_stateful(
-    stream: DataFrame, target: Table, job: BatchJob | None = None, every: str | None = None, mode: str = "append"
-) -> StreamingQuery:
-    """Like `start`, for a stream that keeps state in Spark.
+def _numbered(rows: DataFrame, batch_number: int) -> DataFrame:
+    """Give records without an `arrival_no` one that grows with their position in their file. A stream can't.
+
+    A task numbers its rows as it reads them, and the parts of a large file go to tasks in their
+    order. The batch's number comes first, for files that landed at the same instant.
+    """
+    if "arrival_no" not in rows.columns:
+        return rows
+    position = F.monotonically_increasing_id() + ((batch_number % 4096) << 51)
+    return rows.withColumn("arrival_no", F.coalesce("arrival_no", position))
+
+
+def start_stateful(stream: DataFrame, target: Table, every: str | None = None) -> StreamingQuery:
+    """Append a stream that keeps state in Spark to the target.
 
     Spark saves a batch's state while its rows are computed, so a replayed batch is computed in
     full even though the target has it already.
@@ -69,9 +78,9 @@ def start_stateful(
         if target.commit().includes(batch):
             rows.write.format("noop").mode("append").save()
         else:
-            (job or target.append)(rows, batch)
+            target.append(rows, batch)
 
-    return start(stream, target, run_or_discard, every, mode)
+    return start(stream, target, run_or_discard, every)
 
 
 def follow(

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from smeltlake.functions import utc
-from smeltlake.operators.key_filter import likely_matches
 from smeltlake.silver.messages import message_stream
 from smeltlake.sources.archive import Archive
 from smeltlake.storage.lake import Dataset, Lake
@@ -20,10 +19,14 @@ from smeltlake.storage.table import Batch
 from smeltlake.streaming import runner
 
 IDLE_MINUTES = 30
-RECORD_KEY = ["partition_key", "sequence_number"]
+RECORD_KEY = ("sequence_number", "partition_key")
 
-USER_SESSIONS = Dataset("gold", "user_sessions", "One row per session of a user, open sessions included.")
-SEEN_RECORDS = Dataset("gold", "user_sessions_records", "The stream records that the sessions have counted.")
+USER_SESSIONS = Dataset(
+    "gold", "user_sessions", "One row per session of a user, open sessions included.", keys=("session_end", "user_id")
+)
+SEEN_RECORDS = Dataset(
+    "gold", "user_sessions_records", "The stream records that the sessions have counted.", keys=RECORD_KEY
+)
 
 
 def session_pieces(events: DataFrame) -> DataFrame:
@@ -60,8 +63,8 @@ def start_user_sessions(lake: Lake, events: DataFrame, every: str | None = None)
     sessions, seen = lake.table(USER_SESSIONS), lake.table(SEEN_RECORDS)
 
     def apply(rows: DataFrame, batch: Batch) -> None:
-        with unseen_rows(seen, rows, RECORD_KEY) as unseen:
-            fold(sessions, session_pieces(unseen), _within_reach, join_pieces, batch)
+        with unseen_rows(seen, rows) as unseen:
+            fold(sessions, session_pieces(unseen), join_pieces, batch, _within_reach)
             seen.append(unseen.select(*RECORD_KEY), batch)
 
     records = events.select(*RECORD_KEY, "user_id", "action", "arrival_timestamp")
@@ -73,9 +76,12 @@ def _is_close(end: Column, next_start: Column) -> Column:
 
 
 def _within_reach(stored: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The table is sorted by the sessions' ends, so the scan skips those that ended before the batch."""
+    earliest = pieces.agg(F.unix_micros(F.min("session_start")) - IDLE_MINUTES * utc.MICROS_PER_MINUTE).first()[0]
+    recent = stored.where(F.col("session_end") >= F.timestamp_micros(F.lit(earliest)))
     spans = pieces.groupBy("user_id").agg(F.min("session_start").alias("first"), F.max("session_end").alias("last"))
     touches = _is_close(F.col("session_end"), F.col("first")) & _is_close(F.col("last"), F.col("session_start"))
-    return likely_matches(stored, pieces, ["user_id"]).join(spans, "user_id").where(touches)
+    return recent.join(spans, "user_id").where(touches)
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

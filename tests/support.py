@@ -6,6 +6,7 @@ import math
 from collections.abc import Iterable
 from datetime import datetime, timezone
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pandas as pd
@@ -13,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from smeltlake.specs import SqlSpecs
+from smeltlake.storage.table import Table
 
 SPECS = SqlSpecs()
 
@@ -78,6 +80,11 @@ def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     assert_same_rows(found, expected)
 
 
+def files_of(table: Table) -> set[str]:
+    """The paths of a table's data files."""
+    return {urlparse(row.path).path for row in table.file_sizes().collect()}
+
+
 def executed_plan(frame: DataFrame) -> str:
     """The physical plan as text."""
     return frame._jdf.queryExecution().executedPlan().toString()

@@ -18,9 +18,20 @@ from smeltlake.bronze.backfill import drain_backlog
 from smeltlake.bronze.csv_exports import BRANCH_COLUMNS, csv_header_drift_ingest
 from smeltlake.bronze.ingest import start_file_ingest
 from smeltlake.bronze.json_lines import REJECTED_LINES, enforce_schema
-from smeltlake.bronze.schema_inference import PARTNER_SCHEMA, csv_schema_inference, stored_or_inferred
+from smeltlake.bronze.schema_inference import (
+    PARTNER_SCHEMA,
+    csv_schema_inference,
+    infer_json_schema,
+    stored_or_inferred,
+)
 from smeltlake.plans.bronze_zone import run_bronze
-from smeltlake.quality.gates import FAILED_FILES, load_whole_files, load_with_quarantine, quarantine_of
+from smeltlake.quality.gates import (
+    failed_files_of,
+    load_whole_files,
+    load_with_quarantine,
+    order_file_report,
+    quarantine_of,
+)
 from smeltlake.quality.repair import order_repairs, replay_quarantine
 from smeltlake.session import small_frame
 from smeltlake.sources.archive import Archive
@@ -28,7 +39,7 @@ from smeltlake.sources.bus import from_kafka
 from smeltlake.sources.feeds import CDC_ORDERS
 from smeltlake.storage.lake import Lake
 from smeltlake.storage.table import Batch
-from tests.support import assert_same_rows, records, rows
+from tests.support import assert_same_rows, files_of, records, rows
 
 # All events, customers and broken lines in this file are made up for the tests.
 
@@ -53,9 +64,8 @@ def test_each_file_is_read_once_with_the_schema_of_the_first_run(lake):
     for _ in range(2):
         start_file_ingest(Lake(lake.spark, lake.root), catalog.RAW_EVENTS).awaitTermination()
     stored = lake.read(catalog.RAW_EVENTS)
-    assert "added_later" not in stored.columns
-    found = stored.selectExpr("event_id", "app", "substring_index(source_file, '/', -1) AS file")
-    assert_same_rows(found, [("007", 3, "first.json"), ("007", 4, "second.json")])
+    found = stored.selectExpr("event_id", "app", "rescued.added_later", "substring_index(source_file, '/', -1) AS file")
+    assert_same_rows(found, [("007", 3, None, "first.json"), ("007", 4, "true", "second.json")])
 
 
 def test_a_continuous_ingest_takes_csv_values_exactly_as_they_arrive(lake):
@@ -133,6 +143,11 @@ def test_branch_columns_get_the_narrowest_type_that_fits(spark, odd_dir):
     assert_same_rows(csv_schema_inference(spark, odd_dir), expected)
 
 
+def test_a_dotted_name_and_a_nested_field_are_one_path(spark):
+    lines = small_frame(spark, [['{"a.b": 1, "a": {"b": "x"}}'], ['{"a.b": 2}']], "line_text string")
+    assert_same_rows(infer_json_schema(lines), [("a", "struct", 1), ("a.b", "string", 2)])
+
+
 def test_a_stored_schema_is_not_inferred_again(lake):
     stored_or_inferred(lake, PARTNER_SCHEMA, lambda: lake.spark.range(1))
     again = stored_or_inferred(Lake(lake.spark, lake.root), PARTNER_SCHEMA, lambda: pytest.fail("inferred twice"))
@@ -144,11 +159,12 @@ def test_a_new_field_widens_the_table_without_touching_earlier_files(lake):
         restarted = Lake(lake.spark, lake.root)
         lines = small_frame(lake.spark, [[line]], "line_text string")
         schema_evolution.append_delivery(restarted, lines, date(2024, 1, day))
-        return restarted.table(schema_evolution.EVOLVING_EVENTS).files()
+        return files_of(restarted.table(schema_evolution.EVOLVING_EVENTS))
 
-    assert deliver(1, event("a", event_value=1)) < deliver(2, event("b", event_value="one", tags=[]))
-    stored = lake.read(schema_evolution.EVOLVING_EVENTS).selectExpr("to_json(event_value)", "to_json(tags)")
-    assert_same_rows(stored, [("1", None), ('"one"', "[]")])
+    assert deliver(1, event("a", event_value=1, load_id=7)) < deliver(2, event("b", event_value="one", tags=[]))
+    values = "to_json(event_value)", "to_json(tags)", "load_id::int"
+    stored = lake.read(schema_evolution.EVOLVING_EVENTS).selectExpr(*values)
+    assert_same_rows(stored, [("1", None, 7), ('"one"', "[]", None)])
 
 
 def test_the_lines_of_a_rejected_file_are_set_aside_unchanged(lake):
@@ -158,8 +174,11 @@ def test_the_lines_of_a_rejected_file_are_set_aside_unchanged(lake):
 
 
 def test_each_failed_order_file_is_recorded_with_its_first_bad_record(lake, odd_dir):
-    report = load_whole_files(lake, Archive(lake.spark, odd_dir).read(CDC_ORDERS)).where("outcome = 'failed'")
-    recorded = lake.read(FAILED_FILES).where("failed_rules <> ''").select("source_file", "arrival_no")
+    sent = Archive(lake.spark, odd_dir).read(CDC_ORDERS)
+    load_whole_files(lake, sent)
+    report = order_file_report(lake, sent).where("outcome = 'failed'")
+    failures = lake.read(failed_files_of(catalog.RAW_CDC_ORDERS))
+    recorded = failures.where("failed_rules <> ''").select("source_file", "arrival_no")
     assert_same_rows(recorded, report.select("source_file", "first_bad_arrival_no"))
 
 

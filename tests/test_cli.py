@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from datetime import date, datetime, timezone
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -13,7 +14,7 @@ import pytest
 from smeltlake import catalog
 from smeltlake.cli import main
 from smeltlake.features.backfill import FEATURE_HISTORY
-from smeltlake.governance.erasure import ERASURE_AUDIT, FILES_TO_DELETE, customer_tables
+from smeltlake.governance.erasure import ERASURE_AUDIT, FILES_TO_DELETE, IncompleteErasureError, customer_tables
 from smeltlake.ml import churn
 from smeltlake.ml.scoring import CUSTOMER_SCORES
 from smeltlake.ml.store import load_model
@@ -21,7 +22,7 @@ from smeltlake.plans.live import LIVE_JOBS
 from smeltlake.plans.reports import REPORTS
 from smeltlake.quality.profiles import QUALITY_REPORT
 from smeltlake.storage.lake import Lake
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, files_of, rows
 
 # All customers and their contact data are made up for the tests.
 CUSTOMERS = """customer_id,email,phone,ssn,date_of_birth,signup_date,age,lifetime_value,country
@@ -56,6 +57,24 @@ MESSAGE = {
     "data": b'{"user_id": "ann", "action": "view"}',
 }
 
+# A figure of each report, worked out by hand.
+REPORT_FIGURES = {
+    "segment_summary": ("sum(churned_revenue)", 100),
+    "cohort_retention": ("sum(revenue)", 1100),
+    "top_products": ("count(*)", 0),
+    "order_book": ("max(revenue)", 1100),
+    "status_transitions": ("count(*)", 0),
+    "trailing_buyers": ("count(*)", 2),
+    "daily_sessions": ("count(*)", 1),
+    "latency_percentiles": ("count(*)", 0),
+    "class_balance": ("max(customer_count)", 1),
+    "silver_profile": ("max(row_count)", 3),
+    "cast_failures": ("count(*)", 7),
+    "irregular_orders": ("max(order_id)", "o1"),
+    "resent_events": ("max(event_id)", "e1"),
+    "landing_delays": ("count(*)", 2),
+}
+
 
 def run(lake: Lake, *arguments: str) -> None:
     main(["--root", lake.root, *arguments])
@@ -117,7 +136,7 @@ def test_reruns_a_full_refresh_and_maintenance_change_no_result(shop):
         (["identities"], "bob"),
         (["rule-counts"], "valid_email_format"),
         (["sql", "SELECT sum(total_revenue) FROM gold_daily_revenue"], "1100.0"),
-        (["changes", "silver_customers", "--since", "1", "--keys", "customer_id"], "change_type"),
+        (["fields", "raw_customers"], "ssn           |2         |1 "),
     ],
     ids=lambda value: value[0] if isinstance(value, list) else "",
 )
@@ -130,33 +149,46 @@ def test_reports_are_printed(shop, capsys, arguments, shown):
 def test_every_report_runs_on_the_stored_tables(shop, concurrently, name):
     def check(name: str) -> None:
         run(shop, "report", name, "--run-date", "2025-01-01")
-        assert shop.dataset(name).zone == "reports"
+        figure, expected = REPORT_FIGURES[name]
+        assert shop.read(shop.dataset(name)).selectExpr(figure).first()[0] == expected
 
     concurrently(check)
 
 
+def test_changes_between_versions_and_the_feed_of_commits_are_printed(shop, capsys):
+    before = shop.table(catalog.GOLD_CUSTOMER_360).commit().version
+    run(shop, "gold", "--run-date", "2025-01-02")
+    capsys.readouterr()
+    run(shop, "changes", "gold_customer_360", "--since", str(before), "--keys", "customer_id")
+    assert capsys.readouterr().out.count("update_postimage") == 2
+    run(shop, "feed", "silver_orders", "--first", str(shop.table(catalog.SILVER_ORDERS).commit().version))
+    assert capsys.readouterr().out.count("insert") == len(CHANGES)
+
+
 def test_a_rerun_replaces_only_its_own_quality_report(shop, capsys):
     for zone in ("bronze", "silver", "bronze"):
         run(shop, "quality-report", zone, "--run-date", "2025-01-01")
     assert "ann@mail.test" not in capsys.readouterr().out
     sizes = dict(rows(shop.read(QUALITY_REPORT).groupBy("zone").count()))
-    assert sizes.keys() == {"bronze", "silver"} and sizes["bronze"] == 30
+    assert sizes.keys() == {"bronze", "silver"} and sizes["bronze"] == 32
 
 
 def test_a_rerun_replaces_only_its_own_feature_date(shop):
     run(shop, "backfill-features", "2100-01-01", "2100-02-01")
-    january = {name for name in shop.table(FEATURE_HISTORY).files() if "2100-01-01" in name}
+    january = {name for name in files_of(shop.table(FEATURE_HISTORY)) if "2100-01-01" in name}
     run(shop, "backfill-features", "2100-02-01")
-    assert january < shop.table(FEATURE_HISTORY).files()
+    assert january < files_of(shop.table(FEATURE_HISTORY))
     sizes = shop.read(FEATURE_HISTORY).groupBy("feature_date").count()
     assert_same_rows(sizes, [(date(2100, 1, 1), 2), (date(2100, 2, 1), 2)])
 
 
-def test_two_customers_give_a_model_that_scores_but_is_not_staged(shop, monkeypatch):
+def test_two_customers_give_a_model_that_scores_only_when_it_is_named(shop, monkeypatch):
     monkeypatch.setattr(churn, "STANDARD", churn.Recipe(trees=2))
     run(shop, "train")
-    run(shop, "score")
-    assert load_model(shop, churn.STANDARD.name).card["stage"] == "None"
+    with pytest.raises(LookupError, match="passed the gate"):
+        run(shop, "score")
+    run(shop, "score", "--version", "1")
+    assert load_model(shop, churn.STANDARD.name, 1).card["stage"] == "None"
     scores = shop.read(CUSTOMER_SCORES).where("churn_probability BETWEEN 0 AND 1")
     assert_same_rows(scores.select("customer_id", "model_version"), [("ann", 1), ("bob", 1)])
 
@@ -168,24 +200,29 @@ def test_a_backfill_skips_the_files_of_the_regular_ingest(shop):
 
 def test_expiring_names_the_files_of_earlier_versions_and_deletes_none(shop, capsys):
     table = shop.table(catalog.GOLD_DAILY_REVENUE)
-    earlier = table.files()
+    earlier = files_of(table)
     table.replace(table.read())
     run(shop, "expire", "gold_daily_revenue")
     printed = capsys.readouterr().out.splitlines()
-    names = {path.rpartition("/data/")[2] for path in printed}
-    assert earlier <= names and not names & table.files()
-    assert all(Path(path).exists() for path in printed)
+    named = {str(file) for folder in printed for file in Path(folder).rglob("part-*")}
+    assert earlier <= named and not named & files_of(table)
 
 
-def test_an_erasure_reaches_the_side_tables_and_lists_the_old_files(spark, tmp_path):
+def test_an_erasure_reaches_the_side_tables_and_is_incomplete_until_the_old_folders_are_gone(spark, tmp_path):
     lake = open_shop(spark, tmp_path / "shop")
     run(lake, "live", *LIVE_JOBS, "--stream", lake.path("stream"))
     pq.write_table(pa.table({"customer_id": ["ann"]}), tmp_path / "requests.parquet")
-    run(lake, "erase", str(tmp_path / "requests.parquet"))
+    with pytest.raises(IncompleteErasureError):
+        run(lake, "erase", str(tmp_path / "requests.parquet"))
 
     tables = customer_tables(lake)
     assert {"orders_copy", "user_sessions", "raw_branch_customers"} <= {dataset.name for dataset in tables}
-    assert lake.read(ERASURE_AUDIT).where("customers_erased = 1").count() == len(tables)
-    listed = {path for (path,) in rows(lake.read(FILES_TO_DELETE))}
-    stored = {str(path) for path in Path(lake.root).glob("*/*/data/**/part-*")}
-    assert not [path for path in stored - listed if "'ann'" in repr(pq.ParquetFile(path).read().to_pylist())]
+    assert lake.read(ERASURE_AUDIT).where("customers_erased = 1 AND NOT is_complete").count() == len(tables)
+
+    for (folder,) in rows(lake.read(FILES_TO_DELETE)):
+        for file in (tmp_path / Path(urlparse(folder).path).relative_to(tmp_path)).glob("part-*"):
+            file.unlink()
+    run(lake, "erase", str(tmp_path / "requests.parquet"))
+    assert lake.read(ERASURE_AUDIT).where("rows_erased = 0 AND is_complete").count() == len(tables)
+    stored = Path(lake.root).glob("*/*/data/**/part-*")
+    assert not [path for path in stored if "'ann'" in repr(pq.ParquetFile(path).read().to_pylist())]

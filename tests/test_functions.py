@@ -100,15 +100,24 @@ def test_json_readers_accept_exactly_one_well_formed_object(spark):
 @pytest.mark.parametrize(
     ("lines", "expected"),
     [
-        ([(1, 0.1)] * 1000, 100.0),
-        ([(3, 0.1), (-1, 0.3)], 0.0),
-        ([(1, 1e30), (1, 0.07), (-1, 1e30)], 0.07),
-        ([(2**62, 4.0), (0, 1e30)], 2.0**64),
-        ([(1, 1e-12)], 1e-12),
-        ([(None, 1.0), (1, None)], None),
+        ([(1, "0.1")] * 1000, 100.0),
+        ([(3, "0.1"), (-1, " 3e-1 ")], 0.0),
+        ([(3, "0.000000001"), (-1, "0.000000003")], 0.0),
+        ([(1, "99999999999.99"), (1, "0.000001"), (-1, "99999999999.99")], 1e-6),
+        ([(1, "1e30"), (1, "0.07"), (-1, "1e30")], 0.07),
+        ([(2**62, "4"), (0, "1e30"), (0, "1e400")], 2.0**64),
+        ([(1, "1e-30"), (1, "1e-999999999")], 1e-30),
+        ([(None, "1"), (1, None), (1, "1,5")], None),
     ],
-    ids=["tenths", "zero", "absurd price", "absurd quantity", "tiny", "no amounts"],
+    ids=["tenths", "zero", "nine places", "billions", "absurd price", "absurd quantity", "tiny", "no amounts"],
 )
 def test_money_adds_up_as_on_paper(spark, lines, expected):
-    amount = money.times(F.col("quantity"), F.col("price"))
-    assert small_frame(spark, lines, "quantity bigint, price double").agg(money.total(amount)).first()[0] == expected
+    amount = money.times(F.col("quantity"), F.col("price"), casts.to_number("price"))
+    assert small_frame(spark, lines, "quantity bigint, price string").agg(money.total(amount)).first()[0] == expected
+
+
+def test_any_double_comes_back_from_its_band(spark):
+    values = [19.99, 0.0, -1e30, 1e-30, 5e-324, 1.7e308, 2.0**64, float("inf"), float("-inf"), None]
+    restored = money.from_band(*money.in_bands(money.of_number(F.col("value")))).alias("restored")
+    found = small_frame(spark, zip(values), "value double").select("value", restored).collect()
+    assert [row.restored for row in found] == [row.value for row in found]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import dataclasses
+from datetime import date
 from pathlib import Path
 
 import numpy as np
@@ -16,13 +17,14 @@ from smeltlake.ml.forward_churn import churn_forward_model
 from smeltlake.ml.lifetime_value import ltv_model
 from smeltlake.ml.scaling import Scaling
 from smeltlake.ml.training_set import FEATURES, LEAK_FREE_FEATURES, lake_with_features, ml_stratified_split
+from smeltlake.plans.model_cycle import churn_retrain_and_serve_run
 from smeltlake.session import small_frame
 from smeltlake.sources.archive import Archive
 from smeltlake.sources.feeds import SERVED_SCORES
 from tests import odd_feeds
 from tests.support import assert_same_rows, records, rows, spec_frame
 
-# Every tree costs five Spark jobs, so the boosted models here have few trees that learn fast.
+# Every tree costs five Spark jobs, so all but one of the boosted models here have few trees that learn fast.
 SHORT = dataclasses.replace(churn.STANDARD, trees=4)
 SHORT_LEAK_FREE = dataclasses.replace(churn.LEAK_FREE, trees=6, learning_rate=0.3)
 
@@ -46,6 +48,11 @@ def check_cross_validation(spark, medium_dir, **_):
     assert scored["fold_roc_auc"].mean() >= 0.95
 
 
+def check_full_size_model(spark, medium_dir, **_):
+    run = churn.train_and_register(lake_with_features(spark, medium_dir), churn.STANDARD, with_folds=False)
+    assert run.stage == "Staging" and min(run.metrics["roc_auc"], run.metrics["f1"]) >= 0.95
+
+
 def check_training_summary(spark, medium_dir, **_):
     (summary,) = records(churn.churn_train_and_register(spark, medium_dir, SHORT))
     labelled = len(spec_frame(medium_dir, "ml_training_set"))
@@ -54,6 +61,22 @@ def check_training_summary(spark, medium_dir, **_):
     assert (summary["model_name"], summary["stage"]) == ("customer_churn_classifier", "Staging")
 
 
+def check_model_cycles(spark, medium_dir, **_):
+    answers = local(churn_retrain_and_serve_run(spark, medium_dir, SHORT)).set_index("request_id")
+    requests = pd.read_parquet(f"{medium_dir}/served_scores.parquet").groupby("request_id").first()
+    assert answers.index.is_unique and len(answers) == len(requests)
+    quarters = requests["scored_at"].dt.tz_localize(None).dt.to_period("Q").dt.start_time.dt.date
+    assert (answers["feature_date"] == quarters[answers.index]).all()
+
+    features = spec_frame(medium_dir, "feature_backfill_monthly").set_index(["feature_date", "customer_id"])
+    asked = pd.MultiIndex.from_frame(answers[["feature_date", "customer_id"]])
+    assert (answers["has_features"] == asked.isin(features.index)).all()
+    assert (answers["churn_probability"].notna() == answers["has_features"] & answers["model_date"].notna()).all()
+    summer = answers[answers["feature_date"] >= date(2024, 7, 1)].dropna(subset="is_churned")
+    assert (summer["model_date"] == summer["feature_date"]).all()
+    assert ((summer["churn_probability"] > 0.5) == summer["is_churned"]).mean() >= 0.9
+
+
 def check_model_search(spark, medium_dir, **_):
     board = local(baselines.churn_auto_model_search(spark, medium_dir)).sort_values("model_rank")
     assert set(board["family"]) == baselines.FAMILIES.keys()
@@ -117,6 +140,8 @@ def check_stream_scoring_of_odd_requests(spark, odd_dir, **_):
 
 
 JOB_CHECKS = [
+    check_full_size_model,
+    check_model_cycles,
     check_training_summary,
     check_cross_validation,
     check_model_search,

@@ -11,17 +11,17 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from smeltlake import catalog
-from smeltlake.maintenance.compaction import compact, plan_bundles
+from smeltlake.maintenance.compaction import compact, fragmented_partitions
 from smeltlake.operators.expectations import ExpectationError, Rule
 from smeltlake.session import small_frame
 from smeltlake.storage.lake import Dataset, Lake, ProtectedTableError
-from smeltlake.storage.merge import replace_where, upsert
+from smeltlake.storage.merge import replace_dates, stored_rows
 from smeltlake.storage.scratch import scratch_scope, shared_folder, stash
-from smeltlake.storage.table import Batch
+from smeltlake.storage.table import COMPACT, Batch, Table
 from smeltlake.streaming import runner
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, files_of
 
-ITEMS = Dataset("silver", "items", "Rows for the tests.", partition_by="day")
+ITEMS = Dataset("silver", "items", "Rows for the tests.", partition_by="day", keys=("id",))
 ITEM_LOG = Dataset("bronze", "item_log", "Appended rows for the tests.", partition_by="day", append_only=True)
 
 
@@ -30,6 +30,10 @@ def items(spark):
     return lambda *pairs: small_frame(spark, pairs, "id int, day int")
 
 
+def upsert(table: Table, rows) -> None:
+    table.update(stored_rows(table, rows, table.keys), rows)
+
+
 def test_a_replayed_batch_changes_nothing(lake, items):
     table = lake.table(ITEMS)
     for number in (0, 1, 1, 0):
@@ -53,28 +57,28 @@ def test_a_failed_write_leaves_the_table_as_it_was(lake, items):
     assert_same_rows(lake.read(ITEMS), [(1, 1)])
 
 
-def test_an_update_rewrites_only_the_files_that_it_touches(lake, items):
+def test_an_update_rewrites_no_file_and_its_feed_outlasts_compaction(lake, items):
     table = lake.table(ITEMS)
     table.append(items(*((number, number % 3) for number in range(600))))
-    table.append(items((600, 0)))
-    before = table.files()
-    upsert(table, items((300, 7)), ["id"])
-    assert len(before - table.files()) == 1
-    old, new = lake.read_changed(ITEMS, old_version=2)
-    assert (old.count(), rows(new.subtract(old))) == (200, [(300, 7)])
+    before = files_of(table)
+    upsert(table, items((300, 7), (301, 1), (None, None)))
+    upsert(table, items((300, 0), (None, 2)))
+    assert before < files_of(table)
 
-    replace_where(table, F.col("day") == 1, items((1, 1)))
-    kept = [(number, number % 3) for number in range(601) if number != 300 and number % 3 != 1]
-    assert_same_rows(table.read(), [*kept, (300, 7), (1, 1)])
+    for _ in range(2):
+        assert_same_rows(table.read(), [*((number, number % 3) for number in range(600)), (None, 2)])
+        feed = [(2, 300, "update_preimage", 0), (2, 300, "update_postimage", 7), (2, None, "insert", None)]
+        assert_same_rows(lake.change_feed(ITEMS, first=2, last=2), feed)
+        compact(table)
+    assert table.read_entries().count() == 601 and lake.change_feed(ITEMS, first=4).count() == 0
 
 
-def test_an_update_from_an_outdated_read_fails(lake, items):
-    table = lake.table(ITEMS)
-    table.append(items((1, 1)))
-    outdated = table.read_located()
-    table.replace(items((2, 1)))
-    with pytest.raises(FileNotFoundError):
-        table.delete(outdated)
+def test_a_feed_does_not_reach_across_a_replacement(lake, items):
+    lake.replace(ITEMS, items((1, 1), (2, 2)))
+    replace_dates(lake.table(ITEMS), [1, 3], items((3, 3)))
+    assert_same_rows(lake.read(ITEMS), [(2, 2), (3, 3)])
+    with pytest.raises(LookupError, match="no change feed"):
+        lake.change_feed(ITEMS)
 
 
 def test_columns_can_be_added_but_not_dropped_or_retyped(lake, items):
@@ -105,7 +109,7 @@ def test_a_protected_table_is_neither_replaced_nor_reset(lake, items):
 
 def test_a_later_run_finds_the_tables_with_their_descriptions(lake, items):
     lake.replace(ITEMS, items((1, 1)))
-    lake.table(catalog.SILVER_EVENTS).append(items((1, 1)).withColumnRenamed("day", "event_date"))
+    lake.table(catalog.SILVER_EVENTS).append(items((1, 1)).toDF("event_id", "event_date"))
     assert Lake(lake.spark, lake.root).datasets() == {"items": ITEMS, "silver_events": catalog.SILVER_EVENTS}
 
 
@@ -115,7 +119,7 @@ def test_forgetting_deletes_own_files_and_only_lists_those_of_other_runs(lake, i
     later.replace(items((2, 2)))
     later.replace(items((3, 3)))
     unused = later.forget_earlier_versions()
-    assert [Path(path).parent.name for path in unused] == ["day=1"]
+    assert [partition.name for path in unused for partition in Path(path).glob("day=*")] == ["day=1"]
     assert sorted(path.parent.name for path in Path(lake.root).rglob("part-*")) == ["day=1", "day=3"]
     with pytest.raises(LookupError):
         later.read(version=1)
@@ -127,37 +131,49 @@ def test_compaction_keeps_rows_and_repeats_none_to_a_follower(lake, items):
     runner.follow(log, copy, copy.append).awaitTermination()
     log.append(items((1, 1)))
     log.append(items((3, 1)))
-    lone_file = {name for name in log.files() if "day=2" in name}
+    lone_file = {name for name in files_of(log) if "day=2" in name}
 
     compact(log)
     version = log.commit().version
     compact(log)
     assert log.commit().version == version
-    assert len(log.files()) == 2 and lone_file <= log.files()
+    assert len(files_of(log)) == 2 and lone_file <= files_of(log)
 
     runner.follow(log, copy, copy.append).awaitTermination()
     for dataset in (ITEM_LOG, ITEMS):
         assert_same_rows(lake.read(dataset), [(1, 1), (1, 1), (2, 2), (3, 1)])
 
 
-def test_an_append_during_a_rewrite_is_kept(lake, items, monkeypatch):
-    table, loader = lake.table(ITEMS), Lake(lake.spark, lake.root).table(ITEMS)
-    table.append(items((1, 1)))
+def rewrite_during(table: Table, other_job, monkeypatch) -> None:
     write = DataFrameWriter.parquet
 
-    def write_while_loading(*args, **kwargs) -> None:
+    def write_meanwhile(*args, **kwargs) -> None:
         monkeypatch.undo()
         write(*args, **kwargs)
-        loader.append(items((2, 1)))
+        other_job()
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", write_while_loading)
-    table.rewrite(table.files(), table.read())
-    assert_same_rows(table.read(), [(1, 1), (2, 1)])
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_meanwhile)
+    table.rewrite(COMPACT, ["1"], lambda rows: rows)
 
 
-def test_a_large_partition_is_packed_into_several_bundles():
-    files = [(f"a{number}", "a", 30) for number in range(7)] + [("a7", "a", 99), ("b0", "b", 1)]
-    assert [bundle.names for bundle in plan_bundles(files, 100)] == [["a0", "a1", "a2"], ["a3", "a4", "a5"]]
+def test_an_update_during_a_rewrite_is_kept_and_a_second_rewrite_is_refused(lake, items, monkeypatch):
+    table, other = lake.table(ITEMS), Lake(lake.spark, lake.root).table(ITEMS)
+    table.append(items((1, 1)))
+    rewrite_during(table, lambda: upsert(other, items((1, 5), (2, 1))), monkeypatch)
+    with pytest.raises(FileNotFoundError):
+        rewrite_during(table, lambda: compact(other), monkeypatch)
+    assert_same_rows(table.read(), [(1, 5), (2, 1)])
+
+
+def test_compaction_plans_by_partition_and_gives_a_large_one_several_files(lake):
+    table = lake.table(ITEM_LOG)
+    sent = lake.spark.range(0, 20_000, 1, 20).selectExpr("hash(id) AS id", "if(id < 10, NULL, 1) AS day")
+    table.append(sent, keep_layout=True)
+    target_bytes = sum(Path(path).stat().st_size for path in files_of(table)) // 3
+    assert fragmented_partitions(table, target_bytes) == {"1": 3}
+    compact(table, target_bytes)
+    assert len(files_of(table)) == 4
+    assert_same_rows(table.read(), sent)
 
 
 def test_scratch_data_lies_in_the_shared_folder_and_ends_with_its_scope(spark):

@@ -27,7 +27,7 @@ from smeltlake.storage.lake import Dataset, Lake
 from smeltlake.storage.table import Table
 from smeltlake.streaming import activity, dedup, enrichment, latency, purchase_match, revenue, rule_metrics, sessions
 from tests import odd_feeds
-from tests.support import assert_same_table, records, rows, spec_result
+from tests.support import assert_same_table, files_of, records, rows, spec_result
 
 DELIVERIES = 3
 CRASH = "the process was stopped"
@@ -131,7 +131,7 @@ def test_a_long_running_stream_compacts_its_tables(lake, odd_dir, tmp_path, monk
     for number in range(2):
         archive = Archive(lake.spark, odd_feeds.write_archive(tmp_path, odd_feeds.share(number, 2), number))
         sessions.start_user_sessions(lake, message_stream(archive)).awaitTermination()
-    assert [len(lake.table(dataset).files()) for dataset in (sessions.USER_SESSIONS, sessions.SEEN_RECORDS)] == [1, 1]
+    assert [len(files_of(lake.table(kept))) for kept in (sessions.USER_SESSIONS, sessions.SEEN_RECORDS)] == [1, 1]
     assert_same_table(lake.read(sessions.USER_SESSIONS), spec_result(odd_dir, "stream_user_sessions"))
 
 
@@ -146,6 +146,21 @@ def test_bounded_dedup_emits_every_id_as_it_was_sent_and_none_twice_within_the_h
     assert all(event.items() <= sent[event["arrival_no"]].items() for event in emitted)
 
 
+def test_the_state_of_bounded_dedup_follows_the_horizon_and_not_the_feed(lake, tmp_path):
+    schema, start = odd_feeds.tables()["landing_events"].schema, datetime(2024, 1, 1, tzinfo=timezone.utc)
+    hourly = [
+        {"arrival_no": hour, "event_id": str(hour), "event_timestamp": "", "landed_at": start + timedelta(hours=hour)}
+        for hour in range(14 * 24)
+    ]
+    folder = odd_feeds.write_archive(tmp_path, {"landing_events": pa.Table.from_pylist(hourly[::-1], schema)})
+    replay = Archive(lake.spark, folder).replay(feeds.LANDING_EVENTS, dedup.EMITTED_COLUMNS, days_per_batch=2)
+    query = dedup.start_bounded_dedup(lake, bronze.accept(replay, catalog.RAW_EVENTS))
+    query.awaitTermination()
+    # An id is kept for one horizon behind a watermark that lags by another, and moves between batches.
+    assert max(progress.stateOperators[0].numRowsTotal for progress in query.recentProgress) <= 48 + 48 + 2 * 24
+    assert lake.count(dedup.RECENTLY_UNIQUE_EVENTS) == len(hourly)
+
+
 def test_bounded_dedup_remembers_across_crashes_and_forgets_after_the_horizon(lake, tmp_path):
     schema, start = odd_feeds.tables()["landing_events"].schema, datetime(2024, 1, 1, tzinfo=timezone.utc)
     archive, crashing = Archive(lake.spark, str(tmp_path)), CrashingLake(lake.spark, lake.root)
