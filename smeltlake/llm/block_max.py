@@ -61,6 +61,7 @@ class BlockMaxIndex:
         sizes = self._cell_bounds[cells + 1] - self._cell_bounds[cells]
         postings = spread(self._cell_bounds[cells], sizes)
         in_block, offset = np.divmod(self._examples[postings], self._block)
-        scores = np.bincount(slots[in_block] * self._block + offset, np.repeat(factors, sizes) * self._weights[postings])
+        products = np.repeat(factors, sizes) * self._weights[postings]
+        scores = np.bincount(slots[in_block] * self._block + offset, products)
         found = np.flatnonzero(scores)
         return blocks[found // self._block] * self._block + found % self._block, scores[found]

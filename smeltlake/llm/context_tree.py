@@ -86,8 +86,8 @@ def _levels(decisions: DataFrame, depth: int) -> list[DataFrame]:
         nodes = parents.agg(*sums, F.sum("log_mixed").alias("log_children")).withColumn("log_own", _log_estimate())
         gap = F.col("log_children") - F.col("log_own")
         log_mixed = F.greatest("log_own", "log_children") + F.log1p(F.exp(-F.abs(gap))) - math.log(2)
-        weight = 1 / (1 + F.exp(gap))
-        levels.insert(0, stored(nodes.select(*NODE, "zeros", "ones", log_mixed.alias("log_mixed"), weight.alias("weight"))))
+        weight = (1 / (1 + F.exp(gap))).alias("weight")
+        levels.insert(0, stored(nodes.select(*NODE, "zeros", "ones", log_mixed.alias("log_mixed"), weight)))
     return levels
 
 

@@ -110,10 +110,10 @@ def train_language_model(docs: DataFrame, docs_per_language: int = DOCS_PER_LANG
         if len(sides) > MAX_MACHINES:
             raise ValueError(f"the labels need over {MAX_MACHINES} machines; use ISO 639 codes, or add to FAMILIES")
 
-        entries = [(lang, n, sign) for n, pair in enumerate(sides) for sign, side in zip((1, -1), pair) for lang in side]
+        roles = [(lang, n, sign) for n, pair in enumerate(sides) for sign, side in zip((1, -1), pair) for lang in side]
         texts = labelled.join(F.broadcast(sample.select("doc_id")), "doc_id")
         profiles = map_batches(texts, _sparse_profiles, "doc_id long, lang string, at array<int>, value array<float>")
-        entered = profiles.join(F.broadcast(small_frame(spark, entries, "lang string, machine int, sign int")), "lang")
+        entered = profiles.join(F.broadcast(small_frame(spark, roles, "lang string, machine int, sign int")), "lang")
         place = F.row_number().over(Window.partitionBy("machine", "sign").orderBy(F.hash("doc_id"), "doc_id"))
         examples = entered.withColumn("place", place).where(F.col("place") <= docs_per_language)
         machines = map_groups(examples, ["machine"], _train_machine, "machine int, weights array<float>").toArrow()

@@ -168,7 +168,7 @@ unlicense         unencumbered     free and unencumbered software released into
 cc0               waived           has waived all copyright and related or neighbou?ring rights
 classpath         exception        (?:with the |subject to the )classpath exception
 public-domain     government       (?:is )?a work of the (?:u s|us|united states) (?:federal )?government
-public-domain     dedicate         dedicate (?:this work|any and all copyright interest in the software) to the public domain
+public-domain     dedicate         dedicate (?:\S+ ){1,8}to the public domain
 proprietary       proprietary      proprietary and confidential|confidential and proprietary
 proprietary       prohibited       unauthori[sz]ed (?:copying|reproduction|distribution|use) (?:\S+ ){0,10}prohibited
 proprietary       reproduced       no part of this (?:\S+ ){1,3}may be reproduced

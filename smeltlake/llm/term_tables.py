@@ -38,7 +38,8 @@ class Splitter:
 
 def count_terms(texts: DataFrame, splitter: Splitter) -> DataFrame:
     """Each `term` of the texts, with its `uses` in all of them and its `count` in those marked `is_training`."""
-    counted = map_batches(texts, partial(_count, splitter=splitter), f"term {splitter.term_type}, uses long, count long")
+    ddl = f"term {splitter.term_type}, uses long, count long"
+    counted = map_batches(texts, partial(_count, splitter=splitter), ddl)
     return counted.groupBy("term").agg(F.sum("uses").alias("uses"), F.sum("count").alias("count"))
 
 
@@ -80,7 +81,9 @@ def _count(batches: Iterator[pa.RecordBatch], splitter: Splitter) -> Iterator[Co
         yield {"term": terms.distinct, "uses": np.bincount(terms.codes), "count": count}
 
 
-def _sum_common(batches: Iterator[pa.RecordBatch], splitter: Splitter, common: Broadcast[pa.Table]) -> Iterator[Columns]:
+def _sum_common(
+    batches: Iterator[pa.RecordBatch], splitter: Splitter, common: Broadcast[pa.Table]
+) -> Iterator[Columns]:
     """A row without a term for each document's common terms together, and a row for each of its rare terms."""
     for batch in sliced(batches, splitter.text_bytes):
         terms, doc_ids = splitter.split(batch["text"]), batch["doc_id"].to_numpy()
@@ -94,6 +97,7 @@ def _sum_common(batches: Iterator[pa.RecordBatch], splitter: Splitter, common: B
 
         is_common = by_code(np.ones(len(codes), bool))
         columns = {"n_terms": is_common, **{name: by_code(found[name].to_numpy()) for name in found.column_names}}
-        yield {"doc_id": doc_ids} | {name: sums_within(each[terms.codes], terms.bounds) for name, each in columns.items()}
+        sums = {name: sums_within(values[terms.codes], terms.bounds) for name, values in columns.items()}
+        yield {"doc_id": doc_ids, **sums}
         rows, rare, counts = terms.counts(~is_common)
         yield {"doc_id": doc_ids[rows], "n_terms": counts, "term": terms.distinct.take(rare)}

@@ -8,6 +8,7 @@ it near the harmless examples, and a few in a short one don't.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import lru_cache, partial
@@ -38,6 +39,7 @@ MAX_TERM_BYTES = 64
 MAX_POSTINGS = 2_500_000
 
 # A word is a term if its G-test is significant at 0.1%, and it multiplies the odds of toxicity by this much.
+# More examples bring more words to test, so the least G also grows with the logarithm of their number.
 MIN_G = 10.83
 MIN_ODDS_RATIO = 10.0
 
@@ -98,7 +100,8 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_examples: int =
         ddl = "doc_id long, is_toxic boolean, terms array<long>, weights array<double>"
         vectors = stored(map_batches(examples, partial(_vectorise, space=context.broadcast(space)), ddl))
         model = _indexed(vectors.toArrow(), space)
-        votes = map_batches(vectors, partial(_vote_without_self, model=context.broadcast(model)), "share double, toxic int")
+        vote = partial(_vote_without_self, model=context.broadcast(model))
+        votes = map_batches(vectors, vote, "share double, toxic int")
         tallies = votes.groupBy(F.round("share", 2)).agg(F.sum("toxic"), F.count("*")).collect()
     return replace(model, curve=_isotonic_curve(sorted(tallies))) if tallies else model
 
@@ -157,7 +160,8 @@ def _telling_words(examples: DataFrame) -> pa.Array:
     lacking = n_toxic - having[0], n_all - n_toxic - having[1]
     g = 2 * (entropy(F.lit(n_toxic), F.lit(n_all - n_toxic)) - entropy(*having) - entropy(*lacking))
     odds_ratio = (having[0] + 0.5) * (lacking[1] + 0.5) / ((having[1] + 0.5) * (lacking[0] + 0.5))
-    telling = words.where((g >= MIN_G) & (odds_ratio >= MIN_ODDS_RATIO) & (F.octet_length("word") <= MAX_TERM_BYTES))
+    is_significant = g >= max(MIN_G, 2 * math.log1p(n_all))
+    telling = words.where(is_significant & (odds_ratio >= MIN_ODDS_RATIO) & (F.octet_length("word") <= MAX_TERM_BYTES))
     best = telling.orderBy(g.desc(), "word").limit(MAX_TERMS).select("word", sum(having).alias("postings")).toArrow()
     affordable = np.searchsorted(np.cumsum(best["postings"].to_numpy()), MAX_POSTINGS, "right")
     return best["word"].combine_chunks().cast(pa.string())[:affordable]

@@ -46,8 +46,8 @@ def assert_found(found: dict, texts: dict, items: list[tuple], percent: int = 10
     }
 
 
-@pytest.mark.parametrize("max_broadcast_shingles", [0, 1000])
-def test_odd_rows_and_odd_items_are_joined_like_any_other(strained, max_broadcast_shingles):
+@pytest.mark.parametrize("limit", [0, 1000])
+def test_odd_rows_and_odd_items_are_joined_like_any_other(strained, limit):
     question, nameless = prose(1, 25), prose(2, 12)
     items = [(10, question), (10, question), (9, question), (3, "One"), (4, "it's 12"), (5, None), (6, "?!")]
     items += [(None, nameless), (7, "nul inside")]
@@ -55,7 +55,7 @@ def test_odd_rows_and_odd_items_are_joined_like_any_other(strained, max_broadcas
     restyled = question.replace(" ", " -\n").replace("a", "A")
     texts = with_odd_texts([question, question, nine_words, ten_words, f"{prose(3, 900)} {restyled}", nameless])
     benchmark = small_frame(strained, items, BENCHMARK)
-    found = find_contamination(untidy(corpus(strained, texts)), benchmark, max_broadcast_shingles=max_broadcast_shingles)
+    found = find_contamination(untidy(corpus(strained, texts)), benchmark, max_broadcast_shingles=limit)
     assert_found(by_id(found), texts, items)
 
 

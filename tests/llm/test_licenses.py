@@ -32,8 +32,9 @@ NOTICES = {
 def plain_scan(text: str | None) -> dict:
     """Try every rule without its keyword, and compare all matches in pairs."""
     words = plain_words(text)
-    base = [(at, label) for at in range(len(words)) for n in (2, 3) if (label := BASE.get(" ".join(words[at : at + n])))]
-    base, line, matches = sorted(set(base)), f" {' '.join(words)} ", []
+    phrases = ((at, " ".join(words[at : at + length])) for at in range(len(words)) for length in (2, 3))
+    base = sorted({(at, BASE[phrase]) for at, phrase in phrases if phrase in BASE})
+    line, matches = f" {' '.join(words)} ", []
     for number, rule in enumerate(RULES):
         for match in re.finditer(f" (?:{rule.pattern})(?= )", line):
             matches.append((line.count(" ", 0, match.start()), line.count(" ", 0, match.end()) - 1, number, rule))

@@ -12,7 +12,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from smeltlake.llm.likelihood import likelihood_scores, score_likelihood
-from tests.llm.corpora import by_id, corpus, lower, prose, sample_table, sample_texts, spaced_words, untidy, with_odd_texts
+from tests.llm.corpora import (
+    by_id,
+    corpus,
+    lower,
+    prose,
+    sample_table,
+    sample_texts,
+    spaced_words,
+    untidy,
+    with_odd_texts,
+)
 
 
 def decisions_of(text: str | None, depth: int) -> list[tuple[str, bytes, int]]:

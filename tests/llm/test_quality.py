@@ -48,7 +48,7 @@ def test_a_cluster_of_outliers_that_masks_itself_is_found(strained):
     covariance = np.array([[400.0, 360, 0], [360, 400, 0], [0, 0, 100]])
     sound = chance.multivariate_normal([0, 0, 0], covariance, 2400)
     points = np.vstack([sound, chance.normal([40, -40, 0], 2, (600, 3))])
-    rows = [(name, number, *(point + shift)) for name, shift in (("a", 0), ("b", 500)) for number, point in enumerate(points)]
+    rows = [(name, n, *(point + shift)) for name, shift in (("a", 0), ("b", 500)) for n, point in enumerate(points)]
     table = small_frame(strained, rows, "stratum string, number int, x double, y double, z double")
 
     ellipsoids = RobustEllipsoids(["x", "y", "z"])

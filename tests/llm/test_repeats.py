@@ -83,7 +83,7 @@ def test_odd_rows_lose_exactly_their_repeated_strings(strained):
 
 def test_a_frequent_passage_is_merged_across_many_small_shards(strained):
     chance, passage = random.Random(2), prose(5, 7)
-    texts = {doc_id: prose(chance.randrange(150), 9) + passage + prose(chance.randrange(150), 9) for doc_id in range(150)}
+    texts = {doc_id: passage.join(prose(chance.randrange(150), 9) for _ in range(2)) for doc_id in range(150)}
     assert_spans(repeated_spans(corpus(strained, texts), 70, shard_bytes=500, part_excerpts=10), texts, 70)
 
 

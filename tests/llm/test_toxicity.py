@@ -39,7 +39,8 @@ def test_the_index_gives_the_top_of_a_full_comparison_with_its_ties(block):
 
 def test_insults_are_found_with_their_evidence_and_odd_rows_are_harmless(strained):
     stray = f"{prose(5, 5000)} snarf"
-    texts = with_odd_texts([*(insulting(n) if n % 5 == 0 else prose(n, 90) for n in range(1, 300)), stray, insulting(5)])
+    usual = [insulting(n) if n % 5 == 0 else prose(n, 90) for n in range(1, 300)]
+    texts = with_odd_texts([*usual, stray, insulting(5)])
     is_toxic = {doc_id: (text or "").endswith("!") for doc_id, text in texts.items()}
     known = list(texts)[:200]
     labels = [(doc_id, int(is_toxic[doc_id])) for doc_id in known * 2] + [(None, 1), (10**9, 1), (known[0], None)]
