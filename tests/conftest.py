@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import os
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -15,6 +16,8 @@ from smeltlake.storage.lake import Lake
 from tests import odd_feeds
 
 CONCURRENT_CASES = 6
+SHARED_FIXTURES = ("spark", "strained", "small_dir", "medium_dir", "large_dir", "odd_dir")
+OUTCOMES = pytest.StashKey[dict[str, Future]]()
 
 # Thousands of tiny jobs never run long enough to repay the optimising compiler.
 SHORT_RUN_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -70,6 +73,39 @@ def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))
 
 
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """Run all Spark tests that need only shared fixtures and a new folder side by side, when the first one is due."""
+    if not _is_self_contained(pyfuncitem):
+        return None
+    outcomes = pyfuncitem.session.stash.setdefault(OUTCOMES, {})
+    if not outcomes:
+        with ThreadPoolExecutor(CONCURRENT_CASES) as pool:
+            for test in filter(_is_self_contained, pyfuncitem.session.items):
+                outcomes[test.nodeid] = pool.submit(test.function, **_arguments(test, pyfuncitem._request))
+    outcomes[pyfuncitem.nodeid].result()
+    return True
+
+
+def _needed_fixtures(test: pytest.Function) -> set[str]:
+    return inspect.signature(test.function).parameters.keys() - _parameters(test).keys()
+
+
+def _parameters(test: pytest.Function) -> dict:
+    return test.callspec.params if hasattr(test, "callspec") else {}
+
+
+def _is_self_contained(test: pytest.Function) -> bool:
+    needed = _needed_fixtures(test)
+    return bool(needed & {"spark", "strained", "lake"}) and needed <= {*SHARED_FIXTURES, "tmp_path", "lake"}
+
+
+def _arguments(test: pytest.Function, request: pytest.FixtureRequest) -> dict:
+    folder = request.getfixturevalue("tmp_path_factory").mktemp("case")
+    own = {"tmp_path": folder, "lake": Lake(request.getfixturevalue("spark"), str(folder / "lake"))}
+    return _parameters(test) | {name: own.get(name) or request.getfixturevalue(name) for name in _needed_fixtures(test)}
+
+
 @pytest.fixture(scope="module")
 def started_cases() -> Iterator[tuple[ThreadPoolExecutor, dict[str, Future]]]:
     pool = ThreadPoolExecutor(CONCURRENT_CASES)

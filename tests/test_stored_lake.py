@@ -121,7 +121,8 @@ def expected_guard_state(data_dir: str) -> list[tuple]:
         if failed:
             committed = sum(file["rows_committed"] for file in files)
         alerts = [day["ingest_date"] for day in own if day["is_alert"]]
-        state.append((dataset.name, committed, dropped, sound - committed, len(failed), len(alerts), max(alerts)))
+        counts = committed, dropped, sound - committed, len(failed), len(alerts)
+        state.append((dataset.name, *counts, max(alerts, default=None)))
     return state
 
 
