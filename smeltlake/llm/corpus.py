@@ -11,12 +11,10 @@ Every operator reads its input through `documents`, so these cases have one mean
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from smeltlake.operators.skew import lookup
+from smeltlake.operators.skew import MAX_HOT_KEYS
 from smeltlake.session import apply_defaults
 
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
@@ -69,14 +67,15 @@ def in_fold(fold: int, folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
 
 
-def bounded_sample(rows: DataFrame, by: Sequence[str], limit: int) -> DataFrame:
+def bounded_sample(rows: DataFrame, group: Column, limit: int) -> DataFrame:
     """At most `limit` rows of each group: those whose `doc_id` has the least hash, whatever the partitioning.
 
-    A filter on the hash first thins every group to about twice the limit, so no task ranks a large group.
+    A filter on the hash first thins the large groups to about twice the limit, so no task ranks one whole.
     """
-    lot = F.pmod(F.xxhash64("doc_id"), F.lit(LOTS))
-    drawn = rows.withColumns({"_lot": lot, "_group": F.struct(F.lit(0), *by)})
-    sizes = drawn.groupBy("_group").agg(F.count("*").alias("_size"))
-    thinned = lookup(drawn, sizes, ["_group"], "inner").where(F.col("_lot") / LOTS * F.col("_size") < 2 * limit + 50)
-    place = F.row_number().over(Window.partitionBy("_group").orderBy("_lot", "doc_id"))
-    return thinned.withColumn("_place", place).where(F.col("_place") <= limit).select(*rows.columns)
+    key, lot, enough = F.xxhash64(group), F.pmod(F.xxhash64("doc_id"), F.lit(LOTS)), 2 * limit + 50
+    large = rows.groupBy(key).count().where(F.col("count") > enough).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    keys, shares = (F.lit([row[0] for row in large]), F.lit([enough / row[1] for row in large]))
+    share = F.map_from_arrays(keys.cast("array<long>"), shares.cast("array<double>"))[key]
+    thinned = rows.where(lot < F.coalesce(share, F.lit(1.0)) * LOTS)
+    place = F.row_number().over(Window.partitionBy(group).orderBy(lot, "doc_id"))
+    return thinned.withColumn("_place", place).where(F.col("_place") <= limit).drop("_place")

@@ -104,7 +104,7 @@ def train_language_model(docs: DataFrame, docs_per_language: int = DOCS_PER_LANG
     spark = docs.sparkSession
     labelled = documents(docs, "lang").where(F.col("lang").isNotNull() & _has_letter())
     with scratch_scope():
-        sample = stored(bounded_sample(stored(labelled.select("doc_id", "lang")), ["lang"], docs_per_language))
+        sample = stored(bounded_sample(stored(labelled.select("doc_id", "lang")), F.col("lang"), docs_per_language))
         families = _by_family([row.lang for row in sample.select("lang").distinct().limit(MAX_MACHINES).collect()])
         sides = contests(families)
         if len(sides) > MAX_MACHINES:

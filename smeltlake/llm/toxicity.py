@@ -93,7 +93,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_examples: int =
     context, texts = docs.sparkSession.sparkContext, documents(docs)
     verdicts = labels.groupBy("doc_id").agg((F.max(F.col("toxic").cast("int")) == 1).alias("is_toxic")).dropna()
     with scratch_scope():
-        sample = stored(bounded_sample(stored(verdicts.join(texts, "doc_id", "left_semi")), [], max_examples))
+        sample = stored(bounded_sample(stored(verdicts.join(texts, "doc_id", "left_semi")), F.lit("all"), max_examples))
         examples = stored(texts.join(F.broadcast(sample), "doc_id"))
         space = _term_space(texts, _telling_words(examples))
 

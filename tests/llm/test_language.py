@@ -30,9 +30,9 @@ def text_in(language: str, seed: int, n_words: int) -> str:
 
 def test_a_sample_is_bounded_per_group_and_ignores_the_partitioning(strained):
     rows = strained.range(3000).select(F.col("id").alias("doc_id"), F.when(F.col("id") >= 5, "large").alias("lang"))
-    sample = bounded_sample(rows, ["lang"], 20)
+    sample = bounded_sample(rows, F.col("lang"), 20)
     assert_same_rows(sample.groupBy("lang").count(), [("large", 20), (None, 5)])
-    assert_same_rows(sample, bounded_sample(rows.repartition(7), ["lang"], 20))
+    assert_same_rows(sample, bounded_sample(rows.repartition(7), F.col("lang"), 20))
 
 
 def test_close_languages_are_told_apart_and_odd_rows_get_a_result(strained):
