@@ -66,7 +66,7 @@ def read_with_file_numbers(table: Table) -> DataFrame:
 
     # This window sees one row per file.
     tasks = table.file_sizes().select(task_no("path"))
-    numbers = stash(tasks.withColumn("file_no", F.row_number().over(Window.orderBy("task_no"))))
+    numbers = tasks.withColumn("file_no", F.row_number().over(Window.orderBy("task_no")))
     return table.read().select("*", task_no("_metadata.file_path")).join(numbers, "task_no").drop("task_no")
 
 

@@ -18,6 +18,7 @@ from smeltlake import catalog
 from smeltlake.bronze.backfill import drain_backlog
 from smeltlake.bronze.field_report import ingest_and_report_fields
 from smeltlake.bronze.ingest import damaged_records_of, start_file_ingest
+from smeltlake.operators.skew import HOT_KEY_ROWS_SETTING
 from smeltlake.plans.bronze_zone import run_bronze
 from smeltlake.plans.silver_zone import run_silver
 from smeltlake.storage.lake import Lake
@@ -44,7 +45,7 @@ def splitting_lake(spark, tmp_path) -> Lake:
     """A lake whose session cuts even small files into several parts."""
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "2k")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2k")
+    session.conf.set(HOT_KEY_ROWS_SETTING, "400")
     return Lake(session, str(tmp_path / "lake"))
 
 

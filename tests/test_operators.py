@@ -14,10 +14,10 @@ from smeltlake.operators import running, scd, skew
 from smeltlake.operators.as_of import as_of
 from smeltlake.operators.change_feed import change_feed
 from smeltlake.operators.components import connected_components
-from smeltlake.operators.key_filter import likely_matches, with_keys_of
 from smeltlake.operators.order_stats import medians, with_rank
 from smeltlake.operators.ranges import least_values
 from smeltlake.session import small_frame
+from smeltlake.storage.merge import likely_matches, with_keys_of
 from tests.support import assert_same_rows, rows
 
 ITEM_SCHEMA = "key string, position int, value int"
@@ -117,11 +117,11 @@ def test_a_fact_sees_updates_up_to_its_own_time(spark):
     assert dict(rows(found.select("id", "amount"))) == {1: None, 2: 1, 3: 3, 4: None, 5: None, 6: None}
 
 
-def test_the_key_filter_keeps_all_matches_and_few_others(spark):
-    table, wanted = spark.range(100_000), spark.range(0, 100_000, 50)
-    kept = {key for (key,) in rows(likely_matches(table, wanted, ["id"]))}
-    assert kept >= set(range(0, 100_000, 50))
-    assert len(kept) < 2000 + 0.02 * 100_000
+def test_key_ranges_keep_all_matches_and_few_others(spark):
+    table, scattered, recent = spark.range(100_000), spark.range(0, 100_000, 2000), spark.range(90_000, 100_000, 2)
+    assert_same_rows(likely_matches(table, scattered, ["id"]), scattered)
+    kept = {key for (key,) in rows(likely_matches(table, recent, ["id"]))}
+    assert set(range(90_000, 100_000, 2)) <= kept <= set(range(90_000, 100_000))
 
 
 def test_null_keys_match_each_other(spark, items):
