@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from smeltlake.operators.skew import MAX_HOT_KEYS
 from smeltlake.session import apply_defaults
 
-SPACED_WORD = r"[^\x20\x09-\x0D]+"
+# In Spark's regular expressions, white space is the space and the characters 9 to 13.
+SPACED_WORD = r"\S+"
 # Everything in ASCII but letters and digits.
 SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 PLAIN_WORD = f"[^{SEPARATORS}]+"

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltlake.llm.runtime import stored
-from smeltlake.operators.skew import find_hot_keys, lookup
+from smeltlake.operators.skew import lookup_in_stored
 
 SUPPORT = 0.75
 REWEIGHTING_LEVEL = 0.975
@@ -45,14 +45,13 @@ class RobustEllipsoids:
 
     def fit(self, points: DataFrame) -> DataFrame:
         """One estimate per stratum. The points are read once per step, so pass a stored table."""
-        hot = find_hot_keys(points, ["stratum"])
         estimates = stored(self._starts(points))
         for _ in range(MAX_STEPS):
-            estimates = stored(self._concentrated(lookup(points, estimates, ["stratum"], "inner", hot)))
+            estimates = stored(self._concentrated(lookup_in_stored(points, estimates, ["stratum"], "inner")))
             if estimates.where(F.col("last_log_det") - F.col("log_det") > LOG_DETERMINANT_TOLERANCE).isEmpty():
                 break
         tightest = estimates.groupBy("stratum").agg(F.min_by(F.struct("*"), F.struct("log_det", "start")).alias("best"))
-        inliers = lookup(points, stored(tightest.select("best.*")), ["stratum"], "inner", hot).where(
+        inliers = lookup_in_stored(points, stored(tightest.select("best.*")), ["stratum"], "inner").where(
             self.squared_distance <= chi_square_quantile(REWEIGHTING_LEVEL, len(self._names))
         )
         return stored(self._estimates(self._moments(inliers, ["stratum"]), ["stratum"], REWEIGHTING_LEVEL))

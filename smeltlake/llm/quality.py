@@ -14,7 +14,7 @@ from smeltlake.functions.reuse import let
 from smeltlake.llm.corpus import SPACED_WORD, documents, read_table, without, words
 from smeltlake.llm.mcd import RobustEllipsoids, chi_square_quantile
 from smeltlake.llm.runtime import stored, stored_result
-from smeltlake.operators.skew import lookup
+from smeltlake.operators.skew import lookup, lookup_in_stored
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -62,7 +62,7 @@ def judge_quality(
         coordinates = {name: F.expr(formula) for name, formula in COORDINATES.items()}
         points = stored(_in_strata(passed, min_stratum_docs).withColumns(coordinates))
         distinct = points.where(F.col("stratum").isNotNull()).select("stratum", *COORDINATES).distinct()
-        judged = lookup(points, ellipsoids.fit(stored(distinct)), ["stratum"])
+        judged = lookup_in_stored(points, ellipsoids.fit(stored(distinct)), ["stratum"])
         judged = judged.withColumn("distance", F.sqrt(F.abs(ellipsoids.squared_distance)))
         kept = (~F.col("base_failed") & (F.zeroifnull("distance") <= limit)).alias("kept")
         everything = judged.unionByName(measured.where("base_failed"), allowMissingColumns=True)
@@ -85,12 +85,13 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     """Counts over each whole text, and whether they fail the base rules."""
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(SPACED_WORD))
     split = documents(docs, "lang", "source").withColumns({"words": words("text", SPACED_WORD), "lines": lines})
+    split = split.withColumn("window_keys", _window_keys())
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.array_join("words", "")),
         "n_symbols": F.regexp_count("text", F.lit(SYMBOL)),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": _words_in_repeated_windows(F.col("words")),
+        "n_repeat_words": _words_in_repeated_windows(),
         "n_lines": F.size("lines"),
         "n_capitals": F.regexp_count("text", F.lit(r"\p{Lu}")),
         "n_digits": F.regexp_count("text", F.lit("[0-9]")),
@@ -100,22 +101,38 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     return counted.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive)
 
 
-def _words_in_repeated_windows(all_words: Column) -> Column:
-    """Sorting a text's windows brings equal ones together, in n log n steps and within the row."""
-    n_windows = F.size(all_words) - (REPEAT_WINDOW - 1)
+def _window(start: Column) -> list[Column]:
+    return [F.get("words", start + ahead) for ahead in range(REPEAT_WINDOW)]
 
-    def window(start: Column) -> Column:
-        phrase = F.concat_ws(" ", *(all_words[start + ahead] for ahead in range(REPEAT_WINDOW)))
-        return F.struct(phrase.alias("phrase"), start.alias("start"))
+
+def _window_keys() -> Column:
+    """A number per window, with a hash of its words above its start. Sorting brings equal windows together."""
+    return F.sort_array(F.transform("words", lambda _, start: F.shiftleft(F.xxhash64(*_window(start)), 31) + start))
+
+
+def _words_in_repeated_windows() -> Column:
+    """Only the few windows whose hash occurs twice are sorted again and compared by their words."""
+    keys = F.col("window_keys")
+    twins = F.filter(F.sequence(F.lit(0), F.size(keys)), lambda i: _same_hash(F.get(keys, i), F.get(keys, i - 1)))
+    suspects = F.array_distinct(F.flatten(F.transform(twins, lambda i: F.slice(keys, i, 2))))
+
+    def spelled(key: Column) -> Column:
+        start = key.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *_window(start)).alias("phrase"), start.alias("start"))
 
     def covered(windows: Column) -> Column:
-        repeats = F.filter(F.sequence(F.lit(1), n_windows - 1), lambda i: windows[i].phrase == windows[i - 1].phrase)
-        starts = F.flatten(F.transform(repeats, lambda i: F.array(windows[i - 1].start, windows[i].start)))
+        def is_repeated(window: Column, i: Column) -> Column:
+            return window.phrase.isin(F.get(windows, i - 1).phrase, F.get(windows, i + 1).phrase)
+
+        starts = F.filter(windows, is_repeated).start
         places = F.transform(starts, lambda start: F.sequence(start, start + (REPEAT_WINDOW - 1)))
         return F.size(F.array_distinct(F.flatten(places)))
 
-    in_order = F.sort_array(F.transform(F.sequence(F.lit(0), n_windows - 1), window))
-    return F.when(n_windows > 1, let(in_order, covered)).otherwise(0)
+    return let(F.sort_array(F.transform(suspects, spelled)), covered)
+
+
+def _same_hash(key: Column, other: Column) -> Column:
+    return F.shiftright(key.bitwiseXOR(other), 31) == 0
 
 
 def _in_strata(rows: DataFrame, min_docs: int) -> DataFrame:
@@ -127,4 +144,4 @@ def _in_strata(rows: DataFrame, min_docs: int) -> DataFrame:
         sizes = groups.groupBy("stratum").agg(F.sum("count").alias("n_docs"))
         stratum = F.when(F.col("n_docs") >= min_docs, F.col("stratum")).otherwise(wider)
         groups = stored(lookup(groups, sizes, ["stratum"]).withColumn("stratum", stratum).drop("n_docs"))
-    return lookup(keyed, groups.select("group", "stratum"), ["group"]).drop("group")
+    return lookup_in_stored(keyed, groups.select("group", "stratum"), ["group"]).drop("group")
