@@ -24,6 +24,7 @@ SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 PLAIN_WORD = f"[^{SEPARATORS}]+"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 LOTS = 2**40
+MAX_BROADCAST_IDS = 4_000_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -48,8 +49,12 @@ def one_row_per_id(rows: DataFrame) -> DataFrame:
 
 
 def without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose `doc_id` is not among the rejected ones, with all their columns."""
-    kept = one_row_per_id(rows).join(rejected.select("doc_id"), "doc_id", "left_anti")
+    """The documents, with all their columns, whose `doc_id` is not in a stored table.
+
+    Few ids are broadcast, so that no text moves. More are joined by a shuffle.
+    """
+    ids = rejected.select("doc_id")
+    kept = one_row_per_id(rows).join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids, "doc_id", "anti")
     return kept.select(*(F.col(f"`{name}`") for name in rows.columns))
 
 

@@ -6,7 +6,6 @@ import random
 from collections import defaultdict
 from itertools import chain
 
-import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
