@@ -92,7 +92,10 @@ def _needed_fixtures(test: pytest.Function) -> set[str]:
 
 
 def _parameters(test: pytest.Function) -> dict:
-    return test.callspec.params if hasattr(test, "callspec") else {}
+    """The values from a test's own `parametrize` marks. Those of a parametrised fixture are not its value."""
+    given = (mark.args[0] for mark in test.iter_markers("parametrize") if not mark.kwargs.get("indirect"))
+    names = (name for some in given for name in (some.split(",") if isinstance(some, str) else some))
+    return {name: test.callspec.params[name] for name in map(str.strip, names)}
 
 
 def _is_self_contained(test: pytest.Function) -> bool:
