@@ -6,17 +6,21 @@ import math
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import Column
 
 from smeltlake.llm.arrays import bounds_of, mixed, split_words
 
 MINIMUM_TYPE = np.dtype("<u2")
 VERIFICATION_MISS_CHANCE = 1e-7
 
+Counts = TypeVar("Counts", np.ndarray, Column)
+
 
 @dataclass(frozen=True)
 class MinHash:
@@ -43,6 +47,10 @@ class MinHash:
         chances = accumulate(math.comb(n, equal) * p**equal * (1 - p) ** (n - equal) for equal in range(n + 1))
         return next(equal for equal, chance in enumerate(chances) if chance > VERIFICATION_MISS_CHANCE)
 
+    def reaches(self, shared: Counts, sizes: Counts) -> Counts:
+        """Whether two sets are similar enough, given their intersection and the sum of their sizes."""
+        return 100 * shared >= self.percent * (sizes - shared)
+
     def shingle_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's distinct shingles as ascending 64-bit hashes, laid end to end, and their bounds."""
         terms = split_words(pc.ascii_lower(texts))

@@ -2,12 +2,11 @@
 
 1. Documents with equal shingle sets fold into one, so a flood of exact copies costs nothing more.
 2. Signatures are cut into bands, and documents with an equal band share a bucket.
-3. Each member of a bucket is compared with the bucket's first document. That takes linear time, and
-   joins nearly all of a large group of near copies.
-4. Members of a bucket that are still in different components are compared with each other, in
-   tiles of a fixed size. No bucket is capped, and no link that would join two components is lost.
-
-Every comparison first verifies the signatures, and then confirms the link on the full sets.
+3. Each member of a bucket is compared with the bucket's first document, by signature and then on
+   the full sets. That takes linear time, and joins nearly all of a large group of near copies.
+4. Members of a bucket that are still in different components compare their signatures with each
+   other. Those that agree form neighbourhoods, within which the full sets decide. So a set is not
+   sent once per band, no bucket is capped, and no link that would join two components is lost.
 """
 
 from __future__ import annotations
@@ -22,15 +21,17 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltlake.llm.arrays import MEBIBYTE, as_binary, as_lists, bounds_of, bytes_of, sliced
+from smeltlake.llm.arrays import MEBIBYTE, as_binary, as_lists, sliced
 from smeltlake.llm.corpus import documents, read_table, without
 from smeltlake.llm.minhash import MINIMUM_TYPE, MinHash
 from smeltlake.llm.runtime import Columns, map_batches, stored, stored_result
 from smeltlake.llm.stars import components_of
-from smeltlake.operators.skew import find_hot_keys, lookup
+from smeltlake.llm.tiles import links_within_groups
+from smeltlake.operators.skew import find_hot_keys, lookup, lookup_in_stored
 
 BLOCK_DOCS = 1024
-ROWS_PER_COMPARISON = 32
+# In a block of full sets, this many shingles weigh as much as one more document.
+SHINGLES_PER_DOC = 512
 TEXT_BYTES_PER_CALL = MEBIBYTE // 2
 
 
@@ -46,8 +47,8 @@ def group_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block_d
     def build() -> DataFrame:
         ddl = "doc_id long, n_shingles long, fingerprint binary, signature binary"
         signed = stored(map_batches(texts, partial(_sign, minhash=minhash), ddl))
-        copies = stored(_with_originals(signed.drop("signature")))
-        originals = stored(signed.drop("fingerprint").join(copies.where("doc_id = original"), "doc_id", "left_semi"))
+        copies = stored(_with_originals(signed))
+        originals = copies.where("doc_id = original AND n_shingles > 0").drop("original")
         members = stored(_bucket_members(originals, minhash))
 
         involved = members.select(F.explode(F.array("doc_id", "other")).alias("doc_id")).distinct()
@@ -56,11 +57,11 @@ def group_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block_d
 
         likely = _verified(stored(members.select("doc_id", "other").distinct()), originals, minhash)
         components = components_of(_confirmed(stored(likely), sets, minhash))
-        likely = _verified_in_tiles(_with_components(members, components), originals, minhash, block_docs)
-        components = components_of(components.union(_confirmed(stored(likely), sets, minhash)))
+        remaining = _remaining_links(members, components, originals, sets, minhash, block_docs)
+        components = components_of(components.union(remaining))
 
-        placed = lookup(copies, components.withColumnRenamed("doc_id", "original"), ["original"])
-        component = F.coalesce("component_id", "original", "doc_id")
+        placed = lookup(copies.drop("signature"), components.withColumnRenamed("doc_id", "original"), ["original"])
+        component = F.coalesce("component_id", "original")
         kept = component == F.col("doc_id")
         return placed.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
 
@@ -78,9 +79,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_originals(signed: DataFrame) -> DataFrame:
-    """Add the first document with the same set as `original`. It is null for an empty set."""
-    originals = signed.where(F.col("n_shingles") > 0).groupBy("fingerprint").agg(F.min("doc_id").alias("original"))
-    return lookup(signed, originals, ["fingerprint"]).drop("fingerprint")
+    """Add the first document with the same set as `original`. Each empty set is its own."""
+    sets = signed.where(F.col("n_shingles") > 0).groupBy("fingerprint")
+    copied = sets.agg(F.min("doc_id").alias("original"), F.count("*").alias("size")).where("size > 1").drop("size")
+    found = lookup_in_stored(signed, stored(copied), ["fingerprint"])
+    return found.withColumn("original", F.coalesce("original", "doc_id")).drop("fingerprint")
 
 
 def _minima(signature: str, first: Column, count: int) -> Column:
@@ -91,7 +94,7 @@ def _bucket_members(originals: DataFrame, minhash: MinHash) -> DataFrame:
     """The members of each bucket but its first document, which is their `other`."""
     bands = originals.withColumn("band", F.explode(F.lit(list(range(minhash.bands)))))
     bucket = F.xxhash64("band", _minima("signature", F.col("band") * minhash.band_rows, minhash.band_rows))
-    entries = bands.select(bucket.alias("bucket"), "band", "doc_id")
+    entries = bands.select(bucket.alias("bucket"), "doc_id")
     buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("other"), F.count("*").alias("size"))
     return lookup(entries, buckets.where("size > 1").drop("size"), ["bucket"], "inner").where("doc_id != other")
 
@@ -103,50 +106,35 @@ def _with_both(pairs: DataFrame, table: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, originals: DataFrame, minhash: MinHash) -> DataFrame:
-    sizes = "n_shingles", "other_n_shingles"
+    sizes = F.col("n_shingles"), F.col("other_n_shingles")
     places = F.sequence(F.lit(0), F.lit(minhash.size - 1))
     equal = F.filter(places, lambda place: _minima("signature", place, 1) == _minima("other_signature", place, 1))
-    sizes_allow = 100 * F.least(*sizes) >= minhash.percent * F.greatest(*sizes)
-    agreeing = _with_both(pairs, originals).where(sizes_allow & (F.size(equal) >= minhash.least_agreement))
-    return agreeing.select("doc_id", "other")
+    is_likely = minhash.reaches(F.least(*sizes), sum(sizes)) & (F.size(equal) >= minhash.least_agreement)
+    return _with_both(pairs, originals).where(is_likely).select("doc_id", "other")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
-    """The union is the sum of the sizes less the intersection, which the test is solved for."""
     shared = F.size(F.array_intersect("shingles", "other_shingles")).cast("long")
     sizes = F.size("shingles").cast("long") + F.size("other_shingles")
-    linked = _with_both(pairs, sets).where((100 + minhash.percent) * shared >= minhash.percent * sizes)
-    return linked.select("doc_id", "other")
-
+    return _with_both(pairs, sets).where(minhash.reaches(shared, sizes)).select("doc_id", "other")
 
-def _with_components(members: DataFrame, components: DataFrame) -> DataFrame:
-    placed = members.join(components, "doc_id", "left")
-    return stored(placed.select("bucket", "band", "doc_id", F.coalesce("component_id", "doc_id").alias("component")))
 
+def _remaining_links(
+    members: DataFrame, components: DataFrame, originals: DataFrame, sets: DataFrame, minhash: MinHash, block_docs: int
+) -> DataFrame:
+    """Confirmed links that join whatever components the comparisons with the buckets' first documents left apart."""
 
-def _verified_in_tiles(members: DataFrame, originals: DataFrame, minhash: MinHash, block_docs: int) -> DataFrame:
-    """The pairs from different components that share a bucket and whose signatures agree.
+    def in_components(rows: DataFrame, group: str, weight: Column) -> DataFrame:
+        component = F.coalesce("component_id", "doc_id").alias("component")
+        placed = rows.join(components, "doc_id", "left")
+        return stored(placed.select(F.col(group).alias("group"), "doc_id", component, weight.alias("weight")))
 
-    The members of a bucket's largest component are settled: they need no comparison with each other.
-    The others are open. Each kind is dealt into blocks, the open ones first, and a tile pairs an open
-    block with itself or a later block.
-    """
-    parts = members.groupBy("bucket", "component").count()
-    buckets = parts.groupBy("bucket").agg(
-        F.max_by("component", F.struct("count", "component")).alias("settled"),
-        F.ceil(F.max("count") / block_docs).alias("settled_blocks"),
-        F.ceil((F.sum("count") - F.max("count")) / block_docs).alias("open_blocks"),
-    )
-    unresolved = lookup(members, buckets.where("open_blocks > 0"), ["bucket"], "inner").join(originals, "doc_id")
-
-    is_open, lot = F.col("component") != F.col("settled"), F.xxhash64("doc_id")
-    block = F.when(is_open, F.pmod(lot, "open_blocks")).otherwise(F.pmod(lot, "settled_blocks") + F.col("open_blocks"))
-    n_partners = F.col("open_blocks") + F.when(is_open, F.col("settled_blocks")).otherwise(0)
-    dealt = unresolved.withColumn("block", block).withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
-    sides = F.least("block", "partner").alias("left"), F.greatest("block", "partner").alias("right")
-    member = F.struct("doc_id", "component", "block", "n_shingles", "signature")
-    tiles = dealt.groupBy("bucket", "band", *sides).agg(F.collect_list(member).alias("members"))
-    return map_batches(tiles, partial(_compare_tiles, minhash=minhash), "doc_id long, other long")
+    agreeing = links_within_groups(in_components(members, "bucket", F.lit(1)), originals, minhash, block_docs)
+    stars = components_of(agreeing).toDF("leaf", "neighbourhood")
+    neighbours = stars.select(F.explode(F.array("leaf", "neighbourhood")).alias("doc_id"), "neighbourhood").distinct()
+    weight = 1 + F.floor(F.col("n_shingles") / SHINGLES_PER_DOC)
+    weighed = in_components(neighbours.join(originals, "doc_id"), "neighbourhood", weight)
+    return links_within_groups(weighed, originals.join(sets, "doc_id"), minhash, block_docs)
 
 
 def _sign(batches: Iterator[pa.RecordBatch], minhash: MinHash) -> Iterator[Columns]:
@@ -164,32 +152,3 @@ def _shingle(batches: Iterator[pa.RecordBatch], minhash: MinHash) -> Iterator[Co
     for batch in sliced(batches, TEXT_BYTES_PER_CALL):
         shingles, bounds = minhash.shingle_sets(batch["text"])
         yield {"doc_id": batch["doc_id"], "shingles": as_lists(shingles.view(np.int64), bounds)}
-
-
-def _compare_tiles(batches: Iterator[pa.RecordBatch], minhash: MinHash) -> Iterator[Columns]:
-    """Only the tile of the first band that a pair shares reports it."""
-    for batch in batches:
-        members = batch["members"].flatten()
-        doc_ids, components, blocks, sizes = (members.field(index).to_numpy() for index in range(4))
-        signatures = bytes_of(members.field("signature"))[0].view(MINIMUM_TYPE).reshape(-1, minhash.size)
-        spans = pairwise(bounds_of(batch["members"].value_lengths().to_numpy()))
-        for (start, stop), band, *sides in zip(spans, *(batch[name].to_pylist() for name in ("band", "left", "right"))):
-            lefts, rights = (start + np.flatnonzero(blocks[start:stop] == side) for side in sides)
-            for a, b in _agreeing(signatures, lefts, rights, minhash.least_agreement):
-                wanted = components[a] < components[b] if sides[0] == sides[1] else components[a] != components[b]
-                wanted &= 100 * np.minimum(sizes[a], sizes[b]) >= minhash.percent * np.maximum(sizes[a], sizes[b])
-                a, b = a[wanted], b[wanted]
-                shared = (signatures[a] == signatures[b]).reshape(-1, minhash.bands, minhash.band_rows).all(2)
-                if (is_first := shared.argmax(1) == band).any():
-                    yield {"doc_id": doc_ids[b[is_first]], "other": doc_ids[a[is_first]]}
-
-
-def _agreeing(
-    signatures: np.ndarray, lefts: np.ndarray, rights: np.ndarray, least: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    right_minima = np.ascontiguousarray(signatures[rights].T)[:, None, :]
-    for start in range(0, len(lefts), ROWS_PER_COMPARISON):
-        some = lefts[start : start + ROWS_PER_COMPARISON]
-        equal = np.ascontiguousarray(signatures[some].T)[:, :, None] == right_minima
-        a, b = np.nonzero(equal.sum(0, dtype=np.uint16) >= least)
-        yield some[a], rights[b]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltlake.llm.runtime import stored, stored_result
-from smeltlake.operators.skew import lookup
+from smeltlake.operators.skew import HotKeys, hot_key_rows, lookup
 
 
 def components_of(links: DataFrame) -> DataFrame:
@@ -24,8 +24,9 @@ def components_of(links: DataFrame) -> DataFrame:
     def build() -> DataFrame:
         ends = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
         edges = stored(ends.where(F.col("high") != F.col("low")).distinct())
-        while not _are_stars(edges):
-            edges = stored(_small_star(stored(_large_star(edges))))
+        while degree := _greatest_degree_unless_stars(edges):
+            hubs = None if degree >= hot_key_rows(links.sparkSession) else HotKeys(())
+            edges = stored(_small_star(stored(_large_star(edges, hubs)), hubs))
         return edges.toDF("doc_id", "component_id")
 
     return stored_result(links.sparkSession, build)
@@ -35,21 +36,22 @@ def _least_neighbours(edges: DataFrame, name: str) -> DataFrame:
     return edges.groupBy(F.col("high").alias(name)).agg(F.min("low").alias("least"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, hubs: HotKeys | None) -> DataFrame:
     """Move each node's greater neighbours to its least neighbour."""
-    seen = lookup(edges, _least_neighbours(edges, "low"), ["low"])
+    seen = lookup(edges, _least_neighbours(edges, "low"), ["low"], "left", hubs)
     return seen.select("high", F.coalesce("least", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hubs: HotKeys | None) -> DataFrame:
     """Tie each node and its lesser neighbours to the least of them."""
-    seen = lookup(edges, _least_neighbours(edges, "high"), ["high"], "inner")
+    seen = lookup(edges, _least_neighbours(edges, "high"), ["high"], "inner", hubs)
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return seen.select(moved.alias("high"), F.col("least").alias("low")).distinct()
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node with a lesser neighbour has no other neighbour."""
+def _greatest_degree_unless_stars(edges: DataFrame) -> int | None:
+    """None once every node with a lesser neighbour has no other. Until then, this tells whether to look for hubs."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
     nodes = ends.groupBy("node").agg(F.count("*").alias("degree"), F.max("is_high").alias("is_high"))
-    return nodes.where((F.col("is_high") == 1) & (F.col("degree") > 1)).isEmpty()
+    is_unfinished = F.bool_or((F.col("is_high") == 1) & (F.col("degree") > 1))
+    return nodes.agg(F.when(is_unfinished, F.max("degree"))).first()[0]
