@@ -25,7 +25,7 @@ from smeltlake.functions.reuse import let
 from smeltlake.llm import repeat_shards
 from smeltlake.llm.arrays import MEBIBYTE
 from smeltlake.llm.corpus import documents, one_row_per_id, read_table
-from smeltlake.llm.runtime import map_batches, map_groups, stored, stored_result
+from smeltlake.llm.runtime import map_batches, map_groups, stored, stored_in_buckets, stored_result
 from smeltlake.operators.skew import lookup
 
 MIN_BYTES = 200
@@ -47,21 +47,8 @@ def repeated_spans(
     A shorter text, such as a null or empty one, has no span. Other odd rows are treated as `corpus`
     describes. The last two arguments size the work of tasks, and never change the result.
     """
-    if not repeat_shards.GRAM_BYTES <= min_bytes <= repeat_shards.CHUNK_WINDOWS:
-        raise ValueError(f"min_bytes must be from {repeat_shards.GRAM_BYTES} to {repeat_shards.CHUNK_WINDOWS}")
-    texts = documents(docs)
-
-    def build() -> DataFrame:
-        excerpts = stored_result(docs.sparkSession, lambda: _suspect_excerpts(texts, min_bytes, part_excerpts))
-        in_shards = excerpts.repartition("anchor", F.pmod(F.xxhash64("doc_id", "start"), "parts"))
-        search = partial(repeat_shards.search_shards, width=min_bytes, shard_bytes=shard_bytes)
-        findings = stored(map_batches(in_shards.sortWithinPartitions("anchor"), search, f"{SPANS}, {SORTED_RUNS}"))
-
-        runs = findings.where(F.col("anchor").isNotNull())
-        across = map_groups(runs, ["anchor", "part"], partial(repeat_shards.merge_shards, width=min_bytes), SPANS)
-        return _maximal(findings.where(F.col("anchor").isNull()).select(*across.columns).union(across))
-
-    return stored_result(docs.sparkSession, build)
+    marked = _with_spans(documents(docs), min_bytes, shard_bytes, part_excerpts)
+    return marked.select("doc_id", "spans").dropna()
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
@@ -73,51 +60,66 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     def whole_characters(content: Column, start: Column, stop: Column) -> Column:
         return _between(content, _character_edge(content, start, 1), _character_edge(content, stop, -1))
 
-    rows = one_row_per_id(docs).select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
-    marked = rows.join(repeated_spans(docs, min_bytes), "doc_id", "left")
-    cut = marked.withColumn("rest", F.when(F.col("spans").isNotNull(), _rest(F.col("row.text"), whole_characters)))
+    rows = one_row_per_id(docs).select(F.col("doc_id").cast("long"), "text", F.struct("*").alias("row"))
+    marked = _with_spans(rows.withColumn("row", F.col("row").withField("text", F.lit(""))), min_bytes)
+    cut = marked.withColumn("rest", F.when(F.col("spans").isNotNull(), _rest(whole_characters)))
     shortened = F.col("row").withField("text", F.col("rest"))
     if "n_chars" in docs.columns:
         shortened = shortened.withField("n_chars", F.length("rest").cast(docs.schema["n_chars"].dataType))
-    row = F.when(F.col("rest").isNull(), F.col("row")).when(F.col("rest").rlike(r"\S"), shortened)
+    unchanged = F.col("row").withField("text", F.col("text"))
+    row = F.when(F.col("rest").isNull(), unchanged).when(F.col("rest").rlike(r"\S"), shortened)
     return cut.select(F.inline(F.array_compact(F.array(row))))
 
 
 def repeated_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut all repeated strings of 200 bytes from a corpus, and give each document's loss and a digest of the rest."""
-    docs = read_table(spark, data_dir, "documents")
+    marked = _with_spans(documents(read_table(spark, data_dir, "documents")), MIN_BYTES)
     removed = F.aggregate("spans", F.lit(0), lambda total, span: total + span.stop - span.start)
-    rest = F.when(F.col("spans").isNull(), F.col("text")).otherwise(_rest(F.col("text"), _between))
-    return (
-        documents(docs)
-        .join(repeated_spans(docs), "doc_id", "left")
-        .select(
-            "doc_id",
-            F.octet_length("text").cast("long").alias("n_bytes"),
-            F.zeroifnull(removed).cast("long").alias("n_removed"),
-            F.zeroifnull(F.array_size("spans")).cast("long").alias("n_spans"),
-            F.sha2(rest.cast("binary"), 256).alias("kept_sha256"),
-        )
+    rest = F.when(F.col("spans").isNull(), F.col("text")).otherwise(_rest(_between))
+    return marked.select(
+        "doc_id",
+        F.octet_length("text").cast("long").alias("n_bytes"),
+        F.zeroifnull(removed).cast("long").alias("n_removed"),
+        F.zeroifnull(F.array_size("spans")).cast("long").alias("n_spans"),
+        F.sha2(rest.cast("binary"), 256).alias("kept_sha256"),
     )
 
 
-def _suspect_excerpts(texts: DataFrame, width: int, part_excerpts: int) -> DataFrame:
-    """The excerpts that may repeat, with their bytes, their anchor's `uses`, and the `parts` that it is dealt into."""
+def _with_spans(
+    rows: DataFrame, width: int, shard_bytes: int = SHARD_BYTES, part_excerpts: int = PART_EXCERPTS
+) -> DataFrame:
+    """Add `spans` to rows with a `doc_id` and a `text`. The texts take part in two joins, but are shuffled once."""
+    if not repeat_shards.GRAM_BYTES <= width <= repeat_shards.CHUNK_WINDOWS:
+        raise ValueError(f"min_bytes must be from {repeat_shards.GRAM_BYTES} to {repeat_shards.CHUNK_WINDOWS}")
+    spark, rows = rows.sparkSession, stored_in_buckets(rows, "doc_id")
+    texts = rows.select("doc_id", F.col("text").cast("binary")).dropna()
+
+    def build() -> DataFrame:
+        suspects = texts.join(stored_result(spark, lambda: _suspect_places(texts, width)), "doc_id")
+        excerpts = _cut_out(suspects).withColumn("parts", F.ceil(F.col("uses") / part_excerpts))
+        in_shards = excerpts.repartition("anchor", F.pmod(F.xxhash64("doc_id", "start"), "parts"))
+        search = partial(repeat_shards.search_shards, width=width, shard_bytes=shard_bytes)
+        findings = stored(map_batches(in_shards.sortWithinPartitions("anchor"), search, f"{SPANS}, {SORTED_RUNS}"))
+
+        runs = findings.where(F.col("anchor").isNotNull())
+        across = map_groups(runs, ["anchor", "part"], partial(repeat_shards.merge_shards, width=width), SPANS)
+        return _maximal(findings.where(F.col("anchor").isNull()).select(*across.columns).union(across))
+
+    return rows.join(stored_result(spark, build), "doc_id", "left")
+
+
+def _suspect_places(texts: DataFrame, width: int) -> DataFrame:
+    """Per document, the `places` of the excerpts that may repeat, each with its anchor's `uses` in the corpus."""
     places = stored(map_batches(texts, partial(repeat_shards.cut_excerpts, width=width), EXCERPTS))
     anchors = places.groupBy("anchor").agg(F.count("*").alias("uses"), F.bool_or("echoes").alias("may_repeat"))
     suspects = lookup(places, anchors.where("uses > 1 OR may_repeat"), ["anchor"], "inner")
     listed = F.collect_list(F.struct("start", "n_bytes", "anchor", "uses")).alias("places")
-    joined = texts.select("doc_id", F.col("text").cast("binary")).join(
-        stored(suspects.groupBy("doc_id").agg(listed)), "doc_id"
-    )
-    return joined.select("doc_id", "text", F.inline("places")).select(
-        "doc_id",
-        "start",
-        "anchor",
-        "uses",
-        F.ceil(F.col("uses") / part_excerpts).alias("parts"),
-        F.substring("text", F.col("start") + 1, F.col("n_bytes")).alias("excerpt"),
-    )
+    return suspects.groupBy("doc_id").agg(listed)
+
+
+def _cut_out(suspects: DataFrame) -> DataFrame:
+    excerpt = F.substring("text", F.col("start") + 1, F.col("n_bytes")).alias("excerpt")
+    return suspects.select("doc_id", "text", F.inline("places")).select("doc_id", "start", "anchor", "uses", excerpt)
 
 
 def _maximal(spans: DataFrame) -> DataFrame:
@@ -130,14 +132,14 @@ def _maximal(spans: DataFrame) -> DataFrame:
     return runs.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
 
 
-def _rest(text: Column, cut: Callable[[Column, Column, Column], Column]) -> Column:
+def _rest(cut: Callable[[Column, Column, Column], Column]) -> Column:
     """What lies between a row's spans, joined. Casts between bytes and strings neither check nor change anything."""
 
     def joined(content: Column) -> Column:
         starts, stops = F.array_prepend("spans.stop", 0), F.array_append("spans.start", F.length(content))
         return F.array_join(F.zip_with(starts, stops, lambda start, stop: cut(content, start, stop).cast("string")), "")
 
-    return let(text.cast("binary"), joined)
+    return let(F.col("text").cast("binary"), joined)
 
 
 def _between(content: Column, start: Column, stop: Column) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import threading
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -37,6 +38,22 @@ def stored_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFr
         return _written(build(), folder)
 
 
+def stored_in_buckets(rows: DataFrame, key: str) -> DataFrame:
+    """Like `stored`, for rows that are joined several times by one key. They are shuffled now, and never again.
+
+    Spark knows buckets only of tables in its catalog. The entry is dropped as soon as it has been read.
+    """
+    spark, name = rows.sparkSession, f"corpus_{uuid.uuid4().hex}"
+    buckets, path = int(spark.conf.get("spark.sql.shuffle.partitions")), f"{scratch_folder(spark, 'corpus')}/rows"
+    with _freeing_shuffles(spark):
+        writer = rows.repartition(buckets, key).write.bucketBy(buckets, key)
+        writer.saveAsTable(name, "parquet", path=path, compression="zstd")
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def map_batches(rows: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], ddl: str) -> DataFrame:
     """Apply a Python step to each partition. It yields arrays by column name; a column it omits is null."""
     schema = _prepare_workers(rows.sparkSession, ddl)
