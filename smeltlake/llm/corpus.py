@@ -19,8 +19,8 @@ from smeltlake.session import apply_defaults
 
 # In Spark's regular expressions, white space is the space and the characters 9 to 13.
 SPACED_WORD = r"\S+"
-# Everything in ASCII but letters and digits.
-SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Everything in ASCII but letters and digits. Java looks listed characters up in a table, but tries ranges one by one.
+SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 PLAIN_WORD = f"[^{SEPARATORS}]+"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 LOTS = 2**40
@@ -60,7 +60,8 @@ def without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def ascii_lower(text: Column | str) -> Column:
     """A text with A to Z in lower case and all else unchanged, so that no locale or Unicode version matters."""
-    return F.translate(text, CAPITALS, CAPITALS.lower())
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, CAPITALS, CAPITALS.lower()))
 
 
 def words(text: Column | str, pattern: str) -> Column:
