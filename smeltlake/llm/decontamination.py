@@ -6,8 +6,8 @@ rarest ones (Chaudhuri et al., 2006; Xiao et al., 2008). Only that prefix is joi
 so a phrase that every document uses brings no candidates. Candidates that don't fit the document's
 length or the shingle's position are dropped, and the others are verified word by word.
 
-Everything runs in SQL functions. Texts are scanned where they lie, and only the surroundings of
-candidates are shuffled.
+Everything runs in SQL functions. One scan of all texts tells how rare each shingle is and which
+documents hold it, and a second one cuts out the surroundings of candidates. Only those are shuffled.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltlake.llm.corpus import PLAIN_WORD, ascii_lower, documents, read_table, without, words
+from smeltlake.llm.corpus import MAX_BROADCAST_IDS, PLAIN_WORD, ascii_lower, documents, read_table, without, words
 from smeltlake.llm.runtime import stored, stored_result
 from smeltlake.operators.skew import lookup
 
@@ -34,8 +34,9 @@ def find_contamination(
     window_words: int = WINDOW_WORDS,
     containment_percent: int = 100,
     max_broadcast_shingles: int = MAX_BROADCAST_SHINGLES,
+    max_broadcast_ids: int = MAX_BROADCAST_IDS,
 ) -> DataFrame:
-    """One row per contaminated document: `doc_id`, the sorted `hit_words` (from 0) and `item_ids` (as strings).
+    """Per document: `n_words`, and the sorted `hit_words` (from 0) and `item_ids` (as strings), null if it is clean.
 
     Case of A to Z and ASCII punctuation are ignored. An item shorter than a window is one window. A
     null or wordless text matches nothing, on either side. An item that is listed twice counts once,
@@ -45,42 +46,37 @@ def find_contamination(
         benchmark: `item_id` and `text`.
         containment_percent: The share of a window's shingles that a stretch of the same length must
             hold in their places. Below 100, this finds passages with words exchanged.
+        max_broadcast_shingles, max_broadcast_ids: Bounds on what is broadcast. They never change the result.
     """
-    texts = documents(docs).select("doc_id", words(ascii_lower("text"), PLAIN_WORD).alias("words"))
+    texts = documents(docs)
 
     def build() -> DataFrame:
         windows = stored(_item_windows(benchmark, window_words))
         lengths = [row[0] for row in windows.select(F.size("phrase")).distinct().collect()] or [1]
         shingles = stored(_window_shingles(windows))
-        uses = _occurrences(texts, shingles, lengths, max_broadcast_shingles).groupBy("shingle").count()
+        scan = stored(_sightings(_places(texts, lengths), _hashes(shingles, max_broadcast_shingles)))
+        sightings, sizes = scan.dropna(subset="shingle"), scan.dropna(subset="n_words").drop("shingle")
+
+        uses = sightings.groupBy("shingle").count()
         prefixes = stored(_prefixes(lookup(shingles, uses, ["shingle"]), containment_percent))
-        candidates = stored(_occurrences(texts, prefixes, lengths, max_broadcast_shingles))
+        wanted = _hashes(prefixes, max_broadcast_shingles)
+        suspects = _narrowed(texts, sightings.join(wanted, "shingle", "left_semi"), max_broadcast_ids)
+        candidates = stored(_with_context(_places(suspects, lengths), max(lengths) - 1).join(wanted, "shingle"))
         found = stored(_verified(lookup(candidates, prefixes, ["shingle"], "inner"), containment_percent))
-
-        covered = F.collect_set(F.sequence("start", F.col("start") + F.size("phrase") - 1))
-        return (
-            lookup(found, windows, ["phrase"], "inner")
-            .groupBy("doc_id")
-            .agg(
-                F.sort_array(F.array_distinct(F.flatten(covered))).alias("hit_words"),
-                F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-            )
-        )
+        return sizes.join(_hits(lookup(found, windows, ["phrase"], "inner")), "doc_id", "left")
 
     return stored_result(docs.sparkSession, build)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no window of a benchmark item, with all their columns."""
-    return without(docs, find_contamination(docs, benchmark))
+    return without(docs, find_contamination(docs, benchmark).dropna(subset="hit_words"))
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, for every document of a corpus, the words and the items that it shares with the benchmark."""
-    docs = read_table(spark, data_dir, "documents")
-    found = find_contamination(docs, read_table(spark, data_dir, "benchmark"))
-    sizes = documents(docs).select("doc_id", F.regexp_count("text", F.lit(PLAIN_WORD)).cast("long").alias("n_words"))
-    return sizes.join(found, "doc_id", "left").select(
+    found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.select(
         "doc_id",
         "n_words",
         F.zeroifnull(F.array_size("hit_words")).cast("long").alias("n_hit"),
@@ -121,23 +117,45 @@ def _window_shingles(windows: DataFrame) -> DataFrame:
     return placed.withColumn("shingle", _shingle("phrase", F.col("offset"), _width()))
 
 
-def _occurrences(texts: DataFrame, wanted: DataFrame, lengths: Sequence[int], max_broadcast: int) -> DataFrame:
-    """Every place of a wanted shingle in the corpus, with as many words around it as a window can cover."""
-    hashes = wanted.select("shingle").distinct()
-    hashes = F.broadcast(hashes) if hashes.count() <= max_broadcast else hashes
-    widths, reach = sorted({min(length, SHINGLE_WORDS) for length in lengths}), max(lengths) - 1
-    places = texts.withColumn("width", F.explode(F.lit(widths)))
+def _hashes(shingles: DataFrame, max_broadcast: int) -> DataFrame:
+    hashes = shingles.select("shingle").distinct()
+    return F.broadcast(hashes) if hashes.count() <= max_broadcast else hashes
+
+
+def _places(texts: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """The shingles that start at each word, in the widths that windows of these lengths use, and each text's end."""
+    widths = sorted({min(length, SHINGLE_WORDS) for length in lengths})
+    split = texts.select("doc_id", words(ascii_lower("text"), PLAIN_WORD).alias("words"))
+    places = split.withColumn("width", F.explode(F.lit(widths)))
     places = places.withColumn("place", F.explode(F.sequence(F.lit(0), F.size("words"))))
+    is_end = (F.col("place") == F.size("words")) & (F.col("width") == widths[0])
+    return places.withColumns({"shingle": _shingle("words", F.col("place"), F.col("width")), "is_end": is_end})
+
+
+def _sightings(places: DataFrame, hashes: DataFrame) -> DataFrame:
+    """A row with the `shingle` for each use of a wanted one, and a row with `n_words` for each document."""
+    marked = places.join(hashes.toDF("wanted"), F.col("shingle") == F.col("wanted"), "left")
+    n_words = F.when(F.col("is_end"), F.col("place").cast("long")).alias("n_words")
+    return marked.where("is_end OR wanted IS NOT NULL").select("doc_id", F.col("wanted").alias("shingle"), n_words)
+
+
+def _narrowed(texts: DataFrame, sightings: DataFrame, max_broadcast: int) -> DataFrame:
+    """The texts with a sighting, if their ids can be broadcast. Else all, since a scan costs less than a shuffle."""
+    ids = stored(sightings.select("doc_id").distinct())
+    return texts.join(F.broadcast(ids), "doc_id", "left_semi") if ids.count() <= max_broadcast else texts
+
+
+def _with_context(places: DataFrame, reach: int) -> DataFrame:
+    """Give each place as many words around it as a window can cover."""
     context_start = F.greatest(F.lit(0), F.col("place") - reach)
-    shingles = places.select(
-        _shingle("words", F.col("place"), F.col("width")).alias("shingle"),
+    return places.select(
+        "shingle",
         "doc_id",
         "place",
         F.size("words").alias("n_words"),
         context_start.alias("context_start"),
         F.slice("words", context_start + 1, 2 * reach + 1).alias("context"),
     )
-    return shingles.join(hashes, "shingle")
 
 
 def _prefixes(shingles: DataFrame, percent: int) -> DataFrame:
@@ -159,3 +177,11 @@ def _verified(candidates: DataFrame, percent: int) -> DataFrame:
 
     is_contained = F.when(fits, F.size(F.filter(_offsets(), is_shared)) >= _needed(percent))
     return candidates.where(is_contained).select("doc_id", "phrase", start.alias("start"))
+
+
+def _hits(matches: DataFrame) -> DataFrame:
+    covered = F.collect_set(F.sequence("start", F.col("start") + F.size("phrase") - 1))
+    return matches.groupBy("doc_id").agg(
+        F.sort_array(F.array_distinct(F.flatten(covered))).alias("hit_words"),
+        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+    )

@@ -42,8 +42,9 @@ def plain_search(text: str | None, windows: dict[tuple, set], percent: int = 100
 def assert_found(found: dict, texts: dict, items: list[tuple], percent: int = 100) -> None:
     expected = {doc_id: plain_search(text, windows_of(items), percent) for doc_id, text in texts.items()}
     assert {doc_id: (row["hit_words"], row["item_ids"]) for doc_id, row in found.items()} == {
-        doc_id: result for doc_id, result in expected.items() if result[0]
+        doc_id: result if result[0] else (None, None) for doc_id, result in expected.items()
     }
+    assert all(row["n_words"] == len(plain_words(texts[doc_id])) for doc_id, row in found.items())
 
 
 @pytest.mark.parametrize("limit", [0, 1000])
@@ -55,7 +56,8 @@ def test_odd_rows_and_odd_items_are_joined_like_any_other(strained, limit):
     restyled = question.replace(" ", " -\n").replace("a", "A")
     texts = with_odd_texts([question, question, nine_words, ten_words, f"{prose(3, 900)} {restyled}", nameless])
     benchmark = small_frame(strained, items, BENCHMARK)
-    found = find_contamination(untidy(corpus(strained, texts)), benchmark, max_broadcast_shingles=limit)
+    limits = {"max_broadcast_shingles": limit, "max_broadcast_ids": limit}
+    found = find_contamination(untidy(corpus(strained, texts)), benchmark, **limits)
     assert_found(by_id(found), texts, items)
 
 
