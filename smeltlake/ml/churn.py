@@ -14,6 +14,7 @@ from smeltlake.catalog import GOLD_ML_CUSTOMER_FEATURES
 from smeltlake.ml import splits, store
 from smeltlake.ml.metrics import binary_metrics, classifier_quality, is_predicted
 from smeltlake.ml.model import Model
+from smeltlake.ml.scaling import Scaling
 from smeltlake.ml.training_set import (
     FEATURES,
     LEAK_FREE_FEATURES,
@@ -107,9 +108,10 @@ def cross_validate(rows: DataFrame, recipe: Recipe = STANDARD) -> tuple[DataFram
     population deviation of the folds' AUCs.
     """
     folds = range(1, splits.FOLDS + 1)
+    scalings = Scaling.fit_subsets(rows, recipe.features, [F.col("fold_no") != fold for fold in folds])
 
     def out_of_fold(fold: int) -> DataFrame:
-        model = recipe.fit(rows.where(F.col("fold_no") != fold))
+        model = Model.fit(recipe.estimator(), rows.where(F.col("fold_no") != fold), scalings[fold - 1])
         return model.predict(rows.where(F.col("fold_no") == fold), PROBABILITY)
 
     scored = union_all(in_parallel(rows.sparkSession, out_of_fold, folds))

@@ -35,12 +35,27 @@ class Scaling:
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> Scaling:
         """Learn the medians, and then the mean and deviation of the filled features."""
-        cells = rows.select(F.posexplode(F.array(*map(_finite, features))).alias("position", "value"))
-        found = dict(medians(cells, ["position"], "value").collect())
-        fills = [found.get(position, 0.0) for position in range(len(features))]
-        filled = [F.coalesce(_finite(feature), F.lit(fill)) for feature, fill in zip(features, fills, strict=True)]
-        means, deviations = rows.agg(F.array(*map(F.avg, filled)), F.array(*map(_deviation, filled))).first()
-        return cls(tuple(map(FeatureStatistics, features, fills, means, deviations)))
+        return cls.fit_subsets(rows, features, [F.lit(True)])[0]
+
+    @classmethod
+    def fit_subsets(cls, rows: DataFrame, features: Sequence[str], conditions: Sequence[Column]) -> list[Scaling]:
+        """One scaling per condition, from the rows that meet it. All are learned in the same grouped passes."""
+        subsets, positions = range(len(conditions)), range(len(features))
+        memberships = F.posexplode(F.array(*conditions)).alias("subset", "is_member")
+        members = rows.select(F.array(*map(_finite, features)).alias("cells"), memberships).where("is_member")
+        cells = members.select("subset", F.posexplode("cells").alias("position", "value"))
+        found = {row[:2]: row.median for row in medians(cells, ["subset", "position"], "value").collect()}
+        fills = [[found.get((subset, position), 0.0) for position in positions] for subset in subsets]
+
+        filled = F.coalesce("value", F.lit(fills)[F.col("subset")][F.col("position")])
+        summaries = cells.groupBy("subset", "position").agg(F.avg(filled), _deviation(filled))
+        moments = {row[:2]: row[2:] for row in summaries.collect()}
+
+        def statistics(subset: int, position: int) -> FeatureStatistics:
+            mean, deviation = moments.get((subset, position), (None, 0.0))
+            return FeatureStatistics(features[position], fills[subset][position], mean, deviation)
+
+        return [cls(tuple(statistics(subset, position) for position in positions)) for subset in subsets]
 
     @property
     def features(self) -> list[str]:

@@ -190,6 +190,13 @@ def test_constant_empty_and_absurd_features_scale_to_zero(spark):
     assert_same_rows(scaled, [(0.0, 0.0, 0.0, usual) for usual in (-(1.5**0.5), 0.0, 1.5**0.5)])
 
 
+def test_each_subset_is_scaled_by_its_own_rows_alone(spark):
+    frame = small_frame(spark, [(1, 1.0), (1, 3.0), (2, None), (3, 100.0)], "fold int, x double")
+    scalings = Scaling.fit_subsets(frame, ["x"], [F.col("fold") != 3, F.col("fold") != 1, F.col("fold") > 3])
+    found = [scaling.statistics[0][1:] for scaling in scalings]
+    assert found == [(2.0, 2.0, pytest.approx((2 / 3) ** 0.5)), (100.0, 100.0, 0.0), (0.0, None, 0.0)]
+
+
 @pytest.fixture(scope="module")
 def trained(spark, medium_dir):
     lake = lake_with_features(spark, medium_dir)
