@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from smeltlake.operators import running
 from smeltlake.operators.skew import HotKeys, find_hot_keys
-from smeltlake.storage.scratch import stash
+from smeltlake.storage.scratch import repeat_until
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,11 +22,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    links = stash(links.where(F.col("node") != F.col("root")).distinct())
-    while not _forms_stars(links):
-        hubs = find_hot_keys(_both_ways(links), ["node"])
-        links = stash(_small_star(_large_star(links, hubs), hubs))
-    return links
+    return repeat_until(links.where(F.col("node") != F.col("root")).distinct(), _both_stars, _forms_stars)
+
+
+def _both_stars(links: DataFrame) -> DataFrame:
+    hubs = find_hot_keys(_both_ways(links), ["node"])
+    return _small_star(_large_star(links, hubs), hubs)
 
 
 def _both_ways(links: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -30,11 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str, lasting: bool = False) -> str:
     """A new shared folder that ends with the application or, unless `lasting`, the enclosing `scratch_scope`."""
-    folder = OwnFolder(spark, shared_folder(spark), purpose)
-    folder.delete_on_exit()
-    if not lasting and (scope := _scope.get()):
-        scope.callback(folder.delete)
-    return folder.path
+    return _new_folder(spark, purpose, lasting).path
 
 
 @contextmanager
@@ -51,10 +47,21 @@ def stash(rows: DataFrame) -> DataFrame:
     This cuts the lineage like `checkpoint()`, but later readers can still prune columns, and the
     optimizer knows the true size when it chooses a join.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'stash')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, _new_folder(rows.sparkSession, "stash"))
+
+
+def repeat_until(
+    rows: DataFrame, step: Callable[[DataFrame], DataFrame], is_done: Callable[[DataFrame], bool]
+) -> DataFrame:
+    """Apply a step to rows until they are done. Each pass is stashed, and then frees the one before it."""
+    folder = _new_folder(rows.sparkSession, "pass")
+    rows = _written(rows, folder)
+    while not is_done(rows):
+        earlier, folder = folder, _new_folder(rows.sparkSession, "pass")
+        with scratch_scope():
+            rows = _written(step(rows), folder)
+        earlier.delete()
+    return rows
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -73,3 +80,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _new_folder(spark: SparkSession, purpose: str, lasting: bool = False) -> OwnFolder:
+    folder = OwnFolder(spark, shared_folder(spark), purpose)
+    folder.delete_on_exit()
+    if not lasting and (scope := _scope.get()):
+        scope.callback(folder.delete)
+    return folder
+
+
+def _written(rows: DataFrame, folder: OwnFolder) -> DataFrame:
+    rows.write.parquet(folder / "rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder / "rows")

@@ -6,6 +6,8 @@ import bisect
 import random
 import statistics
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from smeltlake.operators.order_stats import medians, with_rank
 from smeltlake.operators.ranges import least_values
 from smeltlake.session import small_frame
 from smeltlake.storage.merge import likely_matches, with_keys_of
+from smeltlake.storage.scratch import repeat_until
 from tests.support import assert_same_rows, rows
 
 ITEM_SCHEMA = "key string, position int, value int"
@@ -137,6 +140,17 @@ def test_components_of_a_long_chain_and_a_hub(strained):
     assert roots == dict.fromkeys(range(1, 60), 0) | dict.fromkeys([*range(101, 200), 500], 100)
 
 
+def test_only_the_last_pass_of_a_loop_stays_on_disk(spark):
+    files = []
+
+    def is_done(numbers) -> bool:
+        files.append(Path(urlparse(numbers.inputFiles()[0]).path))
+        return numbers.first().id == 2
+
+    assert rows(repeat_until(spark.range(1), lambda numbers: numbers.selectExpr("id + 1 AS id"), is_done)) == [(2,)]
+    assert [path.exists() for path in files] == [False, False, True]
+
+
 def test_a_timeline_orders_by_sequence_and_leaves_gaps_after_deletes(spark):
     changes = [("a", 30, False), ("a", 10, False), ("a", 20, True), ("a", 20, False), ("a", 10, False)]
     numbered = [(position, *change) for position, change in enumerate([*changes, ("a", None, True), ("b", 5, True)])]
