@@ -91,6 +91,7 @@ GOLD_DAILY_REVENUE = Dataset(
     "gold",
     "gold_daily_revenue",
     "Revenue, orders, buyers and refunds per order date.",
+    hidden=("exact_revenue", "exact_refunded"),
     partition_by="order_date",
     stamp="updated_at",
 )

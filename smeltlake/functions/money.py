@@ -25,7 +25,8 @@ BAND_BITS = 16
 LOWEST_BAND, HIGHEST_BAND = -67, 63
 INFINITE_BAND = 1000
 
-PUBLISHED_TYPE = "decimal(37,18)"
+# A difference takes one more digit, which Spark would cut from the fraction of a wider type.
+SUBTRACTED_TYPE = "decimal(37,18)"
 
 
 def of_parts(exact: Column, excess: Column) -> Column:
@@ -52,9 +53,16 @@ def to_number(amount: Column) -> Column:
     return amount["exact"].cast("double") + amount["excess"]
 
 
+def or_zero(amount: Column) -> Column:
+    """An amount, or zero where there is none."""
+    return of_parts(F.zeroifnull(amount["exact"]), F.zeroifnull(amount["excess"]))
+
+
 def difference(new: Column, old: Column) -> Column:
-    """One published double minus another, as it would be on paper."""
-    return F.coalesce((new.try_cast(PUBLISHED_TYPE) - old.try_cast(PUBLISHED_TYPE)).cast("double"), new - old)
+    """One total minus another as a double, rounded only after the subtraction."""
+    exact = new["exact"].try_cast(SUBTRACTED_TYPE) - old["exact"].try_cast(SUBTRACTED_TYPE)
+    excess = F.when(new["excess"] != old["excess"], new["excess"] - old["excess"]).otherwise(0.0)
+    return F.coalesce(exact.cast("double") + excess, to_number(new) - to_number(old))
 
 
 def in_bands(amount: Column) -> tuple[Column, Column]:

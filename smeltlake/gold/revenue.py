@@ -16,7 +16,10 @@ from smeltlake.storage.lake import Lake
 
 
 def daily_revenue(orders: DataFrame) -> DataFrame:
-    """One row per order date of the current orders. A sum over no values is null, a count is 0."""
+    """One row per order date of the current orders. A sum over no values is null, a count is 0.
+
+    Revenue and refunds are also kept as exact amounts, which the published table hides from its readers.
+    """
     revenue = F.col("revenue")
     is_completed, is_refunded = F.col("status") == "completed", F.col("status") == "refunded"
     return (
@@ -31,6 +34,8 @@ def daily_revenue(orders: DataFrame) -> DataFrame:
             money.total(F.when(is_refunded, revenue)).alias("refunded_revenue"),
             F.count_if(is_refunded).alias("refund_count"),
             (F.count_if(is_refunded) / F.count("*")).alias("refund_rate"),
+            money.add_up(revenue).alias("exact_revenue"),
+            money.add_up(F.when(is_refunded, revenue)).alias("exact_refunded"),
         )
     )
 
@@ -42,14 +47,18 @@ def restated_days(old: DataFrame, new: DataFrame, closed_before: date) -> DataFr
         return version.where(F.col("order_date") < closed_before).select(
             "order_date",
             F.col("total_orders").alias(f"{side}_orders"),
-            F.col("total_revenue").alias(f"{side}_revenue"),
-            F.col("refunded_revenue").alias(f"{side}_refunded"),
+            F.col("exact_revenue").alias(f"{side}_revenue"),
+            F.col("exact_refunded").alias(f"{side}_refunded"),
         )
 
+    amounts = [f"{side}_{figure}" for figure in ("revenue", "refunded") for side in ("old", "new")]
     both = figures(old, "old").join(figures(new, "new"), "order_date", "full").fillna(0)
+    both = both.withColumns({name: money.or_zero(F.col(name)) for name in amounts})
     return both.where("old_orders <> new_orders OR old_revenue <> new_revenue OR old_refunded <> new_refunded").select(
         "order_date",
-        *(f"{side}_{figure}" for figure in ("orders", "revenue", "refunded") for side in ("old", "new")),
+        "old_orders",
+        "new_orders",
+        *(money.to_number(F.col(name)).alias(name) for name in amounts),
         money.difference(F.col("new_revenue"), F.col("old_revenue")).alias("revenue_change"),
     )
 
@@ -62,6 +71,7 @@ def gold_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_restatement(spark: SparkSession, data_dir: str, closed_before: date = QUARTER_CLOSE) -> DataFrame:
     """Publish daily revenue as it was known at a close and as it is now, and list the restated days."""
     lake, archive = Lake.scratch(spark), Archive(spark, data_dir)
-    at_close = lake.publish(GOLD_DAILY_REVENUE, daily_revenue(archived_orders(archive.before(closed_before))))
-    latest = lake.publish(GOLD_DAILY_REVENUE, daily_revenue(archived_orders(archive)))
-    return restated_days(at_close, latest, closed_before)
+    for known in (archive.before(closed_before), archive):
+        lake.replace(GOLD_DAILY_REVENUE, daily_revenue(archived_orders(known)))
+    published = lake.table(GOLD_DAILY_REVENUE)
+    return restated_days(published.read(version=1), published.read(), closed_before)

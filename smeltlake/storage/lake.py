@@ -131,7 +131,7 @@ class Lake:
     def publish(self, dataset: Dataset, rows: DataFrame) -> DataFrame:
         """Replace a dataset, and return the stored rows without the stamp."""
         self.replace(dataset, rows)
-        return self.read(dataset).select(*rows.columns)
+        return self.read(dataset).select(*rows.drop(*dataset.hidden).columns)
 
     def reset(self, dataset: Dataset) -> None:
         """Empty a dataset and forget its progress, unless it is protected."""

@@ -38,7 +38,9 @@ def test_daily_revenue_skips_unreadable_prices_but_counts_their_orders(spark):
         (None, "p", 1, "$9", "refunded"),
         ("bob", "p", None, "9", "pending"),
     )
-    assert rows(daily_revenue(orders)) == [(DAY, 90.0, 4, 2, 45.0, 60.0, None, 1, 0.25)]
+    days = daily_revenue(orders)
+    assert rows(days.drop("exact_revenue", "exact_refunded")) == [(DAY, 90.0, 4, 2, 45.0, 60.0, None, 1, 0.25)]
+    assert days.select("exact_revenue.exact", "exact_refunded.exact").first() == (90, None)
 
 
 def test_products_with_equal_revenue_on_paper_share_a_place(spark):

@@ -127,6 +127,13 @@ def check_a_day_is_restated_only_if_its_figures_differ_on_paper(spark):
     assert rows(restated_days(old, new, closed_before=on(3))) == [(on(2), 1, 1, 0.1, 0.3, 0.0, 0.0, 0.2)]
 
 
+def check_a_change_too_small_for_a_double_restates_its_day(spark):
+    first, late = [change("a", at(1), "1000000000")], [change("a", at(9), "1000000000.000000001")]
+    old, new = (daily_revenue(current_orders(changes(spark, *sent))) for sent in (first, first + late))
+    (day,) = restated_days(old, new, closed_before=on(3)).collect()
+    assert (day.old_revenue, day.new_revenue, day.revenue_change) == (1e9, 1e9, 1e-9)
+
+
 def check_a_stay_spans_edits_and_a_delete_breaks_a_move(spark):
     steps = {0: "new", 1: "new", 5: "sent", 7: "done"}
     sent = [change("a", at(1, hours), status=status) for hours, status in steps.items()]
