@@ -14,6 +14,9 @@ STANDARD_JSON = {
     "columnNameOfCorruptRecord": "_complaint",
 }
 
+# Finds every member that is nested, has a fraction or is a very long integer. It may also match inside a string.
+NOT_PLAIN = r'"\s*+:\s*+(?:[\[{]|-?\d++[.eE]|-?\d{19})'
+
 # Kinds of JSON values, named after the Spark types that hold them.
 NULL = "null"
 TEXT = "string"
@@ -52,6 +55,25 @@ def strict_members(text: Column | str, map_type: str = MEMBERS_TYPE) -> Column:
     return let(parsed, first_if_whole)
 
 
+def members_as_text(text: Column) -> Column:
+    """The `strict_members` as a map of texts.
+
+    `from_json` is faster than VARIANT, but rounds long numbers and keeps repeated names. So it reads
+    the objects of which it has nothing to change or complain of, and VARIANT all others.
+    """
+    end_mark = F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit('{"_pair":['), text, F.lit(',{"_end":"'), end_mark, F.lit('"}]}'))
+    parsed = F.from_json(wrapped, "_pair array<map<string,string>>, _complaint string", STANDARD_JSON)
+
+    def first_if_sound(outcome: Column) -> Column:
+        first = F.get(outcome["_pair"], 0)
+        is_whole = outcome["_complaint"].isNull() & (F.get(outcome["_pair"], 1)["_end"] == end_mark)
+        return F.when(is_whole & (F.size(F.array_distinct(F.map_keys(first))) == F.size(first)), first)
+
+    plain = F.when(~text.rlike(NOT_PLAIN), let(parsed, first_if_sound))
+    return F.coalesce(plain, strict_members(text, "map<string,string>"))
+
+
 def strict_record(text: Column | str, schema: str) -> Column:
     """Like `from_json`, but null unless the text is exactly one well-formed object.
 
