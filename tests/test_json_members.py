@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from smeltlake.functions import flat_json
 from smeltlake.functions.json_text import members_as_text, strict_members
 from smeltlake.session import small_frame
 
@@ -32,3 +34,16 @@ def test_plain_objects_are_read_like_all_others(spark):
     read = sent.select("line", members_as_text(F.col("line")), strict_members("line", "map<string,string>")).collect()
     assert [line for line, fast, strict in read if fast != strict] == []
     assert 1000 < sum(strict is None for *_, strict in read) < 4000
+
+
+def test_flat_objects_are_read_straight_into_columns(spark):
+    session, schema = spark.newSession(), StructType().add("a", "string").add("_end", "long").add("_pair", "boolean")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 20)
+    odd = ['{"a":"x","a":null}', r'{"a":"\ud83d"}', r'{"a":"\x"}', '{"a":"\t"}', '{"a":"",}', None]
+    sent = small_frame(session, zip([*odd, *lines(20_000), r'{"a":"Å\/\u0000"}']), "line string")
+    flat, strict = flat_json.record(F.col("line"), schema), strict_members("line", "map<string,string>")
+    as_text = flat.cast("struct<a string, _end string, _pair string>")
+    read = sent.select("line", as_text, strict).where(flat.isNotNull()).collect()
+    absent = dict.fromkeys(schema.names)
+    assert [line for line, flat, strict in read if strict is None or flat.asDict() != absent | strict] == []
+    assert len(read) > 200

@@ -124,3 +124,12 @@ def test_several_tasks_parse_one_export_with_line_breaks_in_quotes(splitting_lak
     stored = splitting_lake.read(catalog.RAW_CUSTOMERS).select("phone", "customer_id", "email", "country")
     assert_same_rows(stored, [*sent, ('5" disk', "stray", "a@b.test", "x"), ("1", "last", "a@b.test", "y")])
     assert len(files_of(splitting_lake.table(catalog.RAW_CUSTOMERS))) > 1
+
+
+def test_many_small_exports_share_one_batch(lake):
+    for number in range(1001):
+        land(lake, f"crm/customers/{number}", "customer_id,email,country", f'{number},a@b.test,"x\ny"')
+    start_file_ingest(lake, catalog.RAW_CUSTOMERS).awaitTermination()
+    assert lake.table(catalog.RAW_CUSTOMERS).commit().version == 1
+    stored = lake.read(catalog.RAW_CUSTOMERS).select("customer_id", "country")
+    assert_same_rows(stored, [(str(number), "x\ny") for number in range(1001)])
