@@ -17,7 +17,8 @@ from smeltlake.quality.audits import cdc_sequence_audit
 from smeltlake.silver.messages import archived_messages
 from smeltlake.silver.orders import archived_history, orders_current
 from smeltlake.sources.archive import Archive
-from tests.support import assert_same_table, executed_plan, spec_result
+from smeltlake.storage.table import Table
+from tests.support import assert_same_table, executed_plan, files_of, spec_result
 
 
 @pytest.mark.parametrize("layout", [clustered_event_layout, zorder_event_layout])
@@ -45,6 +46,12 @@ def test_a_z_order_lets_either_column_skip_most_files(spark, medium_dir):
         assert probes.map(lambda value, f=files: ((f["min"] <= value) & (value <= f["max"])).mean()).mean() < 0.5
 
 
+def test_tables_are_packed_with_zstd(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "table"))
+    table.append(spark.range(100, numPartitions=1))
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files_of(table)} == {"ZSTD"}
+
+
 def test_a_date_range_reads_only_its_partitions(spark, odd_dir):
     plan = executed_plan(partition_pruned_scan(spark, odd_dir))
     assert re.search(r"PartitionFilters: \[[^]]*>= 2024-11-25[^]]*<= 2024-12-08", plan)
