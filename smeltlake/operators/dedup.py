@@ -12,6 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from smeltlake.storage.scratch import stash
+
+# Repeated keys are marked in at most this many rows of 64 bits each, whatever the size of the input.
+MARK_ROWS = 1 << 19
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's least row by the SQL expressions in `order`. Null is less than any value."""
@@ -23,6 +28,28 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _top_row(rows, keys, [F.expr(part).desc_nulls_last() for part in order])
 
 
+def split_off_repeats(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Rows whose key surely occurs once, and all others. Only the latter have to be shuffled to drop copies.
+
+    Just the keys' hashes are shuffled here, and each repeated one sets a bit in a table of bounded
+    size. A key that happens to share such a bit goes with the repeated ones, which changes no result.
+    The rows are read three times, so they should be stored.
+    """
+    key_hash, repeated_hash = F.xxhash64(*keys), F.col("hash")
+
+    def slot(value: Column) -> Column:
+        return F.pmod(F.shiftright(value, 6), F.lit(MARK_ROWS))
+
+    def bit(value: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(value, F.lit(64)).cast("int"))
+
+    repeated = rows.groupBy(key_hash.alias("hash")).count().where("count > 1")
+    marks = stash(repeated.groupBy(slot(repeated_hash).alias("_slot")).agg(F.bit_or(bit(repeated_hash)).alias("_bits")))
+    marked = rows.join(F.broadcast(marks), slot(key_hash) == F.col("_slot"), "left")
+    is_single = F.zeroifnull("_bits").bitwiseAND(bit(key_hash)) == 0
+    return tuple(marked.where(side).drop("_slot", "_bits") for side in (is_single, ~is_single))
+
+
 def _top_row(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")

@@ -78,7 +78,8 @@ def store_events(table: Table, turnover: Turnover, batch: Batch) -> None:
 
 def merge_events(lake: Lake, raw: DataFrame, batch: Batch) -> None:
     """Add the events of a batch of bronze rows that the silver table hasn't seen."""
-    with seen_events(lake, SILVER_EVENTS).advance(not_withdrawn(lake, raw), batch) as turnover:
+    copies = not_withdrawn(lake, raw).select(*LANDING_EVENTS.field_names, "ingest_date", *bronze.ARRIVAL_ORDER)
+    with seen_events(lake, SILVER_EVENTS).advance(copies, batch, few_repeats=True) as turnover:
         store_events(lake.table(SILVER_EVENTS), turnover, batch)
 
 

@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltlake.operators.dedup import first_per_key, last_per_key
+from smeltlake.operators.dedup import first_per_key, last_per_key, split_off_repeats
 from smeltlake.operators.ranges import covering_ranges, place_in
 from smeltlake.storage.scratch import cached, stash
 from smeltlake.storage.table import LOAD, REPLACE, Batch, Table
@@ -112,14 +112,22 @@ class Winners:
     keep_last: bool = False
 
     @contextmanager
-    def advance(self, rows: DataFrame, batch: Batch) -> Iterator[Turnover]:
+    def advance(self, rows: DataFrame, batch: Batch, few_repeats: bool = False) -> Iterator[Turnover]:
         """Give a block the batch's turnover, and remember the new winners when the block ends.
 
         The memory changes last. A batch that is replayed after a failure inside the block thus
         sees the same turnover again, and the tables that it had already written skip it.
+
+        Args:
+            few_repeats: The rows are stored and most keys occur once, so it pays to shuffle only the others.
         """
         pick, keys = last_per_key if self.keep_last else first_per_key, self.table.keys
-        with cached(pick(rows, keys, self.order)) as candidates:
+        if few_repeats:
+            singles, repeats = split_off_repeats(rows, keys)
+            picked = singles.unionByName(pick(repeats, keys, self.order))
+        else:
+            picked = pick(rows, keys, self.order)
+        with cached(picked) as candidates:
             gained, lost = candidates, None
             if self.table.exists():
                 contested = stash(self._contested_by(candidates))
