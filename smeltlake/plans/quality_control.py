@@ -21,7 +21,6 @@ from smeltlake.quality import gates
 from smeltlake.quality.rule_log import ALERTS, DAILY_COUNTS, daily_counts, drop_rates
 from smeltlake.session import in_parallel, small_frame, union_all
 from smeltlake.storage.lake import Dataset, Lake
-from smeltlake.storage.scratch import cached
 from smeltlake.storage.table import Batch
 from smeltlake.streaming import runner
 
@@ -64,13 +63,13 @@ def run_quality_control(
 
 
 def _guard(lake: Lake, dataset: Dataset, action: Action, records: DataFrame, batch: Batch) -> None:
-    with cached(records):
-        lake.table(arrivals_of(dataset)).append(daily_counts({dataset: bronze.stamp(records, dataset)}), batch)
-        if action == "fail":
-            gates.quarantine(lake, dataset, records, batch)
-            gates.load_whole_files(lake, records, batch, dataset)
-        else:
-            gates.load_with_quarantine(lake, dataset, records, batch)
+    """Parsed records come cached, and a file's records share their ingest date, so they are written where they lie."""
+    lake.table(arrivals_of(dataset)).append(daily_counts({dataset: bronze.stamp(records, dataset)}), batch)
+    if action == "fail":
+        gates.quarantine(lake, dataset, records, batch)
+        gates.load_whole_files(lake, records, batch, dataset, keep_layout=True)
+    else:
+        gates.load_with_quarantine(lake, dataset, records, batch, keep_layout=True)
 
 
 def _state(lake: Lake, datasets: Collection[Dataset]) -> DataFrame:

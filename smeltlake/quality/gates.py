@@ -48,14 +48,20 @@ def quarantine(lake: Lake, dataset: Dataset, records: DataFrame, batch: Batch) -
     lake.table(quarantine_of(dataset)).append(_failing(records, dataset), batch)
 
 
-def load_with_quarantine(lake: Lake, dataset: Dataset, records: DataFrame, batch: Batch) -> None:
+def load_with_quarantine(
+    lake: Lake, dataset: Dataset, records: DataFrame, batch: Batch, keep_layout: bool = False
+) -> None:
     """Append each record to its bronze table or to the quarantine."""
     quarantine(lake, dataset, records, batch)
-    lake.table(dataset).append(bronze.stamp(records, dataset), batch, dataset.rules)
+    lake.table(dataset).append(bronze.stamp(records, dataset), batch, dataset.rules, keep_layout)
 
 
 def load_whole_files(
-    lake: Lake, records: DataFrame, batch: Batch | None = None, dataset: Dataset = catalog.RAW_CDC_ORDERS
+    lake: Lake,
+    records: DataFrame,
+    batch: Batch | None = None,
+    dataset: Dataset = catalog.RAW_CDC_ORDERS,
+    keep_layout: bool = False,
 ) -> None:
     """Append the files without any bad record. The others are recorded, and their sound records held back."""
     culprits = stash(first_per_key(_failing(records, dataset), ["source_file"], ["arrival_no"]))
@@ -67,7 +73,7 @@ def load_whole_files(
 
     valid = routed.where(F.col("failed_rules").isNull()).select(*records.columns)
     failing_rules = [dataclasses.replace(rule, action="fail") for rule in dataset.rules]
-    lake.table(dataset).append(bronze.stamp(valid, dataset), batch, failing_rules)
+    lake.table(dataset).append(bronze.stamp(valid, dataset), batch, failing_rules, keep_layout)
 
 
 def order_file_report(lake: Lake, records: DataFrame) -> DataFrame:

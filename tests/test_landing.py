@@ -20,6 +20,7 @@ from smeltlake.bronze.field_report import ingest_and_report_fields
 from smeltlake.bronze.ingest import damaged_records_of, start_file_ingest
 from smeltlake.operators.skew import HOT_KEY_ROWS_SETTING
 from smeltlake.plans.bronze_zone import run_bronze
+from smeltlake.plans.quality_control import run_quality_control
 from smeltlake.plans.silver_zone import run_silver
 from smeltlake.storage.lake import Lake
 from tests.support import assert_same_rows, files_of, rows
@@ -133,3 +134,13 @@ def test_many_small_exports_share_one_batch(lake):
     assert lake.table(catalog.RAW_CUSTOMERS).commit().version == 1
     stored = lake.read(catalog.RAW_CUSTOMERS).select("customer_id", "country")
     assert_same_rows(stored, [(str(number), "x\ny") for number in range(1001)])
+
+
+def test_guarded_records_are_written_by_the_tasks_that_read_them(lake):
+    for name in "abc":
+        land(lake, f"events/{name}", event(name, landed_at=NOW.isoformat()), event(None))
+        land_parquet(lake, f"cdc/orders/{name}", [change(name, landed_at=NOW)])
+    actions = {catalog.RAW_EVENTS: "quarantine", catalog.RAW_CDC_ORDERS: "fail"}
+    report = run_quality_control(lake, actions).select("dataset", "committed_rows", "quarantined_rows")
+    assert_same_rows(report, [("raw_events", 3, 3), ("raw_cdc_orders", 3, 0)])
+    assert [len(files_of(lake.table(dataset))) for dataset in actions] == [3, 3]
