@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from smeltlake.operators.dedup import split_off_repeats
+from smeltlake.storage.lake import Dataset, Lake
 from tests.support import assert_same_rows, executed_plan
 
 
@@ -12,3 +13,12 @@ def test_only_rows_with_repeated_keys_are_left_to_shuffle(strained):
     assert "Exchange hashpartitioning" not in executed_plan(singles)
     assert_same_rows(singles, sent.where("id BETWEEN 10 AND 999"))
     assert_same_rows(repeats, sent.where("id NOT BETWEEN 10 AND 999"))
+
+
+def test_the_change_feed_of_appends_is_read_without_a_shuffle(strained, tmp_path):
+    lake, items = Lake(strained, str(tmp_path)), Dataset("silver", "items", "Some items.", keys=("id",))
+    for start in (0, 2):
+        lake.table(items).append(strained.range(start, start + 2).selectExpr("id", "-id AS value"))
+    feed = lake.change_feed(items)
+    assert sorted(feed.collect()) == [(1 + key // 2, key, "insert", -key) for key in range(4)]
+    assert "Exchange" not in executed_plan(feed).partition("Initial Plan")[0]
