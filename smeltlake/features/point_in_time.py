@@ -79,13 +79,15 @@ def features_at_requests(
 
 
 def _order_updates(history: DataFrame, band_of: Mapping[str, int | None]) -> DataFrame:
-    """What each change of an order does to its customer's balances. Most change only the status, and cancel out."""
+    """What each version adds to its customer's balances when it starts, and takes out again when it ends.
+
+    The running totals cancel these exactly. Netting them here would hold a group in memory for every version.
+    """
     change = ["order_id", "customer_id", "scored_at"]
     edges = order_ledger.opening_and_closing(F.col("start_at"), F.col("end_at"), "scored_at")
     booked = order_ledger.entries(history.select("*", edges).dropna(subset=change), change)
-    effective = order_ledger.add_up(booked, change).where("orders <> 0 OR amount_sum <> 0")
     sums = (F.when(F.col("band").eqNullSafe(band), F.col("amount_sum")).alias(name) for name, band in band_of.items())
-    return effective.select("customer_id", "scored_at", F.hash("order_id").alias("row_id"), "orders", *sums)
+    return booked.select("customer_id", "scored_at", F.hash("order_id").alias("row_id"), "orders", *sums)
 
 
 def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,6 +73,10 @@ def test_profiles_read_no_column_that_they_do_not_need(spark, odd_dir):
     assert not re.search("page_url|event_value|product_id|ssn", plan)
 
 
+def test_features_at_requests_keep_no_group_per_order_version(spark, odd_dir):
+    assert not re.search(r"Aggregate\(keys?=\[order_id", executed_plan(point_in_time_features(spark, odd_dir)))
+
+
 def test_a_payload_is_parsed_once(spark, odd_dir):
     assert executed_plan(archived_messages(Archive(spark, odd_dir))).count("from_json(") == 1
 
