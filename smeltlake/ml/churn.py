@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import statistics
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassifier
@@ -142,11 +142,33 @@ def train_and_register(
     Cross-validation only adds metrics, and runs beside the final fit.
     """
     features = lake.read(GOLD_ML_CUSTOMER_FEATURES) if features is None else features
-    labelled = split_training_set(lake, features)
+    return next(train_versions(lake, [features], recipe, with_folds))
+
+
+def train_versions(
+    lake: Lake, feature_tables: Sequence[DataFrame], recipe: Recipe = STANDARD, with_folds: bool = True
+) -> Iterator[Trained]:
+    """Like `train_and_register` for each of some feature tables. Each version is saved when it is asked for.
+
+    Boosting is a long chain of short jobs that leaves most of a cluster idle, so the fits run side by side.
+    """
+
+    def fit(labelled: TrainingSet) -> list:
+        training = splits.side(labelled.rows, splits.TRAIN)
+        return side_by_side(
+            lake.spark, lambda: recipe.fit(training), lambda: cross_validate(training, recipe)[1] if with_folds else {}
+        )
+
+    training_sets = [split_training_set(lake, features) for features in feature_tables]
+    fits = in_parallel(lake.spark, fit, training_sets)
+    for features, labelled, (model, fold_metrics) in zip(feature_tables, training_sets, fits, strict=True):
+        yield _gate_and_register(lake, recipe, features, labelled, model, fold_metrics)
+
+
+def _gate_and_register(
+    lake: Lake, recipe: Recipe, features: DataFrame, labelled: TrainingSet, model: Model, fold_metrics: dict
+) -> Trained:
     training, test = splits.side(labelled.rows, splits.TRAIN), splits.side(labelled.rows, splits.TEST)
-    model, fold_metrics = side_by_side(
-        lake.spark, lambda: recipe.fit(training), lambda: cross_validate(training, recipe)[1] if with_folds else {}
-    )
     quality = classifier_quality(model.predict(test, PROBABILITY), PROBABILITY)
     passes_gate = (quality["roc_auc"] or 0.0) > AUC_GATE
     sizes = {"training_rows": training.count(), "test_rows": test.count()}

@@ -14,7 +14,7 @@ from smeltlake.bronze.ingest import load_archive
 from smeltlake.dates import MODEL_CYCLES
 from smeltlake.features.backfill import FEATURE_HISTORY, SOURCES, backfill_features
 from smeltlake.functions import utc
-from smeltlake.ml.churn import PROBABILITY, STANDARD, Recipe, train_and_register
+from smeltlake.ml.churn import PROBABILITY, STANDARD, Recipe, train_versions
 from smeltlake.ml.request_log import REQUEST_LOG, log_requests
 from smeltlake.ml.scoring import score
 from smeltlake.ml.store import STAGING, load_model
@@ -38,19 +38,22 @@ SERVED_ANSWERS = Dataset(
 )
 
 
-def run_cycle(lake: Lake, run_date: date, recipe: Recipe = STANDARD) -> DataFrame:
+def run_cycle(lake: Lake, run_date: date | Sequence[date], recipe: Recipe = STANDARD) -> DataFrame:
     """Publish a date's features from bronze, train a new version on them alone, and put it through the gate.
 
     A cycle counts once it is recorded, which comes last. Repeating a recorded cycle does nothing.
+    If several dates are due, their cycles share one pass over bronze and train side by side. Their
+    versions are saved and recorded in the order given.
     """
-    cycles, once = lake.table(CYCLES), Batch(f"cycle-{run_date}", 0)
-    if not cycles.commit().includes(once):
-        backfill_features(lake, [run_date])
-        features = lake.read(FEATURE_HISTORY).where(F.col("feature_date") == run_date)
-        trained = train_and_register(lake, recipe, with_folds=False, features=features)
-        record = run_date, recipe.name, trained.version, trained.stage
-        cycles.append(small_frame(lake.spark, [record], CYCLE_SCHEMA), once)
-    return cycles.read().where(F.col("run_date") == run_date)
+    cycles, run_dates = lake.table(CYCLES), [run_date] if isinstance(run_date, date) else list(run_date)
+    batches = {day: Batch(f"cycle-{day}", 0) for day in run_dates}
+    if due := [day for day, once in batches.items() if not cycles.commit().includes(once)]:
+        backfill_features(lake, due)
+        features = [lake.read(FEATURE_HISTORY).where(F.col("feature_date") == day) for day in due]
+        for day, trained in zip(due, train_versions(lake, features, recipe, with_folds=False), strict=True):
+            record = day, recipe.name, trained.version, trained.stage
+            cycles.append(small_frame(lake.spark, [record], CYCLE_SCHEMA), batches[day])
+    return cycles.read().where(F.col("run_date").isin(run_dates))
 
 
 def start_serving(lake: Lake, every: str | None = None) -> StreamingQuery:
@@ -90,8 +93,8 @@ def churn_retrain_and_serve_run(
     """Run three cycles on the archive, answer its requests, and return the stored answers."""
     archive = Archive(spark, data_dir)
     lake = load_archive(Lake.scratch(spark), archive, SOURCES)
-    for run_date in run_dates:
-        run_cycle(lake, run_date, recipe)
+    if run_dates:
+        run_cycle(lake, run_dates, recipe)
     log_requests(lake, archive.read(SERVED_SCORES))
     start_serving(lake).awaitTermination()
     return lake.read(SERVED_ANSWERS).select(*ANSWER_COLUMNS)
