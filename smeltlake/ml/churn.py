@@ -111,7 +111,8 @@ def cross_validate(rows: DataFrame, recipe: Recipe = STANDARD) -> tuple[DataFram
     scalings = Scaling.fit_subsets(rows, recipe.features, [F.col("fold_no") != fold for fold in folds])
 
     def out_of_fold(fold: int) -> DataFrame:
-        model = Model.fit(recipe.estimator(), rows.where(F.col("fold_no") != fold), scalings[fold - 1])
+        others = rows.where(F.col("fold_no") != fold)
+        model = Model.fit(recipe.estimator(), others, scalings[fold - 1], fits_at_once=len(folds))
         return model.predict(rows.where(F.col("fold_no") == fold), PROBABILITY)
 
     scored = union_all(in_parallel(rows.sparkSession, out_of_fold, folds))

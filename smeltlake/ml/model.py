@@ -29,13 +29,21 @@ class Model:
     fitted: Transformer | None
 
     @classmethod
-    def fit(cls, estimator: Estimator, rows: DataFrame, features: Sequence[str] | Scaling) -> Model:
-        """Fit the estimator to the rows' `label`, and the scaling too unless it is given."""
+    def fit(
+        cls, estimator: Estimator, rows: DataFrame, features: Sequence[str] | Scaling, fits_at_once: int = 1
+    ) -> Model:
+        """Fit the estimator to the rows' `label`, and the scaling too unless it is given.
+
+        Args:
+            fits_at_once: How many such fits run side by side. They fill the cluster together, so they
+                share the tasks of one fit: each further task would only add its fixed cost to every pass.
+        """
         scaling = features if isinstance(features, Scaling) else Scaling.fit(rows, features)
         row_count = rows.count()
         if not row_count:
             return cls(scaling, None)
-        tasks = math.ceil(max(2, math.sqrt(row_count / MIN_ROWS_PER_TASK), row_count / MAX_ROWS_PER_TASK))
+        own_share = math.sqrt(row_count / MIN_ROWS_PER_TASK) / fits_at_once
+        tasks = math.ceil(max(2, own_share, row_count / MAX_ROWS_PER_TASK))
 
         # Placing rows by their content makes seeded sampling repeatable, whatever order they came in.
         examples = rows.select(_vector(scaling).alias("features"), "label", F.xxhash64(*rows.columns).alias("place"))

@@ -9,6 +9,7 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import Estimator
 from pyspark.sql import functions as F
 
 from smeltlake.catalog import GOLD_ML_CUSTOMER_FEATURES
@@ -166,6 +167,25 @@ def test_the_standard_recipe_has_the_agreed_settings():
     assert settings == (200, 5, 0.05, 0.8, 42)
 
 
+def test_folds_share_the_tasks_of_one_fit_and_keep_all_their_rows(spark):
+    layouts = []
+
+    class LayoutProbe(Estimator):
+        def _fit(self, dataset):
+            layouts.append((dataset.rdd.getNumPartitions(), dataset.count()))
+
+    class ProbedRecipe(churn.Recipe):
+        def estimator(self):
+            return LayoutProbe()
+
+    recipe = ProbedRecipe(features=["x"])
+    columns = "string(id) AS customer_id", "id % 7 AS x", "int(id % 2) AS label", "int(id % 5 + 1) AS fold_no"
+    customers = spark.range(60_000).selectExpr(*columns)
+    recipe.fit(customers.where("fold_no != 1"))
+    churn.cross_validate(customers, recipe)
+    assert layouts == [(4, 48_000)] + [(2, 48_000)] * splits.FOLDS
+
+
 def test_the_split_is_balanced_and_ignores_how_rows_are_laid_out(spark, strained):
     def split(session, partitions: int):
         customers = session.range(1003, numPartitions=partitions).selectExpr("id", "int(id < 101) AS label")
