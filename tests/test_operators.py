@@ -21,7 +21,7 @@ from smeltlake.operators.ranges import least_values
 from smeltlake.session import small_frame
 from smeltlake.storage.merge import likely_matches, with_keys_of
 from smeltlake.storage.scratch import repeat_until
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, executed_plan, rows
 
 ITEM_SCHEMA = "key string, position int, value int"
 LOG = scd.ChangeLog(("key",), "sequence", ("is_gone", "position"), delete="is_gone")
@@ -71,6 +71,18 @@ def test_one_key_with_all_rows_is_spread_over_the_tasks(strained):
     assert largest_share(running.scan(same_key, ["key"], ["id"], {"sum": running.total("id", running.BEFORE)})) < 0.4
 
 
+@pytest.mark.parametrize("key, shuffles", [("id % 500", 1), ("CASE WHEN id % 3 > 0 THEN id % 500 END", 3)])
+def test_a_longer_timeline_is_sorted_by_more_tasks_without_another_shuffle(spark, key, shuffles):
+    narrow = spark.newSession()
+    narrow.conf.set(skew.HOT_KEY_ROWS_SETTING, "400")
+    narrow.conf.set("spark.smeltlake.rowsPerSort", "1000")
+    timeline = narrow.range(20_000).selectExpr(f"{key} AS key", "id")
+    scanned = running.scan(timeline, ["key"], ["id"], {"sum": running.total("id", running.UP_TO_HERE)})
+    assert executed_plan(scanned).count("Exchange") == shuffles
+    assert largest_share(scanned) < 0.1
+    assert_same_rows(scanned, timeline.selectExpr("*", "sum(id) OVER (PARTITION BY key ORDER BY id) AS sum"))
+
+
 def test_a_lookup_spreads_even_identical_rows(strained):
     copies = strained.range(200_000, numPartitions=32).select((F.col("id") * 0).alias("key"))
     joined = skew.lookup(copies, small_frame(strained, [(0, "a"), (1, "b")], "key bigint, name string"), ["key"])
